@@ -66,7 +66,10 @@ def calendar_kpis(bars: DataFrame) -> DataFrame:
     # doesn't cost the running sums the digits of all later means.
     close = F.col("close")
     units = close.try_cast("bigint")
-    rests = {"fraction": F.coalesce(close - units, F.lit(0.0)), "oversize": F.when(units.isNull(), close).otherwise(0.0)}
+    rests = {
+        "fraction": F.coalesce(close - units, F.lit(0.0)),
+        "oversize": F.when(units.isNull(), close).otherwise(0.0),
+    }
     closes = {
         f"close_{days}d": whole_sums(F.coalesce(units, F.lit(0)), last_days(days, "day"), **rests)
         for days in CLOSE_MEAN_DAYS
@@ -94,7 +97,7 @@ def calendar_kpis(bars: DataFrame) -> DataFrame:
 
 def period_bars(bars: DataFrame, periods: tuple[str, ...] = ("week", "month")) -> DataFrame:
     """Bars of longer periods with their returns. Opens, highs and lows that aren't above zero are ignored."""
-    starts = [F.struct(F.lit(period).alias("period"), F.trunc("date", period).alias("period_start")) for period in periods]
+    starts = [F.struct(F.lit(kind).alias("period"), F.trunc("date", kind).alias("period_start")) for kind in periods]
     opening, high, low = (positive(F.col(name)) for name in ("open", "high", "low"))
     rolled = (
         bars.select("*", F.inline(F.array(*starts)))

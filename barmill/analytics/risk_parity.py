@@ -41,8 +41,8 @@ def _weigh_year(days: pd.DataFrame) -> pd.DataFrame:
     series = series.loc[:, (series.nunique() > 1) & (len(series) >= MIN_DAYS)]
     weights = None if series.empty else equal_risk_weights(series.cov().to_numpy())
     volatility = None if weights is None else 100 * (series @ weights).std()
-    year = days["year"].iloc[0]
-    return pd.DataFrame({"year": year, "sector": series.columns, "weight": weights, "portfolio_volatility_pct": volatility})
+    sectors = pd.DataFrame({"year": days["year"].iloc[0], "sector": series.columns})
+    return sectors.assign(weight=weights, portfolio_volatility_pct=volatility)
 
 
 def risk_parity(bars: DataFrame, funds: DataFrame) -> DataFrame:

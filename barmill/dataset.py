@@ -85,6 +85,11 @@ class Dataset:
         """The latest bar date of all tickers, as a subquery."""
         return latest_date(self.silver)
 
+    @cached_property
+    def latest_run(self) -> date:
+        """The latest run date in Silver."""
+        return run_span(self.silver)[1]
+
     @cached_property
     def latest_day(self) -> date:
         """The latest bar date of all tickers, as a value; the current date if there are no bars."""

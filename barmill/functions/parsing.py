@@ -14,6 +14,14 @@ _STAMP = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
 _NUMERAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
 
+def parsed_once(**columns: Column) -> Column:
+    """Select ``columns`` under their names so that later filters use the values instead of parsing again.
+
+    The optimizer copies a plain projection into every condition that mentions it, but not a generator.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def empty_to_null(text: Column) -> Column:
     """The text itself, or null if it is empty."""
     return F.when(text != "", text)

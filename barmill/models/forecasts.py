@@ -5,7 +5,7 @@ feature uses only the bar's date and earlier bars. Bars from ``test_from`` on ar
 the model learns from the bars before.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
@@ -72,38 +72,47 @@ def _forecast_log(training: DataFrame, features: list[str]) -> Column:
     return F.col("level") + model.score()
 
 
+def _mean_errors(rows: DataFrame, forecast: str, error: Callable[[Column], Column]) -> dict[str, float | None]:
+    """The mean ``error`` of the column ``forecast``, beside that of the column ``baseline``."""
+    means = {"error": F.avg(error(F.col(forecast))), "baseline_error": F.avg(error(F.col("baseline")))}
+    return rows.agg(*(mean.alias(name) for name, mean in means.items())).first().asDict()
+
+
 def forecast_volume(bars: DataFrame, test_from: Day) -> Evaluated:
     """Forecast volumes. The scores are mean absolute errors of ``ln(1 + volume)``, against the 30-bar mean."""
     rows, features = _volume_features(bars)
     training, test = _split(rows, ["volume", "baseline", "log", "level", *features], test_from)
     predicted = F.greatest(F.expm1(_forecast_log(training, features)), F.lit(0.0))
     forecasts = test.select(*BAR_KEY, "volume", "baseline", predicted.alias("predicted"))
-    errors = (F.avg(F.abs(F.log1p(name) - F.log1p("volume"))).alias(f"{name}_error") for name in ("predicted", "baseline"))
-    return report("volume forecast", forecasts, forecasts.agg(*errors).first().asDict())
+    scores = _mean_errors(forecasts, "predicted", lambda guess: F.abs(F.log1p(guess) - F.log1p("volume")))
+    return report("volume forecast", forecasts, scores)
 
 
 def forecast_spikes(gold: DataFrame, test_from: Day) -> Evaluated:
-    """Estimate the chance of a volume spike. The baseline always gives the training bars' share of spikes."""
+    """Estimate the chance of a volume spike.
+
+    The scores are the area under the ROC curve and the mean squared error, against always giving the
+    training bars' share of spikes.
+    """
     rows, features = _volume_features(gold)
     training, test = _split(rows, ["volume_spike", *features], test_from)
     spike = F.col("volume_spike").cast("double")
     model = fit_logistic(training, features, spike)
     forecasts = test.select(*BAR_KEY, "volume_spike", model.probability().alias("probability"))
     judged = forecasts.withColumns({"label": spike, "baseline": training.select(F.avg(spike)).scalar()})
-    errors = (F.avg((F.col(name) - spike) ** 2).alias(f"{name}_squared_error") for name in ("probability", "baseline"))
-    scores = judged.agg(*errors).first().asDict()
+    scores = _mean_errors(judged, "probability", lambda guess: (guess - spike) ** 2)
     area = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    scores["area_under_roc"] = None if scores["probability_squared_error"] is None else area.evaluate(judged)
+    scores["area_under_roc"] = None if scores["error"] is None else area.evaluate(judged)
     return report("spike forecast", forecasts, scores)
 
 
 def forecast_range(bars: DataFrame, test_from: Day) -> Evaluated:
     """Forecast the range of bars with a plausible one. The scores are mean absolute errors, against the last range."""
-    ranges = bars.withColumn("range_pct", plausible_range_pct(F.col("high"), F.col("low"))).where(F.isnotnull("range_pct"))
+    ranges = bars.withColumn("range_pct", plausible_range_pct(F.col("high"), F.col("low"))).dropna(subset="range_pct")
     logged = ranges.withColumns({"baseline": earlier("range_pct"), "log": F.log(F.col("range_pct") + _RANGE_FLOOR)})
     rows, features = _with_level_features(logged, {})
     training, test = _split(rows, ["range_pct", "baseline", "log", "level", *features], test_from)
     predicted = F.greatest(F.exp(_forecast_log(training, features)) - _RANGE_FLOOR, F.lit(0.0))
     forecasts = test.select(*BAR_KEY, "range_pct", "baseline", predicted.alias("predicted"))
-    errors = (F.avg(F.abs(F.col(name) - F.col("range_pct"))).alias(f"{name}_error") for name in ("predicted", "baseline"))
-    return report("range forecast", forecasts, forecasts.agg(*errors).first().asDict())
+    scores = _mean_errors(forecasts, "predicted", lambda guess: F.abs(guess - F.col("range_pct")))
+    return report("range forecast", forecasts, scores)

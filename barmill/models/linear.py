@@ -35,8 +35,8 @@ def _fit(estimator, rows: DataFrame, features: Sequence[str], label: Column) ->
         return LinearModel()
     examples = rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
     fitted = estimator.fit(examples)
-    weights = {name: round(float(weight), _WEIGHT_PLACES) for name, weight in zip(features, fitted.coefficients.toArray())}
-    return LinearModel(weights, round(fitted.intercept, _WEIGHT_PLACES))
+    weights = fitted.coefficients.toArray().round(_WEIGHT_PLACES).tolist()
+    return LinearModel(dict(zip(features, weights)), round(fitted.intercept, _WEIGHT_PLACES))
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:

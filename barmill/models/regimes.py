@@ -61,7 +61,8 @@ def _with_stress_probability(days: DataFrame) -> DataFrame:
     vectors = described.withColumn("vector", array_to_vector("features"))
     mixture = GaussianMixture(k=2, featuresCol="vector", maxIter=50, tol=0.1, seed=_SEED).fit(vectors)
     stressed = int(np.argmax([gaussian.mean[0] + gaussian.mean[1] for gaussian in mixture.gaussians]))
-    judged = mixture.transform(vectors).select("date", vector_to_array("probability")[stressed].alias("stress_probability"))
+    probability = vector_to_array("probability")[stressed].alias("stress_probability")
+    judged = mixture.transform(vectors).select("date", probability)
     return days.join(judged, "date", "left").fillna({"stress_probability": 0.0})
 
 

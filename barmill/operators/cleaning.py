@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill import schemas
-from barmill.functions.parsing import empty_to_null, to_day, to_price, to_volume
+from barmill.functions.parsing import empty_to_null, parsed_once, to_day, to_price, to_volume
 from barmill.operators.keyed import greatest_per_key
 
 RUN_KEY = ("run_date", *schemas.BAR_KEY)
@@ -15,16 +15,11 @@ FETCH_ORDER = ("ingest_ts", "close", "volume", "open", "high", "low")
 
 def typed(raw: DataFrame) -> DataFrame:
     """Give raw rows their Silver types, with null for empty or unreadable text. Other columns are kept."""
-    required = F.struct(
-        to_day(F.col("date")).alias("date"),
-        to_price(F.col("close")).alias("close"),
-        to_volume(F.col("volume")).alias("volume"),
-    )
+    required = {"date": to_day(F.col("date")), "close": to_price(F.col("close")), "volume": to_volume(F.col("volume"))}
     optional = {name: to_price(F.col(name)) for name in ("open", "high", "low")}
     optional |= {name: empty_to_null(F.col(name)) for name in ("ticker", "ingest_ts")}
-    others = [name for name in raw.columns if name not in ("date", "close", "volume")]
-    # Filters can't be pushed through a generator. Below a plain projection each rule would parse again.
-    return raw.select(*others, F.inline(F.array(required))).withColumns(optional)
+    others = [name for name in raw.columns if name not in required]
+    return raw.select(*others, parsed_once(**required)).withColumns(optional)
 
 
 def reject_reason() -> Column:

@@ -2,6 +2,7 @@
 
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 
 
@@ -16,5 +17,8 @@ class Measured:
 
     def values(self) -> dict[str, Any]:
         """The aggregates by name. Call it after the action."""
-        # Adaptive execution cuts a branch that yields no rows out of the plan, along with its metrics.
-        return self._observation.get or self._unobserved.agg(*self._aggregates).first().asDict()
+        try:
+            return self._observation.get
+        except Py4JJavaError:
+            # Adaptive execution cuts a branch that yields no rows out of the plan, along with its metrics.
+            return self._unobserved.agg(*self._aggregates).first().asDict()

@@ -20,6 +20,10 @@ def _new_lake(spark: SparkSession, **layout) -> Lake:
     return Lake.at(spark, scratch_folder(spark, "lake"), **layout)
 
 
+def _before_latest_run(data: Dataset) -> DataFrame:
+    return data.silver.where(F.col("run_date") < data.latest_run)
+
+
 def ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every tracked fund's answers as CSV by ticker and run date, and read them back."""
     data, lake = Dataset(spark, data_dir), _new_lake(spark)
@@ -37,9 +41,8 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute all KPIs as of the latest run and publish them to Gold and the serving table."""
-    history, lake = Dataset(spark, data_dir).silver, _new_lake(spark)
-    _, latest_run = run_span(history)
-    gold.rebuild_gold(history, latest_run, lake.gold, lake.serving)
+    data, lake = Dataset(spark, data_dir), _new_lake(spark)
+    gold.rebuild_gold(data.silver, data.latest_run, lake.gold, lake.serving)
     return lake.gold.read()
 
 
@@ -52,10 +55,9 @@ def gold_as_of(spark: SparkSession, data_dir: str, run_date: date = date(2023, 6
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Gold without the latest run, merge that run in, and return the recomputed rows."""
-    history, lake = Dataset(spark, data_dir).silver, _new_lake(spark, gold_layout=by_month())
-    _, latest_run = run_span(history)
-    gold.rebuild_gold(history.where(F.col("run_date") < latest_run), latest_run, lake.gold)
-    return gold.update_gold(history, latest_run, lake.gold)
+    data, lake = Dataset(spark, data_dir), _new_lake(spark, gold_layout=by_month())
+    gold.rebuild_gold(_before_latest_run(data), data.latest_run, lake.gold)
+    return gold.update_gold(data.silver, data.latest_run, lake.gold)
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 1)) -> DataFrame:
@@ -108,24 +110,24 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the KPIs into the declared serving table, and read it back."""
-    table = _new_lake(spark).declared_serving
-    serving.refresh_serving(Dataset(spark, data_dir).silver, table)
+    data, table = Dataset(spark, data_dir), _new_lake(spark).declared_serving
+    serving.refresh_serving(data.silver, data.latest_run, table)
     return table.read()
 
 
 def serving_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the hand-entered rows to a loaded serving table, and read it back."""
     data, table = Dataset(spark, data_dir), _new_lake(spark).declared_serving
-    serving.refresh_serving(data.silver, table)
+    serving.refresh_serving(data.silver, data.latest_run, table)
     serving.insert_entries(data.manual_entries, table)
     return table.read()
 
 
 def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the latest run into a serving table loaded without it; each row says what happened to it."""
-    history, table = Dataset(spark, data_dir).silver, _new_lake(spark).declared_serving
-    _, latest_run = run_span(history)
-    serving.refresh_serving(history.where(F.col("run_date") < latest_run), table)
+    data, table = Dataset(spark, data_dir), _new_lake(spark).declared_serving
+    earlier = _before_latest_run(data)
+    serving.refresh_serving(earlier, run_span(earlier)[1], table)
     keys = list(table.spec.keys)
-    actions = serving.upsert_serving(history, table).select(*keys, "action")
+    actions = serving.upsert_serving(data.silver, data.latest_run, table).select(*keys, "action")
     return table.read().join(actions, keys, "left").fillna({"action": "unchanged"})

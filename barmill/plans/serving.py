@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from barmill.functions.parsing import to_fetch_time
 from barmill.operators.bars import current_bars
 from barmill.operators.conform import accepted_rows, is_refused
+from barmill.operators.filters import through
 from barmill.operators.keyed import changed_rows
 from barmill.operators.kpis import with_kpis
 from barmill.operators.metrics import Measured
@@ -26,24 +28,25 @@ class LoadReport:
     refused: int
 
 
-def _candidates(history: DataFrame) -> DataFrame:
-    """Every current bar with its KPIs and fetch time. Refusing comes later, so all bars feed the KPIs."""
-    return with_kpis(current_bars(history.withColumn("ingest_ts", to_fetch_time(F.col("ingest_ts")))))
+def _candidates(history: DataFrame, run_date: date) -> DataFrame:
+    """The bars through ``run_date`` with KPIs and fetch time. Refusing comes later, so all bars feed the KPIs."""
+    timed = through(history, run_date).withColumn("ingest_ts", to_fetch_time(F.col("ingest_ts")))
+    return with_kpis(current_bars(timed))
 
 
-def refresh_serving(history: DataFrame, table: KeyedTable) -> LoadReport:
-    """Replace the table's rows by the KPIs of the Silver history that fit it."""
+def refresh_serving(history: DataFrame, run_date: date, table: KeyedTable) -> LoadReport:
+    """Replace the table's rows by those KPI rows of the Silver history through ``run_date`` that fit it."""
     refused = is_refused(table.spec)
-    offered = Measured(_candidates(history), loaded=F.count_if(~refused), refused=F.count_if(refused))
+    offered = Measured(_candidates(history, run_date), loaded=F.count_if(~refused), refused=F.count_if(refused))
     table.replace(accepted_rows(offered.rows, table.spec))
     report = LoadReport(**offered.values())
     log.info("Refreshed the serving table: %s", report)
     return report
 
 
-def upsert_serving(history: DataFrame, table: KeyedTable) -> DataFrame:
+def upsert_serving(history: DataFrame, run_date: date, table: KeyedTable) -> DataFrame:
     """Write only the KPI rows that are new or differ from the stored ones; return them with their ``action``."""
-    incoming = accepted_rows(_candidates(history), table.spec).select(*table.spec.columns)
+    incoming = accepted_rows(_candidates(history, run_date), table.spec).select(*table.spec.columns)
     table.recover()
     changes = materialize(changed_rows(table.read(), incoming, table.spec.keys))
     table.upsert(changes)
@@ -53,7 +56,5 @@ def upsert_serving(history: DataFrame, table: KeyedTable) -> DataFrame:
 def insert_entries(entries: DataFrame, table: KeyedTable) -> None:
     """Insert hand-entered rows where their key is free. Of several that fit the table, the first one counts."""
     spec = table.spec
-    first = accepted_rows(entries, spec).groupBy(*spec.keys).agg(
-        F.min_by(F.struct(*spec.columns), "entry_id").alias("entry")
-    )
-    table.insert_missing(first.select("entry.*"))
+    first_entry = F.min_by(F.struct(*spec.columns), "entry_id").alias("entry")
+    table.insert_missing(accepted_rows(entries, spec).groupBy(*spec.keys).agg(first_entry).select("entry.*"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barmill import schemas
 from barmill.dataset import Dataset
 from barmill.operators.conform import violations
+from barmill.operators.filters import through
 from barmill.quality import fetches, provider, raw_rows, sketches, stored_bars
 
 
@@ -84,5 +85,6 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold values that the declared serving table would refuse."""
-    found = violations(Dataset(spark, data_dir).gold, schemas.SERVING)
+    data = Dataset(spark, data_dir)
+    found = violations(through(data.gold, data.latest_run), schemas.SERVING)
     return found.select(*schemas.BAR_KEY, "column_name", "reason", "value")

@@ -26,13 +26,10 @@ def monthly_coverage(raw: DataFrame) -> DataFrame:
             *(F.hll_sketch_agg(key, _LOG_REGISTERS).alias(f"{name}_sketch") for name, key in keys.items()),
         )
     )
-    so_far = Window.orderBy("month")
-    return months.select(
-        "month",
-        "valid_rows",
-        *(F.hll_sketch_estimate(f"{name}_sketch").alias(name) for name in keys),
-        *(F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch").over(so_far)).alias(f"{name}_so_far") for name in keys),
-    )
+    sketches = {name: F.col(f"{name}_sketch") for name in keys}
+    sketches |= {f"{name}_so_far": F.hll_union_agg(sketches[name]).over(Window.orderBy("month")) for name in keys}
+    estimates = (F.hll_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items())
+    return months.select("month", "valid_rows", *estimates)
 
 
 def heavy_tickers(raw: DataFrame) -> DataFrame:

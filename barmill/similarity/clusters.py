@@ -21,10 +21,11 @@ _NEARER_BY = 1e-10
 _SAME_PROFILE = 1e-14
 
 
-def fit_centres(rows: DataFrame, count: int, max_passes: int) -> np.ndarray:
+def fit_centres(rows: DataFrame, count: int, max_passes: int, start: str = "k-means||") -> np.ndarray:
     """Up to ``count`` k-means centres of the ``profile`` column; fewer if fewer profiles differ."""
-    features = rows.select(array_to_vector("profile").alias("features"))
-    return np.array(KMeans(k=count, maxIter=max_passes, tol=1e-3, seed=SEED).fit(features).clusterCenters())
+    # The block solver multiplies matrices, and unlike the row solver it copes with too few different rows.
+    k_means = KMeans(k=count, maxIter=max_passes, initMode=start, solver="block", tol=1e-3, seed=SEED)
+    return np.array(k_means.fit(rows.select(array_to_vector("profile").alias("features"))).clusterCenters())
 
 
 def _distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -58,7 +59,8 @@ def _assign(profiles: Profiles, centres: np.ndarray, means: np.ndarray) -> DataF
             cluster = nearest_centre(matrix, centres).astype(np.int32)
             distance = ((matrix - means[cluster]) ** 2).sum(axis=1)
             restless = _distances(matrix, means).min(axis=1) < distance - _NEARER_BY
-            yield pa.record_batch({"ticker": batch["ticker"], "cluster": cluster, "distance": distance, "restless": restless})
+            columns = {"ticker": batch["ticker"], "cluster": cluster, "distance": distance, "restless": restless}
+            yield pa.record_batch(columns)
 
     return profiles.rows.mapInArrow(assign, "ticker string, cluster int, distance double, restless boolean")
 
@@ -73,7 +75,8 @@ def cluster_profiles(profiles: Profiles, clusters: int = CLUSTERS) -> DataFrame:
     proposal = fit_centres(profiles.rows, clusters, max_passes=30) if profiles.count else None
     while proposal is not None:
         centres, means = _cluster_means(profiles, proposal)
-        restless, worst = _assign(profiles, centres, means).agg(F.count_if("restless"), F.max(F.struct("distance", "ticker"))).first()
+        assigned = _assign(profiles, centres, means)
+        restless, worst = assigned.agg(F.count_if("restless"), F.max(F.struct("distance", "ticker"))).first()
         if len(means) < clusters and worst.distance > _SAME_PROFILE:
             outsider = profiles.rows.where(F.col("ticker") == worst.ticker).first().profile
             proposal = np.vstack([means, outsider])

@@ -62,7 +62,7 @@ def _train_cells(profiles: Profiles, cell_size: int) -> tuple[np.ndarray, np.nda
     if cells < 2:
         return np.zeros((1, profiles.width)), np.array([profiles.count])
     share = min(1.0, cells * _TRAINING_ROWS_PER_CELL / profiles.count)
-    centres = fit_centres(profiles.rows.sample(share, SEED), cells, max_passes=10)
+    centres = fit_centres(profiles.rows.sample(share, SEED), cells, max_passes=10, start="random")
     sizes = sum_over_batches(
         profiles.rows,
         "profile",

@@ -141,7 +141,8 @@ def comovement_groups(
     bars: DataFrame, funds: DataFrame, threshold: float = TWIN_CORRELATION, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Every fund with a sector and a bar, and the group that chains of near twins in its sector put it in."""
-    links = _map_tiles(bars, funds, lambda tile: tile.spanning_links(threshold), "ticker string, twin string", block_size)
+    schema = "ticker string, twin string"
+    links = _map_tiles(bars, funds, lambda tile: tile.spanning_links(threshold), schema, block_size)
     roots = component_roots(links, "ticker", "twin").withColumnRenamed("node", "ticker")
     members = with_sector(bars.select("ticker").distinct(), funds).join(roots, "ticker", "left")
     groups = materialize(members.select("ticker", "sector", F.coalesce("root", "ticker").alias("group_ticker")))

@@ -70,5 +70,8 @@ class BronzeStore:
     def _load(self, reader, runs: str) -> DataFrame:
         reader = reader.schema(folders.filed_schema(schemas.BRONZE))
         reader = reader.options(basePath=self._folder.root, **CSV_OPTIONS)
-        rows = reader.csv(self._folder.path(f"ticker=*/{runs}" if self._by_ticker else runs))
+        if self._by_ticker:
+            rows = folders.with_empty_names(reader.csv(self._folder.path(f"ticker=*/{runs}")), "ticker")
+        else:
+            rows = reader.csv(self._folder.path(runs))
         return folders.with_run_date(rows).select(*schemas.BRONZE.names)

@@ -66,6 +66,11 @@ def with_run_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_date", F.make_date(*RUN_PARTS)).drop(*RUN_PARTS)
 
 
+def with_empty_names(rows: DataFrame, folder_column: str) -> DataFrame:
+    """Restore the empty text in a folder column, which Spark reads back as null."""
+    return rows.fillna({folder_column: ""})
+
+
 def filed_schema(schema: StructType) -> StructType:
     """The schema with which rows that have a ``run_date`` are read from run folders."""
     fields = [field for field in schema if field.name != "run_date"]

@@ -118,8 +118,7 @@ class ParquetTable:
         schema = StructType([*fields, StructField(name, StringType())])
         if not self._folder.exists(part):
             return folders.no_rows(self._spark, schema)
-        # Spark reads the folder of an empty text back as null.
-        return self._spark.read.schema(schema).parquet(self._folder.path(part)).fillna({name: ""})
+        return folders.with_empty_names(self._spark.read.schema(schema).parquet(self._folder.path(part)), name)
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         filed = rows.select(*self.spec.columns).withColumn(self._layout.column, F.expr(self._layout.expression))

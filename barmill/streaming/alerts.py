@@ -63,7 +63,9 @@ def _judge_ticker(key: tuple[str], batches: Iterable[pd.DataFrame], state: Group
         yield pd.DataFrame({"ticker": key[0], **columns, "avg_volume_30d": averages[raised]})
 
 
-def raise_spike_alerts(cleaned: DataFrame, log_folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def raise_spike_alerts(
+    cleaned: DataFrame, log_folder: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Append to a Parquet log the first version of each bar that was a volume spike when its run stored it.
 
     ``cleaned`` is a stream of Silver rows that delivers whole runs in the order of their dates.
