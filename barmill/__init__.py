@@ -1,3 +1,10 @@
 """Spark jobs for daily price-and-volume bars: land them, clean them, compute KPIs and serve them."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python workers travel with their tasks, so executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,7 @@ from barmill.dashboard.refresh import refresh_dashboard
 from barmill.plans import gold, ingest, runs, serving, silver
 from barmill.session import build_session
 from barmill.sources.dropped_files import read_dropped_files
-from barmill.sources.lake import Lake
+from barmill.sources.lake import FOLDERS, SERVING_NAME, TABLES, Lake
 from barmill.sources.parquet_table import by_month
 from barmill.streaming.live import LiveTables
 from barmill.universe import sector_funds
@@ -34,9 +34,9 @@ _STREAMS = {
 class Commands:
     """The subcommands, on parsed arguments. A method's docstring is its help text."""
 
-    def __init__(self, spark: SparkSession, args: argparse.Namespace):
-        self._spark = spark
+    def __init__(self, args: argparse.Namespace, spark: SparkSession | None = None):
         self._args = args
+        self._given_session = spark
 
     def ingest(self) -> None:
         """Land the provider's answers in Bronze."""
@@ -56,8 +56,8 @@ class Commands:
 
     def update(self) -> None:
         """Merge only what the given runs change into Gold and the serving table."""
-        lake, previous_run = self._lake, self._run_dates[0] - timedelta(1)
-        gold.update_gold(lake.silver.read(), self._args.date, lake.gold, lake.serving, previous_run)
+        lake = self._lake
+        gold.update_gold(lake.silver.read(), self._args.date, lake.gold, lake.serving, self._previous_run)
 
     def run(self) -> None:
         """Ingest, clean and rebuild Gold: the daily run, or with --since a backfill."""
@@ -68,11 +68,16 @@ class Commands:
         runs.catch_up(self._lake, self._args.stop_after)
 
     def serve(self) -> None:
-        """Load the declared serving table, and add any hand-entered rows."""
-        load = serving.upsert_serving if self._args.upsert else serving.refresh_serving
-        load(self._lake.silver.read(), self._args.date, self._lake.declared_serving)
+        """Load the declared serving table, with --since only from the given runs, and add hand-entered rows."""
+        history, table = self._lake.silver.read(), self._lake.declared_serving
+        if self._args.since:
+            serving.upsert_serving(history, self._args.date, table, self._previous_run)
+        elif self._args.upsert:
+            serving.upsert_serving(history, self._args.date, table)
+        else:
+            serving.refresh_serving(history, self._args.date, table)
         if self._args.entries:
-            serving.insert_entries(self._read(self._args.entries, schemas.MANUAL_ENTRIES), self._lake.declared_serving)
+            serving.insert_entries(self._read(self._args.entries, schemas.MANUAL_ENTRIES), table)
 
     def dashboard(self) -> None:
         """Write the data of all charts from stored Gold."""
@@ -91,21 +96,42 @@ class Commands:
             arriving = self._lake.bronze.read_stream()
         else:
             raise SystemExit(f"The {self._args.table} stream needs --inbox.")
-        start(LiveTables(self._spark, f"{self._args.lake}/live", self._args.every), arriving).awaitTermination()
+        start(LiveTables(self._spark, self._lake.live_folder, self._args.every), arriving).awaitTermination()
 
     def query(self) -> None:
         """Run a query on a folder of input tables."""
-        result = QUERIES[self._args.name](self._spark, self._args.data)
+        self._deliver(QUERIES[self._args.name](self._spark, self._args.data))
+
+    def queries(self) -> None:
+        """List the queries with what they return."""
+        for name, query in QUERIES.items():
+            print(f"{name:26}{query.__doc__.splitlines()[0]}")
+
+    def sql(self) -> None:
+        """Run a Spark SQL statement on the tables of a lake."""
+        # Opening a table lists its files, so only those that the statement mentions are opened.
+        self._lake.create_views(*(name for name in TABLES if name in self._args.statement.lower()))
+        self._deliver(self._spark.sql(self._args.statement))
+
+    def _deliver(self, result: DataFrame) -> None:
         if self._args.output:
             result.write.parquet(self._args.output)
         else:
             result.show(truncate=False)
 
+    @cached_property
+    def _spark(self) -> SparkSession:
+        return self._given_session or build_session()
+
     @cached_property
     def _lake(self) -> Lake:
-        if self._args.large_universe:
-            return Lake.at(self._spark, self._args.lake, bronze_by_ticker=False, gold_layout=by_month())
-        return Lake.at(self._spark, self._args.lake)
+        layout = {"bronze_by_ticker": False, "gold_layout": by_month()} if self._args.large_universe else {}
+        places = {"elsewhere": dict(self._args.folder), "serving_name": self._args.serving_table}
+        return Lake.at(self._spark, self._args.lake, **places, **layout)
+
+    @property
+    def _previous_run(self) -> date:
+        return self._run_dates[0] - timedelta(1)
 
     @property
     def _run_dates(self) -> list[date]:
@@ -130,6 +156,15 @@ def _shared_options() -> list[argparse.ArgumentParser]:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="path or URI of the lake's root folder")
     lake.add_argument("--large-universe", action="store_true", help="file Bronze and Gold by date, not by ticker")
+    lake.add_argument("--serving-table", default=SERVING_NAME, help="name of the serving table; %(default)s")
+    lake.add_argument(
+        "--folder",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "PATH"),
+        help=f"keep one of these folders outside the lake's root: {', '.join(FOLDERS)}",
+    )
 
     dated = argparse.ArgumentParser(add_help=False, parents=[lake])
     yesterday = datetime.now(UTC).date() - timedelta(1)
@@ -167,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.compact, lake)
     add(Commands.catch_up, lake).add_argument("--stop-after", type=int, help="promote at most this many runs")
 
-    serve = add(Commands.serve, dated)
+    serve = add(Commands.serve, ranged)
     serve.add_argument("--upsert", action="store_true", help="write only new and changed rows")
     serve.add_argument("--entries", help="Parquet table of hand-entered rows")
 
@@ -176,10 +211,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", help="folder in which Parquet files arrive; for raw rows by default Bronze")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    query = add(Commands.query)
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
+    shown = argparse.ArgumentParser(add_help=False)
+    shown.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
+    add(Commands.sql, lake, shown).add_argument("statement", help=f"SQL over the views {', '.join(TABLES)}")
+
+    add(Commands.queries)
+    query = add(Commands.query, shown)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those that the command 'queries' lists")
     query.add_argument("--data", required=True, help="folder with one NAME.parquet per input table")
-    query.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
     return parser
 
 
@@ -188,4 +227,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("barmill").setLevel(logging.INFO)
-    args.command(Commands(spark or build_session(), args))
+    args.command(Commands(args, spark))

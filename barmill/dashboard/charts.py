@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.indicators import volume_ratio
 from barmill.operators.filters import Day, latest_date, look_back, on_day
-from barmill.operators.ordering import with_position
+from barmill.operators.ordering import sorted_by, with_position
 from barmill.operators.skew import fan_out_join
 
 # How far the charts look back.
@@ -32,12 +32,12 @@ def _or_current(today: Day | None) -> Day:
 def latest_prices(gold: DataFrame, day: Day | None = None) -> DataFrame:
     """Each ticker's close, day change and trend signal, sorted by ticker."""
     columns = ("ticker", "close AS latest_close", "daily_return_pct AS day_change_pct", "ma_signal")
-    return _one_day(gold, day).selectExpr(*columns).orderBy("ticker")
+    return sorted_by(_one_day(gold, day).selectExpr(*columns), "ticker")
 
 
 def signal_summary(gold: DataFrame, day: Day | None = None) -> DataFrame:
     """Each ticker's trend signal with the close and the averages behind it, sorted by ticker."""
-    return _one_day(gold, day).select("ticker", "ma_signal", *_PRICE_LINES).orderBy("ticker")
+    return sorted_by(_one_day(gold, day).select("ticker", "ma_signal", *_PRICE_LINES), "ticker")
 
 
 def signal_split(gold: DataFrame, day: Day | None = None) -> DataFrame:
@@ -56,13 +56,13 @@ def monthly_return_ranking(gold: DataFrame, day: Day | None = None) -> DataFrame
 def price_history(gold: DataFrame, today: Day | None = None) -> DataFrame:
     """A year of closes and moving averages, sorted by ticker and date."""
     year = look_back(gold, _or_current(today), months=HISTORY_MONTHS)
-    return year.select("date", "ticker", *_PRICE_LINES).orderBy("ticker", "date")
+    return sorted_by(year.select("date", "ticker", *_PRICE_LINES), "ticker", "date")
 
 
 def return_heatmap(gold: DataFrame, today: Day | None = None) -> DataFrame:
     """Thirty days of daily returns, sorted by date and ticker."""
     month = look_back(gold, _or_current(today), days=HEATMAP_DAYS)
-    return month.select("date", "ticker", "daily_return_pct").orderBy("date", "ticker")
+    return sorted_by(month.select("date", "ticker", "daily_return_pct"), "date", "ticker")
 
 
 def return_matrix(gold: DataFrame, today: Day | None = None) -> DataFrame:

@@ -9,17 +9,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY = r"^ *((?!0000)\d{4}-\d\d-\d\d)(?:[ T]|\z)"
+_DAY = r"^ *(?!0000)\d{4}-\d\d-\d\d(?![^ T])"
 _STAMP = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?\z"
-_NUMERAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
-
-
-def parsed_once(**columns: Column) -> Column:
-    """Select ``columns`` under their names so that later filters use the values instead of parsing again.
-
-    The optimizer copies a plain projection into every condition that mentions it, but not a generator.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+# Of all text in these characters, the cast to double accepts exactly the numerals.
+_NUMERAL = r"[\d.eE+-]++"
 
 
 def empty_to_null(text: Column) -> Column:
@@ -29,7 +22,7 @@ def empty_to_null(text: Column) -> Column:
 
 def to_day(text: Column) -> Column:
     """A real ``yyyy-mm-dd`` day; outer spaces and anything after a following space or ``T`` are ignored."""
-    return F.regexp_extract(text, _DAY, 1).try_cast("date")
+    return F.when(text.rlike(_DAY), text.try_cast("date"))
 
 
 def to_price(text: Column) -> Column:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill import schemas
-from barmill.functions.parsing import empty_to_null, parsed_once, to_day, to_price, to_volume
+from barmill.functions.evaluation import computed_once
+from barmill.functions.parsing import empty_to_null, to_day, to_price, to_volume
 from barmill.operators.keyed import greatest_per_key
 
 RUN_KEY = ("run_date", *schemas.BAR_KEY)
@@ -19,7 +20,7 @@ def typed(raw: DataFrame) -> DataFrame:
     optional = {name: to_price(F.col(name)) for name in ("open", "high", "low")}
     optional |= {name: empty_to_null(F.col(name)) for name in ("ticker", "ingest_ts")}
     others = [name for name in raw.columns if name not in required]
-    return raw.select(*others, parsed_once(**required)).withColumns(optional)
+    return raw.select(*others, computed_once(**required)).withColumns(optional)
 
 
 def reject_reason() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from barmill.functions.evaluation import computed_once
 from barmill.functions.indicators import known
 from barmill.schemas import TableSpec
 
@@ -37,21 +38,20 @@ def _checks(spec: TableSpec) -> Iterator[_Check]:
             yield _Check(field.name, "missing", value.isNull())
 
 
-def with_declared_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the table's columns that ``rows`` lack, as nulls."""
-    absent = [field for field in spec.schema if field.name not in rows.columns]
-    return rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in absent))
+def with_verdict(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add ``refused``, whether a row breaks any limit of the table, and the table's absent columns as nulls."""
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in spec.schema if field.name not in rows.columns}
+    whole = rows.withColumns(absent)
+    numbers = {field.name: F.col(field.name) for field in spec.schema if isinstance(field.dataType, DecimalType)}
+    settled = whole.select(*(name for name in whole.columns if name not in numbers), computed_once(**numbers))
+    broken = reduce(operator.or_, (check.broken for check in _checks(spec)))
+    return settled.withColumn("refused", F.coalesce(broken, F.lit(False)))
 
 
-def is_refused(spec: TableSpec) -> Column:
-    """Whether a row breaks any limit of the table."""
-    return F.coalesce(reduce(operator.or_, (check.broken for check in _checks(spec))), F.lit(False))
-
-
-def accepted_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows that fit, cast to the declared types; NaN becomes null. Other columns are kept."""
+def accepted_rows(judged: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that ``with_verdict`` didn't refuse, cast to the declared types; NaN becomes null."""
     casts = {field.name: F.col(field.name).try_cast(field.dataType) for field in spec.schema}
-    return with_declared_columns(rows, spec).where(~is_refused(spec)).withColumns(casts)
+    return judged.where("NOT refused").drop("refused").withColumns(casts)
 
 
 def violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -67,5 +67,5 @@ def violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
         )
         for check in _checks(spec)
     ]
-    refused = with_declared_columns(rows, spec).where(is_refused(spec))
+    refused = with_verdict(rows, spec).where("refused")
     return refused.select(*spec.keys, F.inline(F.array_compact(F.array(*findings))))

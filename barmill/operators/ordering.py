@@ -1,4 +1,4 @@
-"""Exact row numbers and medians for groups too large for one task."""
+"""Sorting, exact row numbers and medians for groups too large for one task."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from barmill.session import materialize
 
 
+def sorted_by(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """The same as ``orderBy``, for rows that cost more to compute than to shuffle.
+
+    A sort reads its input twice, first to sample range borders. Behind a shuffle, it is computed only once.
+    """
+    return rows.hint("rebalance").orderBy(*order)
+
+
 def with_position(rows: DataFrame, order: Sequence[str | Column], within: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, counted from 1 by ``order``, and ``group_size``, per group of non-null ``within``.
 
@@ -17,7 +25,7 @@ def with_position(rows: DataFrame, order: Sequence[str | Column], within: Sequen
     sampled and could move if the sort ran again.
     """
     ranged = materialize(
-        rows.orderBy(*within, *order).withColumns(
+        sorted_by(rows, *within, *order).withColumns(
             {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
         )
     )

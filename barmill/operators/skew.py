@@ -19,10 +19,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def fits_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether narrow, materialized ``rows`` are few enough to be sent to every executor."""
+    return rows.count() <= max_rows
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Materialize and count narrow ``rows``; mark them for broadcast if few, else for a shuffled join."""
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(rows, max_rows) else rows.hint("merge")
 
 
 def _with_group_value(

@@ -4,20 +4,18 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barmill.operators.bars import current_bars
 from barmill.operators.filters import through
-from barmill.operators.kpis import gold_rows, recompute_after
+from barmill.operators.incremental import recompute_for_run
+from barmill.operators.kpis import gold_rows
 from barmill.session import materialize
 from barmill.sources.lake import KeyedTable
 
 log = logging.getLogger(__name__)
 
 
-def rebuild_gold(
-    history: DataFrame, run_date: date, gold: KeyedTable, serving: KeyedTable | None = None
-) -> None:
+def rebuild_gold(history: DataFrame, run_date: date, gold: KeyedTable, serving: KeyedTable | None = None) -> None:
     """Replace Gold by the KPIs of all Silver bars dated through ``run_date``.
 
     The serving table is loaded from the written Gold, so the KPIs are computed once and both agree.
@@ -40,11 +38,7 @@ def update_gold(
     ``previous_run`` is the run date for which Gold was last brought up to date. With it the update also
     takes in the runs between the two, and bars stored ahead of time whose day has come since.
     """
-    due = through(history, run_date)
-    is_new = F.col("run_date") == run_date
-    if previous_run is not None:
-        is_new |= F.greatest("run_date", "date") > previous_run
-    recomputed = materialize(recompute_after(current_bars(due), due.where(is_new)).select(*gold.spec.columns))
+    recomputed = materialize(recompute_for_run(history, run_date, previous_run).select(*gold.spec.columns))
     gold.upsert(recomputed)
     if serving is not None:
         serving.upsert(recomputed)

@@ -127,7 +127,8 @@ def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the latest run into a serving table loaded without it; each row says what happened to it."""
     data, table = Dataset(spark, data_dir), _new_lake(spark).declared_serving
     earlier = _before_latest_run(data)
-    serving.refresh_serving(earlier, run_span(earlier)[1], table)
+    _, previous_run = run_span(earlier)
+    serving.refresh_serving(earlier, previous_run, table)
     keys = list(table.spec.keys)
-    actions = serving.upsert_serving(data.silver, data.latest_run, table).select(*keys, "action")
+    actions = serving.upsert_serving(data.silver, data.latest_run, table, previous_run).select(*keys, "action")
     return table.read().join(actions, keys, "left").fillna({"action": "unchanged"})

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from barmill.functions.parsing import to_fetch_time
 from barmill.operators.bars import current_bars
-from barmill.operators.conform import accepted_rows, is_refused
+from barmill.operators.conform import accepted_rows, with_verdict
 from barmill.operators.filters import through
+from barmill.operators.incremental import recompute_for_run
 from barmill.operators.keyed import changed_rows
 from barmill.operators.kpis import with_kpis
 from barmill.operators.metrics import Measured
@@ -28,25 +29,38 @@ class LoadReport:
     refused: int
 
 
+def _with_fetch_times(history: DataFrame) -> DataFrame:
+    return history.withColumn("ingest_ts", to_fetch_time(F.col("ingest_ts")))
+
+
 def _candidates(history: DataFrame, run_date: date) -> DataFrame:
     """The bars through ``run_date`` with KPIs and fetch time. Refusing comes later, so all bars feed the KPIs."""
-    timed = through(history, run_date).withColumn("ingest_ts", to_fetch_time(F.col("ingest_ts")))
-    return with_kpis(current_bars(timed))
+    return with_kpis(current_bars(_with_fetch_times(through(history, run_date))))
 
 
 def refresh_serving(history: DataFrame, run_date: date, table: KeyedTable) -> LoadReport:
     """Replace the table's rows by those KPI rows of the Silver history through ``run_date`` that fit it."""
-    refused = is_refused(table.spec)
-    offered = Measured(_candidates(history, run_date), loaded=F.count_if(~refused), refused=F.count_if(refused))
+    judged = with_verdict(_candidates(history, run_date), table.spec)
+    offered = Measured(judged, loaded=F.count_if(~F.col("refused")), refused=F.count_if("refused"))
     table.replace(accepted_rows(offered.rows, table.spec))
     report = LoadReport(**offered.values())
     log.info("Refreshed the serving table: %s", report)
     return report
 
 
-def upsert_serving(history: DataFrame, run_date: date, table: KeyedTable) -> DataFrame:
-    """Write only the KPI rows that are new or differ from the stored ones; return them with their ``action``."""
-    incoming = accepted_rows(_candidates(history, run_date), table.spec).select(*table.spec.columns)
+def upsert_serving(
+    history: DataFrame, run_date: date, table: KeyedTable, previous_run: date | None = None
+) -> DataFrame:
+    """Write only the KPI rows that are new or differ from the stored ones; return them with their ``action``.
+
+    With ``previous_run``, the run date of the last load, only what later runs can have moved is
+    recomputed and compared. Without it the whole table is checked.
+    """
+    if previous_run is None:
+        candidates = _candidates(history, run_date)
+    else:
+        candidates = recompute_for_run(_with_fetch_times(history), run_date, previous_run)
+    incoming = accepted_rows(with_verdict(candidates, table.spec), table.spec).select(*table.spec.columns)
     table.recover()
     changes = materialize(changed_rows(table.read(), incoming, table.spec.keys))
     table.upsert(changes)
@@ -57,4 +71,5 @@ def insert_entries(entries: DataFrame, table: KeyedTable) -> None:
     """Insert hand-entered rows where their key is free. Of several that fit the table, the first one counts."""
     spec = table.spec
     first_entry = F.min_by(F.struct(*spec.columns), "entry_id").alias("entry")
-    table.insert_missing(accepted_rows(entries, spec).groupBy(*spec.keys).agg(first_entry).select("entry.*"))
+    accepted = accepted_rows(with_verdict(entries, spec), spec)
+    table.insert_missing(accepted.groupBy(*spec.keys).agg(first_entry).select("entry.*"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.clock import MINUTE, SECOND, from_micros, slot_start, to_micros
-from barmill.functions.parsing import parsed_once, to_fetch_time
+from barmill.functions.evaluation import computed_once
+from barmill.functions.parsing import to_fetch_time
 from barmill.operators.cleaning import valid_rows
 from barmill.operators.ordering import median_of_positioned, with_position
 from barmill.operators.skew import with_group_extreme
@@ -20,7 +21,7 @@ from barmill.session import materialize
 def _timed_fetches(raw: DataFrame) -> DataFrame:
     """Valid rows with a readable fetch ``time``, their close and volume packed as ``quote``."""
     quote, time = F.struct("close", "volume").alias("quote"), to_fetch_time(F.col("ingest_ts"))
-    return valid_rows(raw).select(*BAR_KEY, quote, parsed_once(time=time)).where(F.isnotnull("time"))
+    return valid_rows(raw).select(*BAR_KEY, quote, computed_once(time=time)).where(F.isnotnull("time"))
 
 
 def _with_minute(fetches: DataFrame) -> DataFrame:

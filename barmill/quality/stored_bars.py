@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.indicators import known
-from barmill.operators.cleaning import FETCH_ORDER, RUN_KEY, is_valid, typed
+from barmill.operators.cleaning import RUN_KEY, clean, valid_rows
 from barmill.operators.kpis import with_kpis
 from barmill.operators.trading_calendar import TradingCalendar
 from barmill.schemas import BAR_KEY, BAR_VALUES
+from barmill.session import materialize
 
 # The counts of a restatement report, and the KPIs that each one compares.
 _RESTATED_KPIS = {
@@ -54,31 +55,47 @@ def consistency_issues(silver: DataFrame, funds: DataFrame, calendar: TradingCal
     return labelled.select(*BAR_KEY, "run_date", found.alias("issue")).where(F.isnotnull("issue"))
 
 
+def _compared_runs(raw: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per run, the bars that cleaning gives, and how many of them Silver holds with the same or other values."""
+    values = F.struct(*BAR_VALUES)
+    matched = clean(raw).join(silver.select(*RUN_KEY, values.alias("stored")), list(RUN_KEY), "left")
+    return matched.groupBy("run_date").agg(
+        F.count("*").alias("cleaned"),
+        F.count_if(values == F.col("stored")).alias("same"),
+        F.count_if(values != F.col("stored")).alias("different"),
+    )
+
+
 def reconcile(raw: DataFrame, silver: DataFrame) -> DataFrame:
     """Per run, how the rows that cleaning would give compare with the rows that Silver holds.
 
-    Both sides go through one aggregation by key, which deduplicates Bronze and matches it at once.
+    Only the runs that both layers have are matched bar by bar. The others are merely counted.
     """
-    fetch = F.struct(*FETCH_ORDER)
-    sides = (
-        typed(raw)
-        .select(*RUN_KEY, F.when(is_valid(), fetch).alias("bronze"), F.lit(True).alias("landed"))
-        .unionByName(silver.select(*RUN_KEY, fetch.alias("silver")), allowMissingColumns=True)
+    sides = raw.select("run_date", F.lit(True).alias("landed")).union(silver.select("run_date", F.lit(False)))
+    runs = materialize(
+        sides.groupBy("run_date").agg(F.bool_or("landed").alias("landed"), F.count_if(~F.col("landed")).alias("stored"))
     )
-    matched = sides.groupBy(*RUN_KEY).agg(*(F.max(name).alias(name) for name in ("bronze", "silver", "landed")))
-    cleaned, stored = (F.col(side).dropFields("ingest_ts") for side in ("bronze", "silver"))
+    # There is at most one run per calendar day.
+    in_both = F.col("run_date").isin([run.run_date for run in runs.where("landed AND stored > 0").collect()])
+    unpromoted = valid_rows(raw.where(~in_both)).groupBy("run_date").agg(F.count_distinct(*BAR_KEY).alias("cleaned"))
+    counts = _compared_runs(raw.where(in_both), silver.where(in_both)).unionByName(unpromoted, allowMissingColumns=True)
     status = (
-        F.when(F.count(stored) == 0, "not_promoted")
-        .when(F.count("landed") == 0, "no_bronze")
-        .when(F.bool_and(cleaned.eqNullSafe(stored)), "in_step")
+        F.when(F.col("stored") == 0, "not_promoted")
+        .when(~F.col("landed"), "no_bronze")
+        .when(F.expr("same = stored AND same = cleaned"), "in_step")
         .otherwise("out_of_step")
     )
-    return matched.groupBy("run_date").agg(
-        F.count_if(cleaned.isNotNull() & stored.isNull()).alias("only_bronze"),
-        F.count_if(cleaned.isNull() & stored.isNotNull()).alias("only_silver"),
-        F.count_if(cleaned == stored).alias("same"),
-        F.count_if(cleaned != stored).alias("different"),
-        status.alias("status"),
+    return (
+        runs.join(counts, "run_date", "left")
+        .fillna(0)
+        .select(
+            "run_date",
+            F.expr("cleaned - same - different").alias("only_bronze"),
+            F.expr("stored - same - different").alias("only_silver"),
+            "same",
+            "different",
+            status.alias("status"),
+        )
     )
 
 

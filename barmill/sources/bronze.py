@@ -3,11 +3,12 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barmill import schemas
-from barmill.sources import folders
+from barmill.sources import run_folders
+from barmill.sources.folders import Folder, no_rows, with_empty_names
+from barmill.sources.run_folders import ANY_RUN, RUN_PARTS
 
 # Text survives the round trip unchanged: spaces, quotes and line breaks included. A file whose header
 # differs from the schema fails the read instead of having its columns swapped.
@@ -19,8 +20,16 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # The parser sets up its buffers anew for every file, by default several megabytes.
+    "maxColumns": 64,
+    "inputBufferSize": 32_768,
 }
 
+# A CSV file that may hold line breaks is read by a single task, so a large run is written as many files.
+_ROWS_PER_FILE = 1_000_000
+
+_FILED_SCHEMA = run_folders.filed_schema(schemas.BRONZE)
+
 
 class BronzeStore:
     """Raw rows under ``ticker=T/year=YYYY/month=MM/day=DD``, so that one ticker's day can be replaced.
@@ -31,47 +40,39 @@ class BronzeStore:
 
     def __init__(self, spark: SparkSession, root: str, by_ticker: bool = True):
         self._spark = spark
-        self._folder = folders.Folder(spark, root)
+        self._folder = Folder(spark, root)
         self._by_ticker = by_ticker
-        self._folder_columns = ("ticker", *folders.RUN_PARTS) if by_ticker else folders.RUN_PARTS
 
     def land(self, raw: DataFrame) -> None:
         """Write raw rows, replacing the folders that they belong in and no others."""
-        rows = folders.with_run_parts(raw.select(*schemas.BRONZE.names))
-        rows = rows.hint("rebalance", *self._folder_columns)
-        writer = folders.folder_writer(rows, *self._folder_columns, keep_others=True)
-        writer.options(**CSV_OPTIONS).csv(self._folder.root)
+        outer_key, folder_columns = ("ticker", ("ticker", *RUN_PARTS)) if self._by_ticker else ("run_date", RUN_PARTS)
+        rows = run_folders.with_run_parts(raw.select(*schemas.BRONZE.names).hint("rebalance", outer_key))
+        options = {**CSV_OPTIONS, "maxRecordsPerFile": _ROWS_PER_FILE}
+        self._folder.write(rows, "csv", folder_columns, keep_others=True, **options)
 
     def read(self, run_dates: Collection[date] | None = None) -> DataFrame:
         """The raw rows of the given runs, or of all. Only their folders are listed; absent runs are empty."""
         if run_dates is None:
-            runs = folders.ANY_RUN
-        elif run_dates:
-            runs = "{" + ",".join(map(folders.run_folder, sorted(set(run_dates)))) + "}"
-        else:
-            return folders.no_rows(self._spark, schemas.BRONZE)
-        try:
-            return self._load(self._spark.read, runs)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return folders.no_rows(self._spark, schemas.BRONZE)
+            return self._raw_rows(self._folder.read("csv", _FILED_SCHEMA, **CSV_OPTIONS))
+        if not run_dates:
+            return no_rows(self._spark, schemas.BRONZE)
+        pattern = self._pattern(run_folders.any_of_runs(run_dates))
+        return self._raw_rows(self._folder.read_matching("csv", _FILED_SCHEMA, pattern, **CSV_OPTIONS))
 
     def read_stream(self) -> DataFrame:
         """All raw rows as a stream that picks up files as they land."""
-        return self._load(self._spark.readStream, folders.ANY_RUN)
+        reader = self._spark.readStream.schema(_FILED_SCHEMA).options(basePath=self._folder.root, **CSV_OPTIONS)
+        return self._raw_rows(reader.csv(self._folder.path(self._pattern(ANY_RUN))))
 
     def run_dates(self) -> list[date]:
         """The run dates for which anything has landed, oldest first."""
         if self._by_ticker:
             return sorted(row.run_date for row in self.read().select("run_date").distinct().collect())
-        return sorted(map(folders.run_date_of, self._folder.glob(folders.ANY_RUN)))
+        return sorted(map(run_folders.run_date_of, self._folder.glob(ANY_RUN)))
 
-    def _load(self, reader, runs: str) -> DataFrame:
-        reader = reader.schema(folders.filed_schema(schemas.BRONZE))
-        reader = reader.options(basePath=self._folder.root, **CSV_OPTIONS)
-        if self._by_ticker:
-            rows = folders.with_empty_names(reader.csv(self._folder.path(f"ticker=*/{runs}")), "ticker")
-        else:
-            rows = reader.csv(self._folder.path(runs))
-        return folders.with_run_date(rows).select(*schemas.BRONZE.names)
+    def _pattern(self, runs: str) -> str:
+        return f"ticker=*/{runs}" if self._by_ticker else runs
+
+    def _raw_rows(self, filed: DataFrame) -> DataFrame:
+        named = with_empty_names(filed, "ticker") if self._by_ticker else filed
+        return run_folders.with_run_date(named).select(*schemas.BRONZE.names)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill import schemas
 from barmill.functions.clock import from_micros
-from barmill.sources import folders
+from barmill.sources.run_folders import with_run_date
 
 _SCHEMA = "body string, ticker string, year int, month int, day int"
 
@@ -26,4 +26,4 @@ def read_dropped_files(spark: SparkSession, root: str) -> DataFrame:
             "error": F.lit(None).cast("string"),
         }
     )
-    return folders.with_run_date(described).select(*schemas.RESPONSES.names)
+    return with_run_date(described).select(*schemas.RESPONSES.names)

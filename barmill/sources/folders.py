@@ -1,69 +1,99 @@
-"""Listing and marking folders on any file system that Hadoop supports, and the layout of run folders."""
+"""Reading, writing and marking folders on any file system that Hadoop supports.
 
-import re
-from collections.abc import Iterable
+Tables here can have very many small subfolders, which cost by their number and not by their bytes.
+Spark's defaults assume the opposite, so a few of them are changed while a folder is read or written.
+"""
+
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from barmill.session import preferring
 
-RUN_PARTS = ("year", "month", "day")
-ANY_RUN = "year=*/month=*/day=*"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
-_MARKER_THREADS = 16
+# On a mounted file system Hadoop puts a checksum file beside every file, which doubles their number.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+_MARKER_THREADS = 8
 
 
 class Folder:
-    """A folder given by a path or URI. File system settings come from the session."""
+    """A folder given by a path or URI. File system settings and credentials come from the session."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     def path(self, name: str) -> str:
+        """The full path of something inside the folder."""
         return f"{self.root}/{name}"
 
     def exists(self, name: str = "") -> bool:
-        return self._files.exists(self._hadoop_path(self.path(name)))
+        """Whether the folder, or ``name`` inside it, exists."""
+        return self._files.exists(self._path_class(self.path(name)))
 
     def glob(self, pattern: str) -> list[str]:
-        matches = self._files.globStatus(self._hadoop_path(self.path(pattern)))
+        """The full paths of everything that matches ``pattern``."""
+        matches = self._files.globStatus(self._path_class(self.path(pattern)))
         return [match.getPath().toString() for match in matches or ()]
 
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
-        self._files.create(self._hadoop_path(self.path(name))).close()
+        self._files.create(self._path_class(self.path(name))).close()
 
     def mark_all(self, names: Iterable[str]) -> None:
         """Create many marker files, side by side since each is a round trip to the file system."""
         with ThreadPoolExecutor(_MARKER_THREADS) as pool:
             list(pool.map(self.mark, names))
 
-
-def run_folder(run_date: date) -> str:
-    """A run's folder, relative to its layer."""
-    return f"year={run_date.year:04}/month={run_date.month:02}/day={run_date.day:02}"
-
-
-def run_date_of(path: str) -> date:
-    """The run date that a path in or below a run folder belongs to."""
-    year, month, day = re.findall(r"year=(\d+)/month=(\d+)/day=(\d+)", path)[-1]
-    return date(int(year), int(month), int(day))
-
-
-def with_run_parts(rows: DataFrame) -> DataFrame:
-    """Replace ``run_date`` by the zero-padded ``year``, ``month`` and ``day`` that name its folder."""
-    text = F.col("run_date").cast("string")
-    parts = {"year": text.substr(1, 4), "month": text.substr(6, 2), "day": text.substr(9, 2)}
-    return rows.withColumns(parts).drop("run_date")
-
-
-def with_run_date(rows: DataFrame) -> DataFrame:
-    """Replace the folder columns by ``run_date``. Filters on it prune folders."""
-    return rows.withColumn("run_date", F.make_date(*RUN_PARTS)).drop(*RUN_PARTS)
+    def read(self, file_format: str, schema: StructType, subfolders: Sequence[str] = ("",), **options) -> DataFrame:
+        """The rows in the given subfolders or patterns, by default in all; no rows if the folder was never written."""
+        if not subfolders or not self.exists():
+            return no_rows(self._spark, schema)
+        paths = [self.path(name) for name in subfolders]
+        with preferring(self._spark, _LISTING_TASKS, self._spark.sparkContext.defaultParallelism):
+            return self._spark.read.load(paths, file_format, schema, basePath=self.root, **options)
+
+    def read_matching(self, file_format: str, schema: StructType, pattern: str, **options) -> DataFrame:
+        """The rows in the subfolders that match ``pattern``; no rows if none does."""
+        try:
+            return self.read(file_format, schema, [pattern], **options)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return no_rows(self._spark, schema)
+
+    def write(
+        self, rows: DataFrame, file_format: str, folder_columns: Sequence[str], *, keep_others: bool, **options
+    ) -> None:
+        """Replace the subfolders for which there are rows, and either keep or drop the rest."""
+        # A dynamic overwrite swaps the subfolders one at a time, which a first load can do without.
+        scope = "dynamic" if keep_others and self.exists() else "static"
+        writer = rows.write.options(partitionOverwriteMode=scope, **self._file_options, **options)
+        with preferring(rows.sparkSession, _LEAST_TASK_SIZE, "1k"):
+            writer.save(self.root, file_format, "overwrite", list(folder_columns))
+
+    @cached_property
+    def _path_class(self):
+        return self._spark._jvm.org.apache.hadoop.fs.Path
+
+    @cached_property
+    def _file_options(self) -> dict[str, str]:
+        return {} if self._spark._jsc.hadoopConfiguration().get("fs.file.impl") else _NO_CHECKSUM_FILES
+
+    @cached_property
+    def _files(self):
+        settings = self._spark._jvm.org.apache.hadoop.conf.Configuration(self._spark._jsc.hadoopConfiguration())
+        for name, value in self._file_options.items():
+            settings.set(name, value)
+        return self._path_class(self.root).getFileSystem(settings)
 
 
 def with_empty_names(rows: DataFrame, folder_column: str) -> DataFrame:
@@ -71,18 +101,6 @@ def with_empty_names(rows: DataFrame, folder_column: str) -> DataFrame:
     return rows.fillna({folder_column: ""})
 
 
-def filed_schema(schema: StructType) -> StructType:
-    """The schema with which rows that have a ``run_date`` are read from run folders."""
-    fields = [field for field in schema if field.name != "run_date"]
-    return StructType([*fields, *(StructField(part, IntegerType()) for part in RUN_PARTS)])
-
-
-def folder_writer(rows: DataFrame, *folder_columns: str, keep_others: bool) -> DataFrameWriter:
-    """A writer that replaces the folders for which there are rows, and either keeps or drops the rest."""
-    scope = "dynamic" if keep_others else "static"
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*folder_columns)
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

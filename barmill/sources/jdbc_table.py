@@ -2,9 +2,11 @@
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,12 +22,17 @@ _DEFAULT_OPTIONS = {
 }
 
 
+def _quoted(*columns: str) -> str:
+    return ", ".join(f'"{column}"' for column in columns)
+
+
 class JdbcTable:
     """A database table with the declared types and primary key, which no load ever drops.
 
     The executors copy rows in parallel to a staging table without a key. One transaction then moves
     the distinct staged rows over, so readers never see half a load and a task that ran twice does no
-    harm. ``options`` are Spark's JDBC options; ``numPartitions`` caps the open connections.
+    harm. All statements are standard SQL. ``options`` are Spark's JDBC options, of which
+    ``numPartitions`` caps the open connections.
     """
 
     def __init__(
@@ -40,12 +47,11 @@ class JdbcTable:
         self._spark = spark
         self._name = name
         self._options = {**_DEFAULT_OPTIONS, **(options or {}), "url": url}
-        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
     def read(self) -> DataFrame:
         """All rows, fetched in parallel by ranges of ``date``."""
         self._create_if_absent()
-        day = self._quoted("date")
+        day = _quoted("date")
         first, last = self._reader(f"(SELECT MIN({day}) AS lo, MAX({day}) AS hi FROM {self._name}) b").load().first()
         reader = self._reader(self._name)
         if first is not None:
@@ -72,44 +78,44 @@ class JdbcTable:
     def recover(self) -> None:
         """Nothing to finish: the database rolls back a load that stopped."""
 
-    def create_statement(self) -> str:
-        """The SQL that declares the table."""
+    def create_statements(self) -> list[str]:
+        """The SQL that declares the table, with an index on each key column that doesn't lead the key."""
         columns = [
-            f"{self._quoted(field.name)} {self._sql_type(field)}"
-            + ("" if self.spec.allows_null(field.name) else " NOT NULL")
+            f"{_quoted(field.name)} {self._sql_type(field)}{'' if self.spec.allows_null(field.name) else ' NOT NULL'}"
             for field in self.spec.schema
         ]
-        key = ", ".join(map(self._quoted, self.spec.keys))
-        return f"CREATE TABLE {self._name} ({', '.join(columns)}, PRIMARY KEY ({key}))"
+        return [
+            f"CREATE TABLE {self._name} ({', '.join(columns)}, PRIMARY KEY ({_quoted(*self.spec.keys)}))",
+            *(
+                f"CREATE INDEX {self._name.rpartition('.')[2]}_by_{key} ON {self._name} ({_quoted(key)})"
+                for key in self.spec.keys[1:]
+            ),
+        ]
 
     def _sql_type(self, field: T.StructField) -> str:
         if isinstance(field.dataType, T.StringType):
             return f"VARCHAR({self.spec.max_lengths.get(field.name, _UNLIMITED_TEXT)})"
         return _SQL_TYPES.get(field.dataType, field.dataType.simpleString().upper())
 
-    def _quoted(self, column: str) -> str:
-        return self._dialect.quoteIdentifier(column)
-
     def _staged_value(self, column: str) -> str:
         # Spark stages text as a large object in some databases, which can't be compared.
-        value = f"s.{self._quoted(column)}"
+        value = f"s.{_quoted(column)}"
         is_text = isinstance(self.spec.schema[column].dataType, T.StringType)
         return f"CAST({value} AS VARCHAR({_UNLIMITED_TEXT}))" if is_text else value
 
     def _same_key(self) -> str:
-        pairs = (f"{self._name}.{self._quoted(key)} = {self._staged_value(key)}" for key in self.spec.keys)
-        return " AND ".join(pairs)
+        return " AND ".join(f"{self._name}.{_quoted(key)} = {self._staged_value(key)}" for key in self.spec.keys)
 
     def _insert_from(self, staging: str) -> str:
-        columns = ", ".join(map(self._quoted, self.spec.columns))
         values = ", ".join(map(self._staged_value, self.spec.columns))
-        return f"INSERT INTO {self._name} ({columns}) SELECT DISTINCT {values} FROM {staging} s"
+        return f"INSERT INTO {self._name} ({_quoted(*self.spec.columns)}) SELECT DISTINCT {values} FROM {staging} s"
 
-    def _reader(self, table: str):
+    def _reader(self, table: str) -> DataFrameReader:
         return self._spark.read.format("jdbc").options(**self._options, dbtable=table)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds ``rows`` for the length of the block."""
         self._create_if_absent()
         staging = f"{self._name}_{uuid.uuid4().hex[:12]}"
         rows = rows.select(*self.spec.columns)
@@ -120,30 +126,19 @@ class JdbcTable:
         finally:
             self._execute(f"DROP TABLE {staging}")
 
-    def _jvm_options(self):
-        jvm = self._spark._jvm
-        options = jvm.PythonUtils.toScalaMap({**self._options, "dbtable": self._name})
-        return jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcOptionsInWrite(options)
-
-    @contextmanager
-    def _connection(self):
-        """A connection opened the way Spark opens its own, so the same jars and options apply."""
-        connection = self._dialect.createConnectionFactory(self._jvm_options()).apply(-1)
-        try:
-            yield connection
-        finally:
-            connection.close()
-
     def _create_if_absent(self) -> None:
-        utilities = self._spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
-        with self._connection() as connection:
-            exists = utilities.tableExists(connection, self._jvm_options())
-        if not exists:
-            self._execute(self.create_statement())
+        # Databases have no common error for a missing table. Any other cause fails the creation, too.
+        try:
+            self._reader(self._name).load()
+        except (Py4JJavaError, PySparkException):
+            self._execute(*self.create_statements())
 
     def _execute(self, *statements: str) -> None:
         """Run the statements as one transaction."""
-        with self._connection() as connection:
+        java = self._spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self._options)
+        with closing(java.sql.DriverManager.getConnection(self._options["url"], properties)) as connection:
             connection.setAutoCommit(False)
             try:
                 for statement in statements:

@@ -1,5 +1,6 @@
 """The layers of one lake, and where its serving table lives."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,6 +14,11 @@ from barmill.sources.parquet_table import BY_TICKER, Layout, ParquetTable, by_mo
 from barmill.sources.run_store import RunStore
 
 JDBC_SETTINGS_PREFIX = "spark.barmill.jdbc."
+SERVING_NAME = "fund_kpis"
+
+# The subfolders of a lake, and its stores that can be read as tables.
+FOLDERS = ("bronze", "silver", "quarantine", "compacted", "gold", "serving", "charts", "live")
+TABLES = ("bronze", "silver", "quarantine", "compacted", "gold", "serving", "declared_serving")
 
 
 class KeyedTable(Protocol):
@@ -62,19 +68,36 @@ class Lake:
     serving: KeyedTable
     declared_serving: KeyedTable
     charts_folder: str
+    live_folder: str
 
     @classmethod
     def at(
-        cls, spark: SparkSession, root: str, *, bronze_by_ticker: bool = True, gold_layout: Layout = BY_TICKER
+        cls,
+        spark: SparkSession,
+        root: str,
+        *,
+        elsewhere: Mapping[str, str] | None = None,
+        serving_name: str = SERVING_NAME,
+        bronze_by_ticker: bool = True,
+        gold_layout: Layout = BY_TICKER,
     ) -> "Lake":
-        """The lake whose layers are the usual subfolders of ``root``."""
+        """The lake whose layers are the subfolders of ``root``, but for those that ``elsewhere`` gives a path."""
+        paths = {name: f"{root}/{name}" for name in FOLDERS} | dict(elsewhere or {})
+        if unknown := sorted(paths.keys() - FOLDERS):
+            raise ValueError(f"A lake has no folder {unknown[0]!r}, only {', '.join(FOLDERS)}.")
         return cls(
-            bronze=BronzeStore(spark, f"{root}/bronze", bronze_by_ticker),
-            silver=RunStore(spark, f"{root}/silver"),
-            quarantine=RunStore(spark, f"{root}/quarantine", schemas.QUARANTINE),
-            compacted=ParquetTable(spark, f"{root}/compacted", schemas.COMPACTED_SILVER, by_month()),
-            gold=ParquetTable(spark, f"{root}/gold", schemas.GOLD, gold_layout),
-            serving=serving_table(spark, f"{root}/serving", "fund_kpis", schemas.GOLD),
-            declared_serving=serving_table(spark, f"{root}/serving", "fund_kpis_declared", schemas.SERVING),
-            charts_folder=f"{root}/charts",
+            bronze=BronzeStore(spark, paths["bronze"], bronze_by_ticker),
+            silver=RunStore(spark, paths["silver"]),
+            quarantine=RunStore(spark, paths["quarantine"], schemas.QUARANTINE),
+            compacted=ParquetTable(spark, paths["compacted"], schemas.COMPACTED_SILVER, by_month()),
+            gold=ParquetTable(spark, paths["gold"], schemas.GOLD, gold_layout),
+            serving=serving_table(spark, paths["serving"], serving_name, schemas.GOLD),
+            declared_serving=serving_table(spark, paths["serving"], f"{serving_name}_declared", schemas.SERVING),
+            charts_folder=paths["charts"],
+            live_folder=paths["live"],
         )
+
+    def create_views(self, *tables: str) -> None:
+        """Make the named tables, or all, available to Spark SQL as they are stored right now."""
+        for name in tables or TABLES:
+            getattr(self, name).read().createOrReplaceTempView(name)

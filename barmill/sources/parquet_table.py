@@ -11,28 +11,33 @@ from pyspark.sql.types import StringType, StructField, StructType
 from barmill.operators import keyed
 from barmill.schemas import TableSpec
 from barmill.session import materialize
-from barmill.sources import folders
+from barmill.sources.folders import Folder, with_empty_names
 
-_STAGED = "_staged/rows"
-_READY = f"{_STAGED}/_READY"
-_PUBLISHED = f"{_STAGED}/_PUBLISHED"
+_READY = "_READY"
+_PUBLISHED = "_PUBLISHED"
 _MAX_NAMED_FOLDERS = 2_000
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are filed: the name of the folder column, and the SQL that gives a row's folder as text."""
+    """How rows are filed: the name of the folder column, and the SQL that gives a row's folder as text.
+
+    ``bounded`` says that a folder's rows always fit one task. Other folders are split when they are large.
+    """
 
     column: str
     expression: str
+    bounded: bool = False
 
 
-BY_TICKER = Layout("ticker", "ticker")
+BY_TICKER = Layout("ticker", "ticker", bounded=True)
 
 
 def by_month(column: str = "date") -> Layout:
     """A folder per calendar month, so that a change to recent days leaves old months alone."""
-    return Layout("month", f"substr(CAST({column} AS STRING), 1, 7)")
+    return Layout("month", f"substr(CAST(CAST({column} AS DATE) AS STRING), 1, 7)")
 
 
 def by_ticker_hash(buckets: int) -> Layout:
@@ -50,28 +55,26 @@ class ParquetTable:
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, layout: Layout):
         self.spec = spec
-        self._spark = spark
-        self._folder = folders.Folder(spark, root)
+        self._published = Folder(spark, root)
+        self._staged = Folder(spark, self._published.path("_staged/rows"))
         self._layout = layout
 
     def read(self) -> DataFrame:
         """All rows, in the declared columns; none if the table was never written."""
-        return self._load().select(*self.spec.columns)
+        return self._load(self._published).select(*self.spec.columns)
 
     def read_folders_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the folders that ``rows`` belong in."""
-        name = self._layout.column
+        name, stored = self._layout.column, self._load(self._published)
         touched = rows.select(F.expr(self._layout.expression).alias(name)).distinct()
         named = [row[name] for row in touched.take(_MAX_NAMED_FOLDERS + 1)]
         if len(named) <= _MAX_NAMED_FOLDERS:
-            stored = self._load().where(F.col(name).isin(named))
-        else:
-            stored = self._load().join(touched, name, "left_semi")
-        return stored.select(*self.spec.columns)
+            return stored.where(F.col(name).isin(named)).select(*self.spec.columns)
+        return stored.join(touched, name, "left_semi").select(*self.spec.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(self._filed(rows), keep_others=False)
+        self._write(self._filed(rows), self._published, keep_others=False)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which are unique by key, in place of any stored rows with their keys."""
@@ -81,50 +84,44 @@ class ParquetTable:
         """Insert those of ``rows``, which are unique by key, whose key is free."""
         self.merge(rows, partial(keyed.insert_missing, keys=self.spec.keys))
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
+    def merge(self, rows: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Rewrite the folders that ``rows`` belong in as ``combine(stored rows, rows)``.
 
         With a ``batch_id``, a repeat of the last merge is recognised and not applied again. That is
         what a stream needs when ``combine`` adds up counts.
         """
         self.recover()
-        batch_marker = f"{_STAGED}/_BATCH_{batch_id}"
-        if batch_id is not None and self._folder.exists(batch_marker) and self._folder.exists(_READY):
+        batch_marker = f"_BATCH_{batch_id}"
+        if batch_id is not None and self._staged.exists(batch_marker) and self._staged.exists(_READY):
             return
         rows = materialize(rows.select(*self.spec.columns))
-        self._write(self._filed(combine(self.read_folders_of(rows), rows)), _STAGED, keep_others=False)
+        self._write(self._filed(combine(self.read_folders_of(rows), rows)), self._staged, keep_others=False)
         if batch_id is not None:
-            self._folder.mark(batch_marker)
-        self._folder.mark(_READY)
+            self._staged.mark(batch_marker)
+        self._staged.mark(_READY)
         self._publish()
 
     def recover(self) -> None:
         """Finish a merge that stopped after staging. A writer calls it before it builds on ``read``."""
-        if self._folder.exists(_READY) and not self._folder.exists(_PUBLISHED):
+        if self._staged.exists(_READY) and not self._staged.exists(_PUBLISHED):
             self._publish()
 
     def _publish(self) -> None:
-        self._write(self._load(_STAGED), keep_others=True)
-        self._folder.mark(_PUBLISHED)
+        self._write(self._load(self._staged), self._published, keep_others=True)
+        self._staged.mark(_PUBLISHED)
 
-    def _load(self, part: str = "") -> DataFrame:
+    def _load(self, folder: Folder) -> DataFrame:
         name = self._layout.column
         fields = [field for field in self.spec.schema if field.name != name]
-        schema = StructType([*fields, StructField(name, StringType())])
-        if not self._folder.exists(part):
-            return folders.no_rows(self._spark, schema)
-        return folders.with_empty_names(self._spark.read.schema(schema).parquet(self._folder.path(part)), name)
+        return with_empty_names(folder.read("parquet", StructType([*fields, StructField(name, StringType())])), name)
 
     def _filed(self, rows: DataFrame) -> DataFrame:
-        filed = rows.select(*self.spec.columns).withColumn(self._layout.column, F.expr(self._layout.expression))
-        return filed.hint("rebalance", self._layout.column)
+        """``rows`` with their folder column, gathered by folder and sorted by key."""
+        name = self._layout.column
+        filed = rows.select(*self.spec.columns).withColumn(name, F.expr(self._layout.expression))
+        # Unlike rebalancing, repartitioning costs nothing where the rows already lie that way.
+        gathered = filed.repartition(name) if self._layout.bounded else filed.hint("rebalance", name)
+        return gathered.sortWithinPartitions(name, *(key for key in self.spec.keys if key != name))
 
-    def _write(self, filed: DataFrame, part: str = "", *, keep_others: bool) -> None:
-        ordered = filed.sortWithinPartitions(self._layout.column, *self.spec.keys)
-        writer = folders.folder_writer(ordered, self._layout.column, keep_others=keep_others)
-        writer.parquet(self._folder.path(part), compression="snappy")
+    def _write(self, filed: DataFrame, folder: Folder, *, keep_others: bool) -> None:
+        folder.write(filed, "parquet", [self._layout.column], keep_others=keep_others, compression="snappy")

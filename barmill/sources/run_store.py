@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 
 from barmill import schemas
 from barmill.operators.metrics import Measured
-from barmill.sources import folders
+from barmill.sources import run_folders
+from barmill.sources.folders import Folder, no_rows
+from barmill.sources.run_folders import ANY_RUN, RUN_PARTS, run_folder
 
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -23,40 +25,36 @@ class RunStore:
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType = schemas.SILVER):
         self._spark = spark
-        self._folder = folders.Folder(spark, root)
+        self._folder = Folder(spark, root)
         self._schema = schema
 
     def run_dates(self) -> list[date]:
         """The completely stored runs, oldest first."""
-        return sorted(map(folders.run_date_of, self._folder.glob(f"{folders.ANY_RUN}/{COMPLETE_MARKER}")))
+        return sorted(map(run_folders.run_date_of, self._folder.glob(f"{ANY_RUN}/{COMPLETE_MARKER}")))
 
     def read(self, run_dates: Collection[date] | None = None) -> DataFrame:
         """The rows of the given completely stored runs, or of all."""
-        wanted = [day for day in self.run_dates() if run_dates is None or day in run_dates]
-        if not wanted:
-            return folders.no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(folders.filed_schema(self._schema))
-        paths = [self._folder.path(folders.run_folder(day)) for day in wanted]
-        rows = reader.option("basePath", self._folder.root).parquet(*paths)
-        return folders.with_run_date(rows).select(*self._schema.names)
+        wanted = [run_folder(day) for day in self.run_dates() if run_dates is None or day in run_dates]
+        filed = self._folder.read("parquet", run_folders.filed_schema(self._schema), wanted)
+        return run_folders.with_run_date(filed).select(*self._schema.names)
 
     def replace_runs(self, rows: DataFrame) -> set[date]:
         """Replace the runs that occur in ``rows`` and return their dates. Other runs aren't touched."""
-        written = Measured(rows.select(*self._schema.names), runs=F.collect_set("run_date"))
         # Rebalancing gives a small run one file and splits a large one over many tasks.
-        filed = folders.with_run_parts(written.rows).hint("rebalance", *folders.RUN_PARTS)
-        writer = folders.folder_writer(filed, *folders.RUN_PARTS, keep_others=True)
-        writer.parquet(self._folder.root, compression="snappy")
+        balanced = rows.select(*self._schema.names).hint("rebalance", "run_date")
+        written = Measured(balanced, runs=F.collect_set("run_date"))
+        filed = run_folders.with_run_parts(written.rows)
+        self._folder.write(filed, "parquet", RUN_PARTS, keep_others=True, compression="snappy")
         runs = set(written.values()["runs"])
         self._mark_complete(runs)
         return runs
 
     def store_empty(self, run_dates: Collection[date]) -> None:
         """Store the given runs as complete and without rows, in place of what they held."""
-        nothing = folders.no_rows(self._spark, self._schema).drop("run_date")
-        for day in run_dates:
-            nothing.write.parquet(self._folder.path(folders.run_folder(day)), mode="overwrite")
+        for name in filter(self._folder.exists, map(run_folder, run_dates)):
+            nothing = no_rows(self._spark, self._schema).drop("run_date")
+            nothing.write.parquet(self._folder.path(name), mode="overwrite")
         self._mark_complete(run_dates)
 
     def _mark_complete(self, run_dates: Collection[date]) -> None:
-        self._folder.mark_all(f"{folders.run_folder(day)}/{COMPLETE_MARKER}" for day in run_dates)
+        self._folder.mark_all(f"{run_folder(day)}/{COMPLETE_MARKER}" for day in run_dates)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barmill.operators.bars import current_bars
 from barmill.operators.cleaning import FETCH_ORDER, valid_rows
+from barmill.operators.incremental import recompute_after
 from barmill.operators.keyed import greatest_per_key
-from barmill.operators.kpis import recompute_after, rounded_change_pct
+from barmill.operators.kpis import rounded_change_pct
 from barmill.schemas import BAR_KEY, BAR_VALUES
 from barmill.sources.parquet_table import ParquetTable
 from barmill.streaming.batches import start_merging
@@ -46,8 +46,8 @@ def keep_gold_current(
 
     def merge_batch(batch: DataFrame, _: int) -> None:
         gold.recover()
-        bars = current_bars(gold.read().select(*columns).unionByName(batch.select(*columns)))
-        gold.upsert(recompute_after(bars, batch))
+        history = gold.read().select(*columns).unionByName(batch.select(*columns))
+        gold.upsert(recompute_after(history, batch))
 
     return start_merging(cleaned, merge_batch, checkpoint, every)
 

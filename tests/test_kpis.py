@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from barmill import schemas
 from barmill.operators.bars import current_bars
-from barmill.operators.kpis import gold_rows, recompute_after
+from barmill.operators.incremental import recompute_after
+from barmill.operators.kpis import gold_rows
 from tests.building import bar, column, day, frame, series
 from tests.comparing import assert_same_rows
 
