@@ -2,8 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barmill.analytics import calendar_views, market, restated, risk, risk_parity, sectors, signals, smoothing
+from barmill.analytics import (
+    adjusted,
+    calendar_views,
+    market,
+    performance,
+    risk,
+    risk_parity,
+    sectors,
+    signals,
+    smoothing,
+    snapshots,
+)
 from barmill.dataset import Dataset
+from barmill.operators.kpis import gold_rows
 
 DEFAULT_BENCHMARK = "UQZEXO"
 
@@ -94,13 +106,31 @@ def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's KPIs as they were known at every month end."""
-    return restated.month_end_snapshots(Dataset(spark, data_dir).silver)
+    return snapshots.month_end_snapshots(Dataset(spark, data_dir).silver)
 
 
 def readjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bars on today's basis after later splits and dividends."""
     data = Dataset(spark, data_dir)
-    return restated.readjusted_history(data.silver, data.actions)
+    return adjusted.readjusted_history(data.silver, data.actions)
+
+
+def adjusted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold on today's basis, without the false returns, crosses and spikes that splits cause."""
+    data = Dataset(spark, data_dir)
+    return gold_rows(adjusted.adjusted_bars(data.silver, data.actions))
+
+
+def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's adjusted returns of each ticker over the usual spans, from a week to a year."""
+    data = Dataset(spark, data_dir)
+    return performance.trailing_returns(adjusted.adjusted_bars(data.silver, data.actions), data.today)
+
+
+def risk_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's adjusted return of every year, set against its risk."""
+    data = Dataset(spark, data_dir)
+    return performance.risk_adjusted_returns(adjusted.adjusted_bars(data.silver, data.actions))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.bars import bar_returns, earlier, history, with_returns
+from barmill.operators.bars import bar_returns, earlier, history, history_so_far, whole_history, with_returns
 from barmill.operators.sliding import with_earlier_extremes, with_trailing_moments
 from barmill.schemas import BAR_KEY
 
@@ -18,10 +18,6 @@ OUTLIER_MIN_RETURNS = 30
 OUTLIER_SCORE = 10
 
 
-def _whole_history():
-    return history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def rolling_volatility(bars: DataFrame) -> DataFrame:
     """The yearly volatility of the last 30 returns, and a band of two deviations around the 50-bar mean."""
     rows = with_returns(bars.select(*BAR_KEY, "close")).withColumn("bar", F.row_number().over(history()))
@@ -37,11 +33,10 @@ def rolling_volatility(bars: DataFrame) -> DataFrame:
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Each ticker's deepest fall from an earlier peak, with the dates of peak, trough and recovery."""
     close, day, peak, worst = F.col("close"), F.col("date"), F.col("peak"), F.col("worst")
-    so_far = history().rowsBetween(Window.unboundedPreceding, 0)
     depth = (peak.close - close) / peak.close * 100
     fall = F.struct(depth.alias("depth"), (-F.unix_date(day)).alias("earliness"), day, peak)
-    marked = bars.withColumn("peak", F.max(F.struct(close, day)).over(so_far)).withColumn(
-        "worst", F.max(F.when(depth > 0, fall)).over(_whole_history())
+    marked = bars.withColumn("peak", F.max(F.struct(close, day)).over(history_so_far())).withColumn(
+        "worst", F.max(F.when(depth > 0, fall)).over(whole_history())
     )
     return marked.groupBy("ticker").agg(
         F.coalesce(F.max(worst.depth), F.lit(0.0)).alias("max_drawdown_pct"),
@@ -89,7 +84,7 @@ def benchmark_beta(bars: DataFrame, benchmark: str) -> DataFrame:
 def return_outliers(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """Returns over ten median absolute deviations from the ticker's median, and whether a split explains them."""
     returns = with_returns(bars).withColumn("previous_date", earlier("date")).where(F.isnotnull("bar_return"))
-    whole = _whole_history()
+    whole = whole_history()
     scored = returns.withColumns(
         {"returns": F.count("*").over(whole), "gap": F.col("bar_return") - F.percentile("bar_return", 0.5).over(whole)}
     ).withColumn("score", F.try_divide("gap", F.percentile(F.abs("gap"), 0.5).over(whole)))

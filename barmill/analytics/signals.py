@@ -1,10 +1,10 @@
 """What the trend signal and the volume spikes of Gold amount to over a ticker's history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.indicators import BULLISH, NEUTRAL, change_pct, volume_ratio
-from barmill.operators.bars import earlier, history, later
+from barmill.operators.bars import earlier, later, spells_of
 from barmill.schemas import BAR_KEY
 
 FORWARD_BARS = (1, 5, 30)
@@ -19,18 +19,7 @@ def crossovers(gold: DataFrame) -> DataFrame:
 
 def spells(gold: DataFrame) -> DataFrame:
     """Each ticker's unbroken runs of one signal, with their length and price change."""
-    turns = ~earlier("ma_signal").eqNullSafe(F.col("ma_signal"))
-    numbered = gold.withColumns({"turns": turns, "is_last": later("date").isNull()}).withColumn(
-        "spell", F.count_if("turns").over(history().rowsBetween(Window.unboundedPreceding, 0))
-    )
-    summary = numbered.groupBy("ticker", "spell", "ma_signal").agg(
-        F.min("date").alias("start_date"),
-        F.max("date").alias("end_date"),
-        F.count("*").alias("bars"),
-        change_pct(F.max_by("close", "date"), F.min_by("close", "date")).alias("return_pct"),
-        F.bool_or("is_last").alias("ongoing"),
-    )
-    return summary.select("ticker", "start_date", "end_date", "ma_signal", "bars", "return_pct", "ongoing")
+    return spells_of(gold, "ma_signal", return_pct=change_pct(F.max_by("close", "date"), F.min_by("close", "date")))
 
 
 def strategy_returns(gold: DataFrame) -> DataFrame:

@@ -1,16 +1,13 @@
-"""The history as it was known at earlier times, and as it looks after later splits and dividends."""
-
-import math
+"""The history as it was known at each month's end, free of what was stored later."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.exact_mean import millionths, price_mean, price_sums
-from barmill.functions.indicators import known, trend_signal
-from barmill.operators.bars import current_bars, history, later
-from barmill.operators.filters import latest_date
+from barmill.functions.indicators import trend_signal
+from barmill.operators.bars import current_bars, history_so_far, later, whole_history
 from barmill.operators.kpis import FAST_BARS, MONTH_BARS, SLOW_BARS, rounded_change_pct
-from barmill.schemas import BAR_KEY, PRICES
+from barmill.schemas import BAR_KEY
 
 
 def _month_number(day: Column | str) -> Column:
@@ -27,11 +24,9 @@ def _known_at_month_ends(silver: DataFrame) -> DataFrame:
     )
     # From the month in which 200 later bars are all known, a bar is out of every look-back. That keeps
     # the copies of a bar near ten, however long the history grows.
-    so_far = history().rowsBetween(Window.unboundedPreceding, 0)
-    whole = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bounded = versions.withColumn("all_known", F.max(F.col("versions")[0].month).over(so_far)).withColumn(
-        "last_month", F.least(later("all_known", SLOW_BARS) - 1, _month_number(F.max("date").over(whole)))
-    )
+    all_known = F.max(F.col("versions")[0].month).over(history_so_far())
+    last_month = F.least(later("all_known", SLOW_BARS) - 1, _month_number(F.max("date").over(whole_history())))
+    bounded = versions.withColumn("all_known", all_known).withColumn("last_month", last_month)
     numbered = bounded.select("*", F.posexplode("versions").alias("number", "version"))
     until = F.least("last_month", F.get("versions", F.col("number") + 1).month - 1)
     months = F.when(F.col("version.month") <= until, F.sequence("version.month", until))
@@ -68,37 +63,3 @@ def month_end_snapshots(silver: DataFrame) -> DataFrame:
         price_mean("fast").alias("ma_50"),
         price_mean("slow").alias("ma_200"),
     ).withColumn("ma_signal", trend_signal(F.col("ma_50"), F.col("ma_200")))
-
-
-def _factors_by_day(actions: DataFrame, today: Column) -> DataFrame:
-    """Per ticker, the combined price and split factor of each ex-date so far, from the latest notices."""
-    factor = F.col("price_factor")
-    notices = actions.groupBy("ticker", "ex_date", "kind").agg(F.max_by(factor, "action_id").alias("price_factor"))
-    usable = notices.where((F.col("ex_date") <= today) & (known(factor) > 0) & (factor < math.inf))
-    split = F.when(F.col("kind") == "split", factor).otherwise(1.0)
-    days = usable.groupBy("ticker", "ex_date").agg(F.product(factor).alias("price"), F.product(split).alias("split"))
-    return days.groupBy("ticker").agg(
-        F.sort_array(F.collect_list(F.struct("ex_date", "price", "split"))).alias("factors")
-    )
-
-
-def readjusted_history(silver: DataFrame, actions: DataFrame) -> DataFrame:
-    """The current bars on today's basis: each is adjusted for the actions that came after it was stored."""
-
-    def product(kind: str) -> Column:
-        folded = F.aggregate(f"pending.{kind}", F.lit(1.0), lambda total, factor: total * factor)
-        return F.coalesce(folded, F.lit(1.0))
-
-    adjusted = (
-        current_bars(silver)
-        .join(_factors_by_day(actions, latest_date(silver)), "ticker", "left")
-        .withColumn("pending", F.filter("factors", lambda day: day.ex_date > F.greatest("date", "run_date")))
-        .withColumns({"factor": product("price"), "split_factor": product("split")})
-    )
-    return adjusted.select(
-        "date",
-        "ticker",
-        "factor",
-        *((F.col(name) * F.col("factor")).alias(name) for name in PRICES),
-        F.try_divide("volume", "split_factor").alias("volume"),
-    )

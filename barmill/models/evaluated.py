@@ -4,10 +4,13 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+_PROBABILITY_STEPS = 100_000
+
 
 @dataclass(frozen=True)
 class Evaluated:
@@ -21,3 +24,15 @@ def report(model: str, rows: DataFrame, scores: Mapping[str, float | None]) -> E
     """Log a model's scores and return them with its rows."""
     log.info("Scores of the %s: %s", model, scores)
     return Evaluated(rows, scores)
+
+
+def area_under_roc(rows: DataFrame, probability: str, label: str) -> float | None:
+    """The chance that a true row has a greater probability than a false one; None without rows of both kinds.
+
+    Rows are counted in fine steps of probability, so only those counts are sorted. Ties count half.
+    """
+    steps = rows.groupBy(F.floor(F.col(probability) * _PROBABILITY_STEPS).alias("step")).agg(
+        F.count_if(label).cast("double").alias("hits"), F.count_if(~F.col(label)).alias("misses")
+    )
+    ranked = steps.withColumn("outranked", F.sum("misses").over(Window.orderBy("step")) - F.col("misses") / 2)
+    return ranked.selectExpr("try_divide(sum(hits * outranked), sum(hits) * sum(misses))").first()[0]

@@ -7,13 +7,12 @@ the model learns from the bars before.
 
 from collections.abc import Callable, Mapping
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.functions.exact_mean import whole_sums, whole_total
 from barmill.functions.indicators import clip, plausible_range_pct
-from barmill.models.evaluated import Evaluated, report
+from barmill.models.evaluated import Evaluated, area_under_roc, report
 from barmill.models.linear import fit_least_squares, fit_logistic
 from barmill.operators.bars import earlier
 from barmill.operators.filters import Day
@@ -99,10 +98,9 @@ def forecast_spikes(gold: DataFrame, test_from: Day) -> Evaluated:
     spike = F.col("volume_spike").cast("double")
     model = fit_logistic(training, features, spike)
     forecasts = test.select(*BAR_KEY, "volume_spike", model.probability().alias("probability"))
-    judged = forecasts.withColumns({"label": spike, "baseline": training.select(F.avg(spike)).scalar()})
+    judged = forecasts.withColumn("baseline", training.select(F.avg(spike)).scalar())
     scores = _mean_errors(judged, "probability", lambda guess: (guess - spike) ** 2)
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    scores["area_under_roc"] = None if scores["error"] is None else area.evaluate(judged)
+    scores["area_under_roc"] = area_under_roc(forecasts, "probability", "volume_spike")
     return report("spike forecast", forecasts, scores)
 
 

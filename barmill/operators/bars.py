@@ -19,6 +19,16 @@ def history() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("date")
 
 
+def history_so_far() -> WindowSpec:
+    """A ticker's bars from its first through the current one."""
+    return history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def whole_history() -> WindowSpec:
+    """All of a ticker's bars, under the same sort as the other windows over them."""
+    return history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def earlier(column: str | Column, bars: int = 1) -> Column:
     """The ticker's value that many bars back; null without such a bar."""
     return F.lag(column, bars).over(history())
@@ -65,3 +75,21 @@ def month_end_bars(bars: DataFrame) -> DataFrame:
     """Each ticker's last bar of every calendar month, with the month's first day as ``month``."""
     monthly = bars.withColumn("month", F.trunc("date", "month")).withColumn("_next", later("month"))
     return monthly.where("NOT _next <=> month").drop("_next")
+
+
+def spells_of(bars: DataFrame, column: str, **aggregates: Column) -> DataFrame:
+    """One row per longest run of a ticker's successive bars that agree in ``column``.
+
+    It has ``ticker``, ``start_date``, ``end_date``, the column, the number of ``bars``, the given
+    aggregates, and whether the run is still ``ongoing``.
+    """
+    marks = {"_turns": ~earlier(column).eqNullSafe(F.col(column)), "_is_last": later("date").isNull()}
+    numbered = bars.withColumns(marks).withColumn("_spell", F.count_if("_turns").over(history_so_far()))
+    summary = numbered.groupBy("ticker", "_spell", column).agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count("*").alias("bars"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        F.bool_or("_is_last").alias("ongoing"),
+    )
+    return summary.select("ticker", "start_date", "end_date", column, "bars", *aggregates, "ongoing")

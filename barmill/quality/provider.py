@@ -38,3 +38,30 @@ def header_drift(responses: DataFrame) -> DataFrame:
             "reordered": F.array_intersect(names, expected) != F.array_intersect(expected, names),
         }
     )
+
+
+def error_patterns(responses: DataFrame) -> DataFrame:
+    """The failed calls by their message, with numbers masked and repeated lines left out.
+
+    Of the pairs of ticker and run that met such a failure, ``recovered`` got an answer from another
+    call and ``lost`` got none. That tells the errors worth retrying from those that aren't.
+    """
+    lines = F.split(F.regexp_replace("error", r"\d+", "#"), r"\s*\n\s*")
+    failures = (
+        responses.where(F.isnotnull("error"))
+        .groupBy("ticker", "run_date", F.array_join(F.array_distinct(lines), " / ").alias("pattern"))
+        .agg(F.count("*").alias("failures"))
+    )
+    answered = responses.where(F.isnull("error")).select("ticker", "run_date", F.lit(True).alias("answered"))
+    return (
+        failures.join(answered.distinct(), ["ticker", "run_date"], "left")
+        .groupBy("pattern")
+        .agg(
+            F.sum("failures").alias("failures"),
+            F.count_distinct("ticker").alias("tickers"),
+            F.min("run_date").alias("first_run"),
+            F.max("run_date").alias("last_run"),
+            F.count("answered").alias("recovered"),
+            F.count_if(F.isnull("answered")).alias("lost"),
+        )
+    )

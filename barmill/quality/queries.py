@@ -6,7 +6,7 @@ from barmill import schemas
 from barmill.dataset import Dataset
 from barmill.operators.conform import violations
 from barmill.operators.filters import through
-from barmill.quality import fetches, provider, raw_rows, sketches, stored_bars
+from barmill.quality import fetches, provider, raw_rows, repairs, sketches, stored_bars
 
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +20,11 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return provider.header_drift(Dataset(spark, data_dir).responses)
 
 
+def provider_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of error that the provider gave, and how often another call made up for them."""
+    return provider.error_patterns(Dataset(spark, data_dir).responses)
+
+
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's raw rows by what cleaning does with them."""
     return raw_rows.cleaning_report(Dataset(spark, data_dir).bronze)
@@ -36,6 +41,16 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_rows.arrival_audit(data.bronze, data.funds, data.calendar)
 
 
+def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the expected bars that each trading day's run delivered, to find lost and thin runs."""
+    return repairs.run_completeness(ingest_audit(spark, data_dir))
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of days to ask the provider for again, to fill every missing or rejected bar."""
+    return repairs.refetch_plan(ingest_audit(spark, data_dir))
+
+
 def approx_bronze_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct tickers and bars received in each month and up to it."""
     return sketches.monthly_coverage(Dataset(spark, data_dir).bronze)
@@ -66,6 +81,22 @@ def silver_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_bars.duplicate_keys(Dataset(spark, data_dir).silver)
 
 
+def bar_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days bars take to arrive and to get their last correction."""
+    return stored_bars.settling_times(Dataset(spark, data_dir).silver)
+
+
+def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of five or more bars in which a ticker's close stands still."""
+    return stored_bars.frozen_quotes(Dataset(spark, data_dir).bars)
+
+
+def unknown_ticker_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored tickers outside the universe, and the fund of which each may be a misspelling."""
+    data = Dataset(spark, data_dir)
+    return repairs.unknown_ticker_matches(data.silver, data.funds)
+
+
 def bar_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows that pass cleaning but can't be right."""
     data = Dataset(spark, data_dir)

@@ -9,6 +9,8 @@ from barmill.operators.skew import spread
 from barmill.operators.trading_calendar import TradingCalendar
 from barmill.schemas import BAR_KEY, PRICES, PROVIDER_COLUMNS
 
+ARRIVALS = ("landed", "late", "rejected", "missing")
+
 
 def cleaning_report(raw: DataFrame) -> DataFrame:
     """Per run, where every raw row goes: rejected under its first broken rule, a duplicate, or kept."""
@@ -55,7 +57,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 
 def arrival_audit(raw: DataFrame, funds: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """Every listed fund and open day in the span of the runs: 'landed', 'late', 'rejected' or 'missing'."""
+    """Every listed fund and open day in the span of the runs, with one of ``ARRIVALS`` as its status."""
     first = F.greatest("listed_on", raw.select(F.min("run_date")).scalar())
     last = F.least("delisted_on", raw.select(F.max("run_date")).scalar())
     expected = (

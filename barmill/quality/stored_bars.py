@@ -1,15 +1,18 @@
-"""Reports on Silver: repeated bars, impossible bars, drift from Bronze, and the reach of corrections."""
+"""Reports on Silver: repeated, late, frozen and impossible bars, drift from Bronze, and the reach of corrections."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.indicators import known
+from barmill.operators.bars import spells_of
 from barmill.operators.cleaning import RUN_KEY, clean, valid_rows
 from barmill.operators.kpis import with_kpis
 from barmill.operators.trading_calendar import TradingCalendar
 from barmill.schemas import BAR_KEY, BAR_VALUES
 from barmill.session import materialize
 
+FROZEN_BARS = 5
+
 # The counts of a restatement report, and the KPIs that each one compares.
 _RESTATED_KPIS = {
     "returns_changed": ("daily_return_pct", "monthly_return_pct"),
@@ -37,6 +40,34 @@ def duplicate_keys(silver: DataFrame) -> DataFrame:
     return copies.where(F.col("copies") > 1)
 
 
+def settling_times(silver: DataFrame) -> DataFrame:
+    """By days after their date, how many bars ``arrived`` and how many were ``settled`` by their last version.
+
+    The shares add these up, and so tell how far back a run must reach to catch nearly all late bars and
+    corrections. The history that the first run loaded is left out, as it wasn't late.
+    """
+    runs = {"arrived": F.min("run_date"), "settled": F.max("run_date")}
+    delays = (
+        silver.where(F.col("date") >= silver.select(F.min("run_date")).scalar())
+        .groupBy(*BAR_KEY)
+        .agg(*(F.greatest(F.datediff(run, "date"), F.lit(0)).alias(event) for event, run in runs.items()))
+        .unpivot([], list(runs), "event", "delay_days")
+    )
+    counts = delays.groupBy("delay_days").agg(*(F.count_if(F.col("event") == event).alias(event) for event in runs))
+    # These windows see one row per length of delay.
+    so_far, whole = Window.orderBy("delay_days"), Window.partitionBy()
+    shares = {f"{event}_share": F.sum(event).over(so_far) / F.sum(event).over(whole) for event in runs}
+    return counts.withColumns(shares)
+
+
+def frozen_quotes(bars: DataFrame, min_bars: int = FROZEN_BARS) -> DataFrame:
+    """The stretches in which a ticker's close doesn't move.
+
+    Without ``traded_bars`` the fund is dormant. With them, the feed is likely repeating an old price.
+    """
+    return spells_of(bars, "close", traded_bars=F.count_if(F.col("volume") > 0)).where(F.col("bars") >= min_bars)
+
+
 def consistency_issues(silver: DataFrame, funds: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """One row per stored row and issue that cleaning lets pass, such as a high below the low."""
     opening, high, low = (known(F.col(name)) for name in ("open", "high", "low"))

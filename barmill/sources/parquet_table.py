@@ -76,6 +76,10 @@ class ParquetTable:
         """Make ``rows`` the table's whole content."""
         self._write(self._filed(rows), self._published, keep_others=False)
 
+    def replace_folders(self, rows: DataFrame) -> None:
+        """Make ``rows``, which aren't read from this table, the whole content of the folders that they belong in."""
+        self._write(self._filed(rows), self._published, keep_others=True)
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which are unique by key, in place of any stored rows with their keys."""
         self.merge(rows, partial(keyed.upsert, keys=self.spec.keys))

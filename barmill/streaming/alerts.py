@@ -22,41 +22,45 @@ from barmill.streaming.batches import stream_writer
 _VERSION = np.dtype([("day", "<i4"), ("run", "<i4"), ("volume", "<i8")])
 _STATE = "known binary, alerted binary"
 _ALERT = "ticker string, day int, run int, volume bigint, avg_volume_30d bigint"
-_NEVER = np.iinfo(np.int32).max
+_HALF = 2**32
 
 
-def _averages_as_known(versions: np.ndarray, replaced_in: np.ndarray, judged: np.ndarray) -> np.ndarray:
+def _averages_as_known(versions: np.ndarray, judged: np.ndarray) -> np.ndarray:
     """For the ``judged`` places in the sorted versions, the rounded mean volume of the last 30 bars of their run.
 
-    All of them walk back together, each counting the versions that were current in its own run.
+    All of them walk back together, a day at a time, and look up the day's latest version that isn't
+    newer than themselves. Volumes are summed in two halves that can't overflow.
     """
-    halves = np.stack(np.divmod(versions["volume"], 2**32))
-    runs = versions["run"][judged]
+    day_number = np.unique(versions["day"], return_inverse=True)[1]
+    keys = day_number * _HALF + versions["run"]
+    halves = np.stack(np.divmod(versions["volume"], _HALF))
     sums, counts = halves[:, judged], np.ones(len(judged), np.int64)
-    walking, back = np.flatnonzero(judged > 0), 1
+    walking, back = np.flatnonzero(day_number[judged] > 0), 1
     while len(walking):
-        at = judged[walking] - back
-        current = (versions["run"][at] <= runs[walking]) & (runs[walking] < replaced_in[at])
-        sums[:, walking] += halves[:, at] * current
-        counts[walking] += current
-        walking, back = walking[(counts[walking] < VOLUME_BARS) & (at > 0)], back + 1
+        own = judged[walking]
+        found = np.searchsorted(keys, keys[own] - back * _HALF, side="right") - 1
+        was_known = day_number[found] == day_number[own] - back
+        sums[:, walking] += halves[:, found] * was_known
+        counts[walking] += was_known
+        walking, back = walking[(counts[walking] < VOLUME_BARS) & (day_number[own] > back)], back + 1
     leading, remainder = np.divmod(sums[0], counts)
-    return leading * 2**32 + (2 * (remainder * 2**32 + sums[1]) + counts) // (2 * counts)
+    return leading * _HALF + (2 * (remainder * _HALF + sums[1]) + counts) // (2 * counts)
 
 
 def _judge_ticker(key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Judge a ticker's arrived versions, remember the latest of each day, and give out the new alerts."""
     known_bytes, alerted_bytes = state.get if state.exists else (b"", b"")
     known, alerted = np.frombuffer(known_bytes, _VERSION), np.frombuffer(alerted_bytes, "<i4")
     arrived = [np.rec.fromarrays([batch[name] for name in _VERSION.names], dtype=_VERSION) for batch in batches]
     unsorted = np.concatenate([known, *arrived])
     order = np.lexsort((unsorted["run"], unsorted["day"]))
     versions, judged = unsorted[order], np.flatnonzero(order >= len(known))
-    replaced_in = np.append(np.where(np.diff(versions["day"]) == 0, versions["run"][1:], _NEVER), _NEVER)
+    is_latest = np.append(np.diff(versions["day"]) != 0, True)
 
-    rows, averages = versions[judged], _averages_as_known(versions, replaced_in, judged)
+    rows, averages = versions[judged], _averages_as_known(versions, judged)
     spikes = np.flatnonzero((rows["volume"] - averages > averages) & ~np.isin(rows["day"], alerted))
     days, earliest = np.unique(rows["day"][spikes], return_index=True)
-    state.update((versions[replaced_in == _NEVER].tobytes(), np.concatenate([alerted, days]).tobytes()))
+    state.update((versions[is_latest].tobytes(), np.concatenate([alerted, days]).tobytes()))
     if len(days):
         raised = spikes[earliest]
         columns = {name: rows[name][raised] for name in _VERSION.names}

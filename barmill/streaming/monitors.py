@@ -53,7 +53,7 @@ def watch_feed_hours(
         counted = materialize(_added_up(batch, *keys)).where(F.isnotnull("window_start"))
         tallies.merge(counted, lambda stored, new: _added_up(stored.unionByName(new), *keys), batch_id)
         tickers = F.count_if(F.col("ticker") != _NO_TICKER)
-        hours.upsert(_added_up(tallies.read_folders_of(counted), "window_start", tickers=tickers))
+        hours.replace_folders(_added_up(tallies.read_folders_of(counted), "window_start", tickers=tickers))
 
     return start_merging(_tally_marks(raw), merge_batch, checkpoint, every)
 
