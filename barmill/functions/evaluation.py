@@ -1,8 +1,24 @@
-"""Keeping a costly expression from being evaluated more than once."""
+"""Keeping costly expressions from being built or evaluated more than once."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
+    """Keep the column expressions that ``build`` returns for as long as the Spark context lives.
+
+    Every node of an expression takes several calls to the JVM, which a stream would pay in each batch.
+    """
+    for_context = lru_cache(maxsize=1)(lambda _: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+
 
 def computed_once(**columns: Column) -> Column:
     """Select ``columns`` under their names so that later filters use the values instead of computing them again.

@@ -1,12 +1,12 @@
 """Calm and stressed market phases, learned without labels from the whole cross-section of bars."""
 
 import numpy as np
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.functions.indicators import clip, plausible_range_pct
+from barmill.models.two_states import high_state_probability
 from barmill.operators.bars import with_returns
 from barmill.operators.kpis import VOLUME_BARS
 from barmill.operators.rolling import mean_over, previous_bars
@@ -16,10 +16,12 @@ from barmill.session import materialize
 CALM, STRESSED = "calm", "stressed"
 MIN_DAYS = 30
 
-_SMOOTHING_DAYS = 5
+_SIGNS_OF_STRESS = ["mean_move_pct", "mean_range_pct", "relative_volume"]
 _RETURN_LIMIT_PCT = 20.0
 _LOG_VOLUME_LIMIT = 2.0
-_SEED = 20220103
+
+# Partial sums arrive in any order, which moves a mean's last bits. Rounding makes the fit repeatable.
+_FEATURE_PLACES = 9
 
 
 def daily_conditions(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
@@ -41,29 +43,14 @@ def daily_conditions(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
     return open_days.join(observed, "date", "left").fillna({"tickers": 0})
 
 
-def _with_features(days: DataFrame) -> DataFrame:
-    """Add ``features``: the logarithms of the last week's conditions, or the last known ones on a day without."""
-    by_date = Window.orderBy("date")
-
-    def weekly(name: str) -> Column:
-        return F.round(F.avg(F.log1p(name)).over(by_date.rowsBetween(1 - _SMOOTHING_DAYS, 0)), 9)
-
-    smoothed = days.withColumn("week", F.array(*map(weekly, ("mean_move_pct", "mean_range_pct", "relative_volume"))))
-    complete = F.when(F.forall("week", lambda value: value.isNotNull()), F.col("week"))
-    return smoothed.withColumn("features", F.last(complete, ignorenulls=True).over(by_date)).drop("week")
-
-
-def _with_stress_probability(days: DataFrame) -> DataFrame:
-    """Fit two Gaussians to the days; the one with the greater moves and ranges is stress."""
-    described = days.where(F.isnotnull("features"))
-    if described.select("features").distinct().count() < MIN_DAYS:
-        return days.withColumn("stress_probability", F.lit(0.0))
-    vectors = described.withColumn("vector", array_to_vector("features"))
-    mixture = GaussianMixture(k=2, featuresCol="vector", maxIter=50, tol=0.1, seed=_SEED).fit(vectors)
-    stressed = int(np.argmax([gaussian.mean[0] + gaussian.mean[1] for gaussian in mixture.gaussians]))
-    probability = vector_to_array("probability")[stressed].alias("stress_probability")
-    judged = mixture.transform(vectors).select("date", probability)
-    return days.join(judged, "date", "left").fillna({"stress_probability": 0.0})
+def _stress_probabilities(conditions: DataFrame) -> DataFrame:
+    """``date`` and ``stress_probability``: that of the hidden state with the greater moves, ranges and volumes."""
+    days = conditions.select("date", *_SIGNS_OF_STRESS).toPandas().sort_values("date")
+    features = np.log1p(days[_SIGNS_OF_STRESS].astype(float)).round(_FEATURE_PLACES)
+    learnable = len(features.dropna().drop_duplicates()) >= MIN_DAYS
+    probability = high_state_probability(features.to_numpy()) if learnable else np.zeros(len(days))
+    judged = pa.table({"date": pa.array(days["date"], pa.date32()), "stress_probability": probability})
+    return conditions.sparkSession.createDataFrame(judged)
 
 
 def label_regimes(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
@@ -73,7 +60,7 @@ def label_regimes(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
     under 30 different days there is nothing to learn from, and all are calm.
     """
     conditions = daily_conditions(bars, calendar)
-    judged = _with_stress_probability(materialize(_with_features(conditions)))
+    judged = conditions.join(_stress_probabilities(conditions), "date")
     by_date = Window.orderBy("date")
     labelled = (
         judged.withColumn("regime", F.when(F.col("stress_probability") > 0.5, STRESSED).otherwise(CALM))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill import schemas
-from barmill.functions.evaluation import computed_once
+from barmill.functions.evaluation import built_once, computed_once
 from barmill.functions.parsing import empty_to_null, to_day, to_price, to_volume
 from barmill.operators.keyed import greatest_per_key
 
@@ -13,16 +13,26 @@ RUN_KEY = ("run_date", *schemas.BAR_KEY)
 # Among a run's rows for one bar the latest fetch wins; the values only settle ties.
 FETCH_ORDER = ("ingest_ts", "close", "volume", "open", "high", "low")
 
+# The parsed columns that the validity rules look at.
+_CHECKED = ("date", "close", "volume")
+
+
+@built_once
+def _typed_columns() -> dict[str, Column]:
+    parsers = {"date": to_day, **dict.fromkeys(schemas.PRICES, to_price), "volume": to_volume}
+    parsers |= dict.fromkeys(("ticker", "ingest_ts"), empty_to_null)
+    return {name: parse(F.col(name)) for name, parse in parsers.items()}
+
 
 def typed(raw: DataFrame) -> DataFrame:
     """Give raw rows their Silver types, with null for empty or unreadable text. Other columns are kept."""
-    required = {"date": to_day(F.col("date")), "close": to_price(F.col("close")), "volume": to_volume(F.col("volume"))}
-    optional = {name: to_price(F.col(name)) for name in ("open", "high", "low")}
-    optional |= {name: empty_to_null(F.col(name)) for name in ("ticker", "ingest_ts")}
-    others = [name for name in raw.columns if name not in required]
-    return raw.select(*others, computed_once(**required)).withColumns(optional)
+    checked = {name: value for name, value in _typed_columns().items() if name in _CHECKED}
+    unchecked = {name: value for name, value in _typed_columns().items() if name not in _CHECKED}
+    others = [name for name in raw.columns if name not in _CHECKED]
+    return raw.select(*others, computed_once(**checked)).withColumns(unchecked)
 
 
+@built_once
 def reject_reason() -> Column:
     """The first rule that a typed row breaks; null for a valid row."""
     close, volume = F.col("close"), F.col("volume")

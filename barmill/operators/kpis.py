@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill import schemas
+from barmill.functions.evaluation import built_once
 from barmill.functions.exact_mean import millionths, price_mean, price_sums, whole_mean, whole_sums
 from barmill.functions.indicators import change_pct, is_spike, trend_signal
 from barmill.functions.rounding import round_half_up
@@ -24,12 +25,9 @@ def rounded_change_pct(value: Column, base: Column) -> Column:
     return round_half_up(change_pct(value, base), PERCENT_PLACES)
 
 
-def with_kpis(bars: DataFrame) -> DataFrame:
-    """Add every KPI to bars that are unique by ticker and date.
-
-    All KPIs share one partitioning and one sort, and those that a caller doesn't select are never
-    computed.
-    """
+@built_once
+def _kpi_steps() -> tuple[dict[str, Column], ...]:
+    """The columns that lead from a bar to its KPIs, step by step. Those with a leading underscore are helpers."""
     close, volume, units = F.col("close"), F.col("volume"), F.col("_millionths")
     windowed = {
         "_day_base": earlier(close),
@@ -49,13 +47,18 @@ def with_kpis(bars: DataFrame) -> DataFrame:
         "ma_signal": trend_signal(F.col("ma_50"), F.col("ma_200")),
         "volume_spike": is_spike(volume, F.col("avg_volume_30d")),
     }
-    return (
-        bars.withColumn("_millionths", millionths(close))
-        .withColumns(windowed)
-        .withColumns(means | changes)
-        .withColumns(finished)
-        .drop("_millionths", *windowed)
-    )
+    return {"_millionths": millionths(close)}, windowed, means | changes, finished
+
+
+def with_kpis(bars: DataFrame) -> DataFrame:
+    """Add every KPI to bars that are unique by ticker and date.
+
+    All KPIs share one partitioning and one sort, and those that a caller doesn't select are never
+    computed.
+    """
+    for step in _kpi_steps():
+        bars = bars.withColumns(step)
+    return bars.drop(*(name for step in _kpi_steps() for name in step if name.startswith("_")))
 
 
 def gold_rows(bars: DataFrame) -> DataFrame:

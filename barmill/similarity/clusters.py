@@ -4,16 +4,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.similarity.matrices import sum_over_batches, to_matrix
+from barmill.similarity.k_means import clusters_around, distances, fit_centres, nearest_centre
+from barmill.similarity.matrices import to_matrix
 from barmill.similarity.profiles import Profiles
 
 CLUSTERS = 11
-SEED = 20220103
 
 # Clustering ends when at most this share of the profiles is nearer to another cluster's mean.
 _RESTLESS_SHARE = 0.005
@@ -21,35 +19,6 @@ _NEARER_BY = 1e-10
 _SAME_PROFILE = 1e-14
 
 
-def fit_centres(rows: DataFrame, count: int, max_passes: int, start: str = "k-means||") -> np.ndarray:
-    """Up to ``count`` k-means centres of the ``profile`` column; fewer if fewer profiles differ."""
-    # The block solver multiplies matrices, and unlike the row solver it copes with too few different rows.
-    k_means = KMeans(k=count, maxIter=max_passes, initMode=start, solver="block", tol=1e-3, seed=SEED)
-    return np.array(k_means.fit(rows.select(array_to_vector("profile").alias("features"))).clusterCenters())
-
-
-def _distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances from rows of unit length to the centres."""
-    return 1 - 2 * matrix @ centres.T + (centres**2).sum(axis=1)
-
-
-def nearest_centre(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of the centre that is nearest to each profile."""
-    return _distances(matrix, centres).argmin(axis=1)
-
-
-def _cluster_means(profiles: Profiles, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The centres that are nearest to any profile, and the mean of each one's profiles."""
-
-    def sums_and_sizes(matrix: np.ndarray) -> np.ndarray:
-        membership = np.eye(len(centres))[nearest_centre(matrix, centres)]
-        return np.column_stack([membership.T @ matrix, membership.sum(axis=0)])
-
-    totals = sum_over_batches(profiles.rows, "profile", sums_and_sizes, (len(centres), profiles.width + 1))
-    used = totals[:, -1] > 0
-    return centres[used], totals[used, :-1] / totals[used, -1:]
-
-
 def _assign(profiles: Profiles, centres: np.ndarray, means: np.ndarray) -> DataFrame:
     """Each profile's cluster by ``centres``, its distance to that cluster's mean, and if another is nearer."""
 
@@ -58,7 +27,7 @@ def _assign(profiles: Profiles, centres: np.ndarray, means: np.ndarray) -> DataF
             matrix = to_matrix(batch["profile"])
             cluster = nearest_centre(matrix, centres).astype(np.int32)
             distance = ((matrix - means[cluster]) ** 2).sum(axis=1)
-            restless = _distances(matrix, means).min(axis=1) < distance - _NEARER_BY
+            restless = distances(matrix, means).min(axis=1) < distance - _NEARER_BY
             columns = {"ticker": batch["ticker"], "cluster": cluster, "distance": distance, "restless": restless}
             yield pa.record_batch(columns)
 
@@ -68,13 +37,13 @@ def _assign(profiles: Profiles, centres: np.ndarray, means: np.ndarray) -> DataF
 def cluster_profiles(profiles: Profiles, clusters: int = CLUSTERS) -> DataFrame:
     """Each ticker's ``cluster`` and its squared ``distance`` to the cluster's mean profile.
 
-    MLlib finds the centres. It may stop early or leave a cluster empty, so further passes follow until
-    the clusters are at rest and all in use; an unused one restarts from the worst-fitting profile.
+    The fit may stop early or leave a cluster empty, so further passes follow until the clusters are at
+    rest and all in use; an unused one restarts from the worst-fitting profile.
     """
     centres = means = np.empty((0, profiles.width))
     proposal = fit_centres(profiles.rows, clusters, max_passes=30) if profiles.count else None
     while proposal is not None:
-        centres, means = _cluster_means(profiles, proposal)
+        centres, means, _ = clusters_around(profiles.rows, proposal)
         assigned = _assign(profiles, centres, means)
         restless, worst = assigned.agg(F.count_if("restless"), F.max(F.struct("distance", "ticker"))).first()
         if len(means) < clusters and worst.distance > _SAME_PROFILE:

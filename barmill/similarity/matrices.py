@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SMALL_BATCH = 1024
+
 
 def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of a column of arrays, end to end."""
@@ -25,6 +27,12 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def in_small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that aren't empty, and whose product with thousands of centres stays small."""
+    for batch in batches:
+        yield from (batch.slice(start, _SMALL_BATCH) for start in range(0, len(batch), _SMALL_BATCH))
+
+
 def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column of each row's ``count`` greatest scores. NaN is no score; ties go to the first column."""
     if not scores.size:
@@ -49,7 +57,7 @@ def sum_over_batches(
     """
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((statistic(to_matrix(batch[column])) for batch in batches if len(batch)), np.zeros(shape))
+        total = sum((statistic(to_matrix(batch[column])) for batch in in_small_batches(batches)), np.zeros(shape))
         places = np.flatnonzero(total)
         yield pa.record_batch({"place": places, "value": total.ravel()[places]})
 

@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from barmill.operators.skew import broadcast_if_small, spread
 from barmill.session import materialize
-from barmill.similarity.clusters import SEED, fit_centres, nearest_centre
-from barmill.similarity.matrices import best_columns, sum_over_batches, to_lists, to_matrix
-from barmill.similarity.profiles import Profiles
+from barmill.similarity.k_means import clusters_around, fit_centres, nearest_centre
+from barmill.similarity.matrices import best_columns, in_small_batches, to_lists, to_matrix
+from barmill.similarity.profiles import Profiles, sample_of
 from barmill.similarity.sector_peers import PEERS, rank_peers
 
 CELL_SIZE = 1024
 TARGET_RECALL = 0.97
 
 _MAX_CELLS = 8192
-_TRAINING_ROWS_PER_CELL = 128
+_TRAINING_PASSES = 3
 _CALIBRATION_TICKERS = 512
 _CANDIDATES = "ticker string, peer string, correlation double"
 
@@ -61,20 +61,13 @@ def _train_cells(profiles: Profiles, cell_size: int) -> tuple[np.ndarray, np.nda
     cells = min(_MAX_CELLS, math.ceil(profiles.count / cell_size))
     if cells < 2:
         return np.zeros((1, profiles.width)), np.array([profiles.count])
-    share = min(1.0, cells * _TRAINING_ROWS_PER_CELL / profiles.count)
-    centres = fit_centres(profiles.rows.sample(share, SEED), cells, max_passes=10, start="random")
-    sizes = sum_over_batches(
-        profiles.rows,
-        "profile",
-        lambda matrix: np.bincount(nearest_centre(matrix, centres), minlength=len(centres)),
-        (len(centres),),
-    )
-    return centres[sizes > 0], sizes[sizes > 0]
+    centres, _, sizes = clusters_around(profiles.rows, fit_centres(profiles.rows, cells, _TRAINING_PASSES))
+    return centres, sizes
 
 
 def _cells_to_search(profiles: Profiles, centres: np.ndarray, count: int, recall: float) -> int:
     """How many cells hold the share ``recall`` of the true peers of a sample of tickers."""
-    sample = profiles.rows.orderBy(F.xxhash64("ticker")).limit(_CALIBRATION_TICKERS).toArrow()
+    sample = sample_of(profiles.rows, _CALIBRATION_TICKERS)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,9 +86,8 @@ def _with_cells(profiles: Profiles, centres: np.ndarray, depth: int) -> DataFram
     """Add ``cells``, the first ``depth`` cells to search, starting with the profile's own."""
 
     def add_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in pa.table(batch).to_batches(CELL_SIZE):
-                yield part.append_column("cells", to_lists(_cell_order(to_matrix(part["profile"]), centres)[:, :depth]))
+        for batch in in_small_batches(batches):
+            yield batch.append_column("cells", to_lists(_cell_order(to_matrix(batch["profile"]), centres)[:, :depth]))
 
     return profiles.rows.mapInArrow(add_cells, "ticker string, profile array<double>, cells array<int>")
 

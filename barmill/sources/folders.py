@@ -21,6 +21,7 @@ _LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 # On a mounted file system Hadoop puts a checksum file beside every file, which doubles their number.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+_LEAST_LISTING_TASKS = 32
 _MARKER_THREADS = 8
 
 
@@ -53,12 +54,19 @@ class Folder:
         with ThreadPoolExecutor(_MARKER_THREADS) as pool:
             list(pool.map(self.mark, names))
 
+    def hand_over(self, name: str, target: "Folder") -> None:
+        """Move the subfolder ``name`` into ``target``, which lies on the same file system."""
+        self._files.mkdirs(self._path_class(target.root))
+        if not self._files.rename(self._path_class(self.path(name)), self._path_class(target.path(name))):
+            raise OSError(f"Could not move {self.path(name)} to {target.root}.")
+
     def read(self, file_format: str, schema: StructType, subfolders: Sequence[str] = ("",), **options) -> DataFrame:
         """The rows in the given subfolders or patterns, by default in all; no rows if the folder was never written."""
         if not subfolders or not self.exists():
             return no_rows(self._spark, schema)
         paths = [self.path(name) for name in subfolders]
-        with preferring(self._spark, _LISTING_TASKS, self._spark.sparkContext.defaultParallelism):
+        tasks = max(self._spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
+        with preferring(self._spark, _LISTING_TASKS, tasks):
             return self._spark.read.load(paths, file_format, schema, basePath=self.root, **options)
 
     def read_matching(self, file_format: str, schema: StructType, pattern: str, **options) -> DataFrame:
@@ -75,10 +83,11 @@ class Folder:
     ) -> None:
         """Replace the subfolders for which there are rows, and either keep or drop the rest."""
         # A dynamic overwrite swaps the subfolders one at a time, which a first load can do without.
-        scope = "dynamic" if keep_others and self.exists() else "static"
+        mode = "append" if keep_others and not self.exists() else "overwrite"
+        scope = "dynamic" if keep_others else "static"
         writer = rows.write.options(partitionOverwriteMode=scope, **self._file_options, **options)
         with preferring(rows.sparkSession, _LEAST_TASK_SIZE, "1k"):
-            writer.save(self.root, file_format, "overwrite", list(folder_columns))
+            writer.save(self.root, file_format, mode, list(folder_columns))
 
     @cached_property
     def _path_class(self):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barmill import schemas
+from barmill.sources.folders import Folder
 from barmill.sources.parquet_table import ParquetTable, by_month, by_ticker_hash
 from barmill.streaming import alerts, layers, monitors
 
@@ -27,27 +28,35 @@ class LiveTables:
         self.incidents = ParquetTable(spark, f"{root}/incidents", schemas.INCIDENTS, by_ticker)
         self.hours = ParquetTable(spark, f"{root}/hours", schemas.FEED_HOURS, by_hour_month)
         self._tallies = ParquetTable(spark, f"{root}/tallies", schemas.FEED_TALLIES, by_hour_month)
+        self._alerts = Folder(spark, f"{root}/alerts")
 
     def feed_silver(self, raw: DataFrame) -> StreamingQuery:
+        """Upsert cleaned raw rows into ``silver``."""
         return layers.keep_silver_current(raw, self.silver, self._checkpoint("silver"), self._every)
 
     def feed_gold(self, cleaned: DataFrame) -> StreamingQuery:
+        """Merge Silver rows and the KPIs that they move into ``gold``."""
         return layers.keep_gold_current(cleaned, self.gold, self._checkpoint("gold"), self._every)
 
     def feed_board(self, raw: DataFrame) -> StreamingQuery:
+        """Keep each ticker's newest price from raw rows in ``board``."""
         return layers.keep_board_current(raw, self.board, self._checkpoint("board"), self._every)
 
     def feed_hours(self, raw: DataFrame) -> StreamingQuery:
+        """Count raw rows by the hour of their fetch in ``hours``."""
         return monitors.watch_feed_hours(raw, self.hours, self._tallies, self._checkpoint("hours"), self._every)
 
     def feed_incidents(self, responses: DataFrame) -> StreamingQuery:
+        """Group failed provider calls into ``incidents``."""
         return monitors.watch_incidents(responses, self.incidents, self._checkpoint("incidents"), self._every)
 
     def feed_alerts(self, cleaned: DataFrame) -> StreamingQuery:
-        return alerts.raise_spike_alerts(cleaned, f"{self._root}/alerts", self._checkpoint("alerts"), self._every)
+        """Append the volume spikes among Silver rows to the log of alerts."""
+        return alerts.raise_spike_alerts(cleaned, self._alerts.root, self._checkpoint("alerts"), self._every)
 
     def read_alerts(self) -> DataFrame:
-        return self._spark.read.schema(schemas.SPIKE_ALERTS).parquet(f"{self._root}/alerts")
+        """The log of volume alerts."""
+        return self._alerts.read("parquet", schemas.SPIKE_ALERTS)
 
     def _checkpoint(self, table: str) -> str:
         return f"{self._root}/checkpoints/{table}"

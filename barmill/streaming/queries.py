@@ -1,19 +1,22 @@
 """The streaming jobs as queries: each is fed a dataset's table in batches and returns what it stored."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from barmill import schemas
 from barmill.dataset import Dataset
 from barmill.session import scratch_folder
 from barmill.streaming.live import LiveTables
-from barmill.streaming.replay import in_run_order, replay
+from barmill.streaming.replay import replay
 
 
-def _replayed(rows: DataFrame, job) -> LiveTables:
+def _replayed(rows: DataFrame, job: Callable[[LiveTables, DataFrame], StreamingQuery]) -> LiveTables:
     """New live tables after the method ``job`` of theirs has been fed all of ``rows``."""
-    root = scratch_folder(rows.sparkSession, "stream")
-    live = LiveTables(rows.sparkSession, root)
-    replay(in_run_order(rows), f"{root}/inbox", lambda stream: job(live, stream))
+    live = LiveTables(rows.sparkSession, scratch_folder(rows.sparkSession, "live"))
+    replay(rows, partial(job, live))
     return live
 
 

@@ -1,31 +1,37 @@
 """Feeding a stored table to a streaming job, for example to build up its tables from the history."""
 
-from collections.abc import Callable, Iterable
-from datetime import timedelta
-from itertools import pairwise
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barmill.dataset import run_span
+from barmill.session import scratch_folder
+from barmill.sources.folders import Folder
 
 DELIVERIES = 3
 
 
-def in_run_order(rows: DataFrame, deliveries: int = DELIVERIES) -> list[DataFrame]:
-    """All of ``rows``, cut into successive spans of whole runs."""
-    first, last = run_span(rows)
-    days = (last - first).days + 1
-    borders = sorted({first + timedelta(days * part // deliveries) for part in range(deliveries + 1)})
-    return [rows.where((F.col("run_date") >= start) & (F.col("run_date") < end)) for start, end in pairwise(borders)]
+def _pack(rows: DataFrame, packed: Folder, deliveries: int) -> None:
+    """Write ``rows`` as ``delivery=N`` folders that hold equally long spans of whole runs, in a file per core."""
+    first, last, count = rows.agg(F.min("run_date"), F.max("run_date"), F.count("*")).first()
+    if not count:
+        return
+    delivery = F.floor(F.datediff("run_date", F.lit(first)) * deliveries / ((last - first).days + 1))
+    files = deliveries * rows.sparkSession.sparkContext.defaultParallelism
+    numbered = rows.withColumn("delivery", delivery)
+    packed.write(numbered, "parquet", ["delivery"], keep_others=False, maxRecordsPerFile=math.ceil(count / files))
 
 
-def replay(deliveries: Iterable[DataFrame], inbox: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Drop each delivery into the folder ``inbox`` and let the job work it off.
+def replay(rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES) -> None:
+    """Deliver all of ``rows`` to a new job in the order of their runs, and let it work off each delivery.
 
     ``start`` is called anew for every delivery, so the job resumes from its checkpoint each time.
     """
-    for rows in deliveries:
-        rows.write.parquet(inbox, mode="append")
-        start(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+    spark = rows.sparkSession
+    packed, inbox = (Folder(spark, scratch_folder(spark, label)) for label in ("packed", "inbox"))
+    _pack(rows, packed, deliveries)
+    for name in filter(packed.exists, (f"delivery={number}" for number in range(deliveries))):
+        packed.hand_over(name, inbox)
+        start(spark.readStream.schema(rows.schema).parquet(inbox.root, recursiveFileLookup=True)).awaitTermination()

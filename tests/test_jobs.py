@@ -1,8 +1,11 @@
 """The batch jobs: their reports, their reruns, and their restarts after a failure."""
 
+from pathlib import Path
+
 import pytest
 
 from barmill import cli, schemas
+from barmill.catalog import QUERIES
 from barmill.operators.bars import current_bars
 from barmill.operators.kpis import gold_rows
 from barmill.plans import gold, runs, serving, silver
@@ -148,7 +151,9 @@ def test_command_line_runs_the_stages_one_by_one(spark, tmp_path, capsys):
         f"update --date {day(1)}",
         "catch-up",
         f"quarantine --since {day(0)} --date {day(3)}",
-        f"serve --upsert --date {day(3)} --entries {data}/manual_entries.parquet",
+        f"serve --date {day(0)}",
+        f"serve --upsert --date {day(1)} --entries {data}/manual_entries.parquet",
+        f"serve --since {day(2)} --date {day(3)}",
         "compact",
         "stream board",
         f"dashboard --date {day(3)}",
@@ -171,3 +176,23 @@ def test_dropped_files_of_the_default_universe_reach_gold(spark, tmp_path):
         (folder / "bars.csv").write_text(quote_body(0, 150.25))
     cli.main(f"run --files {tmp_path}/drop --lake {tmp_path}/lake --date {day(0)} --large-universe".split(), spark)
     assert column(spark.read.parquet(f"{tmp_path}/lake/gold/month=2023-01"), "ticker") == ["XLK"]
+
+
+def test_layers_can_lie_elsewhere_and_be_queried_in_sql(spark, tmp_path):
+    data = write_dataset(tmp_path, provider_responses=CALLS, funds=FUNDS)
+    places = f"--lake {tmp_path}/lake --folder gold {tmp_path}/shiny --serving-table prices".split()
+    feed = f"--responses {data}/provider_responses.parquet --funds {data}/funds.parquet --date {day(0)}".split()
+    cli.main(["run", *places, *feed], spark)
+    statement = "SELECT ticker, ma_50 FROM serving WHERE date = (SELECT MAX(date) FROM gold)"
+    cli.main(["sql", statement, *places, "--output", f"{tmp_path}/answer"], spark)
+    assert sorted(spark.read.parquet(f"{tmp_path}/answer").collect()) == [("A", 10.0), ("B", 5.0)]
+    assert (tmp_path / "shiny/ticker=A").is_dir() and (tmp_path / "lake/serving/prices").is_dir()
+    with pytest.raises(ValueError, match="no folder 'platinum'"):
+        Lake.at(spark, str(tmp_path), elsewhere={"platinum": str(tmp_path)})
+
+
+def test_every_query_is_listed_and_documented(capsys):
+    cli.main(["queries"])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    manual = (Path(__file__).parent.parent / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in manual] == []

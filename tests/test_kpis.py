@@ -4,12 +4,13 @@ import math
 import random
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barmill import schemas
 from barmill.operators.bars import current_bars
-from barmill.operators.incremental import recompute_after
+from barmill.operators.incremental import recompute_after, recompute_for_run
 from barmill.operators.kpis import gold_rows
 from tests.building import bar, column, day, frame, series
 from tests.comparing import assert_same_rows
@@ -80,3 +81,20 @@ def test_recomputing_from_a_date_equals_the_full_computation(spark):
     moved = f"ticker = 'B' OR ticker = 'A' AND date >= '{day(240)}' OR ticker = 'C' AND date = '{day(259)}'"
     assert_same_rows(recomputed, gold_rows(bars).where(moved))
     assert "D" not in column(recomputed, "ticker")
+
+
+@pytest.mark.parametrize("few_tickers", [True, False])
+def test_recomputing_reaches_as_far_back_as_each_ticker_needs(spark, monkeypatch, few_tickers):
+    monkeypatch.setattr("barmill.operators.incremental.fits_broadcast", lambda _: few_tickers)
+    rng = random.Random(2)
+    days = {
+        "DAILY": range(700),
+        "SPARSE": range(0, 700, 3),
+        "ENOUGH": [*range(50), *range(501, 700)],
+        "ONE_SHORT": [*range(50), *range(502, 700)],
+    }
+    stored = [bar(ticker, number, rng.uniform(1, 900)) for ticker in days for number in (*days[ticker], 700)]
+    restated = [bar("ONE_SHORT", number, rng.uniform(1, 900), run=699) for number in (49, *range(600, 690))]
+    history = frame(spark, schemas.SILVER, [*stored, *restated, bar("DAILY", 701, run=700), bar("IDLE", 699)])
+    recomputed = recompute_for_run(history, day(700)).select(*schemas.GOLD.columns)
+    assert_same_rows(recomputed, gold_rows(current_bars(history)).where(f"date = '{day(700)}'"))

@@ -13,6 +13,7 @@ from barmill.models import forecasts, queries
 from barmill.models.anomalies import score_bars
 from barmill.models.regimes import label_regimes
 from barmill.models.sector_labels import infer_sectors
+from barmill.models.two_states import high_state_probability
 from barmill.operators.kpis import gold_rows
 from barmill.operators.trading_calendar import TradingCalendar
 from tests import by_hand
@@ -152,6 +153,13 @@ def test_regimes_find_a_stormy_stretch_and_label_days_without_bars(spark):
     assert labelled["phase"][10:].nunique() == 3 and labelled["tickers"][100] == 0
 
 
+def test_a_very_quiet_day_and_one_wild_day_start_no_stressed_phase():
+    days = np.random.default_rng(8).normal(size=(300, 3))
+    days[100:150] += 3
+    days[20], days[220], days[120] = -9, 9, np.nan
+    assert list(np.flatnonzero(high_state_probability(days) > 0.5)) == list(range(100, 150))
+
+
 def test_regimes_on_odd_bars(spark, awkward_dir):
     labelled = queries.market_regimes(spark, awkward_dir).toPandas()
     assert labelled["date"].is_unique and labelled["stress_probability"].between(0, 1).all()

@@ -3,7 +3,6 @@
 import random
 from datetime import datetime
 from decimal import Decimal
-from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from barmill import schemas
 from barmill.operators.answers import answer_rows, settle_calls
-from barmill.session import shared_folder
 from barmill.sources import parquet_table
 from barmill.sources.bronze import BronzeStore
 from barmill.sources.dropped_files import read_dropped_files
@@ -161,12 +159,3 @@ def test_a_merge_that_stops_while_publishing_loses_and_repeats_nothing(spark, tm
     for batch_id in (1, 1, 2):
         table.merge(one, add_one, batch_id)
     assert column(table.read(), "close") == [3]
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-
-    assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(session({}))

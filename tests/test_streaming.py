@@ -7,20 +7,28 @@ from pyspark.sql import functions as F
 
 from barmill import schemas
 from barmill.dataset import Dataset
+from barmill.streaming.batches import start_merging
 from barmill.streaming.live import LiveTables
-from barmill.streaming.replay import in_run_order, replay
-from tests.building import bar, day, frame, response
+from barmill.streaming.replay import replay
+from tests.building import bar, column, day, frame, response
 from tests.comparing import assert_same_rows, defined
 
 
+def deliver(deliveries, inbox: str, start) -> None:
+    """Drop each delivery into the folder ``inbox``, and start the job anew to work it off."""
+    for rows in deliveries:
+        rows.write.parquet(inbox, mode="append")
+        start(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+
+
 def replay_with_a_repeated_batch(spark, root, table: str, deliveries) -> LiveTables:
     """Feed a live table, stopping its job once after it has written a batch but before it has noted that."""
     live = LiveTables(spark, str(root))
     start = getattr(live, f"feed_{table}")
-    replay(deliveries[:2], f"{root}/inbox", start)
+    deliver(deliveries[:2], f"{root}/inbox", start)
     for note in ("1", ".1.crc"):
         (root / "checkpoints" / table / "commits" / note).unlink()
-    replay(deliveries[2:], f"{root}/inbox", start)
+    deliver(deliveries[2:], f"{root}/inbox", start)
     return live
 
 
@@ -43,7 +51,8 @@ def test_shuffled_arrival_and_a_repeated_batch(spark, awkward_dir, tmp_path, tab
 
 
 def test_alerts_in_other_batches_and_with_a_repeated_one(spark, awkward_dir, tmp_path):
-    deliveries = in_run_order(Dataset(spark, awkward_dir).silver, 5)
+    rows = Dataset(spark, awkward_dir).silver
+    deliveries = [rows.where(F.col("run_date").between(day(first), day(first + 84))) for first in range(0, 425, 85)]
     live = replay_with_a_repeated_batch(spark, tmp_path, "alerts", deliveries)
     assert_same_rows(live.read_alerts(), defined(awkward_dir, "stream_spike_alerts"))
 
@@ -53,7 +62,7 @@ def test_an_alert_is_neither_withdrawn_nor_repeated(spark, tmp_path):
     versions = [bar("A", 4, volume=volume, run=run) for run, volume in ((4, 10), (5, 60), (6, 10), (7, 900))]
     live = LiveTables(spark, str(tmp_path))
     deliveries = [frame(spark, schemas.SILVER, rows) for rows in (quiet + versions[:3], versions[3:])]
-    replay(deliveries, f"{tmp_path}/inbox", live.feed_alerts)
+    deliver(deliveries, f"{tmp_path}/inbox", live.feed_alerts)
     assert live.read_alerts().collect() == [("A", day(4), day(5), 60, 20, 3.0)]
 
 
@@ -63,9 +72,20 @@ def test_a_late_failure_joins_two_incidents(spark, tmp_path):
 
     def fail_at(*minutes):
         calls = [response(at, "A", 0, None, error="", fetched_at=noon + timedelta(minutes=at)) for at in minutes]
-        replay([frame(spark, schemas.RESPONSES, calls)], f"{tmp_path}/inbox", live.feed_incidents)
+        deliver([frame(spark, schemas.RESPONSES, calls)], f"{tmp_path}/inbox", live.feed_incidents)
 
     fail_at(0, 20)
     assert live.incidents.read().count() == 2
     fail_at(10)
     assert live.incidents.read().collect() == [("A", noon, noon + timedelta(minutes=20), 3, False)]
+
+
+def test_replay_delivers_whole_runs_in_order_and_passes_over_empty_spans(spark, tmp_path):
+    runs_by_batch = []
+
+    def note(batch, _):
+        runs_by_batch.append(column(batch, "run_date", "run_date"))
+
+    rows = frame(spark, schemas.SILVER, [bar("A", 11), bar("A", 0), bar("B", 3), bar("B", 0), bar("A", 2)])
+    replay(rows, lambda stream: start_merging(stream, note, str(tmp_path), None), deliveries=4)
+    assert runs_by_batch == [[day(0), day(0), day(2)], [day(3)], [day(11)]]
