@@ -21,170 +21,293 @@ DEFAULT_BENCHMARK = "UQZEXO"
 
 
 def ma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The golden and death crosses of every ticker."""
+    """The golden and death crosses of every ticker.
+
+    Gold's signal is a level; these are the events at which it turns from bearish to bullish or back. Neutral
+    bars between are passed over, so a ticker's crosses alternate.
+    """
     return signals.crossovers(Dataset(spark, data_dir).gold)
 
 
 def signal_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's history as spells of one trend signal."""
+    """Each ticker's history as spells of one trend signal.
+
+    A row is a spell with its dates, length and price change, which shows how long trends last. Every bar lies
+    in exactly one, and a ticker's last is ``ongoing``.
+    """
     return signals.spells(Dataset(spark, data_dir).gold)
 
 
 def signal_strategy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Following the bullish signal against holding throughout, per ticker."""
+    """Following the bullish signal against holding throughout, per ticker.
+
+    The strategy holds a bar only if the one before was bullish, so it never uses what wasn't known. Both
+    results are growth factors without costs.
+    """
     return signals.strategy_returns(Dataset(spark, data_dir).gold)
 
 
 def spike_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the price did after each volume spike."""
+    """What the price did after each volume spike.
+
+    A row is a spike with the returns over the next 1, 5 and 30 bars, null where the history ends first. It
+    shows whether the alerts are worth acting on.
+    """
     return signals.spike_forward_returns(Dataset(spark, data_dir).gold)
 
 
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential averages and the MACD lines of every bar."""
+    """Exponential averages and the MACD lines of every bar.
+
+    These follow the price faster than Gold's plain means. They run over the ticker's whole history with the
+    customary spans of 12, 26 and 9 bars.
+    """
     return smoothing.macd(Dataset(spark, data_dir).bars)
 
 
 def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-bar relative strength index of every bar."""
+    """The 14-bar relative strength index of every bar.
+
+    The index sets smoothed gains against losses on a scale from 0 to 100. High values are read as overbought
+    and low ones as oversold.
+    """
     return smoothing.relative_strength(Dataset(spark, data_dir).bars)
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling yearly volatility and price bands of every bar."""
+    """Rolling yearly volatility and price bands of every bar.
+
+    The volatility comes from the last 30 returns. The band lies two standard deviations around the mean of the
+    last 50 closes, so a close outside it is unusual.
+    """
     return risk.rolling_volatility(Dataset(spark, data_dir).bars)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's deepest fall and its recovery."""
+    """Each ticker's deepest fall and its recovery.
+
+    This is the worst loss of anyone who bought at a peak. ``recovery_date`` is null while the close is still
+    below that peak, and all dates are null for a ticker that never fell.
+    """
     return risk.max_drawdown(Dataset(spark, data_dir).bars)
 
 
 def year_highs_lows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 52-week high and low of every bar."""
+    """The 52-week high and low of every bar.
+
+    The span counts calendar days, so gaps don't stretch it. ``new_high`` and ``new_low`` mark the closes that
+    break out of it.
+    """
     return risk.year_extremes(Dataset(spark, data_dir).bars)
 
 
 def rolling_benchmark_beta(spark: SparkSession, data_dir: str, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
-    """How strongly each ticker follows the benchmark fund, day by day."""
+    """How strongly each ticker follows the benchmark fund, day by day.
+
+    Beta and correlation cover the last 60 dates on which both have a return, and a ticker has rows from its
+    60th such date on.
+    """
     return risk.benchmark_beta(Dataset(spark, data_dir).bars, benchmark)
 
 
 def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price jumps far outside a ticker's usual moves, and whether a split was announced for them."""
+    """Price jumps far outside a ticker's usual moves, and whether a split was announced for them.
+
+    The score counts median absolute deviations, which the jumps themselves can't inflate. A jump without an
+    announced split is a price to check.
+    """
     data = Dataset(spark, data_dir)
     return risk.return_outliers(data.bars, data.actions)
 
 
 def stale_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live funds that are missing from the latest date."""
+    """Live funds that are missing from the latest date.
+
+    The charts of one day drop these funds without a trace. Each comes with its last known close and the number
+    of open days that it has missed.
+    """
     data = Dataset(spark, data_dir)
     return calendar_views.stale_funds(data.silver, data.funds, data.calendar)
 
 
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trading days missing inside each ticker's history."""
+    """The trading days missing inside each ticker's history.
+
+    Gold counts bars, so each gap makes its look-backs reach further than their names say. A row has the closes
+    on both sides of its gap.
+    """
     data = Dataset(spark, data_dir)
     return calendar_views.trading_gaps(data.bars, data.calendar)
 
 
 def filled_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ticker on the trading calendar, with the last close carried over missing days."""
+    """Every ticker on the trading calendar, with the last close carried over missing days.
+
+    Aligned series can be compared day by day. A ``filled`` row has no volume, names the bar that it repeats in
+    ``source_date``, and never uses a later one.
+    """
     data = Dataset(spark, data_dir)
     return calendar_views.filled_series(data.bars, data.calendar)
 
 
 def calendar_window_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly return and rolling means counted in calendar days."""
+    """The monthly return and rolling means counted in calendar days.
+
+    These are the counterparts of Gold's KPIs whose spans are equal for all tickers, however many bars are
+    missing. Nothing is rounded.
+    """
     return calendar_views.calendar_kpis(Dataset(spark, data_dir).bars)
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly and monthly bars with their returns."""
+    """Weekly and monthly bars with their returns.
+
+    They keep charts of long histories small. Weeks start on Monday, unfinished periods count, and a return is
+    measured from the ticker's previous period with bars.
+    """
     return calendar_views.period_bars(Dataset(spark, data_dir).bars)
 
 
 def month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's KPIs as they were known at every month end."""
+    """Each ticker's KPIs as they were known at every month end.
+
+    Only rows that had been stored by then count, so a snapshot never changes afterwards. Use it for audits, and
+    for backtests that must not see later corrections.
+    """
     return snapshots.month_end_snapshots(Dataset(spark, data_dir).silver)
 
 
 def readjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All bars on today's basis after later splits and dividends."""
+    """All bars on today's basis after later splits and dividends.
+
+    The provider adjusts prices only up to the day of the fetch, so a stored history jumps at every later split.
+    ``factor`` is what a bar's prices were multiplied by to undo that.
+    """
     data = Dataset(spark, data_dir)
     return adjusted.readjusted_history(data.silver, data.actions)
 
 
 def adjusted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold on today's basis, without the false returns, crosses and spikes that splits cause."""
+    """Gold on today's basis, without the false returns, crosses and spikes that splits cause.
+
+    It has Gold's columns, so every chart and analysis of Gold takes it as well.
+    """
     data = Dataset(spark, data_dir)
     return gold_rows(adjusted.adjusted_bars(data.silver, data.actions))
 
 
 def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's adjusted returns of each ticker over the usual spans, from a week to a year."""
+    """Today's adjusted returns of each ticker over the usual spans, from a week to a year.
+
+    This is the performance table of a fund's fact sheet. Spans count calendar days, and one that reaches before
+    the ticker's first bar is null.
+    """
     data = Dataset(spark, data_dir)
     return performance.trailing_returns(adjusted.adjusted_bars(data.silver, data.actions), data.today)
 
 
 def risk_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's adjusted return of every year, set against its risk."""
+    """Each ticker's adjusted return of every year, set against its risk.
+
+    The Sharpe ratio divides the mean daily return by all variation, the Sortino ratio by losses alone. They let
+    calm and wild funds be compared.
+    """
     data = Dataset(spark, data_dir)
     return performance.risk_adjusted_returns(adjusted.adjusted_bars(data.silver, data.actions))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many tickers rise, fall, trend and spike on each day."""
+    """How many tickers rise, fall, trend and spike on each day.
+
+    It shows whether a move is carried by many funds or by few. The advance-decline line adds up risers less
+    fallers since the first day.
+    """
     return market.breadth(Dataset(spark, data_dir).gold)
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten biggest gainers and losers of each day."""
+    """The ten biggest gainers and losers of each day.
+
+    ``position`` counts from the largest move of a day and side, ties by ticker. Unchanged tickers are on
+    neither side.
+    """
     return market.top_movers(Dataset(spark, data_dir).gold)
 
 
 def momentum_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a month's ranking by return persists through the next month."""
+    """Whether a month's ranking by return persists through the next month.
+
+    A row is a tenth of one month's tickers, 1 the weakest by 30-bar return and 10 the strongest. If the ranking
+    means anything, ``median_next_pct`` rises with the decile.
+    """
     return market.momentum_deciles(Dataset(spark, data_dir).gold)
 
 
 def tracked_bars_with_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of tracked funds with their sector and name."""
+    """The bars of tracked funds with their sector and name.
+
+    This is the table for charts by sector. Tickers outside the universe are dropped, while funds without a
+    sector stay.
+    """
     data = Dataset(spark, data_dir)
     return sectors.labelled_bars(data.gold, data.funds)
 
 
 def sector_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An equally weighted index of each sector."""
+    """An equally weighted index of each sector.
+
+    A row is a sector's mean return of one day and the level that those returns compound to from 100. It is the
+    yardstick for the sector's funds.
+    """
     data = Dataset(spark, data_dir)
     return sectors.daily_index(data.bars, data.funds)
 
 
 def sector_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sectors' ranks from month to month."""
+    """The sectors' ranks from month to month.
+
+    Sectors are ranked by the median monthly return of their funds, which one bad price can't tip.
+    ``previous_position`` shows where money is moving.
+    """
     data = Dataset(spark, data_dir)
     return sectors.rotation(data.bars, data.funds)
 
 
 def sector_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the sectors moved together in each year."""
+    """How closely the sectors moved together in each year.
+
+    A row is a pair of sectors with the correlation of their mean daily returns. Pairs with a low one spread
+    risk best.
+    """
     data = Dataset(spark, data_dir)
     return sectors.correlations(data.bars, data.funds)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the daily returns per sector and month."""
+    """Estimated quantiles of the daily returns per sector and month.
+
+    ``p01`` and ``p05`` are the historical value at risk. Each estimate is a real return whose rank is off by at
+    most one part in 10,000.
+    """
     data = Dataset(spark, data_dir)
     return sectors.return_quantiles(data.gold, data.funds)
 
 
 def traded_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and traded value by sector, year and month, with subtotals."""
+    """Volume and traded value by sector, year and month, with subtotals.
+
+    ``level`` is 'month', 'year', 'sector' or 'all', and the columns that a level doesn't use are null. Tickers
+    without a sector count as 'unassigned', so the totals are complete.
+    """
     data = Dataset(spark, data_dir)
     return sectors.traded_value_rollup(data.bars, data.funds)
 
 
 def sector_risk_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's sector weights of equal risk."""
+    """Each year's sector weights of equal risk.
+
+    With these weights no sector dominates a portfolio's swings: calm sectors get more and wild ones less. They
+    are null for a year in which no such weights exist.
+    """
     data = Dataset(spark, data_dir)
     return risk_parity.risk_parity(data.bars, data.funds)

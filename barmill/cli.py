@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, for a scheduler or a person to call."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -103,7 +104,10 @@ class Commands:
         self._deliver(QUERIES[self._args.name](self._spark, self._args.data))
 
     def queries(self) -> None:
-        """List the queries with what they return."""
+        """List the queries, or describe one of them."""
+        if self._args.name:
+            print(inspect.getdoc(QUERIES[self._args.name]))
+            return
         for name, query in QUERIES.items():
             print(f"{name:26}{query.__doc__.splitlines()[0]}")
 
@@ -215,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
     add(Commands.sql, lake, shown).add_argument("statement", help=f"SQL over the views {', '.join(TABLES)}")
 
-    add(Commands.queries)
+    add(Commands.queries).add_argument("name", nargs="?", choices=QUERIES, metavar="NAME")
     query = add(Commands.query, shown)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those that the command 'queries' lists")
     query.add_argument("--data", required=True, help="folder with one NAME.parquet per input table")

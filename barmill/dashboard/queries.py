@@ -14,43 +14,71 @@ from barmill.sources.parquet_table import by_month
 
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's close, day change and trend signal of each ticker."""
+    """Today's close, day change and trend signal of each ticker.
+
+    This is the dashboard's opening table, sorted by ticker. A ticker without a bar today is absent;
+    ``stale_tickers`` lists those.
+    """
     data = Dataset(spark, data_dir)
     return charts.latest_prices(data.gold, data.today)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A year of closes with their 50- and 200-bar averages."""
+    """A year of closes with their 50- and 200-bar averages.
+
+    The rows draw the price chart, sorted by ticker and date. Bars from before the year still feed the averages,
+    so the lines have no warm-up at the left edge.
+    """
     data = Dataset(spark, data_dir)
     return charts.price_history(data.gold, data.today)
 
 
 def return_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily returns of the last 30 days."""
+    """The daily returns of the last 30 days.
+
+    A row is a cell of the heatmap, sorted by date and ticker. A return is measured from the ticker's previous
+    bar however old, and is null on its first.
+    """
     data = Dataset(spark, data_dir)
     return charts.return_heatmap(data.gold, data.today)
 
 
 def return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily returns of the last 30 days, one row per ticker and one column per day."""
+    """The daily returns of the last 30 days, one row per ticker and one column per day.
+
+    This is the heatmap for tools that can't pivot. ``d00`` is today and ``d30`` thirty calendar days ago; a day
+    without a bar is null.
+    """
     data = Dataset(spark, data_dir)
     return charts.return_matrix(data.gold, data.today)
 
 
 def volume_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume spikes of the last 30 days, the newest and strongest first."""
+    """The volume spikes of the last 30 days, the newest and strongest first.
+
+    A spike is a volume above twice its 30-bar mean, which often marks news. ``volume_ratio`` is the multiple,
+    and ``position`` the row's place in the list.
+    """
     data = Dataset(spark, data_dir)
     return charts.volume_spike_alerts(data.gold, data.today)
 
 
 def monthly_return_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's tickers ranked by their 30-bar return."""
+    """Today's tickers ranked by their 30-bar return.
+
+    ``position`` orders the bar chart from the best return down, ties by ticker. Tickers with too few bars for a
+    return come first.
+    """
     data = Dataset(spark, data_dir)
     return charts.monthly_return_ranking(data.gold, data.today)
 
 
 def intraday_range_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The high-low ranges of the last 90 days."""
+    """The high-low ranges of the last 90 days.
+
+    The range is the dashboard's measure of volatility. Rows are sorted by ticker and date, and broken prices
+    show as null, NaN or negative ranges instead of being hidden.
+    """
     data = Dataset(spark, data_dir)
     # The range needs no earlier bars, so older rows are dropped in the scan.
     recent = look_back(data.silver, data.today, days=charts.RANGE_DAYS)
@@ -58,25 +86,39 @@ def intraday_range_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's trend signal of each ticker, with its close and moving averages."""
+    """Today's trend signal of each ticker, with its close and moving averages.
+
+    The averages beside the signal show how near it is to turning. Rows are sorted by ticker.
+    """
     data = Dataset(spark, data_dir)
     return charts.signal_summary(data.gold, data.today)
 
 
 def signal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of today's tickers are bullish, bearish and neutral."""
+    """How many of today's tickers are bullish, bearish and neutral.
+
+    A row is a slice of the pie chart, with its number of tickers and its share of all.
+    """
     data = Dataset(spark, data_dir)
     return charts.signal_split(data.gold, data.today)
 
 
 def chart_filter_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of the price history that each user's filter selects."""
+    """The part of the price history that each user's filter selects.
+
+    All requests are answered in one join, with a row per request and bar. Date bounds are inclusive and open
+    where null. The averages come from the whole history, so no filter changes them.
+    """
     data = Dataset(spark, data_dir)
     return charts.filtered_price_histories(data.gold, data.chart_requests)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Gold, write all seven charts from it, and describe what each holds."""
+    """Store Gold, write all seven charts from it, and describe what each holds.
+
+    A row gives a chart's number of rows and tickers and its span of dates, so that an empty or stale chart is
+    noticed before a user sees it.
+    """
     data = Dataset(spark, data_dir)
     lake = Lake.at(spark, scratch_folder(spark, "lake"), gold_layout=by_month())
     lake.gold.replace(data.gold)

@@ -12,36 +12,60 @@ def _test_from(data: Dataset) -> Column:
 
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test bar's forecast volume, beside the true one and the 30-bar mean."""
+    """Each test bar's forecast volume, beside the true one and the 30-bar mean.
+
+    One linear model of all tickers predicts how the next volume departs from the ticker's recent level. It
+    learns only from bars before the test period.
+    """
     data = Dataset(spark, data_dir)
     return forecasts.forecast_volume(data.bars, _test_from(data)).rows
 
 
 def spike_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test bar's chance of being a volume spike, as seen the bar before."""
+    """Each test bar's chance of being a volume spike, as seen the bar before.
+
+    Busy days come in runs and at month ends, which a logistic model turns into a warning one day ahead of the
+    alert.
+    """
     data = Dataset(spark, data_dir)
     return forecasts.forecast_spikes(data.gold, _test_from(data)).rows
 
 
 def range_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test bar's forecast high-low range, beside the true one and the one before."""
+    """Each test bar's forecast high-low range, beside the true one and the one before.
+
+    The range is forecast from the ticker's recent ranges. Bars whose high and low are implausible are neither
+    learned from nor judged.
+    """
     data = Dataset(spark, data_dir)
     return forecasts.forecast_range(data.bars, _test_from(data)).rows
 
 
 def sector_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sector that each fund's prices point to, beside its given one."""
+    """The sector that each fund's prices point to, beside its given one.
+
+    A fund is matched with the sector whose other funds move most like it; its own label has no say. That
+    proposes a sector where there is none, and a confident mismatch questions a given one.
+    """
     data = Dataset(spark, data_dir)
     return sector_labels.infer_sectors(data.bars, data.funds).rows
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trading day as calm or stressed."""
+    """Every trading day as calm or stressed.
+
+    A two-state Markov model learns the phases from the market's mean move, range and volume. A row has the
+    day's ``regime``, its ``stress_probability``, the number of its ``phase`` and those conditions.
+    """
     data = Dataset(spark, data_dir)
     return regimes.label_regimes(data.bars, data.calendar)
 
 
 def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual every bar is, and why."""
+    """How unusual every bar is, and why.
+
+    ``score`` is the distance from a normal bar across return, gap to the sector, opening gap, range and volume.
+    ``flagged`` bars deserve a look, starting with their ``main_cause``.
+    """
     data = Dataset(spark, data_dir)
     return anomalies.score_bars(data.bars, data.funds)

@@ -4,6 +4,7 @@ The lakes lie in the session's shared folder. Where a job builds on an existing
 table is stored as that layer first, unchanged.
 """
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from barmill.sources.parquet_table import by_month
 
 
 def _new_lake(spark: SparkSession, **layout) -> Lake:
-    return Lake.at(spark, scratch_folder(spark, "lake"), **layout)
+    """An empty lake. In a configured database it gets serving tables of its own, beside those in use."""
+    return Lake.at(spark, scratch_folder(spark, "lake"), serving_name=f"trial_{uuid.uuid4().hex[:12]}", **layout)
 
 
 def _before_latest_run(data: Dataset) -> DataFrame:
@@ -25,14 +27,23 @@ def _before_latest_run(data: Dataset) -> DataFrame:
 
 
 def ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every tracked fund's answers as CSV by ticker and run date, and read them back."""
+    """Land every tracked fund's answers as CSV by ticker and run date, and read them back.
+
+    Bronze keeps what the provider said, so that cleaning can be redone without asking again. Of a ticker's
+    calls for a run, the last successful one with data counts. Each of its lines is a row, with the fields
+    picked by the body's own header and left as text.
+    """
     data, lake = Dataset(spark, data_dir), _new_lake(spark)
     ingest.ingest(data.responses, data.funds, lake.bronze)
     return lake.bronze.read()
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, validate and deduplicate every landed run, and read the result back from Silver."""
+    """Type, validate and deduplicate every landed run, and read the result back from Silver.
+
+    A run keeps one row per ticker and date: the valid one that was fetched last. Runs don't affect each other,
+    so any of them can be cleaned again on its own.
+    """
     lake = _new_lake(spark, bronze_by_ticker=False)
     lake.bronze.land(Dataset(spark, data_dir).bronze)
     silver.promote(lake.bronze, lake.silver)
@@ -40,28 +51,44 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute all KPIs as of the latest run and publish them to Gold and the serving table."""
+    """Compute all KPIs as of the latest run and publish them to Gold and the serving table.
+
+    A row is a ticker's current bar of one day with its returns, moving averages, trend signal, volume spike and
+    range. Everything is rebuilt, since a late or corrected bar moves the KPIs after it.
+    """
     data, lake = Dataset(spark, data_dir), _new_lake(spark)
     gold.rebuild_gold(data.silver, data.latest_run, lake.gold, lake.serving)
     return lake.gold.read()
 
 
 def gold_as_of(spark: SparkSession, data_dir: str, run_date: date = date(2023, 6, 30)) -> DataFrame:
-    """Rebuild Gold without the bars dated after a past run date."""
+    """Rebuild Gold without the bars dated after a past run date.
+
+    This shows the dashboard of that day with today's best data: corrections that were stored later count. For
+    what was known at the time, see ``month_end_snapshots``.
+    """
     lake = _new_lake(spark)
     gold.rebuild_gold(Dataset(spark, data_dir).silver, run_date, lake.gold)
     return lake.gold.read()
 
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Gold without the latest run, merge that run in, and return the recomputed rows."""
+    """Store Gold without the latest run, merge that run in, and return the recomputed rows.
+
+    A daily run changes little, so only the tickers that it touched are recomputed, each from the earliest date
+    that the run stored for it. Stored Gold then equals a full rebuild.
+    """
     data, lake = Dataset(spark, data_dir), _new_lake(spark, gold_layout=by_month())
     gold.rebuild_gold(_before_latest_run(data), data.latest_run, lake.gold)
     return gold.update_gold(data.silver, data.latest_run, lake.gold)
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 1)) -> DataFrame:
-    """Run one day from the provider's answers to the serving table, and return Gold."""
+    """Run one day from the provider's answers to the serving table, and return Gold.
+
+    Silver starts as the dataset's history. If anything lands, it replaces that run in Silver; a ticker whose
+    calls all failed keeps its older bars. Bars dated after the run are left out of Gold.
+    """
     data, lake = Dataset(spark, data_dir), _new_lake(spark)
     lake.silver.replace_runs(data.silver)
     runs.run_day(lake, data.responses, data.funds, run_date)
@@ -69,7 +96,11 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = date(2024, 3,
 
 
 def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill all run dates that the provider was asked for, and return Gold."""
+    """Backfill all run dates that the provider was asked for, and return Gold.
+
+    The result is that of one daily run after another, but each stage passes over the whole range once. Days
+    without answers, such as holidays, keep what Silver had.
+    """
     data, lake = Dataset(spark, data_dir), _new_lake(spark)
     lake.silver.replace_runs(data.silver)
     runs.backfill(lake, data.responses, data.funds, *run_span(data.responses))
@@ -77,7 +108,11 @@ def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promote half of the pending runs, stop, finish from what is stored, and return Gold."""
+    """Promote half of the pending runs, stop, finish from what is stored, and return Gold.
+
+    A run is pending while it has landed but isn't completely in Silver. The second start knows nothing of the
+    first, which shows that an outage of any length needs no bookkeeping by hand.
+    """
     data, lake = Dataset(spark, data_dir), _new_lake(spark, bronze_by_ticker=False)
     lake.bronze.land(data.bronze)
     lake.silver.replace_runs(data.silver)
@@ -87,7 +122,11 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw rows into an existing Silver store, and return the whole store."""
+    """Clean the raw rows into an existing Silver store, and return the whole store.
+
+    Every run that has raw rows is replaced whole, even if none of them is valid, so no stale row outlives a
+    rerun. The folders of all other runs stay as they are.
+    """
     data, lake = Dataset(spark, data_dir), _new_lake(spark)
     lake.silver.replace_runs(data.silver)
     silver.store_cleaned(data.bronze, lake.silver)
@@ -95,28 +134,44 @@ def silver_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refile the history by bar date with one row per bar, and read it back."""
+    """Refile the history by bar date with one row per bar, and read it back.
+
+    Readers of the result need not settle corrections, and can prune by the date that they ask for. Each row is
+    the latest run's, with the number of ``versions`` that it stands for and their ``first_run``.
+    """
     lake = _new_lake(spark)
     silver.compact(Dataset(spark, data_dir).silver, lake.compacted)
     return lake.compacted.read()
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rejected raw rows with their reasons by run date, and read them back."""
+    """Store the rejected raw rows with their reasons by run date, and read them back.
+
+    The rows stay verbatim and repeats stay repeated, so that they can be mended and landed again. ``reason`` is
+    the first validity rule that a row breaks.
+    """
     lake = _new_lake(spark)
     silver.quarantine_rejects(Dataset(spark, data_dir).bronze, lake.quarantine)
     return lake.quarantine.read()
 
 
 def serving_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the KPIs into the declared serving table, and read it back."""
+    """Load the KPIs into the declared serving table, and read it back.
+
+    The table has decimal types and text limits. A bar that breaks one is refused whole and counted in the log,
+    so that one absurd price neither fails the load nor is cut to fit.
+    """
     data, table = Dataset(spark, data_dir), _new_lake(spark).declared_serving
     serving.refresh_serving(data.silver, data.latest_run, table)
     return table.read()
 
 
 def serving_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the hand-entered rows to a loaded serving table, and read it back."""
+    """Add the hand-entered rows to a loaded serving table, and read it back.
+
+    An entry only fills a key that is free and never changes a computed row. Of the entries for one key that fit
+    the table, the one entered first counts.
+    """
     data, table = Dataset(spark, data_dir), _new_lake(spark).declared_serving
     serving.refresh_serving(data.silver, data.latest_run, table)
     serving.insert_entries(data.manual_entries, table)
@@ -124,7 +179,11 @@ def serving_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the latest run into a serving table loaded without it; each row says what happened to it."""
+    """Upsert the latest run into a serving table loaded without it; each row says what happened to it.
+
+    ``action`` is 'inserted', 'updated' or 'unchanged'. Only the first two are written and nothing is deleted,
+    which keeps the daily load small however long the history is.
+    """
     data, table = Dataset(spark, data_dir), _new_lake(spark).declared_serving
     earlier = _before_latest_run(data)
     _, previous_run = run_span(earlier)

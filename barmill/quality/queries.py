@@ -10,112 +10,195 @@ from barmill.quality import fetches, provider, raw_rows, repairs, sketches, stor
 
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of the tracked funds in each run."""
+    """What became of the tracked funds in each run.
+
+    Each fund counts once per run: as uploaded, as skipped if it answered without data, as failed, or as not
+    asked. That tells a holiday from an outage.
+    """
     data = Dataset(spark, data_dir)
     return provider.run_summary(data.responses, data.funds)
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headers that the provider sent, with their missing, added and reordered columns."""
+    """The headers that the provider sent, with their missing, added and reordered columns.
+
+    A row is one header in one run. It gives warning of a change of format, which a reader that goes by position
+    would turn into swapped prices.
+    """
     return provider.header_drift(Dataset(spark, data_dir).responses)
 
 
 def provider_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kinds of error that the provider gave, and how often another call made up for them."""
+    """The kinds of error that the provider gave, and how often another call made up for them.
+
+    A row is one message with its numbers masked. Many ``lost`` answers mark an error that the present retries
+    don't overcome.
+    """
     return provider.error_patterns(Dataset(spark, data_dir).responses)
 
 
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's raw rows by what cleaning does with them."""
+    """Each run's raw rows by what cleaning does with them.
+
+    The counts of rejected, duplicate and kept rows add up to the rows that came in, so every loss between
+    Bronze and Silver is accounted for.
+    """
     return raw_rows.cleaning_report(Dataset(spark, data_dir).bronze)
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What typing loses in each run and column."""
+    """What typing loses in each run and column.
+
+    A row counts one column's missing, unreadable, NaN and readable values in one run, with their least and
+    greatest. A jump in the unreadable ones means that the provider changed a format.
+    """
     return raw_rows.column_profile(Dataset(spark, data_dir).bronze)
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each expected bar arrived in time, late, unusable or not at all."""
+    """Whether each expected bar arrived in time, late, unusable or not at all.
+
+    A bar is expected for each fund and open day on which it was listed, within the span of the runs. Unlike the
+    reports on raw rows, this one also sees what never came.
+    """
     data = Dataset(spark, data_dir)
     return raw_rows.arrival_audit(data.bronze, data.funds, data.calendar)
 
 
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the expected bars that each trading day's run delivered, to find lost and thin runs."""
+    """The share of the expected bars that each trading day's run delivered, to find lost and thin runs.
+
+    A row adds up one day of ``ingest_audit``. A run is 'lost' if no bar came in time, and 'thin' if under 80%
+    did.
+    """
     return repairs.run_completeness(ingest_audit(spark, data_dir))
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of days to ask the provider for again, to fill every missing or rejected bar."""
+    """The ranges of days to ask the provider for again, to fill every missing or rejected bar.
+
+    A row is one call: a ticker and an unbroken range of open days without a valid bar. ``rejected_days`` counts
+    those for which only unusable rows came.
+    """
     return repairs.refetch_plan(ingest_audit(spark, data_dir))
 
 
 def approx_bronze_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct tickers and bars received in each month and up to it."""
+    """Estimated distinct tickers and bars received in each month and up to it.
+
+    The running figures merge the months' sketches, so what arrives again counts once. They show the growth of
+    the feed to about 1% without a distinct count over all of Bronze.
+    """
     return sketches.monthly_coverage(Dataset(spark, data_dir).bronze)
 
 
 def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickers that take up much of a month's raw feed."""
+    """The tickers that take up much of a month's raw feed.
+
+    Every ticker with 1% of a month's rows is listed and none with under 0.5%. These are the tickers that are
+    polled too often, and the hot keys of any job on Bronze.
+    """
     return sketches.heavy_tickers(Dataset(spark, data_dir).bronze)
 
 
 def fetch_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The version history of every bar over its repeated fetches."""
+    """The version history of every bar over its repeated fetches.
+
+    A version starts when a fetch brings another close or volume than the one before, and is valid until the
+    next starts. That answers what a bar looked like at any moment.
+    """
     return fetches.revisions(Dataset(spark, data_dir).bronze)
 
 
 def early_fetch_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unfinished same-day bars are at each hour, to choose the time of the daily run."""
+    """How unfinished same-day bars are at each hour, to choose the time of the daily run.
+
+    Each fetch on a bar's own day is compared with that day's last. The first hour with hardly any
+    ``unfinished`` fetches is the earliest safe one.
+    """
     return fetches.early_fetch_error(Dataset(spark, data_dir).bronze)
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each ticker gets usable data, and its longest wait."""
+    """How often each ticker gets usable data, and its longest wait.
+
+    A wait is the time between two valid fetches of a ticker, in seconds. The median is its usual pace, and the
+    longest wait points to its worst outage.
+    """
     return fetches.freshness(Dataset(spark, data_dir).bronze)
 
 
 def silver_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars that Silver holds under several run dates."""
+    """The bars that Silver holds under several run dates.
+
+    Anyone who reads Silver without taking the latest run would count these twice. ``conflicting`` tells real
+    corrections from mere repeats.
+    """
     return stored_bars.duplicate_keys(Dataset(spark, data_dir).silver)
 
 
 def bar_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days bars take to arrive and to get their last correction."""
+    """How many days bars take to arrive and to get their last correction.
+
+    A row is a delay in days. Where ``settled_share`` is high enough, bars of that age can be treated as final.
+    """
     return stored_bars.settling_times(Dataset(spark, data_dir).silver)
 
 
 def frozen_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of five or more bars in which a ticker's close stands still."""
+    """The stretches of five or more bars in which a ticker's close stands still.
+
+    A frozen close passes every validity rule, but flattens returns and volatility. ``ongoing`` marks a stretch
+    that reaches the ticker's last bar.
+    """
     return stored_bars.frozen_quotes(Dataset(spark, data_dir).bars)
 
 
 def unknown_ticker_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored tickers outside the universe, and the fund of which each may be a misspelling."""
+    """Stored tickers outside the universe, and the fund of which each may be a misspelling.
+
+    A ticker in the wrong case or with a stray space splits a fund's history in two. ``fund`` is null where no
+    single fund matches, which suggests a gap in the universe instead.
+    """
     data = Dataset(spark, data_dir)
     return repairs.unknown_ticker_matches(data.silver, data.funds)
 
 
 def bar_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows that pass cleaning but can't be right."""
+    """Stored rows that pass cleaning but can't be right.
+
+    A row is one issue of one stored row, superseded ones included: a missing or impossible price, a closed or
+    future day, or a ticker outside the universe.
+    """
     data = Dataset(spark, data_dir)
     return stored_bars.consistency_issues(data.silver, data.funds, data.calendar)
 
 
 def bronze_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which runs were never promoted or no longer match their raw rows."""
+    """Which runs were never promoted or no longer match their raw rows.
+
+    Bronze is cleaned afresh and matched with Silver bar by bar. A run's ``status`` is 'in_step', 'out_of_step',
+    'not_promoted' or 'no_bronze'; the middle two call for cleaning it again.
+    """
     data = Dataset(spark, data_dir)
     return stored_bars.reconcile(data.bronze, data.silver)
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far corrected bars shifted each ticker's KPIs."""
+    """How far corrected bars shifted each ticker's KPIs.
+
+    The KPIs of the history as first stored are compared with today's, date by date. One corrected close can
+    move 200 averages, and this shows whether any signal changed with them.
+    """
     return stored_bars.restatement_impact(Dataset(spark, data_dir).silver)
 
 
 def serving_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold values that the declared serving table would refuse."""
+    """The Gold values that the declared serving table would refuse.
+
+    A row is one value of one bar: a ticker that is too long or a number that overflows its decimal type. Run it
+    before a load, or to explain the load's count of refused rows.
+    """
     data = Dataset(spark, data_dir)
     found = violations(through(data.gold, data.latest_run), schemas.SERVING)
     return found.select(*schemas.BAR_KEY, "column_name", "reason", "value")

@@ -13,27 +13,47 @@ def _last_year(spark: SparkSession, data_dir: str) -> Profiles:
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five funds of each fund's sector that move most like it."""
+    """The five funds of each fund's sector that move most like it.
+
+    Two funds are correlated over the dates on which both have a return, of which they need 60. The search is
+    exact, and gives the funds to check a doubtful price against.
+    """
     data = Dataset(spark, data_dir)
     return sector_peers.correlated_peers(data.bars, data.funds)
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of funds within a sector that track the same thing."""
+    """The groups of funds within a sector that track the same thing.
+
+    Funds that correlate by 0.95 or more are linked, and a group is all that chains of links connect. It is
+    named after its first ticker. Holding several funds of one group spreads no risk.
+    """
     data = Dataset(spark, data_dir)
     return sector_peers.comovement_groups(data.bars, data.funds)
 
 
 def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's exposure to the last year's common market factor."""
+    """Each ticker's exposure to the last year's common market factor.
+
+    The factor is the first principal component of the scaled daily returns, so no benchmark has to be chosen.
+    ``loading`` is the ticker's correlation with it.
+    """
     return factor.factor_loadings(_last_year(spark, data_dir))
 
 
 def approx_similar_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's five closest substitutes by the last year's returns."""
+    """Each ticker's five closest substitutes by the last year's returns.
+
+    The search covers the whole market. Every correlation is exact, and the search looks as widely as it takes
+    for about 97% of the peers to be among the true five best.
+    """
     return neighbours.similar_funds(_last_year(spark, data_dir))
 
 
 def fund_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eleven clusters of tickers by the last year's returns alone."""
+    """Eleven clusters of tickers by the last year's returns alone.
+
+    They are a check on the given sectors. A great ``distance`` from its cluster's mean marks a fund that
+    resembles no group.
+    """
     return clusters.cluster_profiles(_last_year(spark, data_dir))

@@ -4,8 +4,10 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barmill import schemas
+from barmill.session import materialize
 from barmill.sources import run_folders
 from barmill.sources.folders import Folder, no_rows, with_empty_names
 from barmill.sources.run_folders import ANY_RUN, RUN_PARTS
@@ -31,11 +33,16 @@ _ROWS_PER_FILE = 1_000_000
 _FILED_SCHEMA = run_folders.filed_schema(schemas.BRONZE)
 
 
+def _run_dates_in(rows: DataFrame) -> list[date]:
+    """The run dates of ``rows``, of which there is at most one per calendar day."""
+    return sorted(row.run_date for row in rows.select("run_date").distinct().collect())
+
+
 class BronzeStore:
-    """Raw rows under ``ticker=T/year=YYYY/month=MM/day=DD``, so that one ticker's day can be replaced.
+    """Raw rows that are replaced by ticker and run date, under ``ticker=T/year=YYYY/month=MM/day=DD``.
 
     That is one small file per ticker and day. With ``by_ticker=False`` a run is one folder of large
-    files and is replaced whole, which is the layout to choose for a large universe.
+    files, which is the layout to choose for a large universe. Landing a ticker again then rewrites its run.
     """
 
     def __init__(self, spark: SparkSession, root: str, by_ticker: bool = True):
@@ -44,11 +51,12 @@ class BronzeStore:
         self._by_ticker = by_ticker
 
     def land(self, raw: DataFrame) -> None:
-        """Write raw rows, replacing the folders that they belong in and no others."""
-        outer_key, folder_columns = ("ticker", ("ticker", *RUN_PARTS)) if self._by_ticker else ("run_date", RUN_PARTS)
-        rows = run_folders.with_run_parts(raw.select(*schemas.BRONZE.names).hint("rebalance", outer_key))
-        options = {**CSV_OPTIONS, "maxRecordsPerFile": _ROWS_PER_FILE}
-        self._folder.write(rows, "csv", folder_columns, keep_others=True, **options)
+        """Write raw rows in place of what their tickers had landed for their run dates."""
+        rows = raw.select(*schemas.BRONZE.names)
+        if self._by_ticker:
+            self._write(rows.hint("rebalance", "ticker"), ("ticker", *RUN_PARTS))
+        else:
+            self._write(self._with_other_tickers(rows).hint("rebalance", "run_date"), RUN_PARTS)
 
     def read(self, run_dates: Collection[date] | None = None) -> DataFrame:
         """The raw rows of the given runs, or of all. Only their folders are listed; absent runs are empty."""
@@ -67,9 +75,23 @@ class BronzeStore:
     def run_dates(self) -> list[date]:
         """The run dates for which anything has landed, oldest first."""
         if self._by_ticker:
-            return sorted(row.run_date for row in self.read().select("run_date").distinct().collect())
+            return _run_dates_in(self.read())
         return sorted(map(run_folders.run_date_of, self._folder.glob(ANY_RUN)))
 
+    def _with_other_tickers(self, rows: DataFrame) -> DataFrame:
+        """``rows``, and what the tickers that they lack have landed for the same runs."""
+        if not self._folder.exists():
+            return rows
+        rows = materialize(rows)
+        landed = self.read(_run_dates_in(rows))
+        ticker_day = F.struct(F.coalesce("ticker", F.lit("")), "run_date").alias("ticker_day")
+        kept = landed.select("*", ticker_day).join(rows.select(ticker_day).distinct(), "ticker_day", "left_anti")
+        return rows.unionByName(kept.drop("ticker_day"))
+
+    def _write(self, rows: DataFrame, folder_columns: tuple[str, ...]) -> None:
+        options = {**CSV_OPTIONS, "maxRecordsPerFile": _ROWS_PER_FILE}
+        self._folder.write(run_folders.with_run_parts(rows), "csv", folder_columns, keep_others=True, **options)
+
     def _pattern(self, runs: str) -> str:
         return f"ticker=*/{runs}" if self._by_ticker else runs
 

@@ -92,8 +92,12 @@ class ParquetTable:
         """Rewrite the folders that ``rows`` belong in as ``combine(stored rows, rows)``.
 
         With a ``batch_id``, a repeat of the last merge is recognised and not applied again. That is
-        what a stream needs when ``combine`` adds up counts.
+        what a stream needs when ``combine`` adds up counts; without one, it must be safe to repeat.
         """
+        if batch_id is None and not self._published.exists():
+            # A first load has no stored rows to lose.
+            self.replace_folders(combine(self.read(), rows.select(*self.spec.columns)))
+            return
         self.recover()
         batch_marker = f"_BATCH_{batch_id}"
         if batch_id is not None and self._staged.exists(batch_marker) and self._staged.exists(_READY):

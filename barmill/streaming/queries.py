@@ -21,31 +21,55 @@ def _replayed(rows: DataFrame, job: Callable[[LiveTables, DataFrame], StreamingQ
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current cleaned row per bar, upserted as raw rows arrive."""
+    """One current cleaned row per bar, upserted as raw rows arrive.
+
+    The valid row of the latest run and fetch wins, whenever it arrives. Invalid rows are dropped and never
+    displace a valid one.
+    """
     return _replayed(Dataset(spark, data_dir).bronze, LiveTables.feed_silver).silver.read()
 
 
 def stream_gold_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold, kept current as cleaned bars arrive."""
+    """Gold, kept current as cleaned bars arrive.
+
+    A late or corrected bar also mends the stored KPIs of the bars after it, so the table equals a full rebuild
+    after every batch.
+    """
     live = _replayed(Dataset(spark, data_dir).silver, LiveTables.feed_gold)
     return live.gold.read().select(*schemas.GOLD.columns)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live board of each ticker's newest price and day change."""
+    """The live board of each ticker's newest price and day change.
+
+    The board remembers a ticker's two latest bars, so a correction of either updates the change. Unlike the
+    dashboard, it keeps tickers whose last bar is old.
+    """
     return _replayed(Dataset(spark, data_dir).bronze, LiveTables.feed_board).board.read().drop("quotes")
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of volume alerts, each raised once by the run that first saw the spike."""
+    """The log of volume alerts, each raised once by the run that first saw the spike.
+
+    A bar is judged by the volumes that its own run knew. Later runs neither withdraw an alert nor raise it
+    again, so the log is a record of what users were told.
+    """
     return _replayed(Dataset(spark, data_dir).silver, LiveTables.feed_alerts).read_alerts()
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size, rejects, late bars and tickers of the raw feed, hour by hour."""
+    """The size, rejects, late bars and tickers of the raw feed, hour by hour.
+
+    A row is a clock hour of fetch time, and shows trouble before the daily run does. Rows that arrive late are
+    added to the hour that they belong to.
+    """
     return _replayed(Dataset(spark, data_dir).bronze, LiveTables.feed_hours).hours.read()
 
 
 def stream_failure_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's failed provider calls, grouped into incidents."""
+    """Each ticker's failed provider calls, grouped into incidents.
+
+    Failures at most ten minutes apart are one incident, so an outage is one row. ``retries_exhausted`` marks
+    those in which even the third attempt failed.
+    """
     return _replayed(Dataset(spark, data_dir).responses, LiveTables.feed_incidents).incidents.read()

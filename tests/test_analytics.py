@@ -96,7 +96,8 @@ def estimated_dir(request):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, estimated_dir):
-    returns = defined(estimated_dir, "tracked_bars_with_sector").to_pandas().dropna(subset=["sector", "daily_return_pct"])
+    labelled = defined(estimated_dir, "tracked_bars_with_sector").to_pandas()
+    returns = labelled.dropna(subset=["sector", "daily_return_pct"])
     groups = returns.groupby(["sector", returns["date"].map(lambda each: each.replace(day=1))])["daily_return_pct"]
     estimates = queries.approx_return_quantiles(spark, estimated_dir).collect()
     assert len(estimates) == groups.ngroups

@@ -65,7 +65,8 @@ def by_decimal_text(value: float, places: int) -> float:
 @pytest.mark.parametrize("places", [2, 4, 6])
 def test_rounding_follows_the_decimal_text_at_and_around_ties(spark, places):
     rng = random.Random(places)
-    ties = [float(f"{rng.randrange(-(10**size), 10**size)}5e-{places + 1}") for size in range(1, 14) for _ in range(300)]
+    digits = [rng.randrange(-(10**size), 10**size) for size in range(1, 14) for _ in range(300)]
+    ties = [float(f"{leading}5e-{places + 1}") for leading in digits]
     values = [*ties, *(math.nextafter(tie, side) for tie in ties for side in (-math.inf, math.inf))]
     expected = [by_decimal_text(value, places) for value in values]
     assert evaluate(spark, lambda value: rounding.round_half_up(value, places), values) == expected

@@ -41,7 +41,9 @@ def fail(*_):
     raise InterruptedError
 
 
-def test_ingest_reports_outcomes_and_lands_only_the_asked_runs(lake, feed):
+@pytest.mark.parametrize("by_ticker", [True, False])
+def test_ingest_reports_outcomes_and_lands_only_the_asked_runs(spark, tmp_path, feed, by_ticker):
+    lake = Lake.at(spark, str(tmp_path), bronze_by_ticker=by_ticker)
     assert ingest(*feed, lake.bronze, [day(2)]) == IngestReport(uploaded=0, skipped=1, failed=0)
     assert ingest(*feed, lake.bronze, [day(1), day(2)]) == IngestReport(uploaded=1, skipped=1, failed=1)
     assert lake.bronze.run_dates() == [day(1)]
@@ -125,6 +127,12 @@ def test_the_daily_run_serves_from_the_configured_database(database_lake, feed):
     assert_same_rows(database_lake.serving.read(), database_lake.gold.read())
 
 
+def test_a_query_leaves_the_serving_table_in_use_alone(spark, tmp_path, database_lake):
+    serving.refresh_serving(frame(spark, schemas.SILVER, [bar("LIVE", 0)]), day(0), database_lake.declared_serving)
+    trial = QUERIES["serving_table_refresh"](spark, write_dataset(tmp_path, silver_bars=[bar("TRIAL", 0)]))
+    assert (column(trial, "ticker"), column(database_lake.declared_serving.read(), "ticker")) == (["TRIAL"], ["LIVE"])
+
+
 def test_serving_jobs_on_a_database(spark, database_lake):
     table = database_lake.declared_serving
     stored = [*series("A", [1, 2]), bar("MUCH_TOO_LONG", 0), bar("DEAR", 0, 999_999.99995)]
@@ -194,5 +202,7 @@ def test_layers_can_lie_elsewhere_and_be_queried_in_sql(spark, tmp_path):
 def test_every_query_is_listed_and_documented(capsys):
     cli.main(["queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    cli.main(["queries", "serving_upsert"])
+    assert "'inserted', 'updated' or 'unchanged'" in capsys.readouterr().out
     manual = (Path(__file__).parent.parent / "docs/queries.md").read_text(encoding="utf-8")
     assert [name for name in QUERIES if f"`{name}`" not in manual] == []

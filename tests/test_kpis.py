@@ -36,7 +36,8 @@ def test_signal_compares_the_rounded_means(spark):
 
 def test_a_spike_is_strictly_above_twice_an_average_that_includes_it(spark):
     volumes = {"AT": [1, 1, 4], "OVER": [1, 1, 5], "ZERO": [0, 0, 0]}
-    rows = gold(spark, [bar(ticker, at, volume=volume) for ticker in volumes for at, volume in enumerate(volumes[ticker])])
+    stored = [bar(ticker, at, volume=volume) for ticker in volumes for at, volume in enumerate(volumes[ticker])]
+    rows = gold(spark, stored)
     assert [(row.avg_volume_30d, row.volume_spike) for row in rows[2::3]] == [(2, False), (2, True), (0, False)]
 
 
@@ -47,7 +48,8 @@ def test_range_of_broken_prices(spark):
 
 
 def test_the_latest_run_wins_whole(spark):
-    stored = [bar("A", 5, 1), bar("A", 5, 2, run=9, open=None), bar("A", 5, 3, run=7), bar("B", 5, 4, run=1), bar("B", 5, 5)]
+    stored = [bar("A", 5, 1), bar("A", 5, 2, run=9, open=None), bar("A", 5, 3, run=7)]
+    stored += [bar("B", 5, 4, run=1), bar("B", 5, 5)]
     assert [(row.close, row.open) for row in gold(spark, stored)] == [(2.0, None), (5.0, 5.0)]
 
 

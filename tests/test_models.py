@@ -49,7 +49,8 @@ def test_range_forecast(spark, data_dir, large_dir):
     bars = by_hand.bars(data_dir).query("0 < low <= high <= 2 * low").eval("range_pct = (high - low) / low * 100")
     bars["baseline"] = bars.groupby("ticker")["range_pct"].shift()
     expected, found = last_90_days(bars, data_dir), in_order(queries.range_forecast(spark, data_dir))
-    pd.testing.assert_frame_equal(found.drop(columns="predicted"), expected[["ticker", "date", "range_pct", "baseline"]])
+    known_columns = ["ticker", "date", "range_pct", "baseline"]
+    pd.testing.assert_frame_equal(found.drop(columns="predicted"), expected[known_columns])
     assert np.isfinite(found["predicted"]).all() and found["predicted"].min() >= 0
     errors = found[["predicted", "baseline"]].sub(found["range_pct"], axis=0).abs().mean()
     assert data_dir != large_dir or errors["predicted"] <= 0.85 * errors["baseline"]

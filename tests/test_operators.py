@@ -49,7 +49,8 @@ def test_median_across_slices(lopsided, many_tasks):
 def test_salted_group_values(lopsided):
     group = Window.partitionBy("key")
     salted = skew.with_group_size(skew.with_group_extreme(lopsided, ["key"], F.min, "value", "low"), ["key"], "size")
-    assert_same_rows(salted, lopsided.withColumns({"low": F.min("value").over(group), "size": F.count("*").over(group)}))
+    windowed = lopsided.withColumns({"low": F.min("value").over(group), "size": F.count("*").over(group)})
+    assert_same_rows(salted, windowed)
 
 
 def test_fan_out_join_spreads_the_popular_key(spark, lopsided):
@@ -76,7 +77,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 
 def test_trailing_moments_keep_their_digits_after_an_outlier(spark):
     values = [1e12, *(1e6 + number % 3 / 1000 for number in range(20)), *[0.1] * 20]
-    rows = spark.createDataFrame([("A", at, value) for at, value in enumerate(values)], "ticker string, at int, x double")
+    numbered = [("A", at, value) for at, value in enumerate(values)]
+    rows = spark.createDataFrame(numbered, "ticker string, at int, x double")
     moments = column(with_trailing_moments(rows, ["x"], "at", 7, "moments"), "moments", "at")
     windows = [values[max(0, end - 7) : end] for end in range(1, len(values) + 1)]
     assert [moment["count"] for moment in moments] == list(map(len, windows))

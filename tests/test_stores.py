@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from barmill import schemas
 from barmill.operators.answers import answer_rows, settle_calls
+from barmill.operators.cleaning import clean
+from barmill.operators.foreign_bars import as_raw_rows
 from barmill.sources import parquet_table
 from barmill.sources.bronze import BronzeStore
 from barmill.sources.dropped_files import read_dropped_files
@@ -51,6 +53,23 @@ def test_bronze_replaces_one_tickers_day_in_padded_folders(spark, tmp_path):
     assert landed.read_text().startswith("date,open,high,low,close,volume,ingest_ts\n")
 
 
+def test_bronze_by_run_keeps_the_tickers_that_dont_land_again(spark, tmp_path):
+    bronze = BronzeStore(spark, tmp_path, by_ticker=False)
+    bronze.land(frame(spark, schemas.BRONZE, [raw("A", 0, "1"), raw("A", 1, "2"), raw("B", 0, "3"), raw(None, 0, "4")]))
+    for _ in range(2):
+        bronze.land(frame(spark, schemas.BRONZE, [raw("A", 0, "5"), raw(None, 0, "6"), raw("A", 2, "7")]))
+    assert column(bronze.read(), "close", "close") == ["2", "3", "5", "6", "7"]
+
+
+def test_a_foreign_table_lands_by_its_column_names(spark, tmp_path):
+    names = ["('Volume', 'A.B')", "('Date', '')", "CLOSE", "close", "Venue"]
+    foreign = spark.createDataFrame([(70.0, day(0), 1.25e7, 0.0, "X")], names)
+    bronze = BronzeStore(spark, tmp_path)
+    bronze.land(as_raw_rows(foreign, day(1), datetime.fromisoformat("2023-01-03T17:00-05:00"), "A.B"))
+    expected = (day(0), "A.B", None, None, None, 1.25e7, 70, "2023-01-03T22:00:00", day(1))
+    assert clean(bronze.read()).collect() == [expected]
+
+
 def test_absent_stores_and_runs_are_empty(spark, tmp_path):
     absent = tmp_path / "absent"
     assert BronzeStore(spark, absent).read([day(0)]).count() == 0
@@ -112,7 +131,8 @@ def test_keyed_tables_replace_upsert_and_insert(spark, table):
     def rows(*values):
         return frame(spark, schemas.SERVING.schema, values)
 
-    full = served("007", 0, "1.2345", ma_signal="bullish", volume_spike=True, ingest_ts=datetime(2023, 1, 2, 3, 4, 5, 6))
+    fetched_at = datetime(2023, 1, 2, 3, 4, 5, 6)
+    full = served("007", 0, "1.2345", ma_signal="bullish", volume_spike=True, ingest_ts=fetched_at)
     table.replace(rows(served("GONE", 90, "9")))
     table.replace(rows(full, served("B", 40, "2", ma_signal="bearish")))
     for _ in range(2):
