@@ -81,8 +81,8 @@ def intraday_range_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     # The range needs no earlier bars, so older rows are dropped in the scan.
-    recent = look_back(data.silver, data.today, days=charts.RANGE_DAYS)
-    return charts.intraday_range_history(gold_rows(current_bars(recent)), data.today)
+    recent = look_back(data.silver, data.latest_day, days=charts.RANGE_DAYS)
+    return charts.intraday_range_history(gold_rows(current_bars(recent)), data.latest_day)
 
 
 def signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:

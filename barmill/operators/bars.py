@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barmill.functions.indicators import change
+from barmill.operators.skew import hot_keys
 from barmill.schemas import BAR_KEY
 
 
@@ -39,25 +40,39 @@ def later(column: str | Column, bars: int = 1) -> Column:
     return F.lead(column, bars).over(history())
 
 
+def _gathered_by_ticker(rows: DataFrame) -> DataFrame:
+    """Partition by ticker, with each ticker's rows side by side in date order.
+
+    A single bigint key gets Spark's radix sort. A window's own sort then finds long ordered stretches,
+    and both together take less time than that sort alone.
+    """
+    place = F.shiftleft(F.hash("ticker").cast("bigint"), 16) + F.unix_date("date")
+    return rows.repartition("ticker").sortWithinPartitions(place)
+
+
+def _thinned(silver: DataFrame, version: list[str]) -> DataFrame:
+    """``silver``, in which the tickers that are too large for one task have only the latest row of each version."""
+    hot = hot_keys(silver, "ticker")
+    if not hot:
+        return silver
+    is_hot = F.col("ticker").isin(hot)
+    latest = (F.max_by(name, "run_date").alias(name) for name in silver.columns if name not in ("ticker", *version))
+    return silver.where(~is_hot).unionByName(silver.where(is_hot).groupBy("ticker", *version).agg(*latest))
+
+
 def current_bars(silver: DataFrame, per: str | None = None) -> DataFrame:
     """Per ticker and date, the Silver row of the latest run; partitioned by ticker and sorted by date.
 
-    A run stores a bar only once, so copies can pile up only under run dates other than the bar's own.
-    Those rows are reduced by key first. The bulk, stored on its own day, skips that shuffle, and no
-    ticker brings more than two rows per day to its task.
+    Superseded rows are usually few, and are dropped after the one shuffle by ticker. But first the rows
+    of each ticker are counted, and one that has piled up many copies is reduced before that shuffle.
 
     ``per`` names a column that grows with the run date, such as its month, to keep a row for each value.
     """
     version = ["date", *([per] if per else [])]
-    values = [name for name in silver.columns if name not in ("ticker", *version)]
-    on_time = F.col("run_date") == F.col("date")
-    off_day = silver.where(~on_time).groupBy("ticker", *version)
-    candidates = silver.where(on_time).unionByName(
-        off_day.agg(*(F.expr(f"max_by({name}, run_date) AS {name}") for name in values))
-    )
+    candidates = _gathered_by_ticker(_thinned(silver, version))
     by_run = Window.partitionBy("ticker").orderBy("date", "run_date")
     superseded = reduce(operator.and_, (F.lead(name).over(by_run).eqNullSafe(F.col(name)) for name in version))
-    return candidates.withColumn("_superseded", superseded).where("NOT _superseded").drop("_superseded")
+    return candidates.withColumn("_superseded", superseded).where("NOT _superseded").select(*silver.columns)
 
 
 def with_returns(bars: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def _near_restarts(history: DataFrame, restarts: DataFrame) -> DataFrame:
     A ticker with too few of them in the usual span keeps its whole history.
     """
     since = F.date_sub("_restart", _LOOK_BACK_DAYS)
-    counted = (
+    counted = materialize(
         history.join(F.broadcast(restarts), "ticker")
         .where(F.col("date") >= since)
         .groupBy("ticker", "_restart")

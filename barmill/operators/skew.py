@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Finding the keys that hold much of the data, and joins that stay balanced on them."""
 
 from collections.abc import Callable, Sequence
 
@@ -10,13 +10,32 @@ from barmill.session import materialize
 SALTS = 1024
 BROADCAST_ROWS = 1_000_000
 
+# One task handles this many rows of a key in a moment, whatever their share of the table.
+HARMLESS_ROWS = 5_000
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` that would each overfill a shuffle partition, so there are fewer than partitions.
+
+    Finding them reads only that column.
+    """
+    partitions = _shuffle_partitions(rows)
+    sizes = rows.where(F.isnotnull(key)).groupBy(key).count()
+    largest = sizes.where(F.col("count") > HARMLESS_ROWS).orderBy(F.desc("count")).take(partitions)
+    fair_share = rows.count() / partitions if largest else 0
+    return [value for value, size in largest if size > fair_share]
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all shuffle partitions, ahead of a step that multiplies rows or work.
 
     Adaptive execution sizes tasks by their input, and would merge them without a stated number.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def fits_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:

@@ -1,129 +1,113 @@
 """Reports on when bars were fetched and how they changed from fetch to fetch.
 
-A polled ticker can have any number of fetches, even of one bar, so no window here spans a ticker or a
-bar. Fetches are ordered within the minute in which they fall, and only one summary row per minute
-takes part in the step that links the minutes.
+Each is a window over the fetches of a bar or a ticker. But a polled ticker can have any number of
+fetches, so the few that are too large for one task reach the same result in pieces.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.clock import MINUTE, SECOND, from_micros, slot_start, to_micros
+from barmill.functions.clock import SECOND, from_micros, to_micros
 from barmill.functions.evaluation import computed_once
 from barmill.functions.parsing import to_fetch_time
 from barmill.operators.cleaning import valid_rows
-from barmill.operators.ordering import median_of_positioned, with_position
-from barmill.operators.skew import with_group_extreme
+from barmill.operators.ordering import median_of_positioned
+from barmill.operators.skew import hot_keys, with_group_extreme
+from barmill.quality import polled_fetches
 from barmill.schemas import BAR_KEY
-from barmill.session import materialize
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def _timed_fetches(raw: DataFrame) -> DataFrame:
-    """Valid rows with a readable fetch ``time``, their close and volume packed as ``quote``."""
-    quote, time = F.struct("close", "volume").alias("quote"), to_fetch_time(F.col("ingest_ts"))
-    return valid_rows(raw).select(*BAR_KEY, quote, computed_once(time=time)).where(F.isnotnull("time"))
+    """The bar, ``close``, ``volume`` and fetch ``time`` of the valid rows that have one."""
+    time = computed_once(time=to_fetch_time(F.col("ingest_ts")))
+    return valid_rows(raw).select(*BAR_KEY, "close", "volume", time).where(F.isnotnull("time"))
 
 
-def _with_minute(fetches: DataFrame) -> DataFrame:
-    return fetches.withColumn("minute", slot_start(to_micros(F.col("time")), MINUTE))
+def _by_ticker_size(raw: DataFrame, usual: Step, polled: Step) -> DataFrame:
+    """Apply ``polled`` to the fetches of hot tickers and ``usual`` to all others."""
+    hot = hot_keys(raw, "ticker")
+    if not hot:
+        return usual(_timed_fetches(raw))
+    is_hot = F.col("ticker").isin(hot)
+    return usual(_timed_fetches(raw.where(~is_hot))).unionByName(polled(_timed_fetches(raw.where(is_hot))))
 
 
-def _changes_within_minutes(raw: DataFrame) -> DataFrame:
-    """Per bar and minute, its first fetch and each one that differs from the fetch before, numbered by ``step``."""
-    fetches = _timed_fetches(raw).groupBy(*BAR_KEY, "time").agg(F.max("quote").alias("quote"))
-    minute = Window.partitionBy(*BAR_KEY, "minute").orderBy("time")
-    whole_minute = minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _versions(fetches: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*BAR_KEY).orderBy("time", "close", "volume")
+    quote = F.struct("close", "volume")
     return (
-        _with_minute(fetches)
-        .withColumn("previous", F.lag("quote").over(minute))
-        .where("NOT previous <=> quote")
-        .drop("previous")
-        .withColumns(
-            {
-                "step": F.row_number().over(minute),
-                "next_time": F.lead("time").over(minute),
-                "steps": F.count("*").over(whole_minute),
-                "last_quote": F.last("quote").over(whole_minute),
-            }
-        )
-    )
-
-
-def _link_minutes(openers: DataFrame) -> DataFrame:
-    """Of the first rows of a bar's minutes, keep those whose minute starts a version, and link them.
-
-    ``repeats`` is 1 if the minute opens with the values that the minute before ended on, so that its
-    first row starts no version. ``shift`` turns a step into a version number, and ``next_start`` is the
-    time of the first version in a later minute.
-    """
-    minutes = Window.partitionBy(*BAR_KEY).orderBy("minute")
-    versions = F.col("steps") - F.col("repeats")
-    first_start = F.when(F.col("repeats") == 1, F.col("next_time")).otherwise(F.col("time"))
-    return (
-        openers.withColumn("repeats", F.lag("last_quote").over(minutes).eqNullSafe(F.col("quote")).cast("int"))
-        .where(versions > 0)
-        .withColumns(
-            {
-                "shift": F.sum(versions).over(minutes) - F.col("steps"),
-                "next_start": F.lead(first_start).over(minutes),
-            }
+        fetches.withColumn("outdone", F.lead("time").over(in_order).eqNullSafe(F.col("time")))
+        .where("NOT outdone")
+        .withColumn("repeats", F.lag(quote).over(in_order).eqNullSafe(quote))
+        .where("NOT repeats")
+        .select(
+            *BAR_KEY,
+            F.row_number().over(in_order).cast("bigint").alias("version"),
+            "close",
+            "volume",
+            F.col("time").alias("valid_from"),
+            F.lead("time").over(in_order).alias("valid_to"),
         )
     )
 
 
 def revisions(raw: DataFrame) -> DataFrame:
     """Every bar's successive versions of close and volume, each with the time span in which it was current."""
-    changes = materialize(_changes_within_minutes(raw))
-    linked = _link_minutes(changes.where("step = 1"))
-    minute_key = [*BAR_KEY, "minute"]
-    links = linked.where("steps > 1").select(*minute_key, "repeats", "shift", "next_start")
-    starts = linked.where("repeats = 0").unionByName(changes.where("step > 1").join(links, minute_key))
-    return starts.select(
-        *BAR_KEY,
-        (F.col("step") + F.col("shift")).alias("version"),
-        "quote.*",
-        F.col("time").alias("valid_from"),
-        F.coalesce("next_time", "next_start").alias("valid_to"),
-    )
+    return _by_ticker_size(raw, _versions, polled_fetches.versions)
 
 
 def early_fetch_error(raw: DataFrame) -> DataFrame:
     """Per hour of the day, how far same-day fetches lie from the day's last fetch of their bar."""
-    same_day = _timed_fetches(raw).where(F.col("time").cast("date") == F.col("date")).distinct()
-    judged = with_group_extreme(
-        same_day.select(*BAR_KEY, F.struct("time", "quote").alias("fetch")), BAR_KEY, F.max, "fetch", "final"
-    )
-    seen, final = F.col("fetch.quote"), F.col("final.quote")
-    return judged.groupBy(F.hour("fetch.time").alias("hour")).agg(
-        F.count("*").alias("fetches"),
-        F.count_if(seen != final).alias("unfinished"),
-        F.avg(F.abs(seen.close - final.close) / final.close * 100).alias("mean_close_error_pct"),
-        F.avg(F.try_divide(seen.volume, final.volume)).alias("mean_volume_share"),
-    )
 
+    def same_day(fetches: DataFrame) -> DataFrame:
+        fetch = F.struct("time", "close", "volume").alias("fetch")
+        return fetches.where(F.col("time").cast("date") == F.col("date")).select(*BAR_KEY, fetch)
 
-def _waits(raw: DataFrame) -> DataFrame:
-    """Each distinct fetch time of a ticker as ``start``, and the ``wait`` until its next; in microseconds."""
-    times = _timed_fetches(raw).select("ticker", to_micros(F.col("time")).alias("start")).distinct()
-    minute = Window.partitionBy("ticker", slot_start(F.col("start"), MINUTE)).orderBy("start")
-    inside = times.withColumns({"end": F.lead("start").over(minute), "opened": F.first("start").over(minute)})
-    next_opened = F.lead("opened").over(Window.partitionBy("ticker").orderBy("start"))
-    across = inside.where(F.isnull("end")).withColumn("end", next_opened)
-    waits = inside.where(F.isnotnull("end")).unionByName(across)
-    return waits.select("ticker", "start", (F.col("end") - F.col("start")).alias("wait"))
+    def usual(fetches: DataFrame) -> DataFrame:
+        distinct = same_day(fetches).repartition(*BAR_KEY).distinct()
+        return distinct.withColumn("final", F.max("fetch").over(Window.partitionBy(*BAR_KEY)))
+
+    def polled(fetches: DataFrame) -> DataFrame:
+        return with_group_extreme(same_day(fetches).distinct(), BAR_KEY, F.max, "fetch", "final")
+
+    seen, final = F.col("fetch"), F.col("final")
+    return (
+        _by_ticker_size(raw, usual, polled)
+        .groupBy(F.hour(seen.time).alias("hour"))
+        .agg(
+            F.count("*").alias("fetches"),
+            F.count_if((seen.close != final.close) | (seen.volume != final.volume)).alias("unfinished"),
+            F.avg(F.abs(seen.close - final.close) / final.close * 100).alias("mean_close_error_pct"),
+            F.avg(F.try_divide(seen.volume, final.volume)).alias("mean_volume_share"),
+        )
+    )
 
 
 def freshness(raw: DataFrame) -> DataFrame:
     """Per ticker, its number of fetches and the median and the longest wait between two of them."""
-    ranked = with_position(_waits(raw), [F.asc_nulls_last("wait"), F.desc("start")], within=["ticker"])
-    # A ticker's last fetch has no wait and is ranked behind all that do.
-    waits = ranked.withColumn("group_size", F.col("group_size") - 1)
-    longest_start = F.when(F.col("position") == F.col("group_size"), F.col("start"))
-    return waits.groupBy("ticker").agg(
-        F.count("*").alias("fetches"),
-        from_micros(F.min("start")).alias("first_fetch"),
-        from_micros(F.max("start")).alias("last_fetch"),
-        (median_of_positioned("wait") / SECOND).alias("median_wait_s"),
-        (F.max("wait") / SECOND).alias("longest_wait_s"),
-        from_micros(F.max(longest_start)).alias("longest_wait_from"),
-    )
+    start, wait = F.col("start"), F.col("wait")
+
+    def summary(waits: DataFrame, median: Column) -> DataFrame:
+        longest = F.max(F.when(wait.isNotNull(), F.struct(wait, (-start).alias("earliness"))))
+        return waits.groupBy("ticker").agg(
+            F.count("*").alias("fetches"),
+            from_micros(F.min(start)).alias("first_fetch"),
+            from_micros(F.max(start)).alias("last_fetch"),
+            (median / SECOND).alias("median_wait_s"),
+            (longest.wait / SECOND).alias("longest_wait_s"),
+            from_micros(-longest.earliness).alias("longest_wait_from"),
+        )
+
+    def usual(fetches: DataFrame) -> DataFrame:
+        times = fetches.select("ticker", to_micros(F.col("time")).alias("start"))
+        waits = times.withColumn("wait", F.lead(start).over(Window.partitionBy("ticker").orderBy(start)) - start)
+        return summary(waits.where(~wait.eqNullSafe(0)), F.median(wait))
+
+    def polled(fetches: DataFrame) -> DataFrame:
+        return summary(polled_fetches.ranked_waits(fetches), median_of_positioned("wait"))
+
+    return _by_ticker_size(raw, usual, polled)

@@ -8,13 +8,26 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barmill import schemas
+from barmill.analytics.queries import DEFAULT_BENCHMARK
+from barmill.catalog import QUERIES
 from barmill.operators import filters, skew
+from barmill.operators.bars import current_bars
 from barmill.operators.components import component_roots
 from barmill.operators.ordering import median_of_positioned, with_position
 from barmill.operators.sliding import with_trailing_moments
 from barmill.operators.trading_calendar import TradingCalendar
+from tests.awkward import ODD_TICKERS
 from tests.building import bar, column, day, frame
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, defined
+
+SPLIT_WHEN_HOT = [
+    "fetch_revisions",
+    "early_fetch_error",
+    "feed_freshness",
+    "restatement_impact",
+    "month_end_snapshots",
+    "serving_upsert",
+]
 
 
 @pytest.fixture
@@ -46,6 +59,28 @@ def test_median_across_slices(lopsided, many_tasks):
     assert_same_rows(medians, rows.groupBy("key").agg(F.median("value").alias("m")))
 
 
+@pytest.mark.parametrize(("harmless_rows", "hot"), [(0, [-1]), (3750, [])])
+def test_a_key_is_hot_if_it_overfills_a_partition(lopsided, monkeypatch, harmless_rows, hot):
+    monkeypatch.setattr(skew, "HARMLESS_ROWS", harmless_rows)
+    assert skew.hot_keys(lopsided, "key") == hot
+
+
+@pytest.mark.parametrize("hot", [[DEFAULT_BENCHMARK], [DEFAULT_BENCHMARK, *ODD_TICKERS]])
+@pytest.mark.parametrize("name", SPLIT_WHEN_HOT)
+def test_hot_tickers_get_the_same_results(spark, awkward_dir, monkeypatch, many_tasks, name, hot):
+    for module in ("operators.bars", "quality.fetches", "quality.stored_bars"):
+        monkeypatch.setattr(f"barmill.{module}.hot_keys", lambda *_: hot)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), defined(awkward_dir, name))
+
+
+def test_a_ticker_that_every_run_restates_is_reduced_before_it_meets_in_one_task(spark, capsys):
+    restated = [bar("HOT", number, 1 + run, run=run) for number in range(120) for run in range(number, 120)]
+    bars = current_bars(frame(spark, schemas.SILVER, [*restated, bar("COLD", 0, 7), bar("COLD", 0, 8, run=1)]))
+    bars.explain()
+    assert "partial_max_by" in capsys.readouterr().out
+    assert column(bars, "close", "ticker", "date") == [8] + [120] * 120
+
+
 def test_salted_group_values(lopsided):
     group = Window.partitionBy("key")
     salted = skew.with_group_size(skew.with_group_extreme(lopsided, ["key"], F.min, "value", "low"), ["key"], "size")

@@ -34,12 +34,9 @@ def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-def test_the_kpis_add_no_shuffle_sort_or_python_to_the_current_bars(data, plan_of):
-    bars, gold = steps(plan_of(data.bars.drop("ingest_ts"))), steps(plan_of(data.gold))
-    assert [step for step in gold if step not in ("Project", "Window")] == [
-        step for step in bars if step not in ("Project", "Window")
-    ]
-    assert (gold.count("Sort"), gold.count("Window")) == (1, 2)
+def test_all_kpis_take_one_scan_and_one_shuffle(data, plan_of):
+    work = [step for step in steps(plan_of(data.gold)) if step not in ("Project", "Filter", "AdaptiveSparkPlan")]
+    assert work == ["Scan", "Exchange", "Sort", "Sort", "Window", "Window"]
 
 
 def test_a_chart_reads_and_computes_only_its_own_columns(spark, sample_dir, plan_of):
