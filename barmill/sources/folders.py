@@ -17,6 +17,7 @@ from barmill.session import preferring
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_IGNORE_SINK_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
 
 # On a mounted file system Hadoop puts a checksum file beside every file, which doubles their number.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -72,7 +73,9 @@ class Folder:
     def read_matching(self, file_format: str, schema: StructType, pattern: str, **options) -> DataFrame:
         """The rows in the subfolders that match ``pattern``; no rows if none does."""
         try:
-            return self.read(file_format, schema, [pattern], **options)
+            # Spark would take the pattern for the folder of a streaming sink, and log a stack trace.
+            with preferring(self._spark, _IGNORE_SINK_LOG, "true"):
+                return self.read(file_format, schema, [pattern], **options)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise

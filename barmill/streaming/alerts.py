@@ -72,7 +72,8 @@ def raise_spike_alerts(
 ) -> StreamingQuery:
     """Append to a Parquet log the first version of each bar that was a volume spike when its run stored it.
 
-    ``cleaned`` is a stream of Silver rows that delivers whole runs in the order of their dates.
+    ``cleaned`` is a stream of Silver rows that delivers whole runs in the order of their dates. A ticker's
+    rows of one batch, at most one per day and run, are judged in one task.
     """
     numbered = cleaned.selectExpr("ticker", "unix_date(date) AS day", "unix_date(run_date) AS run", "volume")
     alerts = numbered.groupBy("ticker").applyInPandasWithState(
