@@ -1,13 +1,18 @@
 """The corpus operators with their production settings, each over a whole table in the folder ``sf_dir``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.llm.byte_bpe import default_vocabulary
+from barmill.llm.exact_search import top_k
+from barmill.llm.language_id import fit_languages, identify_languages
+from barmill.llm.language_model import score_documents
 from barmill.llm.line_windows import remove_repeated_windows
 from barmill.llm.mixing import mix
+from barmill.llm.near_duplicates import near_duplicate_classes
 from barmill.llm.packing import pack_documents
 from barmill.llm.recipe import RECIPE, with_domain
+from barmill.llm.repeated_passages import remove_repeated_passages
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -15,6 +20,10 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus resampled to the recipe's weights: one row for each time that a document is read."""
     return mix(with_domain(read_documents(spark, sf_dir)), RECIPE)
@@ -30,3 +39,37 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     packed = pack_documents(read_documents(spark, sf_dir), default_vocabulary())
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log probability under a trigram model of four fifths of the corpus."""
+    return score_documents(read_documents(spark, sf_dir), training=_fold(5) != 1).scores
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
+
+    def quantised(component: Column) -> Column:
+        scaled = component.cast("double") * 256
+        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+
+    embeddings = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    vectors = embeddings.select("vec_id", F.transform("embedding", quantised).alias("vector"))
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5, skip_own_id=True)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near copies: those that share 80% of their word pairs, directly or in a chain."""
+    return near_duplicate_classes(read_documents(spark, sf_dir), shingle_words=2)
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, learned from the labels of three quarters of the corpus."""
+    documents = read_documents(spark, sf_dir).select("doc_id", "text", "lang", (_fold(4) == 2).alias("held_out"))
+    identified = identify_languages(documents, fit_languages(documents.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the long lines and passages that the corpus has had before, and where they stood."""
+    return remove_repeated_passages(read_documents(spark, sf_dir))
