@@ -112,10 +112,12 @@ class ScoredCorpus:
 
 
 def _fitted_weights(annotated: DataFrame, order: int, uniform: float) -> np.ndarray:
-    """All tokens of a cell enter with the cell's mean estimates."""
+    """All tokens of a cell enter with the cell's mean estimates. Without any, only the uniform distribution exists."""
     means = [(F.sum(F.col("totals")[place]) / F.sum("tokens")).alias(f"mean_{place}") for place in range(order)]
     gathered = annotated.select(F.inline("cells")).groupBy("cell").agg(F.sum("tokens"), *means).toArrow()
     cells, tokens, *shares = (column.to_numpy() for column in gathered.sort_by("cell").columns)
+    if not len(cells):
+        return np.eye(1, order + 1)
     return learn_weights(cells // _OCTAVES**order, tokens, np.column_stack([np.full(len(cells), uniform), *shares]))
 
 
