@@ -91,7 +91,7 @@ class _Stock:
                 yield from self._sums(total, parts, total)
 
     def _sums(self, total: int, parts: int, longest: int) -> Iterator[Bin]:
-        """The ways to make ``total`` of ``parts`` items of at most ``longest``; even ones first, to spare short items."""
+        """The ways to make ``total`` of ``parts`` items up to ``longest``; even ones first, to spare short items."""
         self.steps -= 1
         first = bisect_left(self.lengths, -(-total // parts))
         last = bisect_right(self.lengths, min(longest, total - (parts - 1) * self.lengths[0]))

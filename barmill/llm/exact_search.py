@@ -13,7 +13,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -75,7 +75,7 @@ def _usable(vectors: DataFrame, element: str) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & (norm < (2.0**60 if element == "long" else 1e300)))
 
 
-def _meetings(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
+def _meetings(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
     """The vectors, each in one block of its own side and copied to every block of the other, grouped by meeting."""
     blocks = {
         own: F.pmod(F.hash("vec_id"), F.lit(own_blocks)),
@@ -127,8 +127,9 @@ def top_k(
         return pa.table([np.concatenate(column) for column in zip(*found)], schema=schema)
 
     query_blocks, candidate_blocks = (side.count() // block_rows + 1 for side in (queries, candidates))
-    asking = _meetings(_usable(queries, element).distinct(), "query_block", query_blocks, "candidate_block", candidate_blocks)
-    offering = _meetings(_usable(candidates, element), "candidate_block", candidate_blocks, "query_block", query_blocks)
+    queries, candidates = _usable(queries, element).distinct(), _usable(candidates, element)
+    asking = _meetings(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
+    offering = _meetings(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
     finalists = asking.cogroup(offering).applyInArrow(search, f"query_id long, vec_id long, merit {element}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("merit"), "vec_id"))
     score = F.col("merit") if metric == "inner_product" else F.abs("merit")

@@ -121,7 +121,7 @@ def _sample(labelled: DataFrame, rows_per_language: int) -> tuple[tuple[str, ...
     language = (F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1).cast("int")
     share = F.get(F.lit([rows_per_language / size for _, size in sizes]).cast("array<double>"), language)
     drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40))
-    return languages, settle(drawn.select(language.alias("language"), "text").distinct())
+    return languages, settle(drawn.select(language.alias("language"), "text").distinct(), rows_per_task=10_000)
 
 
 def _totals_by_language(sample: DataFrame, shape: tuple[int, int], measure) -> np.ndarray:

@@ -147,7 +147,8 @@ def score_documents(
     shards = all_tokens // shard_tokens + 1
     answers = [corpus_counts(blocks, n, shards).withColumn("order", F.lit(n)) for n in range(1, order + 1)]
     distinct = answers[0].agg(F.sum("distinct")).first()[0] or 0
-    annotated = settle(_annotated(blocks, reduce(DataFrame.union, answers), order, learned_from, tokens))
+    annotated = _annotated(blocks, reduce(DataFrame.union, answers), order, learned_from, tokens)
+    annotated = settle(annotated, rows_per_task=4)
     uniform = 1 / (distinct + 1)
     weights = _fitted_weights(annotated, order, uniform)
 

@@ -14,21 +14,21 @@ from pyspark.sql import functions as F
 
 from barmill.llm.arrays import borders_of, flat_bytes, ranges, sums
 from barmill.llm.minhash import Banding
-from barmill.llm.tables import look_up
+from barmill.llm.tables import look_up, settle
 from barmill.operators.skew import spread
 
 # Tiles are measured in shingles, and a document's signature and handling count as this many more.
 _DOCUMENT_WEIGHT = 512
+_MEMBERS_PER_TASK = 10_000
 
 
-def _tile_pairs(members: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
+def _tile_pairs(members: DataFrame, tile_shingles: int) -> DataFrame:
     """A row for each task that needs a member. The rest has the first tiles of its group, and the core the others."""
-    weighed = members.join(sets.select("doc_id", "n_shingles").hint("merge"), "doc_id")
     weight = F.col("n_shingles") + _DOCUMENT_WEIGHT
     rest, core = (F.sum(F.when(part, weight).otherwise(0)) for part in (~F.col("core"), F.col("core")))
     # The rest is copied to every tile of the core, so a light rest can afford small ones.
     core_tile = F.least(F.greatest(rest, F.lit(tile_shingles / 16)), F.lit(tile_shingles))
-    layouts = weighed.groupBy("group").agg(
+    layouts = members.groupBy("group").agg(
         F.ceil(rest / tile_shingles).alias("rest_tiles"),
         F.ceil(core / core_tile).alias("core_tiles"),
         F.count("*").alias("members"),
@@ -36,9 +36,8 @@ def _tile_pairs(members: DataFrame, sets: DataFrame, tile_shingles: int) -> Data
     tile = "IF(core, rest_tiles + pmod(hash(doc_id), core_tiles), pmod(hash(doc_id), rest_tiles))"
     partner = "explode(sequence(0, rest_tiles + IF(core, 0, core_tiles) - 1))"
     tiled = look_up(members, layouts, "group", "members").selectExpr("*", f"{tile} AS tile", f"{partner} AS partner")
-    return tiled.selectExpr(
-        "doc_id", "label", "tile", "group", "least(tile, partner) AS low", "greatest(tile, partner) AS high"
-    )
+    task = ("group", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
+    return tiled.selectExpr(*task, "tile", "label", "shingles", "half_keys")
 
 
 def _joined_labels(task: pa.Table, banding: Banding, threshold: Fraction) -> np.ndarray:
@@ -83,5 +82,6 @@ def confirmed_links(
         return pa.table({"label": labels[moved], "joins": joins[moved]})
 
     task = ("group", "low", "high")
-    loaded = _tile_pairs(members, sets, tile_shingles).join(sets.hint("merge"), "doc_id")
-    return spread(loaded, *task).groupBy(*task).applyInArrow(compare, "label long, joins long")
+    loaded = settle(members.join(sets.hint("merge"), "doc_id"), _MEMBERS_PER_TASK)
+    tiles = _tile_pairs(loaded, tile_shingles)
+    return spread(tiles, *task).groupBy(*task).applyInArrow(compare, "label long, joins long")

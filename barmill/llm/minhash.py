@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from barmill.llm.arrays import borders_of, owners, ranges, scramble, sums
+from barmill.llm.arrays import borders_of, owners, ranges, sums
 from barmill.llm.words import hash_each, hash_pairs, hash_runs, split_words
 
 # Minhashes are taken over this many shingles at a time, which stay in the processor's cache.

@@ -13,10 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.llm.columns import restore, set_aside
-from barmill.llm.tables import look_up, settle
-from barmill.operators.skew import fits_broadcast
-
-BROADCAST_LEAVES = 200_000
+from barmill.llm.tables import join_side, look_up, settle
 
 # A leaf's order is cut into 4,096 buckets by this many hex digits, so that only one bucket has to be sorted.
 _BUCKET_DIGITS = 3
@@ -72,7 +69,7 @@ def _split_among_children(parents: DataFrame, leaves: DataFrame, level: Level, d
     nodes = leaves.groupBy(F.slice("path", 1, depth).alias("node")).agg(F.sum("capacity").alias("capacity"))
     children = nodes.withColumns(
         {"path": F.slice("node", 1, depth - 1), "weight": level.weight_of(F.element_at("node", depth))}
-    ).join(parents.hint("merge"), "path")
+    ).join(join_side(parents), "path")
     siblings = Window.partitionBy("path")
     reach = F.col("capacity") / F.col("weight")
     driest_first, driest_last = siblings.orderBy(reach, "node"), siblings.orderBy(reach.desc(), F.desc("node"))
@@ -97,15 +94,8 @@ def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     for depth, level in enumerate(recipe.levels, 1):
         usable = usable.where(level.weight_of(F.element_at("path", depth)) > 0)
     for depth, level in enumerate(recipe.levels, 1):
-        budgets = _split_among_children(settle(budgets), usable, level, depth)
-    return leaves.join(budgets.hint("merge"), "path")
-
-
-def _with_leaf(rows: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Inner join with settled ``leaves``. Few leaves are broadcast, so that the rows needn't move at all."""
-    if fits_broadcast(leaves, BROADCAST_LEAVES):
-        return rows.join(F.broadcast(leaves), "path")
-    return look_up(rows, leaves, "path", "documents").where("documents IS NOT NULL")
+        budgets = _split_among_children(budgets, usable, level, depth)
+    return leaves.join(join_side(budgets), "path")
 
 
 def _place(seed: int) -> Column:
@@ -115,7 +105,8 @@ def _place(seed: int) -> Column:
 
 def _with_cuts(sizes: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
     """Add to each leaf's plan ``cut``: its last epoch takes the documents whose place is less."""
-    placed = _with_leaf(sizes, plans).select("path", "n_tokens", "rest", _place(seed).alias("place"))
+    planned = look_up(sizes, plans, "path", "documents").where("rest IS NOT NULL")
+    placed = planned.select("path", "n_tokens", "whole_epochs", "rest", _place(seed).alias("place"))
     placed = placed.withColumn("bucket", F.substring("place", 1, _BUCKET_DIGITS))
     leaf = Window.partitionBy("path")
     buckets = placed.groupBy("path", "rest", F.col("bucket").alias("last_bucket")).agg(
@@ -128,13 +119,13 @@ def _with_cuts(sizes: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
         (F.col("rest") - _before("tokens", leaf.orderBy("last_bucket"))).alias("room"),
         F.sum("rows").over(leaf).alias("documents"),
     ).where("0 <= room AND room < tokens")
-    inside = _with_leaf(placed, settle(last_buckets)).where("bucket = last_bucket")
-    places = inside.groupBy("path", "bucket", "room", "place").agg(F.sum("n_tokens").alias("tokens"))
+    inside = look_up(placed, last_buckets, "path", "documents").where("bucket = last_bucket")
+    plan = ("path", "documents", "whole_epochs")
+    places = inside.groupBy(*plan, "bucket", "room", "place").agg(F.sum("n_tokens").alias("tokens"))
     middle = _before("tokens", leaf.orderBy("place")) + F.col("tokens") / 2
     after_bucket = F.concat("bucket", F.lit("g"))
     cut = F.when(middle >= F.col("room"), F.col("place")).otherwise(after_bucket)
-    cuts = places.withColumn("cut", cut).groupBy("path").agg(F.min("cut").alias("cut"))
-    return plans.select("path", "documents", "whole_epochs").join(cuts.hint("merge"), "path")
+    return places.withColumn("cut", cut).groupBy(*plan).agg(F.min("cut").alias("cut"))
 
 
 def mix(documents: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> DataFrame:
@@ -159,7 +150,7 @@ def mix(documents: DataFrame, recipe: Recipe, n_tokens: Column | None = None) ->
     plans = leaf_budgets(leaves, recipe).selectExpr(
         "path", "documents", "budget DIV tokens AS whole_epochs", "budget % tokens AS rest"
     )
-    planned = _with_leaf(rows, settle(_with_cuts(sizes, settle(plans), recipe.seed)))
+    planned = look_up(rows, _with_cuts(sizes, plans, recipe.seed), "path", "documents")
     reads = F.col("whole_epochs") + (_place(recipe.seed) < F.col("cut")).cast("long")
     read = planned.select("*", F.posexplode(F.array_repeat(F.lit(True), reads.cast("int"))).alias("epoch", "taken"))
     return restore(read, documents, epoch=F.col("epoch"), n_tokens=F.col("n_tokens"))

@@ -19,10 +19,11 @@ from barmill.llm.arrays import binary_column, in_slices, list_column
 from barmill.llm.columns import document_id, restore, set_aside, whole_text
 from barmill.llm.link_checks import confirmed_links
 from barmill.llm.minhash import Banding, shingle_sets
-from barmill.llm.tables import attach, look_up, pick, settle
+from barmill.llm.tables import attach, join_side, look_up, pick, settle
 from barmill.llm.union_find import least_reachable
 
 _SLICE_BYTES = 4 << 20
+_DOCUMENTS_PER_TASK = 10_000
 
 
 def _signed(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
@@ -52,7 +53,8 @@ def _table_keys(signatures: DataFrame, banding: Banding) -> DataFrame:
         F.collect_list(F.when(F.col("is_left"), F.col("half"))).alias("lefts"),
         F.collect_list(F.when(~F.col("is_left"), F.col("half"))).alias("rights"),
     )
-    lefts = settle(collections.where("size(lefts) * size(rights) > 0")).withColumn("left", F.explode("lefts"))
+    paired = settle(collections.where("size(lefts) * size(rights) > 0"), _DOCUMENTS_PER_TASK)
+    lefts = paired.withColumn("left", F.explode("lefts"))
     return lefts.withColumn("right", F.explode("rights")).select("doc_id", F.xxhash64("left", "right").alias("key"))
 
 
@@ -73,11 +75,7 @@ def _likeliest_pairs(members: DataFrame) -> DataFrame:
 
 def _open_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Groups that cover every bucket with several classes: the buckets in which the same class is the largest."""
-    labelled = settle(
-        members.join(roots.toDF("doc_id", "root").hint("merge"), "doc_id", "left").select(
-            "pivot", "doc_id", F.coalesce("root", "doc_id").alias("label")
-        )
-    )
+    labelled = members.join(roots, "doc_id", "left").selectExpr("pivot", "doc_id", "coalesce(root, doc_id) AS label")
     classes = labelled.groupBy("pivot", "label").agg(F.count("*").alias("size"))
     mixed = classes.groupBy("pivot").agg(
         F.max_by("label", F.struct("size", "label")).alias("group"),
@@ -107,25 +105,27 @@ def near_duplicate_classes(
     """
     texts = documents.select(document_id(), whole_text())
     digest = F.struct(F.xxhash64("shingles"), F.xxhash64("n_shingles", "shingles"))
-    signatures = settle(_signed(texts, shingle_words, banding).withColumn("digest", digest).drop("shingles"))
+    signatures = _signed(texts, shingle_words, banding).withColumn("digest", digest).drop("shingles")
+    signatures = settle(signatures, _DOCUMENTS_PER_TASK)
     linkable = signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
     distinct = settle(
         linkable.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("half_keys").alias("half_keys")
-        )
+        ),
+        _DOCUMENTS_PER_TASK,
     )
     copied = distinct.where("copies > 1").selectExpr("digest", "doc_id AS joins", "copies")
     copies = look_up(linkable.select("doc_id", "digest"), copied, "digest", "copies").select("doc_id", "joins")
 
     members = settle(_bucket_members(_table_keys(distinct, banding)))
-    sets = settle(_signed(pick(texts, members, "doc_id"), shingle_words, banding))
+    sets = settle(_signed(pick(texts, members, "doc_id"), shingle_words, banding), _DOCUMENTS_PER_TASK)
 
-    def confirmed(groups: DataFrame) -> DataFrame:
-        return confirmed_links(settle(groups), sets, banding, threshold, tile_shingles)
+    def roots_after(known_links: DataFrame, groups: DataFrame) -> DataFrame:
+        links = known_links.union(confirmed_links(groups, sets, banding, threshold, tile_shingles))
+        return join_side(least_reachable(links).toDF("doc_id", "root"))
 
-    roots = least_reachable(copies.union(confirmed(_likeliest_pairs(members))))
-    roots = least_reachable(roots.union(confirmed(_open_groups(members, roots))))
-    classes = signatures.join(roots.toDF("doc_id", "root").hint("merge"), "doc_id", "left")
+    roots = roots_after(copies, _likeliest_pairs(members))
+    classes = signatures.join(roots_after(roots, _open_groups(members, roots)), "doc_id", "left")
     return classes.selectExpr("doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept")
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.llm.arrays import in_slices, list_column, owners, run_borders, sums
+from barmill.llm.arrays import borders_of, in_slices, list_column, owners, run_borders, sums
 from barmill.llm.tables import settle
 from barmill.llm.words import hash_each, hash_pairs, split_words
 from barmill.operators.skew import spread
@@ -110,7 +110,8 @@ def encode_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
                 }
             )
 
-    return settle(texts.mapInArrow(encode, BLOCK).withColumn("block", F.monotonically_increasing_id()))
+    blocks = texts.mapInArrow(encode, BLOCK).withColumn("block", F.monotonically_increasing_id())
+    return settle(blocks, rows_per_task=4)
 
 
 def corpus_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
@@ -147,15 +148,16 @@ def corpus_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
         totals = sums(unpack_all(asked["counts"])[merged], borders)
         answers = np.empty(len(hashes), np.int64)
         answers[merged] = np.repeat(totals, np.diff(borders))
+        replies = np.split(answers, borders_of([len(one) for one in lists])[1:-1])
         return pa.table(
             {
                 "block": asked["block"],
                 "shard": asked["shard"],
-                "counts": [pack(part) for part in np.split(answers, np.cumsum([len(one) for one in lists[:-1]], dtype=int))],
+                "counts": [pack(reply) for reply in replies],
                 "distinct": np.count_nonzero(totals) * (np.arange(len(asked)) == 0),
             }
         )
 
     questions = blocks.mapInArrow(ask, "block long, shard long, least long, steps binary, counts binary")
     by_shard = spread(questions, "shard").groupBy("shard")
-    return settle(by_shard.applyInArrow(answer, "block long, shard long, counts binary, distinct long"))
+    return settle(by_shard.applyInArrow(answer, "block long, shard long, counts binary, distinct long"), 2_000)

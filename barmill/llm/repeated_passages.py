@@ -76,7 +76,8 @@ def find_units(texts: pa.Array, unit: Unit, min_words: int, sure_words: int | No
     again[np.unique(hash_pairs(digests.view(np.uint64), row.astype(np.uint64)), return_index=True)[1]] = False
     continuations = np.flatnonzero(data >> 6 == 2)
     ends = np.minimum(np.append(words.starts, len(data))[first + lengths], byte_borders[row + 1])
-    origin, start, end = (at - np.searchsorted(continuations, at) for at in (byte_borders[row], words.starts[first], ends))
+    in_bytes = (byte_borders[row], words.starts[first], ends)
+    origin, start, end = (at - np.searchsorted(continuations, at) for at in in_bytes)
     place = {"first_word": first - words.borders[row], "words": lengths, "start": start - origin, "end": end - origin}
     return {"row": row, "digest": digests, "again": again} | {name: at.astype(np.int32) for name, at in place.items()}
 
@@ -141,11 +142,12 @@ def remove_repeated_passages(
         return pa.array(results, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
 
     later = _later_units(documents, F.col("doc_id") if rank is None else rank, unit, min_words, sure_words)
-    removals = later.groupBy("document").agg(F.collect_set(F.struct("first_word", "words", "start", "end")).alias("later"))
+    place = F.struct("first_word", "words", "start", "end")
+    removals = later.groupBy("document").agg(F.collect_set(place).alias("later"))
     rows = set_aside(documents, document=document_key(), text=F.col("text"))
     rows = attach(rows, settle(removals), "document")
-    rows = rows.withColumn("cut", cut(F.when(F.isnotnull("later"), whole_text()), "later"))
     touched = F.isnotnull("later")
+    rows = rows.withColumn("cut", cut(F.when(touched, whole_text()), "later"))
     spans = F.when(touched, F.col("cut.spans")).otherwise(F.array().cast(_SPANS))
     return restore(
         rows,

@@ -1,37 +1,58 @@
 """Checkpoints and joins for corpus-sized tables. Every broadcast here has a fixed bound on its size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barmill.operators.metrics import Measured
 from barmill.session import materialize, preferring
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_NARROW_ROWS_PER_TASK = 500_000
 
-HOT_KEYS = 50_000
+BROADCAST_ROWS = 100_000
 HARMLESS_USES = 100
 FILTER_WORDS = 1 << 20
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into the shared folder, and free the shuffle files that this took straight away."""
-    with preferring(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
-        rows = rows.select("*")
-    return materialize(rows)
+def _settled_with_counts(rows: DataFrame, rows_per_task: int, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+    spark, measured = rows.sparkSession, Measured(rows, rows=F.count("*"), **counts)
+    with preferring(spark, _DROP_SHUFFLE_FILES, "true"):
+        rows = measured.rows.select("*")
+    stored, counted = materialize(rows), measured.values()
+    return stored.coalesce(max(spark.sparkContext.defaultParallelism, counted["rows"] // rows_per_task + 1)), counted
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+def settle(rows: DataFrame, rows_per_task: int = _NARROW_ROWS_PER_TASK) -> DataFrame:
+    """Compute ``rows`` into the shared folder, and free the shuffle files that this took straight away.
+
+    Many steps leave a sliver of their input, so the result is read by no more tasks than its rows are worth.
+    """
+    return _settled_with_counts(rows, rows_per_task)[0]
+
+
+def join_side(rows: DataFrame) -> DataFrame:
+    """Settle narrow ``rows``, and mark them for a broadcast if they turn out few, else for a shuffled join."""
+    stored, counted = _settled_with_counts(rows, _NARROW_ROWS_PER_TASK)
+    return stored.hint("broadcast" if counted["rows"] <= BROADCAST_ROWS else "merge")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
     """Left join with a ``table`` that has one row per non-null ``key``, and in ``uses`` how many ``rows`` ask for it.
 
-    The most used entries are broadcast, and the rows that find theirs that way are scattered over all tasks. So no
-    key brings more than ``1 / hot_keys`` of the rows to one task.
+    A small table is broadcast. Of a larger one the most used entries are, and the rows that find theirs that way are
+    scattered over all tasks. So no key brings more than ``1 / BROADCAST_ROWS`` of the rows to one task.
     """
+    is_hot = F.col(uses) > HARMLESS_USES
+    table, counted = _settled_with_counts(table, _NARROW_ROWS_PER_TASK, hot=F.count_if(is_hot))
     values = [name for name in table.columns if name != key]
-    entries = settle(table).select(F.col(key).alias("_key"), F.struct(*values).alias("_cold"))
-    used = F.col("_cold")[uses]
-    hot = entries.where(used > HARMLESS_USES).orderBy(used.desc()).limit(hot_keys).toDF(key, "_hot")
+    if counted["rows"] <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left").select(*rows.columns, *values)
+    hot = table.where(is_hot) if counted["hot"] <= BROADCAST_ROWS else table.orderBy(F.desc(uses)).limit(BROADCAST_ROWS)
+    hot = hot.select(key, F.struct(*values).alias("_hot"))
+    cold = table.select(F.col(key).alias("_key"), F.struct(*values).alias("_cold"))
     route = F.when(F.isnull("_hot"), F.hash(key)).otherwise(F.hash(*rows.columns))
     matched = (F.col(key) == F.col("_key")) & (route == F.hash("_key"))
-    joined = rows.join(F.broadcast(hot), key, "left").join(entries.hint("merge"), matched, "left")
+    joined = rows.join(F.broadcast(hot), key, "left").join(cold.hint("merge"), matched, "left")
     return joined.select(*rows.columns, *(F.coalesce("_hot", "_cold")[name].alias(name) for name in values))
 
 

@@ -44,7 +44,8 @@ def _document_ends(blocks: DataFrame, separator: int, id_bytes: int) -> DataFram
                 ends = pa.array([np.append(ends, end) if cut_off else ends], pa.list_(pa.int64()))
                 yield pa.record_batch({"path": [path], "first": [first], "ends": ends, "cut_off": [cut_off]})
 
-    return spread(blocks, "path", "first").mapInArrow(scan, "path string, first long, ends array<long>, cut_off boolean")
+    found_columns = "path string, first long, ends array<long>, cut_off boolean"
+    return spread(blocks, "path", "first").mapInArrow(scan, found_columns)
 
 
 def count_tokens(files: DataFrame, separator: int, id_bytes: int = 2, block_tokens: int = 1 << 22) -> DataFrame:
@@ -61,8 +62,9 @@ def count_tokens(files: DataFrame, separator: int, id_bytes: int = 2, block_toke
     blocks = sizes.where("path IS NOT NULL AND file_tokens > 0").withColumn(
         "first", F.explode(F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens)))
     )
-    blocks = blocks.select("path", "first", F.least(F.col("first") + block_tokens, "file_tokens"), "file_tokens")
-    scanned = settle(_document_ends(blocks.toDF("path", "first", "end", "file_tokens"), separator, id_bytes))
+    end = F.least(F.col("first") + block_tokens, "file_tokens").alias("end")
+    scanned = _document_ends(blocks.select("path", "first", end, "file_tokens"), separator, id_bytes)
+    scanned = settle(scanned, rows_per_task=500)
 
     summaries = scanned.selectExpr("path", "first", "size(ends) AS documents", "try_element_at(ends, -1) AS last_end")
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)

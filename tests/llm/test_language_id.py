@@ -21,7 +21,7 @@ def speech(language: int, seed: int, length: int) -> str:
 
 def fitted(spark, languages: int):
     sizes = [400] + [25] * (languages - 1)
-    rows = [(0, speech(language, n, 50), f"l{language}") for language in range(languages) for n in range(sizes[language])]
+    rows = [(0, speech(language, n, 50), f"l{language}") for language, size in enumerate(sizes) for n in range(size)]
     unusable = [(1, None, "l0"), (2, speech(1, 0, 5000), None)]
     return fit_languages(documents(spark, rows + unusable), rows_per_language=50)
 

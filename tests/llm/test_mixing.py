@@ -63,9 +63,9 @@ def prefix_of_epochs(rows: list[tuple], budget: int, seed: int):
             yield from reads
 
 
-@pytest.mark.parametrize(("broadcast_leaves", "bucket_digits"), [(100, 3), (0, 1)])
+@pytest.mark.parametrize(("broadcast_leaves", "bucket_digits"), [(100, 3), (2, 1)])
 def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark, monkeypatch, broadcast_leaves, bucket_digits):
-    monkeypatch.setattr(mixing, "BROADCAST_LEAVES", broadcast_leaves)
+    monkeypatch.setattr("barmill.llm.tables.BROADCAST_ROWS", broadcast_leaves)
     monkeypatch.setattr(mixing, "_BUCKET_DIGITS", bucket_digits)
     rows = [(n, prose(n, 20 + n % 90), "en", "hot" if n % 5 else "small") for n in range(600)]
     rows += [(*row, None, None) for row in odd_rows()]

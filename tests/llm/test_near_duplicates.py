@@ -35,7 +35,8 @@ def by_all_pairs(rows: list[tuple], size: int) -> Counter:
     return Counter((doc_id, len(own), root[doc_id], root[doc_id] == doc_id) for doc_id, own in sets)
 
 
-def test_classes_match_all_pairs(spark):
+def test_classes_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("barmill.llm.tables.BROADCAST_ROWS", 20)
     texts = [prose(n, 60) for n in range(30)] + [prose(0, 60).upper().replace("É", "é")] * 120
     # A crowd around the threshold, most of whose pairs are candidates but no links.
     texts += [edited(prose(40, 100), n, 3 + n % 6) for n in range(150)]
@@ -44,7 +45,8 @@ def test_classes_match_all_pairs(spark):
         chain.append(edited(chain[-1], 200 + step, 4))
     texts += [*chain, "a b c d e", "a b c d e f", "k l m n", "k l m n o", "one", "ONE", "two"]
     random.Random(1).shuffle(texts)
-    rows = [*enumerate(texts), *odd_rows(), (2000, ""), (None, prose(1, 60)), (2001, prose(2, 60)), (2001, prose(3, 60))]
+    two_texts_of_one_id = [(2001, prose(2, 60)), (2001, prose(3, 60))]
+    rows = [*enumerate(texts), *odd_rows(), (2000, ""), (None, prose(1, 60)), *two_texts_of_one_id]
     found = near_duplicate_classes(documents(spark, rows), shingle_words=2, tile_shingles=20_000)
     assert Counter(map(tuple, found.collect())) == by_all_pairs(rows, 2)
 

@@ -52,7 +52,8 @@ def fewest_bins(lengths: list[int], capacity: int) -> int:
     best = [(1, 0)]
     for subset in range(1, 1 << len(lengths)):
         before = [(*best[subset ^ 1 << item], length) for item, length in enumerate(lengths) if subset >> item & 1]
-        best.append(min((bins, load + add) if load + add <= capacity else (bins + 1, add) for bins, load, add in before))
+        after = [(bins, load + add) if load + add <= capacity else (bins + 1, add) for bins, load, add in before]
+        best.append(min(after))
     return best[-1][0]
 
 

@@ -27,7 +27,8 @@ def test_query_matches_its_sql(spark, sample_dir, query, definition):
 
 
 def test_held_out_languages_are_recognized(spark, sample_dir):
-    predicted = queries.language_predictions(spark, sample_dir).join(queries.read_documents(spark, sample_dir), "doc_id")
+    labelled = queries.read_documents(spark, sample_dir)
+    predicted = queries.language_predictions(spark, sample_dir).join(labelled, "doc_id")
     assert predicted.where("held_out").selectExpr("avg(int(lang = lang_pred AND NOT ambiguous))").first()[0] >= 0.99
 
 
@@ -45,7 +46,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
 
     packed = corpus_pipeline.run(spark, str(tmp_path)).toArrow().to_pylist()
     stored = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert all((table.schema.names, table.schema.types) == (sample.schema.names, sample.schema.types) for table in stored)
+    for table in stored:
+        assert (table.schema.names, table.schema.types) == (sample.schema.names, sample.schema.types)
     identified, shortened, distinct, mixed = (Counter(table["doc_id"].to_pylist()) for table in stored)
     assert identified.keys() >= {*range(200), 501, 502, 503} and not identified.keys() & {500, 1000, 1001, 1002}
     assert 501 not in shortened and 503 in shortened

@@ -1,5 +1,6 @@
 """The joins that the operators share give plain joins' results, and spread a hot key."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +9,9 @@ from barmill.llm.union_find import least_reachable
 from barmill.session import preferring
 
 
-def test_a_look_up_scatters_a_key_with_a_third_of_the_rows(spark):
+def test_a_look_up_scatters_a_key_with_a_third_of_the_rows(spark, monkeypatch):
+    monkeypatch.setattr("barmill.llm.tables.BROADCAST_ROWS", 1)
+    monkeypatch.setattr("barmill.llm.tables.HARMLESS_USES", 10)
     rows = spark.range(9000, numPartitions=2).selectExpr("id", "IF(id % 3 = 0, -1, id % 600) AS key")
     table = rows.where("key != 1").groupBy("key").agg(F.count("*").alias("uses"))
     with preferring(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
@@ -31,7 +34,7 @@ def test_filtered_joins_equal_plain_ones_even_with_a_full_filter(spark, monkeypa
 def test_components_of_a_chain_and_a_pair(spark, links_at_once):
     chain = [7 * step % 12 for step in range(12)]
     links = [*zip(chain, chain[1:]), (21, 20), (20, 21), (30, 30), (31, None)]
-    rows = spark.range(1).select(F.inline(F.array(*(F.struct(*(F.lit(end).cast("long") for end in link)) for link in links))))
+    rows = spark.createDataFrame(pa.table(list(zip(*links)), ["one", "other"]))
     with preferring(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 2):
         roots = dict(least_reachable(rows, links_at_once).collect())
     assert roots == dict.fromkeys(range(1, 12), 0) | {21: 20}
