@@ -35,7 +35,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, directly or in a chain, keep the one with the least id."""
+    """Of documents that share 80% of their five-word shingles, directly or in a chain, keep the first by id."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
