@@ -9,21 +9,21 @@ from barmill.analytics.sectors import daily_returns
 
 MIN_DAYS = 30
 
-_MAX_STEPS = 500
 _TOLERANCE = 1e-7
 _SCHEMA = "year int, sector string, weight double, portfolio_volatility_pct double"
 
 
-def equal_risk_weights(covariance: np.ndarray) -> np.ndarray | None:
+def equal_risk_weights(covariance: np.ndarray, max_steps: int = 500) -> np.ndarray | None:
     """Positive weights with equal risk contributions that add up to 1; None if there are none.
 
     They minimise the convex function ``x'Cx / 2 - sum(log x)``, found by damped Newton steps (Spinu 2013).
-    It has no minimum exactly when some mix of the series, none of them short, carries no risk.
+    It has no minimum exactly when some mix of the series, none of them short, carries no risk. If ``max_steps``
+    show neither the weights nor such a mix, that is an error.
     """
     deviation = np.sqrt(np.diag(covariance))
     correlation = covariance / np.outer(deviation, deviation)
     scaled = np.ones(len(deviation))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         excess = scaled * (correlation @ scaled) - 1
         curvature = correlation * np.outer(scaled, scaled) + np.eye(len(scaled))
         step = np.linalg.solve(curvature, excess)
@@ -31,9 +31,10 @@ def equal_risk_weights(covariance: np.ndarray) -> np.ndarray | None:
         if np.abs(excess).max() < _TOLERANCE:
             weights = scaled / deviation
             return weights / weights.sum()
-        if not scaled.max() < 1 / _TOLERANCE:
-            break
-    return None
+        # The weights run away along a mix without risk, until rounding alone exceeds the tolerance.
+        if not scaled.max() ** 2 * np.finfo(float).eps < _TOLERANCE:
+            return None
+    raise ArithmeticError(f"The equal-risk weights haven't settled after {max_steps} steps.")
 
 
 def _weigh_year(days: pd.DataFrame) -> pd.DataFrame:

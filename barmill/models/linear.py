@@ -1,5 +1,6 @@
 """Linear models that MLlib fits and that score as plain column expressions."""
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -35,6 +36,8 @@ def _fit(estimator, rows: DataFrame, features: Sequence[str], label: Column) ->
         return LinearModel()
     examples = rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
     fitted = estimator.fit(examples)
+    if (passes := fitted.summary.totalIterations) >= estimator.getMaxIter():
+        warnings.warn(f"The fit hasn't settled after {passes} passes.", RuntimeWarning, stacklevel=3)
     weights = fitted.coefficients.toArray().round(_WEIGHT_PLACES).tolist()
     return LinearModel(dict(zip(features, weights)), round(fitted.intercept, _WEIGHT_PLACES))
 
@@ -44,6 +47,7 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column) -
     return _fit(LinearRegression(solver="normal", regParam=_RIDGE), rows, features, label)
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """Fit the log-odds of a boolean ``label``."""
-    return _fit(LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=30, tol=1e-4), rows, features, label)
+def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column, max_passes: int = 100) -> LinearModel:
+    """Fit the log-odds of a boolean ``label``. A fit that takes all ``max_passes`` comes with a warning."""
+    estimator = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=max_passes, tol=1e-4)
+    return _fit(estimator, rows, features, label)

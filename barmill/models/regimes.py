@@ -14,7 +14,6 @@ from barmill.operators.trading_calendar import TradingCalendar
 from barmill.session import materialize
 
 CALM, STRESSED = "calm", "stressed"
-MIN_DAYS = 30
 
 _SIGNS_OF_STRESS = ["mean_move_pct", "mean_range_pct", "relative_volume"]
 _RETURN_LIMIT_PCT = 20.0
@@ -47,24 +46,24 @@ def _stress_probabilities(conditions: DataFrame) -> DataFrame:
     """``date`` and ``stress_probability``: that of the hidden state with the greater moves, ranges and volumes."""
     days = conditions.select("date", *_SIGNS_OF_STRESS).toPandas().sort_values("date")
     features = np.log1p(days[_SIGNS_OF_STRESS].astype(float)).round(_FEATURE_PLACES)
-    learnable = len(features.dropna().drop_duplicates()) >= MIN_DAYS
-    probability = high_state_probability(features.to_numpy()) if learnable else np.zeros(len(days))
-    judged = pa.table({"date": pa.array(days["date"], pa.date32()), "stress_probability": probability})
-    return conditions.sparkSession.createDataFrame(judged)
+    learnable = len(features.dropna().drop_duplicates()) > 1
+    probability = high_state_probability(features.to_numpy()) if learnable else [None] * len(days)
+    columns = {"date": pa.array(days["date"], pa.date32()), "stress_probability": pa.array(probability, pa.float64())}
+    return conditions.sparkSession.createDataFrame(pa.table(columns))
 
 
 def label_regimes(bars: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """Every trading day's ``regime`` and ``stress_probability``, the number of its ``phase``, and its conditions.
 
-    All work that grows with the tickers is in ``daily_conditions``; the model sees one row per day. With
-    under 30 different days there is nothing to learn from, and all are calm.
+    All work that grows with the tickers is in ``daily_conditions``; the model sees one row per day. Unless
+    two days differ there are no two states to tell apart, and the regime, its probability and the phase are null.
     """
     conditions = daily_conditions(bars, calendar)
     judged = conditions.join(_stress_probabilities(conditions), "date")
-    by_date = Window.orderBy("date")
+    by_date, stress = Window.orderBy("date"), F.col("stress_probability")
     labelled = (
-        judged.withColumn("regime", F.when(F.col("stress_probability") > 0.5, STRESSED).otherwise(CALM))
+        judged.withColumn("regime", F.when(stress > 0.5, STRESSED).when(stress <= 0.5, CALM))
         .withColumn("turns", ~F.lag("regime").over(by_date).eqNullSafe(F.col("regime")))
-        .withColumn("phase", F.count_if("turns").over(by_date))
+        .withColumn("phase", F.when(stress.isNotNull(), F.count_if("turns").over(by_date)))
     )
     return labelled.select("date", "regime", "stress_probability", "phase", *conditions.drop("date").columns)

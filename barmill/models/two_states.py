@@ -1,8 +1,9 @@
 """A hidden Markov model with a low and a high state, fitted by the Baum-Welch method (Rabiner 1989)."""
 
+import warnings
+
 import numpy as np
 
-_MAX_PASSES = 100
 _SETTLED = 1e-4
 _RIDGE = 1e-3
 
@@ -37,10 +38,11 @@ def _forward_backward(log_odds: np.ndarray, transition: np.ndarray) -> tuple[np.
     return states / states.sum(axis=1, keepdims=True), (steps / steps.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
 
 
-def high_state_probability(series: np.ndarray) -> np.ndarray:
+def high_state_probability(series: np.ndarray, max_passes: int = 100) -> np.ndarray:
     """For each row of ``series``, in time order, the probability of the state in which its values are higher.
 
-    A row with a NaN counts as unobserved and is judged by its neighbours.
+    A row with a NaN counts as unobserved and is judged by its neighbours. A fit that hasn't settled after
+    ``max_passes`` is returned as it stands, with a warning.
     """
     seen = ~np.isnan(series).any(axis=1)
     centred = series[seen] - series[seen].mean(axis=0)
@@ -48,10 +50,12 @@ def high_state_probability(series: np.ndarray) -> np.ndarray:
     level = observed.sum(axis=1)
     log_odds, states, steps = np.zeros(len(series)), np.zeros((len(series), 2)), np.zeros((2, 2))
     log_odds[seen] = np.clip(level, -_EVIDENCE_LIMIT, _EVIDENCE_LIMIT)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         counted, before = steps + _PRIOR_STEPS, states
         states, steps = _forward_backward(log_odds, counted / counted.sum(axis=1, keepdims=True))
         if np.abs(states - before).max() < _SETTLED:
             break
         log_odds[seen] = _log_odds(observed, states[seen])
+    else:
+        warnings.warn(f"The two states haven't settled after {max_passes} passes.", RuntimeWarning, stacklevel=2)
     return states[:, np.argmax(level @ states[seen])]

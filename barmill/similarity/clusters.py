@@ -41,7 +41,7 @@ def cluster_profiles(profiles: Profiles, clusters: int = CLUSTERS) -> DataFrame:
     rest and all in use; an unused one restarts from the worst-fitting profile.
     """
     centres = means = np.empty((0, profiles.width))
-    proposal = fit_centres(profiles.rows, clusters, max_passes=30) if profiles.count else None
+    proposal = fit_centres(profiles.rows, clusters, profiles.width) if profiles.count else None
     while proposal is not None:
         centres, means, _ = clusters_around(profiles.rows, proposal)
         assigned = _assign(profiles, centres, means)

@@ -4,15 +4,24 @@ MLlib's k-means fails when fewer rows differ than there are clusters, as in a sm
 copies, and its seeds depend on how the rows are partitioned.
 """
 
+import math
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from barmill.similarity.matrices import sum_over_batches, to_matrix
-from barmill.similarity.profiles import sample_of
+from barmill.similarity.matrices import in_small_batches, sum_over_batches, to_matrix
 
-_SEEDING_ROWS = 1024
+# Seeding draws this many candidates per centre in each of its passes, and tries this many for each centre.
+_SEEDING_PASSES = 2
+_DRAWS_PER_CENTRE = 4
+_TRIALS = 16
+
+# Profiles closer than this squared distance count as equal.
+_APART = 1e-12
 
 # The passes end when they move the average profile's centre by less than this squared distance.
 _SETTLED = 1e-3
@@ -50,23 +59,49 @@ def clusters_around(rows: DataFrame, centres: np.ndarray) -> Clusters:
     return Clusters(centres[used], totals[used, :-1] / totals[used, -1:], totals[used, -1])
 
 
-def _seeds(rows: DataFrame, count: int) -> np.ndarray:
-    """Up to ``count`` different profiles of a small sample, each the one that lowers its total distance most."""
-    sample = np.unique(to_matrix(sample_of(rows, max(count, _SEEDING_ROWS))["profile"]), axis=0)
-    if len(sample) <= count:
-        return sample
-    between, nearest, chosen = distances(sample, sample), np.inf, []
-    for _ in range(count):
-        chosen.append(np.minimum(between, nearest).sum(axis=1).argmin())
-        nearest = np.minimum(between[chosen[-1]], nearest)
-    return sample[chosen]
+def _drawn_far_from(rows: DataFrame, chosen: np.ndarray, count: int) -> np.ndarray:
+    """``count`` of all profiles, drawn with odds in proportion to their squared distance from the ``chosen`` ones.
+
+    Chance is a hash of the ticker, so the draw doesn't depend on how the rows are partitioned.
+    """
+
+    def add_priority(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_small_batches(batches):
+            gap = distances(to_matrix(batch["profile"]), chosen).min(axis=1)
+            yield batch.append_column("priority", pa.array(gap / batch["wait"].to_numpy()))
+
+    uniform = (F.pmod(F.xxhash64("ticker", F.lit(len(chosen))), F.lit(2**40)) + 0.5) / 2**40
+    waiting = rows.select("profile", (-F.log(uniform)).alias("wait"))
+    ranked = waiting.mapInArrow(add_priority, "profile array<double>, wait double, priority double")
+    return np.array([row.profile for row in ranked.orderBy(F.desc("priority")).take(count)])
+
+
+def _seeds(rows: DataFrame, count: int, width: int) -> np.ndarray:
+    """Up to ``count`` different profiles that lie well spread, by scalable k-means++ (Bahmani et al. 2012).
+
+    Every pass draws candidates from all rows. Each candidate then weighs as much as the rows that are nearest to it.
+    """
+    drawn = np.zeros((1, width))
+    for _ in range(_SEEDING_PASSES):
+        drawn = np.vstack([drawn, _drawn_far_from(rows, drawn, _DRAWS_PER_CENTRE * count)])
+    candidates, _, weights = clusters_around(rows, np.unique(drawn[1:], axis=0))
+    chance, nearest, chosen = np.random.default_rng(0), np.full(len(candidates), 4.0), []
+    while len(chosen) < count and (odds := weights * nearest * (nearest > _APART)).any():
+        trials = chance.choice(len(candidates), _TRIALS, p=odds / odds.sum())
+        after = np.minimum(distances(candidates[trials], candidates), nearest)
+        best = (after @ weights).argmin()
+        chosen.append(trials[best])
+        nearest = after[best]
+    return candidates[chosen]
+
 
+def fit_centres(rows: DataFrame, count: int, width: int) -> np.ndarray:
+    """Up to ``count`` centres for the profiles of ``rows``, which aren't empty; fewer if fewer profiles differ.
 
-def fit_centres(rows: DataFrame, count: int, max_passes: int) -> np.ndarray:
-    """Up to ``count`` centres for the profiles of ``rows``, which aren't empty; fewer if fewer profiles differ."""
-    centres = _seeds(rows, count)
-    for _ in range(max_passes):
+    The passes go on until the centres settle. Each lowers the mean distance by what it moves them, so they must.
+    """
+    centres, moved = _seeds(rows, count, width), math.inf
+    while moved >= _SETTLED:
         before, centres, sizes = clusters_around(rows, centres)
-        if np.average(((centres - before) ** 2).sum(axis=1), weights=sizes) < _SETTLED:
-            break
+        moved = np.average(((centres - before) ** 2).sum(axis=1), weights=sizes)
     return centres

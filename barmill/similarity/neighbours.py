@@ -1,8 +1,7 @@
 """Each ticker's closest substitutes in the whole market, by approximate search in an inverted file.
 
-Profiles are filed in k-means cells, and a ticker is compared only with the members of its most
-promising cells. How many cells that takes depends on the data, so it is measured: a sample of tickers
-is searched exactly, and the search looks in as many cells as nearly all of their true peers need.
+At every size, n profiles are filed in about sqrt(n) k-means cells, and a ticker is compared only with the members
+of a fixed number of its most promising cells.
 """
 
 import math
@@ -18,15 +17,12 @@ from barmill.operators.skew import broadcast_if_small, spread
 from barmill.session import materialize
 from barmill.similarity.k_means import clusters_around, fit_centres, nearest_centre
 from barmill.similarity.matrices import best_columns, in_small_batches, to_lists, to_matrix
-from barmill.similarity.profiles import Profiles, sample_of
+from barmill.similarity.profiles import Profiles
 from barmill.similarity.sector_peers import PEERS, rank_peers
 
-CELL_SIZE = 1024
-TARGET_RECALL = 0.97
+SEARCHED_CELLS = 12
+BLOCK_SIZE = 2048
 
-_MAX_CELLS = 8192
-_TRAINING_PASSES = 3
-_CALIBRATION_TICKERS = 512
 _CANDIDATES = "ticker string, peer string, correlation double"
 
 
@@ -56,32 +52,6 @@ def _cell_order(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argsort(-promise, axis=1, kind="stable").astype(np.int32)
 
 
-def _train_cells(profiles: Profiles, cell_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The centres of the cells and their numbers of members."""
-    cells = min(_MAX_CELLS, math.ceil(profiles.count / cell_size))
-    if cells < 2:
-        return np.zeros((1, profiles.width)), np.array([profiles.count])
-    centres, _, sizes = clusters_around(profiles.rows, fit_centres(profiles.rows, cells, _TRAINING_PASSES))
-    return centres, sizes
-
-
-def _cells_to_search(profiles: Profiles, centres: np.ndarray, count: int, recall: float) -> int:
-    """How many cells hold the share ``recall`` of the true peers of a sample of tickers."""
-    sample = sample_of(profiles.rows, _CALIBRATION_TICKERS)
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_matches(sample, pa.table(batch), count).to_batches()
-
-    true_peers = rank_peers(profiles.rows.mapInArrow(search, _CANDIDATES), count)
-    found = profiles.rows.withColumnRenamed("ticker", "peer").join(F.broadcast(true_peers), "peer").toArrow()
-    orders = _cell_order(to_matrix(sample["profile"]), centres)
-    seeker = pc.index_in(found["ticker"], sample["ticker"]).to_numpy()
-    home = nearest_centre(to_matrix(found["profile"]), centres)
-    depths = (orders[seeker] == home[:, None]).argmax(axis=1) + 1
-    return int(np.quantile(depths, recall, method="higher"))
-
-
 def _with_cells(profiles: Profiles, centres: np.ndarray, depth: int) -> DataFrame:
     """Add ``cells``, the first ``depth`` cells to search, starting with the profile's own."""
 
@@ -115,12 +85,17 @@ def _search_cells(filed: DataFrame, count: int, block_size: int) -> DataFrame:
 
 
 def similar_funds(
-    profiles: Profiles, count: int = PEERS, recall: float = TARGET_RECALL, cell_size: int = CELL_SIZE
+    profiles: Profiles, count: int = PEERS, searched_cells: int = SEARCHED_CELLS, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """For every ticker, ``count`` others with their true correlation; about ``recall`` of them are the best."""
-    centres, sizes = _train_cells(profiles, cell_size)
-    depth = _cells_to_search(profiles, centres, count, recall) if len(centres) > 1 else 1
+    """For every ticker, the ``count`` best others in its ``searched_cells`` best cells, with their true correlation.
+
+    More cells find more of the truly best peers, and each sends one more copy of every profile through the shuffle.
+    """
+    centres, sizes = np.zeros((1, profiles.width)), []
+    if profiles.count:
+        cells = math.ceil(math.sqrt(profiles.count))
+        centres, _, sizes = clusters_around(profiles.rows, fit_centres(profiles.rows, cells, profiles.width))
     # Even the smallest cells must together offer a full list.
-    depth = max(depth, int(np.searchsorted(np.cumsum(np.sort(sizes)), count + 1)) + 1)
-    candidates = _search_cells(materialize(_with_cells(profiles, centres, depth)), count, 2 * cell_size)
+    depth = max(searched_cells, int(np.searchsorted(np.cumsum(np.sort(sizes)), count + 1)) + 1)
+    candidates = _search_cells(materialize(_with_cells(profiles, centres, depth)), count, block_size)
     return rank_peers(candidates, count).select("ticker", "position", "peer", "correlation")

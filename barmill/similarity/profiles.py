@@ -69,8 +69,3 @@ def year_profiles(bars: DataFrame, calendar: TradingCalendar, today: date) -> Pr
     recent = bar_returns(bars).where(F.col("date").between(first, today) & calendar.is_open(F.col("date")))
     rows = materialize(return_series(recent).mapInArrow(standardize, "ticker string, profile array<double>"))
     return Profiles(rows, rows.count(), len(days))
-
-
-def sample_of(rows: DataFrame, size: int) -> pa.Table:
-    """At most ``size`` rows, the same ones however they are partitioned, to tune or start a search of all."""
-    return rows.orderBy(F.xxhash64("ticker"), "ticker").limit(size).toArrow()

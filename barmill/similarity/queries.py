@@ -44,8 +44,8 @@ def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's five closest substitutes by the last year's returns.
 
-    The search covers the whole market. Every correlation is exact, and the search looks as widely as it takes
-    for about 97% of the peers to be among the true five best.
+    The search covers the whole market. Every correlation is exact, but a ticker is compared only with the
+    funds in its twelve most promising clusters, so now and then one of the true five best is missed.
     """
     return neighbours.similar_funds(_last_year(spark, data_dir))
 

@@ -1,15 +1,17 @@
 """Exact correlations between the funds of a sector: each fund's closest peers, and groups of near twins.
 
 Two funds are compared on the dates that both have, so no bound lets an exact answer skip a pair. But
-pairs are never rows. A sector is cut into blocks of about a thousand funds, each two blocks meet in a
-tile that is a handful of matrix products, and a tile passes on only what can matter: a few best peers
-per fund, or one link per fund. Tasks stay the same size however large a sector is.
+pairs are never rows. A sector is cut into blocks of several thousand funds, and each two blocks meet in a
+task. The task works through them in tiles, each a handful of matrix products, and passes on only what can
+matter: a few best peers per fund, or one link per fund. Tasks stay the same size however large a sector is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,10 @@ from barmill.similarity.profiles import MIN_RETURNS, lay_out, return_series
 
 PEERS = 5
 TWIN_CORRELATION = 0.95
-BLOCK_SIZE = 1024
+
+# A series is shuffled once for each block of its sector, so blocks are as large as a task can hold.
+BLOCK_SIZE = 8192
+TILE_SIZE = 1024
 
 # Below this ratio of variance to mean square, one-pass sums have lost too many digits.
 _CANCELLATION = 1e-5
@@ -60,24 +65,25 @@ def shared_day_correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.nda
 
 
 class _Tile:
-    """The correlations between two blocks, or within one. Funds are numbered in ticker order."""
+    """The correlations between two sets of rows of ``series``, or within one. Funds are numbered in ticker order."""
 
-    def __init__(self, series: pa.Table):
-        series = series.sort_by("ticker")
+    def __init__(self, series: pa.Table, left: np.ndarray, right: np.ndarray):
+        rows = np.union1d(left, right)
+        rows = rows[pc.sort_indices(series["ticker"].take(rows))]
+        series = series.take(rows)
         self.tickers = series["ticker"]
-        block = series["block"].to_numpy()
-        self.left, self.right = (np.flatnonzero(block == series[side][0].as_py()) for side in ("low", "high"))
-        self.within_block = series["low"][0] == series["high"][0]
+        self.left, self.right = (np.flatnonzero(np.isin(rows, side)) for side in (left, right))
+        self.one_sided = np.array_equal(left, right)
         matrix = lay_out(series, np.unique(flat(series["days"])), np.nan)
         self.correlation, self.days = shared_day_correlations(matrix[self.left], matrix[self.right])
-        if self.within_block:
+        if self.one_sided:
             self.correlation = np.triu(self.correlation) + np.triu(self.correlation).T
             np.fill_diagonal(self.correlation, np.nan)
 
     def best_peers(self, count: int) -> pa.Table:
         """Each fund's ``count`` best peers on the other side of the tile."""
         views = [(self.left, self.right, self.correlation, self.days)]
-        if not self.within_block:
+        if not self.one_sided:
             views.append((self.right, self.left, self.correlation.T, self.days.T))
         tables = []
         for own, others, correlation, days in views:
@@ -105,6 +111,15 @@ class _Tile:
         return pa.table({"ticker": self.tickers.take(linked), "twin": self.tickers.take(root[linked])})
 
 
+def _tiles(series: pa.Table) -> Iterator[_Tile]:
+    """The tiles that together hold every pair of funds across two blocks, or within one."""
+    low, high, block = series["low"][0].as_py(), series["high"][0].as_py(), series["block"].to_numpy()
+    sides = (np.flatnonzero(block == number) for number in (low, high))
+    lefts, rights = (np.array_split(rows, len(rows) // TILE_SIZE + 1) for rows in sides)
+    for left, right in combinations_with_replacement(lefts, 2) if low == high else product(lefts, rights):
+        yield _Tile(series, left, right)
+
+
 def _map_tiles(
     bars: DataFrame, funds: DataFrame, reduce_tile: Callable[[_Tile], pa.Table], schema: str, block_size: int
 ) -> DataFrame:
@@ -120,8 +135,9 @@ def _map_tiles(
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-    tile = ("sector", "low", "high")
-    return spread(copies, *tile).groupBy(*tile).applyInArrow(lambda series: reduce_tile(_Tile(series)), schema)
+    meeting = ("sector", "low", "high")
+    meetings = spread(copies, *meeting).groupBy(*meeting)
+    return meetings.applyInArrow(lambda series: pa.concat_tables(map(reduce_tile, _tiles(series))), schema)
 
 
 def rank_peers(candidates: DataFrame, count: int) -> DataFrame:

@@ -83,6 +83,11 @@ def test_every_sector_adds_the_same_risk(spark, data_dir):
         assert result.loc[year, "portfolio_volatility_pct"].to_numpy() == pytest.approx(100 * (series @ weights).std())
 
 
+def test_running_out_of_steps_is_not_taken_for_having_no_weights():
+    with pytest.raises(ArithmeticError):
+        equal_risk_weights(np.array([[1.0, 0.5], [0.5, 1.0]]), max_steps=1)
+
+
 def test_no_equal_risk_weights_if_two_series_cancel():
     first, second = np.random.default_rng(1).normal(size=(2, 40))
     assert equal_risk_weights(np.cov([first, -2 * first, second])) is None

@@ -161,6 +161,21 @@ def test_a_very_quiet_day_and_one_wild_day_start_no_stressed_phase():
     assert list(np.flatnonzero(high_state_probability(days) > 0.5)) == list(range(100, 150))
 
 
+def test_a_few_days_are_fitted_and_a_single_one_gets_no_regime(spark):
+    bars = frame(spark, schemas.SILVER, market(range(10, 20)))
+    calendar = TradingCalendar.from_table(
+        frame(spark, schemas.MARKET_DAYS, [{"date": day(number), "is_open": True} for number in range(20)])
+    )
+    regimes = column(label_regimes(bars.where(F.col("date") < day(20)), calendar), "regime", "date")
+    assert (set(regimes[:9]), set(regimes[11:])) == ({"calm"}, {"stressed"})
+    assert label_regimes(bars.where(F.col("date") == day(0)), calendar).first()[1:4] == (None, None, None)
+
+
+def test_a_fit_that_runs_out_of_passes_says_so():
+    with pytest.warns(RuntimeWarning, match="haven't settled"):
+        high_state_probability(np.random.default_rng(8).normal(size=(50, 3)), max_passes=2)
+
+
 def test_regimes_on_odd_bars(spark, awkward_dir):
     labelled = queries.market_regimes(spark, awkward_dir).toPandas()
     assert labelled["date"].is_unique and labelled["stress_probability"].between(0, 1).all()

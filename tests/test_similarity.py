@@ -31,7 +31,8 @@ def random_profiles(copies: list[int]) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("search", [sector_peers.correlated_peers, sector_peers.comovement_groups])
-def test_small_blocks_give_the_same_answer(spark, sample_dir, search):
+def test_small_blocks_give_the_same_answer(spark, sample_dir, monkeypatch, search):
+    monkeypatch.setattr(sector_peers, "TILE_SIZE", 2)
     data = Dataset(spark, sample_dir)
     assert_same_rows(search(data.bars, data.funds, block_size=3), defined(sample_dir, search.__name__))
 
@@ -79,19 +80,29 @@ def recall_of(found: pd.DataFrame, profiles: pd.DataFrame) -> float:
     return np.mean(hits)
 
 
-def test_a_small_market_is_searched_exactly(spark, awkward_dir):
+def test_a_market_with_fewer_cells_than_are_searched_loses_no_peer(spark, awkward_dir):
     assert recall_of(queries.approx_similar_funds(spark, awkward_dir).toPandas(), by_hand.profiles(awkward_dir)) == 1
 
 
 def test_search_in_many_cells_finds_most_true_peers(spark, large_dir):
     profiles = by_hand.profiles(large_dir)
-    assert recall_of(similar_funds(as_profiles(spark, profiles), cell_size=16).toPandas(), profiles) >= 0.95
+    assert recall_of(similar_funds(as_profiles(spark, profiles)).toPandas(), profiles) >= 0.95
+
+
+def test_search_among_thousands_of_funds(spark):
+    rng = np.random.default_rng(9)
+    sectors = rng.choice(11, 3000, p=np.arange(1, 12) / 66)
+    # Returns that follow the market and a sector, and are half noise.
+    matrix = rng.normal(size=250) + rng.normal(size=(11, 250))[sectors] + 1.4 * rng.normal(size=(3000, 250))
+    matrix -= matrix.mean(axis=1, keepdims=True)
+    profiles = pd.DataFrame(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).rename(index="T{}".format)
+    assert recall_of(similar_funds(as_profiles(spark, profiles)).toPandas(), profiles) >= 0.9
 
 
 @pytest.mark.parametrize("copies", [[1, 1, 1], [150] + [1] * 30])
 def test_search_with_few_tickers_and_with_a_crowd_of_copies(spark, copies):
     profiles = random_profiles(copies)
-    assert recall_of(similar_funds(as_profiles(spark, profiles), cell_size=16).toPandas(), profiles) >= 0.95
+    assert recall_of(similar_funds(as_profiles(spark, profiles), block_size=32).toPandas(), profiles) >= 0.95
 
 
 def assert_clusters_at_rest(found: pd.DataFrame, profiles: pd.DataFrame, clusters: int) -> None:
