@@ -56,4 +56,6 @@ def price_sums(price: Column, price_millionths: Column, total: Total) -> Column:
 
 def price_mean(sums: str) -> Column:
     """The mean price to the cent, halves up."""
-    return whole_mean(sums, unit=10_000) / 100.0 + F.expr(f"{sums}.oversize / {sums}.count")
+    oversize = F.col(f"{sums}.oversize")
+    in_doubles = F.round((oversize + whole_total(sums) / 1e6) / F.col(f"{sums}.count"), 2)
+    return F.when(oversize == 0, whole_mean(sums, unit=10_000) / 100.0).otherwise(in_doubles)

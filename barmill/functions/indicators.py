@@ -18,7 +18,7 @@ def change_pct(value: Column, base: Column) -> Column:
 
 def trend_signal(fast_mean: Column, slow_mean: Column) -> Column:
     """Bullish while the fast mean lies above the slow one, bearish while below, else neutral."""
-    return F.when(fast_mean == slow_mean, NEUTRAL).when(fast_mean > slow_mean, BULLISH).otherwise(BEARISH)
+    return F.when(fast_mean > slow_mean, BULLISH).when(fast_mean < slow_mean, BEARISH).otherwise(NEUTRAL)
 
 
 def is_spike(volume: Column, average: Column) -> Column:

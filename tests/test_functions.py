@@ -89,3 +89,8 @@ def test_rounding_keeps_nan_and_null_and_gives_no_negative_zero(spark):
 def test_volume_ratio_is_exact(spark):
     ratios = evaluate(spark, indicators.volume_ratio, [201, 5, 2**63 - 1], [200, 0, 2**61])
     assert ratios == [1.01, None, 4.0]
+
+
+def test_the_trend_is_neutral_unless_one_mean_lies_above_the_other(spark):
+    signals = evaluate(spark, indicators.trend_signal, [2.0, 1.0, 1.0, None, 1.0], [1.0, 2.0, 1.0, 1.0, None])
+    assert signals == ["bullish", "bearish", "neutral", "neutral", "neutral"]
