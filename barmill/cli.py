@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 from barmill import schemas
 from barmill.catalog import QUERIES
 from barmill.dashboard.refresh import refresh_dashboard
-from barmill.plans import gold, ingest, runs, serving, silver
+from barmill.dashboard.served import CHARTS, read_chart
+from barmill.plans import gold, ingest, runs, serving, silver, upserts
+from barmill.quality import serving_drift
 from barmill.session import build_session
 from barmill.sources.dropped_files import read_dropped_files
 from barmill.sources.lake import FOLDERS, SERVING_NAME, TABLES, Lake
@@ -61,8 +63,9 @@ class Commands:
         gold.update_gold(lake.silver.read(), self._args.date, lake.gold, lake.serving, self._previous_run)
 
     def run(self) -> None:
-        """Ingest, clean and rebuild Gold: the daily run, or with --since a backfill."""
-        runs.backfill(self._lake, self._responses, self._funds, self._run_dates[0], self._args.date)
+        """Ingest, clean and rebuild Gold, or merge into it: the daily run, or with --since a backfill."""
+        job = upserts.run_upserting if self._args.upsert else runs.backfill
+        job(self._lake, self._responses, self._funds, self._run_dates[0], self._args.date)
 
     def catch_up(self) -> None:
         """Promote landed runs that never reached Silver, then rebuild Gold."""
@@ -84,6 +87,18 @@ class Commands:
         """Write the data of all charts from stored Gold."""
         refresh_dashboard(self._lake.gold, self._args.date, self._lake.charts_folder).show(truncate=False)
 
+    def chart(self) -> None:
+        """Read one chart from the serving table, for some tickers and dates or for all."""
+        args = self._args
+        self._deliver(read_chart(self._lake.serving.read, args.name, args.date, args.tickers, args.start, args.end))
+
+    def reconcile(self) -> None:
+        """Compare Gold with the declared serving table, count the keys by status, and list those that disagree."""
+        table = self._lake.serving if self._args.mirror else self._lake.declared_serving
+        compared = serving_drift.compare_keys(self._lake.gold.read(), table.read())
+        print(*(f"{status}: {keys}" for status, keys in serving_drift.count_statuses(compared).items()), sep=", ")
+        self._deliver(serving_drift.disagreements(compared))
+
     def compact(self) -> None:
         """Refile the Silver history by bar date, with one row per bar."""
         silver.compact(self._lake.silver.read(), self._lake.compacted)
@@ -97,7 +112,8 @@ class Commands:
             arriving = self._lake.bronze.read_stream()
         else:
             raise SystemExit(f"The {self._args.table} stream needs --inbox.")
-        start(LiveTables(self._spark, self._lake.live_folder, self._args.every), arriving).awaitTermination()
+        live = LiveTables(self._spark, self._lake.live_folder, self._args.every, self._args.ticker_buckets)
+        start(live, arriving).awaitTermination()
 
     def query(self) -> None:
         """Run a query on a folder of input tables."""
@@ -129,9 +145,10 @@ class Commands:
 
     @cached_property
     def _lake(self) -> Lake:
-        layout = {"bronze_by_ticker": False, "gold_layout": by_month()} if self._args.large_universe else {}
+        monthly = by_month(ticker_buckets=self._args.ticker_buckets)
+        layout = {"bronze_by_ticker": False, "gold_layout": monthly} if self._args.large_universe else {}
         places = {"elsewhere": dict(self._args.folder), "serving_name": self._args.serving_table}
-        return Lake.at(self._spark, self._args.lake, **places, **layout)
+        return Lake.at(self._spark, self._args.lake, serving_layout=monthly, **places, **layout)
 
     @property
     def _previous_run(self) -> date:
@@ -160,6 +177,7 @@ def _shared_options() -> list[argparse.ArgumentParser]:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="path or URI of the lake's root folder")
     lake.add_argument("--large-universe", action="store_true", help="file Bronze and Gold by date, not by ticker")
+    lake.add_argument("--ticker-buckets", type=int, default=1, help="split each month's folder by ticker; %(default)s")
     lake.add_argument("--serving-table", default=SERVING_NAME, help="name of the serving table; %(default)s")
     lake.add_argument(
         "--folder",
@@ -196,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     lake, dated, ranged, fed = _shared_options()
-    add(Commands.run, fed)
+    add(Commands.run, fed).add_argument("--upsert", action="store_true", help="write only what the runs change")
     add(Commands.ingest, fed)
     add(Commands.clean, ranged)
     add(Commands.quarantine, ranged)
@@ -219,6 +237,15 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
     add(Commands.sql, lake, shown).add_argument("statement", help=f"SQL over the views {', '.join(TABLES)}")
 
+    chart = add(Commands.chart, dated, shown)
+    chart.add_argument("name", choices=CHARTS)
+    chart.add_argument("--tickers", nargs="+", help="show only these")
+    chart.add_argument("--start", type=date.fromisoformat, help="show nothing before this date")
+    chart.add_argument("--end", type=date.fromisoformat, help="show nothing after this date")
+
+    reconcile = add(Commands.reconcile, lake, shown)
+    reconcile.add_argument("--mirror", action="store_true", help="compare the table that mirrors Gold instead")
+
     add(Commands.queries).add_argument("name", nargs="?", choices=QUERIES, metavar="NAME")
     query = add(Commands.query, shown)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those that the command 'queries' lists")

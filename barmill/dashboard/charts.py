@@ -88,11 +88,15 @@ def intraday_range_history(gold: DataFrame, today: Day | None = None) -> DataFra
     return quarter.select("date", "ticker", "high_low_range_pct").orderBy("ticker", "date")
 
 
-def filtered_price_histories(gold: DataFrame, requests: DataFrame) -> DataFrame:
-    """The price lines that each request's tickers and inclusive date bounds select; a null bound is open."""
+def match_requests(gold: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows that each request's tickers and inclusive date bounds select, with its id; a null bound is open."""
     asked = requests.select(
         "request_id", "start_date", "end_date", F.explode(F.array_distinct("tickers")).alias("ticker")
     )
-    matched = fan_out_join(asked, gold.select("ticker", "date", *_PRICE_LINES), "ticker", "request_id")
     in_range = F.col("date").between(F.coalesce("start_date", "date"), F.coalesce("end_date", "date"))
-    return matched.where(in_range).select("request_id", "ticker", "date", *_PRICE_LINES)
+    return fan_out_join(asked, gold, "ticker", "request_id").where(in_range).select("request_id", *gold.columns)
+
+
+def filtered_price_histories(gold: DataFrame, requests: DataFrame) -> DataFrame:
+    """The price lines that each request selects."""
+    return match_requests(gold.select("ticker", "date", *_PRICE_LINES), requests)

@@ -1,26 +1,39 @@
 """The dashboard over a dataset. Today is the latest bar date of all tickers."""
 
+from collections.abc import Callable
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barmill.dashboard import charts
 from barmill.dashboard.refresh import refresh_dashboard
+from barmill.dashboard.served import answer_requests
 from barmill.dataset import Dataset
 from barmill.operators.bars import current_bars
 from barmill.operators.filters import look_back
-from barmill.operators.kpis import gold_rows
+from barmill.operators.incremental import LOOK_BACK_BARS, bars_since
+from barmill.operators.kpis import MONTH_BARS, VOLUME_BARS, gold_rows
 from barmill.session import scratch_folder
 from barmill.sources.lake import Lake
 from barmill.sources.parquet_table import by_month
 
 
+def _from_recent_bars(
+    data: Dataset, chart: Callable[[DataFrame, date], DataFrame], look_back_bars: int, days: int = 0
+) -> DataFrame:
+    """A chart of today and ``days`` before it, from no more history than the ``look_back_bars`` that its KPIs need."""
+    bars = bars_since(data.silver, data.latest_day - timedelta(days), look_back_bars)
+    return chart(gold_rows(bars), data.latest_day)
+
+
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's close, day change and trend signal of each ticker.
 
     This is the dashboard's opening table, sorted by ticker. A ticker without a bar today is absent;
     ``stale_tickers`` lists those.
     """
-    data = Dataset(spark, data_dir)
-    return charts.latest_prices(data.gold, data.today)
+    return _from_recent_bars(Dataset(spark, data_dir), charts.latest_prices, LOOK_BACK_BARS)
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +52,7 @@ def return_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is a cell of the heatmap, sorted by date and ticker. A return is measured from the ticker's previous
     bar however old, and is null on its first.
     """
-    data = Dataset(spark, data_dir)
-    return charts.return_heatmap(data.gold, data.today)
+    return _from_recent_bars(Dataset(spark, data_dir), charts.return_heatmap, 1, charts.HEATMAP_DAYS)
 
 
 def return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +61,7 @@ def return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the heatmap for tools that can't pivot. ``d00`` is today and ``d30`` thirty calendar days ago; a day
     without a bar is null.
     """
-    data = Dataset(spark, data_dir)
-    return charts.return_matrix(data.gold, data.today)
+    return _from_recent_bars(Dataset(spark, data_dir), charts.return_matrix, 1, charts.HEATMAP_DAYS)
 
 
 def volume_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +70,7 @@ def volume_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     A spike is a volume above twice its 30-bar mean, which often marks news. ``volume_ratio`` is the multiple,
     and ``position`` the row's place in the list.
     """
-    data = Dataset(spark, data_dir)
-    return charts.volume_spike_alerts(data.gold, data.today)
+    return _from_recent_bars(Dataset(spark, data_dir), charts.volume_spike_alerts, VOLUME_BARS - 1, charts.ALERT_DAYS)
 
 
 def monthly_return_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +79,7 @@ def monthly_return_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     ``position`` orders the bar chart from the best return down, ties by ticker. Tickers with too few bars for a
     return come first.
     """
-    data = Dataset(spark, data_dir)
-    return charts.monthly_return_ranking(data.gold, data.today)
+    return _from_recent_bars(Dataset(spark, data_dir), charts.monthly_return_ranking, MONTH_BARS)
 
 
 def intraday_range_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +99,7 @@ def signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The averages beside the signal show how near it is to turning. Rows are sorted by ticker.
     """
-    data = Dataset(spark, data_dir)
-    return charts.signal_summary(data.gold, data.today)
+    return _from_recent_bars(Dataset(spark, data_dir), charts.signal_summary, LOOK_BACK_BARS)
 
 
 def signal_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +107,7 @@ def signal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row is a slice of the pie chart, with its number of tickers and its share of all.
     """
-    data = Dataset(spark, data_dir)
-    return charts.signal_split(data.gold, data.today)
+    return _from_recent_bars(Dataset(spark, data_dir), charts.signal_split, LOOK_BACK_BARS)
 
 
 def chart_filter_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +120,17 @@ def chart_filter_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.filtered_price_histories(data.gold, data.chart_requests)
 
 
+def serving_filtered_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven charts under each user's filter, straight from the stored serving table.
+
+    A row is one request, chart and bar, with the values that the chart shows and its ``position`` in the chart's own
+    order. Today is the table's latest date. To read a single chart, see ``served.read_chart``.
+    """
+    data = Dataset(spark, data_dir)
+    today = data.stored_serving.agg(F.max("date")).first()[0] or date.today()
+    return answer_requests(data.stored_serving, data.chart_requests, today)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Gold, write all seven charts from it, and describe what each holds.
 

@@ -1,6 +1,5 @@
 """Writing the data of all charts from one state of Gold."""
 
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
@@ -9,18 +8,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.dashboard import charts
-from barmill.operators.filters import Day, through
+from barmill.dashboard.served import CHARTS, latest_stored_day, read_chart
 from barmill.sources.parquet_table import ParquetTable
 
-_ONE_DAY_CHARTS = (charts.latest_prices, charts.monthly_return_ranking, charts.signal_summary)
-_LOOK_BACK_CHARTS = (
-    charts.price_history,
-    charts.return_heatmap,
-    charts.volume_spike_alerts,
-    charts.intraday_range_history,
-)
-
 
 def _describe(name: str, chart: DataFrame) -> DataFrame:
     return chart.agg(
@@ -35,20 +25,18 @@ def _describe(name: str, chart: DataFrame) -> DataFrame:
 def refresh_dashboard(gold: ParquetTable, today: date, charts_folder: str) -> DataFrame:
     """Write each chart as of ``today`` to its own subfolder, and return one row on each of what it holds.
 
-    Gold's files are listed once for all charts, so they show the same state or the refresh fails. Most
-    charts are too small to keep a cluster busy, so they are written side by side.
+    Gold's files are listed once for all charts, so they show the same state or the refresh fails. Each reads only
+    its own months. Most are too small to keep a cluster busy, so they are written side by side.
     """
-    state = through(gold.read(), today)
-    spark = state.sparkSession
-    latest = F.lit(state.agg(F.max("date")).first()[0]).cast("date")
+    state = gold.snapshot()
+    spark, latest = state().sparkSession, latest_stored_day(state, today)
 
-    def write(chart: Callable[[DataFrame, Day], DataFrame], day: Day) -> DataFrame:
-        rows, folder = chart(state, day), f"{charts_folder}/{chart.__name__}"
+    def write(name: str) -> DataFrame:
+        rows, folder = read_chart(state, name, today, latest=latest), f"{charts_folder}/{name}"
         rows.write.parquet(folder, mode="overwrite", compression="snappy")
         written = spark.read.schema(rows.schema).parquet(folder)
-        return _describe(chart.__name__, written if "date" in rows.columns else written.withColumn("date", latest))
+        return _describe(name, written if "date" in rows.columns else written.withColumn("date", F.lit(latest)))
 
-    days = dict.fromkeys(_LOOK_BACK_CHARTS, today) | dict.fromkeys(_ONE_DAY_CHARTS, latest)
-    with ThreadPoolExecutor(len(days)) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), chart, day) for chart, day in days.items()]
+    with ThreadPoolExecutor(len(CHARTS)) as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in CHARTS]
     return reduce(DataFrame.unionByName, (written.result() for written in writes))

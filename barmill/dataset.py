@@ -65,6 +65,16 @@ class Dataset:
         """The filters that dashboard users have set."""
         return self._read("chart_requests", schemas.CHART_REQUESTS)
 
+    @cached_property
+    def stored_gold(self) -> DataFrame:
+        """A stored state of Gold."""
+        return self._read("stored_gold", schemas.GOLD.schema)
+
+    @cached_property
+    def stored_serving(self) -> DataFrame:
+        """The serving table as loads and edits by hand have left it."""
+        return self._read("stored_serving", schemas.DUMPED_SERVING)
+
     @cached_property
     def calendar(self) -> TradingCalendar:
         """The trading calendar."""

@@ -15,7 +15,8 @@ def settle_calls(responses: DataFrame) -> DataFrame:
     """Reduce all calls for a ticker and run date, with their retries and reruns, to one row.
 
     ``answer`` is the last successful response that holds data, if any. ``outcome`` is 'uploaded' if
-    there is one, else 'skipped' if some call succeeded without data, else 'failed'.
+    there is one, else 'skipped' if some call succeeded without data, else 'failed'. ``last_error`` is that of the
+    last call that failed, whatever the outcome.
     """
     succeeded = F.isnull("error")
     lines = F.col("lines")
@@ -27,6 +28,8 @@ def settle_calls(responses: DataFrame) -> DataFrame:
             F.max(F.when(usable, F.struct("fetched_at", "fetch_id", lines))).alias("answer"),
             F.min(F.when(usable, 0).when(succeeded, 1).otherwise(2)).alias("outcome"),
             F.bool_or(F.col("attempt") > 1).alias("retried"),
+            F.count("*").alias("calls"),
+            F.max(F.when(~succeeded, F.struct("fetched_at", "fetch_id", "error")))["error"].alias("last_error"),
         )
     )
     return calls.withColumn("outcome", F.get(F.lit(list(OUTCOMES)), "outcome"))

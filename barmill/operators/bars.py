@@ -5,6 +5,7 @@ bound is what makes windows over a ticker's history safe at any size of table.
 """
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -50,26 +51,30 @@ def _gathered_by_ticker(rows: DataFrame) -> DataFrame:
     return rows.repartition("ticker").sortWithinPartitions(place)
 
 
-def _thinned(silver: DataFrame, version: list[str]) -> DataFrame:
-    """``silver``, in which the tickers that are too large for one task have only the latest row of each version."""
-    hot = hot_keys(silver, "ticker")
+def latest_versions(silver: DataFrame, version: Sequence[str] = ("date",)) -> DataFrame:
+    """Per ticker and ``version``, the row of the latest run. As an aggregate it suits a ticker of any size."""
+    latest = (F.max_by(name, "run_date").alias(name) for name in silver.columns if name not in ("ticker", *version))
+    return silver.groupBy("ticker", *version).agg(*latest)
+
+
+def _thinned(silver: DataFrame, version: list[str], hot: Sequence[str]) -> DataFrame:
+    """``silver``, in which the ``hot`` tickers have only the latest row of each version."""
     if not hot:
         return silver
-    is_hot = F.col("ticker").isin(hot)
-    latest = (F.max_by(name, "run_date").alias(name) for name in silver.columns if name not in ("ticker", *version))
-    return silver.where(~is_hot).unionByName(silver.where(is_hot).groupBy("ticker", *version).agg(*latest))
+    is_hot = F.col("ticker").isin(list(hot))
+    return silver.where(~is_hot).unionByName(latest_versions(silver.where(is_hot), version))
 
 
-def current_bars(silver: DataFrame, per: str | None = None) -> DataFrame:
+def current_bars(silver: DataFrame, per: str | None = None, hot: Sequence[str] | None = None) -> DataFrame:
     """Per ticker and date, the Silver row of the latest run; partitioned by ticker and sorted by date.
 
-    Superseded rows are usually few, and are dropped after the one shuffle by ticker. But first the rows
-    of each ticker are counted, and one that has piled up many copies is reduced before that shuffle.
+    Superseded rows are usually few, and are dropped after the one shuffle by ticker. The ``hot`` tickers, which have
+    piled up many copies, are reduced before that shuffle. Unless they are given, a job counts rows to find them.
 
     ``per`` names a column that grows with the run date, such as its month, to keep a row for each value.
     """
     version = ["date", *([per] if per else [])]
-    candidates = _gathered_by_ticker(_thinned(silver, version))
+    candidates = _gathered_by_ticker(_thinned(silver, version, hot_keys(silver, "ticker") if hot is None else hot))
     by_run = Window.partitionBy("ticker").orderBy("date", "run_date")
     superseded = reduce(operator.and_, (F.lead(name).over(by_run).eqNullSafe(F.col(name)) for name in version))
     return candidates.withColumn("_superseded", superseded).where("NOT _superseded").select(*silver.columns)

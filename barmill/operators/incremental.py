@@ -1,62 +1,103 @@
-"""Recomputing only the KPIs that new, late or corrected bars can move."""
+"""Computing the KPIs of only the latest bars, or of those that new, late or corrected bars can move.
 
+Look-backs count bars, which a scan can't filter on. So the history is cut at a span of calendar days that usually
+holds enough of them, and the bars in that span are counted. A ticker with too few keeps its whole history.
+"""
+
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.bars import current_bars, later
+from barmill.operators.bars import current_bars, later, latest_versions
 from barmill.operators.filters import through
 from barmill.operators.kpis import SLOW_BARS, with_kpis
-from barmill.operators.skew import fits_broadcast
+from barmill.operators.skew import BROADCAST_ROWS, HARMLESS_ROWS, broadcast_if_small
+from barmill.schemas import BAR_KEY
 from barmill.session import materialize
 
-# The bars before a bar that feed its KPIs, and a span of calendar days that usually holds that many.
-_LOOK_BACK_BARS = SLOW_BARS - 1
-_LOOK_BACK_DAYS = 330
+# The bars before a bar that feed its KPIs.
+LOOK_BACK_BARS = SLOW_BARS - 1
+
+_MAX_NAMED_TICKERS = 2_000
+
+
+def _usual_days(bars: int) -> int:
+    return bars * 8 // 5 + 12
+
+
+def _days_before(day: date, days: int) -> date:
+    return date.fromordinal(max(day.toordinal() - days, 1))
 
 
-def _near_restarts(history: DataFrame, restarts: DataFrame) -> DataFrame:
-    """The touched tickers' rows with ``_restart``, less old ones that are sure to be out of reach.
+def _unusual(first: Column, look_back_bars: int) -> Column:
+    """Aggregate over a ticker's recent rows: whether too few bars lie before ``first``, or too many rows for a task.
 
     A run stores a bar of its own day only once, so such rows are distinct bars and can simply be counted.
-    A ticker with too few of them in the usual span keeps its whole history.
     """
-    since = F.date_sub("_restart", _LOOK_BACK_DAYS)
-    counted = materialize(
-        history.join(F.broadcast(restarts), "ticker")
-        .where(F.col("date") >= since)
-        .groupBy("ticker", "_restart")
-        .agg(F.count_if(F.expr("run_date = date AND date < _restart")).alias("_sure_bars"))
-    )
-    needed = (F.col("date") >= since) | (F.col("_sure_bars") < _LOOK_BACK_BARS)
-    return history.join(F.broadcast(counted), "ticker").where(needed).drop("_sure_bars")
+    sure_bars = F.count_if((F.col("run_date") == F.col("date")) & (F.col("date") < first))
+    return ((sure_bars < look_back_bars) & (F.max("date") >= first)) | (F.count("*") > HARMLESS_ROWS)
 
 
-def recompute_after(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The current bars whose KPIs the ``arrived`` rows of the Silver ``history`` can move, with those KPIs.
+def _bars_of(recent: DataFrame, unusual: DataFrame) -> DataFrame:
+    """The current bars among the usual tickers' recent rows and all rows of the others, which are reduced first."""
+    return current_bars(recent.unionByName(latest_versions(unusual)), hot=[])
+
+
+def bars_since(silver: DataFrame, first: date, look_back_bars: int) -> DataFrame:
+    """The current bars from ``first`` on, and before them at least ``look_back_bars`` of each ticker, or all it has."""
+    recent = silver.where(F.col("date") >= _days_before(first, _usual_days(look_back_bars)))
+    judged = recent.groupBy("ticker").agg(_unusual(F.lit(first), look_back_bars).alias("unusual"))
+    unusual = judged.where("unusual").select("ticker")
+    named = [ticker for (ticker,) in unusual.take(_MAX_NAMED_TICKERS + 1)]
+    if len(named) <= _MAX_NAMED_TICKERS:
+        is_unusual = F.col("ticker").isin(named)
+        return _bars_of(recent.where(~is_unusual), silver.where(is_unusual))
+    unusual = broadcast_if_small(unusual)
+    return _bars_of(recent.join(unusual, "ticker", "left_anti"), silver.join(unusual, "ticker", "left_semi"))
+
+
+def recompute_after(
+    history: DataFrame, arrived: DataFrame, read_from: Callable[[date], DataFrame] | None = None
+) -> DataFrame:
+    """The current bars whose KPIs the ``arrived`` keys of the Silver ``history`` can move, with those KPIs.
 
     These are a touched ticker's bars from its earliest arrived date on. Look-backs never reach forward
     and at most 199 bars back, so older bars are dropped before any KPI is computed. If the touched
     tickers are few enough to broadcast, most of the history is dropped even before the shuffle.
+
+    ``read_from`` gives the history from a date on, for a store that does that better than a filter on ``date``.
     """
-    restarts = materialize(arrived.groupBy("ticker").agg(F.min("date").alias("_restart")))
-    if fits_broadcast(restarts):
-        bars = current_bars(_near_restarts(history, restarts))
+    restarts = arrived.groupBy("ticker").agg(F.min("date").alias("_restart"))
+    tickers, earliest = restarts.agg(F.count("*"), F.min("_restart")).first()
+    if tickers <= BROADCAST_ROWS:
+        days = _usual_days(LOOK_BACK_BARS)
+        start = _days_before(earliest or date.max, days)
+        recent = read_from(start) if read_from else history.where(F.col("date") >= start)
+        in_reach = F.col("date") >= F.date_sub("_restart", days)
+        near = recent.join(F.broadcast(restarts), "ticker").where(in_reach).groupBy("ticker", "_restart")
+        judged = F.broadcast(materialize(near.agg(_unusual(F.col("_restart"), LOOK_BACK_BARS).alias("_unusual"))))
+        usual, unusual = (judged.where(flag).drop("_unusual") for flag in ("NOT _unusual", "_unusual"))
+        bars = _bars_of(recent.join(usual, "ticker").where(in_reach), history.join(unusual, "ticker"))
     else:
         bars = current_bars(history).join(restarts.hint("merge"), "ticker")
-    needed = bars.withColumn("_reach", later("date", _LOOK_BACK_BARS)).where("_reach IS NULL OR _reach >= _restart")
+    needed = bars.withColumn("_reach", later("date", LOOK_BACK_BARS)).where("_reach IS NULL OR _reach >= _restart")
     return with_kpis(needed).where("date >= _restart").drop("_restart", "_reach")
 
 
-def recompute_for_run(history: DataFrame, run_date: date, previous_run: date | None = None) -> DataFrame:
+def recompute_for_run(
+    history: DataFrame, run_date: date, previous_run: date | None = None, withdrawn: DataFrame | None = None
+) -> DataFrame:
     """``recompute_after`` for what the run of ``run_date`` stored. Bars dated after it are left out.
 
     ``previous_run`` is the run date for which the KPIs were last computed. With it the runs between the
-    two count as well, and so do bars stored ahead of time whose day has come since.
+    two count as well, and so do bars stored ahead of time whose day has come since. ``withdrawn`` holds the
+    keys of rows that a rerun took out of the history.
     """
     due = through(history, run_date)
     is_new = F.col("run_date") == run_date
     if previous_run is not None:
-        is_new |= F.greatest("run_date", "date") > previous_run
-    return recompute_after(due, due.where(is_new))
+        is_new |= (F.col("run_date") > previous_run) | (F.col("date") > previous_run)
+    arrived = due.where(is_new).select(*BAR_KEY)
+    return recompute_after(due, arrived if withdrawn is None else arrived.union(withdrawn.select(*BAR_KEY)))

@@ -5,23 +5,52 @@ table is stored as that layer first, unchanged.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.dataset import Dataset, run_span
-from barmill.plans import gold, ingest, runs, serving, silver
-from barmill.session import scratch_folder
-from barmill.sources.lake import Lake
+from barmill.operators.keyed import changed_rows
+from barmill.plans import gold, ingest, runs, serving, silver, upserts
+from barmill.session import materialize, scratch_folder
+from barmill.sources.jdbc_table import JdbcTable
+from barmill.sources.lake import KeyedTable, Lake
 from barmill.sources.parquet_table import by_month
 
+DEFAULT_RUN_DATE = date(2024, 3, 1)
+DEFAULT_PAST_RUN_DATE = date(2023, 6, 30)
+
 
 def _new_lake(spark: SparkSession, **layout) -> Lake:
     """An empty lake. In a configured database it gets serving tables of its own, beside those in use."""
     return Lake.at(spark, scratch_folder(spark, "lake"), serving_name=f"trial_{uuid.uuid4().hex[:12]}", **layout)
 
 
+@contextmanager
+def _serving_lake(spark: SparkSession, **layout) -> Iterator[Lake]:
+    """An empty lake that leaves no table behind in a configured database."""
+    lake = _new_lake(spark, **layout)
+    try:
+        yield lake
+    finally:
+        for table in (lake.serving, lake.declared_serving):
+            if isinstance(table, JdbcTable):
+                table.drop_if_created()
+
+
+def _read_back(table: KeyedTable) -> DataFrame:
+    """The rows of a serving table, in a form that outlives ``_serving_lake``."""
+    return materialize(table.read()) if isinstance(table, JdbcTable) else table.read()
+
+
+def _with_actions(served: DataFrame, changes: DataFrame) -> DataFrame:
+    keys = ["date", "ticker"]
+    return served.join(changes.select(*keys, "action"), keys, "left").fillna({"action": "unchanged"})
+
+
 def _before_latest_run(data: Dataset) -> DataFrame:
     return data.silver.where(F.col("run_date") < data.latest_run)
 
@@ -56,12 +85,13 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is a ticker's current bar of one day with its returns, moving averages, trend signal, volume spike and
     range. Everything is rebuilt, since a late or corrected bar moves the KPIs after it.
     """
-    data, lake = Dataset(spark, data_dir), _new_lake(spark)
-    gold.rebuild_gold(data.silver, data.latest_run, lake.gold, lake.serving)
+    data = Dataset(spark, data_dir)
+    with _serving_lake(spark) as lake:
+        gold.rebuild_gold(data.silver, data.latest_run, lake.gold, lake.serving)
     return lake.gold.read()
 
 
-def gold_as_of(spark: SparkSession, data_dir: str, run_date: date = date(2023, 6, 30)) -> DataFrame:
+def gold_as_of(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_PAST_RUN_DATE) -> DataFrame:
     """Rebuild Gold without the bars dated after a past run date.
 
     This shows the dashboard of that day with today's best data: corrections that were stored later count. For
@@ -83,27 +113,47 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.update_gold(data.silver, data.latest_run, lake.gold)
 
 
-def daily_run(spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 1)) -> DataFrame:
+def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Run one day from the provider's answers to the serving table, and return Gold.
 
     Silver starts as the dataset's history. If anything lands, it replaces that run in Silver; a ticker whose
     calls all failed keeps its older bars. Bars dated after the run are left out of Gold.
     """
-    data, lake = Dataset(spark, data_dir), _new_lake(spark)
-    lake.silver.replace_runs(data.silver)
-    runs.run_day(lake, data.responses, data.funds, run_date)
+    data = Dataset(spark, data_dir)
+    with _serving_lake(spark) as lake:
+        lake.silver.replace_runs(data.silver)
+        runs.run_day(lake, data.responses, data.funds, run_date)
     return lake.gold.read()
 
 
+def daily_run_upsert(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Run one day by merging into Gold and the serving table; each row of that table says what happened to it.
+
+    The tables end up as after ``daily_run``, but only the KPIs that the run can move are computed and only their
+    folders are written. ``action`` is 'inserted', 'updated' or 'unchanged'; rows that no longer fit are removed.
+    """
+    data = Dataset(spark, data_dir)
+    with _serving_lake(spark, gold_layout=by_month()) as lake:
+        table = lake.declared_serving
+        lake.silver.replace_runs(data.silver)
+        gold.rebuild_gold(data.silver, run_date, lake.gold, lake.serving)
+        serving.refresh_serving(data.silver, run_date, table)
+        before = materialize(table.read())
+        upserts.run_upserting(lake, data.responses, data.funds, run_date, run_date)
+        after = _read_back(table)
+    return _with_actions(after, changed_rows(before, after, table.spec.keys))
+
+
 def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all run dates that the provider was asked for, and return Gold.
 
     The result is that of one daily run after another, but each stage passes over the whole range once. Days
     without answers, such as holidays, keep what Silver had.
     """
-    data, lake = Dataset(spark, data_dir), _new_lake(spark)
-    lake.silver.replace_runs(data.silver)
-    runs.backfill(lake, data.responses, data.funds, *run_span(data.responses))
+    data = Dataset(spark, data_dir)
+    with _serving_lake(spark) as lake:
+        lake.silver.replace_runs(data.silver)
+        runs.backfill(lake, data.responses, data.funds, *run_span(data.responses))
     return lake.gold.read()
 
 
@@ -113,11 +163,12 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     A run is pending while it has landed but isn't completely in Silver. The second start knows nothing of the
     first, which shows that an outage of any length needs no bookkeeping by hand.
     """
-    data, lake = Dataset(spark, data_dir), _new_lake(spark, bronze_by_ticker=False)
-    lake.bronze.land(data.bronze)
-    lake.silver.replace_runs(data.silver)
-    runs.catch_up(lake, stop_after=len(runs.pending_runs(lake)) // 2)
-    runs.catch_up(lake)
+    data = Dataset(spark, data_dir)
+    with _serving_lake(spark, bronze_by_ticker=False) as lake:
+        lake.bronze.land(data.bronze)
+        lake.silver.replace_runs(data.silver)
+        runs.catch_up(lake, stop_after=len(runs.pending_runs(lake)) // 2)
+        runs.catch_up(lake)
     return lake.gold.read()
 
 
@@ -161,9 +212,10 @@ def serving_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The table has decimal types and text limits. A bar that breaks one is refused whole and counted in the log,
     so that one absurd price neither fails the load nor is cut to fit.
     """
-    data, table = Dataset(spark, data_dir), _new_lake(spark).declared_serving
-    serving.refresh_serving(data.silver, data.latest_run, table)
-    return table.read()
+    data = Dataset(spark, data_dir)
+    with _serving_lake(spark) as lake:
+        serving.refresh_serving(data.silver, data.latest_run, lake.declared_serving)
+        return _read_back(lake.declared_serving)
 
 
 def serving_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,10 +224,11 @@ def serving_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     An entry only fills a key that is free and never changes a computed row. Of the entries for one key that fit
     the table, the one entered first counts.
     """
-    data, table = Dataset(spark, data_dir), _new_lake(spark).declared_serving
-    serving.refresh_serving(data.silver, data.latest_run, table)
-    serving.insert_entries(data.manual_entries, table)
-    return table.read()
+    data = Dataset(spark, data_dir)
+    with _serving_lake(spark) as lake:
+        serving.refresh_serving(data.silver, data.latest_run, lake.declared_serving)
+        serving.insert_entries(data.manual_entries, lake.declared_serving)
+        return _read_back(lake.declared_serving)
 
 
 def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,10 +237,10 @@ def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     ``action`` is 'inserted', 'updated' or 'unchanged'. Only the first two are written and nothing is deleted,
     which keeps the daily load small however long the history is.
     """
-    data, table = Dataset(spark, data_dir), _new_lake(spark).declared_serving
+    data = Dataset(spark, data_dir)
     earlier = _before_latest_run(data)
     _, previous_run = run_span(earlier)
-    serving.refresh_serving(earlier, previous_run, table)
-    keys = list(table.spec.keys)
-    actions = serving.upsert_serving(data.silver, data.latest_run, table, previous_run).select(*keys, "action")
-    return table.read().join(actions, keys, "left").fillna({"action": "unchanged"})
+    with _serving_lake(spark) as lake:
+        serving.refresh_serving(earlier, previous_run, lake.declared_serving)
+        changes = serving.upsert_serving(data.silver, data.latest_run, lake.declared_serving, previous_run)
+        return _with_actions(_read_back(lake.declared_serving), changes)

@@ -29,13 +29,14 @@ class LoadReport:
     refused: int
 
 
-def _with_fetch_times(history: DataFrame) -> DataFrame:
+def with_fetch_times(history: DataFrame) -> DataFrame:
+    """Silver rows with ``ingest_ts`` as a time, as the declared table has it."""
     return history.withColumn("ingest_ts", to_fetch_time(F.col("ingest_ts")))
 
 
 def _candidates(history: DataFrame, run_date: date) -> DataFrame:
     """The bars through ``run_date`` with KPIs and fetch time. Refusing comes later, so all bars feed the KPIs."""
-    return with_kpis(current_bars(_with_fetch_times(through(history, run_date))))
+    return with_kpis(current_bars(with_fetch_times(through(history, run_date))))
 
 
 def refresh_serving(history: DataFrame, run_date: date, table: KeyedTable) -> LoadReport:
@@ -59,10 +60,10 @@ def upsert_serving(
     if previous_run is None:
         candidates = _candidates(history, run_date)
     else:
-        candidates = recompute_for_run(_with_fetch_times(history), run_date, previous_run)
-    incoming = accepted_rows(with_verdict(candidates, table.spec), table.spec).select(*table.spec.columns)
+        candidates = recompute_for_run(with_fetch_times(history), run_date, previous_run)
+    incoming = materialize(accepted_rows(with_verdict(candidates, table.spec), table.spec).select(*table.spec.columns))
     table.recover()
-    changes = materialize(changed_rows(table.read(), incoming, table.spec.keys))
+    changes = materialize(changed_rows(table.read_near(incoming), incoming, table.spec.keys))
     table.upsert(changes)
     return changes
 

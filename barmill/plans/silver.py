@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.operators.cleaning import clean, rejected_rows
-from barmill.operators.keyed import repeated_keys
+from barmill.operators.keyed import DuplicateKeyError, repeated_keys
 from barmill.operators.metrics import Measured
 from barmill.schemas import BAR_KEY
 from barmill.sources.bronze import BronzeStore
@@ -19,10 +19,6 @@ from barmill.sources.run_store import RunStore
 log = logging.getLogger(__name__)
 
 
-class DuplicateKeyError(ValueError):
-    """A table that must be unique by key isn't."""
-
-
 @dataclass(frozen=True)
 class RunsReport:
     """The rows that a job read and wrote, and the runs that it replaced."""

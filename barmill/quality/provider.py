@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions import csv_text
 from barmill.operators.answers import OUTCOMES, settle_calls
+from barmill.operators.skew import spread
 from barmill.schemas import PROVIDER_COLUMNS
 
 
@@ -21,6 +22,21 @@ def run_summary(responses: DataFrame, funds: DataFrame) -> DataFrame:
     return counts.select("run_date", *OUTCOMES, not_asked.alias("not_asked"), "retried")
 
 
+def ticker_outcomes(responses: DataFrame, funds: DataFrame) -> DataFrame:
+    """Per run and fund, the ``outcome`` of its ``calls``, its ``landed_rows`` and its ``last_error``."""
+    # The run dates, which the calendar bounds, travel as one array.
+    run_dates = responses.select(F.collect_set("run_date")).scalar()
+    expected = spread(funds.select("ticker"), "ticker").withColumn("runs", run_dates)
+    landed = F.array_size(csv_text.data_lines(F.col("answer.lines")))
+    calls = settle_calls(responses).withColumn("landed_rows", landed)
+    return (
+        expected.select("ticker", F.explode("runs").alias("run_date"))
+        .join(calls, ["ticker", "run_date"], "left")
+        .select("run_date", "ticker", "outcome", "calls", F.col("landed_rows").cast("bigint"), "last_error")
+        .fillna({"outcome": "not_asked", "calls": 0, "landed_rows": 0})
+    )
+
+
 def header_drift(responses: DataFrame) -> DataFrame:
     """Per run, each header that successful calls sent, and how it differs from the expected columns."""
     headers = (
@@ -43,8 +59,8 @@ def header_drift(responses: DataFrame) -> DataFrame:
 def error_patterns(responses: DataFrame) -> DataFrame:
     """The failed calls by their message, with numbers masked and repeated lines left out.
 
-    Of the pairs of ticker and run that met such a failure, ``recovered`` got an answer from another
-    call and ``lost`` got none. That tells the errors worth retrying from those that aren't.
+    Of the pairs of ticker and run that met such a failure, ``recovered`` got data from another call, ``empty``
+    only answers without data, and ``lost`` no answer. That tells the errors worth retrying from those that aren't.
     """
     lines = F.split(F.regexp_replace("error", r"\d+", "#"), r"\s*\n\s*")
     failures = (
@@ -52,16 +68,15 @@ def error_patterns(responses: DataFrame) -> DataFrame:
         .groupBy("ticker", "run_date", F.array_join(F.array_distinct(lines), " / ").alias("pattern"))
         .agg(F.count("*").alias("failures"))
     )
-    answered = responses.where(F.isnull("error")).select("ticker", "run_date", F.lit(True).alias("answered"))
+    endings = {"recovered": "uploaded", "empty": "skipped", "lost": "failed"}
     return (
-        failures.join(answered.distinct(), ["ticker", "run_date"], "left")
+        failures.join(settle_calls(responses), ["ticker", "run_date"])
         .groupBy("pattern")
         .agg(
             F.sum("failures").alias("failures"),
             F.count_distinct("ticker").alias("tickers"),
             F.min("run_date").alias("first_run"),
             F.max("run_date").alias("last_run"),
-            F.count("answered").alias("recovered"),
-            F.count_if(F.isnull("answered")).alias("lost"),
+            *(F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in endings.items()),
         )
     )

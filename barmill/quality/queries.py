@@ -6,7 +6,7 @@ from barmill import schemas
 from barmill.dataset import Dataset
 from barmill.operators.conform import violations
 from barmill.operators.filters import through
-from barmill.quality import fetches, provider, raw_rows, repairs, sketches, stored_bars
+from barmill.quality import fetches, provider, raw_rows, repairs, serving_drift, sketches, stored_bars
 
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +19,16 @@ def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return provider.run_summary(data.responses, data.funds)
 
 
+def ingest_ticker_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which funds each run uploaded, skipped, failed on or never asked for.
+
+    This is ``ingest_run_summary`` fund by fund, with the number of calls, the rows that landed and the last error, so
+    that a gap can be traced to its cause.
+    """
+    data = Dataset(spark, data_dir)
+    return provider.ticker_outcomes(data.responses, data.funds)
+
+
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers that the provider sent, with their missing, added and reordered columns.
 
@@ -31,8 +41,8 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of error that the provider gave, and how often another call made up for them.
 
-    A row is one message with its numbers masked. Many ``lost`` answers mark an error that the present retries
-    don't overcome.
+    A row is one message with its numbers masked. Many ``lost`` or ``empty`` answers mark an error that the present
+    retries don't overcome.
     """
     return provider.error_patterns(Dataset(spark, data_dir).responses)
 
@@ -202,3 +212,13 @@ def serving_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     found = violations(through(data.gold, data.latest_run), schemas.SERVING)
     return found.select(*schemas.BAR_KEY, "column_name", "reason", "value")
+
+
+def gold_serving_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys on which stored Gold and the serving table disagree.
+
+    'missing' rows were lost by a load, 'refused' ones don't fit the table, 'extra' ones were added by hand or have left
+    Gold, and 'different' ones are outdated or edited. Differences that a load's rounding explains don't count.
+    """
+    data = Dataset(spark, data_dir)
+    return serving_drift.disagreements(serving_drift.compare_keys(data.stored_gold, data.stored_serving))

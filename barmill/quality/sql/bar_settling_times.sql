@@ -1,8 +1,15 @@
-WITH bars AS (
-    SELECT greatest(min(run_date) - date, 0)::INTEGER AS arrival, greatest(max(run_date) - date, 0)::INTEGER AS settling
-    FROM silver_bars
-    WHERE date >= (SELECT min(run_date) FROM silver_bars)
-    GROUP BY ticker, date
+-- A bar is settled by its first version from which no later one differs.
+WITH versions AS (
+    SELECT *, IF(run_date = (SELECT min(run_date) FROM silver_bars), 0, greatest(run_date - date, 0))::INTEGER AS delay,
+           NOT EXISTS (
+               SELECT 1 FROM silver_bars later
+               WHERE (later.ticker, later.date) = (own.ticker, own.date) AND later.run_date > own.run_date
+                 AND (later.open, later.high, later.low, later.close, later.volume)
+                     IS DISTINCT FROM (own.open, own.high, own.low, own.close, own.volume)
+           ) AS is_final
+    FROM silver_bars own
+), bars AS (
+    SELECT min(delay) AS arrival, min(delay) FILTER (is_final) AS settling FROM versions GROUP BY ticker, date
 )
 SELECT delay_days,
        (SELECT count(*) FROM bars WHERE arrival = delay_days) AS arrived,

@@ -42,16 +42,23 @@ def duplicate_keys(silver: DataFrame) -> DataFrame:
 
 
 def settling_times(silver: DataFrame) -> DataFrame:
-    """By days after their date, how many bars ``arrived`` and how many were ``settled`` by their last version.
+    """By days after their date, how many bars ``arrived`` and how many were ``settled`` by their last correction.
 
-    The shares add these up, and so tell how far back a run must reach to catch nearly all late bars and
-    corrections. The history that the first run loaded is left out, as it wasn't late.
+    A version corrects a bar if a price or the volume differs from the version before; a bar without corrections settles
+    on arrival. The history that the first run loaded wasn't late and counts as on time, but its corrections count in
+    full. The shares add up the counts, and so tell how far back a run must reach to catch nearly everything.
     """
-    runs = {"arrived": F.min("run_date"), "settled": F.max("run_date")}
+    values = F.struct(*BAR_VALUES)
+    changes = ~F.lag(values).over(Window.partitionBy(*BAR_KEY).orderBy("run_date")).eqNullSafe(values)
+    after_first_run = F.col("run_date") > silver.select(F.min("run_date")).scalar()
+    delay = F.greatest(F.when(after_first_run, F.datediff("run_date", "date")), F.lit(0))
+    runs = {"arrived": F.min("delay"), "settled": F.max("delay")}
     delays = (
-        silver.where(F.col("date") >= silver.select(F.min("run_date")).scalar())
+        silver.withColumn("delay", delay)
+        .withColumn("changes", changes)
+        .where("changes")
         .groupBy(*BAR_KEY)
-        .agg(*(F.greatest(F.datediff(run, "date"), F.lit(0)).alias(event) for event, run in runs.items()))
+        .agg(*(days.alias(event) for event, days in runs.items()))
         .unpivot([], list(runs), "event", "delay_days")
     )
     counts = delays.groupBy("delay_days").agg(*(F.count_if(F.col("event") == event).alias(event) for event in runs))

@@ -102,6 +102,11 @@ SERVING = TableSpec(
     max_lengths={"ticker": 10, "ma_signal": 10},
 )
 
+# A dump of the serving table: its decimals as doubles, and with the volume that the chart of spikes needs.
+DUMPED_SERVING = _schema(*(each for each in GOLD.schema if each.name not in ("open", "high", "low")), ingest_ts=_TIME)
+
+REPLACED_BARS = TableSpec(_schema(run_date=_DATE, ticker=_TEXT, date=_DATE), ("run_date", *BAR_KEY))
+
 LIVE_GOLD = TableSpec(_schema(*GOLD.schema, run_date=_DATE), BAR_KEY)
 
 _QUOTE = _schema(date=_DATE, run_date=_DATE, ingest_ts=_TEXT, close=_DOUBLE, volume=_LONG)
@@ -121,9 +126,8 @@ _FEED_COUNTS = _schema(window_start=_TIME, rows_in=_LONG, rejected=_LONG, late_b
 FEED_TALLIES = TableSpec(_schema(*_FEED_COUNTS, ticker=_TEXT), ("window_start", "ticker"))
 FEED_HOURS = TableSpec(_schema(*_FEED_COUNTS, tickers=_LONG), ("window_start",))
 
-SPIKE_ALERTS = _schema(
-    ticker=_TEXT, date=_DATE, run_date=_DATE, volume=_LONG, avg_volume_30d=_LONG, volume_ratio=_DOUBLE
-)
+KNOWN_VOLUMES = TableSpec(_schema(ticker=_TEXT, date=_DATE, run_date=_DATE, volume=_LONG), BAR_KEY)
+SPIKE_ALERTS = TableSpec(_schema(*KNOWN_VOLUMES.schema, avg_volume_30d=_LONG, volume_ratio=_DOUBLE), BAR_KEY)
 
 INCIDENTS = TableSpec(
     _schema(ticker=_TEXT, first_failure=_TIME, last_failure=_TIME, failures=_LONG, retries_exhausted=_FLAG),

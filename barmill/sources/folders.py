@@ -4,7 +4,7 @@ Tables here can have very many small subfolders, which cost by their number and
 Spark's defaults assume the opposite, so a few of them are changed while a folder is read or written.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -23,7 +23,13 @@ _IGNORE_SINK_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 _LEAST_LISTING_TASKS = 32
-_MARKER_THREADS = 8
+_FILE_THREADS = 8
+
+
+def side_by_side(step: Callable[[str], None], names: Iterable[str]) -> None:
+    """Do ``step`` for many files at once, since each is a round trip to the file system."""
+    with ThreadPoolExecutor(_FILE_THREADS) as pool:
+        list(pool.map(step, names))
 
 
 class Folder:
@@ -37,23 +43,33 @@ class Folder:
         """The full path of something inside the folder."""
         return f"{self.root}/{name}"
 
+    def inside(self, name: str) -> "Folder":
+        """The subfolder ``name``."""
+        return Folder(self._spark, self.path(name))
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or ``name`` inside it, exists."""
         return self._files.exists(self._path_class(self.path(name)))
 
     def glob(self, pattern: str) -> list[str]:
         """The full paths of everything that matches ``pattern``."""
-        matches = self._files.globStatus(self._path_class(self.path(pattern)))
-        return [match.getPath().toString() for match in matches or ()]
+        return [match.getPath().toString() for match in self._matches(pattern)]
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in the folder that match ``pattern``."""
+        return sorted(path.rpartition("/")[2] for path in self.glob(pattern))
+
+    def count(self, pattern: str) -> int:
+        """The number of matches of ``pattern``."""
+        return len(self._matches(pattern))
 
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
         self._files.create(self._path_class(self.path(name))).close()
 
     def mark_all(self, names: Iterable[str]) -> None:
-        """Create many marker files, side by side since each is a round trip to the file system."""
-        with ThreadPoolExecutor(_MARKER_THREADS) as pool:
-            list(pool.map(self.mark, names))
+        """Create many marker files."""
+        side_by_side(self.mark, names)
 
     def hand_over(self, name: str, target: "Folder") -> None:
         """Move the subfolder ``name`` into ``target``, which lies on the same file system."""
@@ -92,6 +108,9 @@ class Folder:
         with preferring(rows.sparkSession, _LEAST_TASK_SIZE, "1k"):
             writer.save(self.root, file_format, mode, list(folder_columns))
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._path_class(self.path(pattern))) or ()
+
     @cached_property
     def _path_class(self):
         return self._spark._jvm.org.apache.hadoop.fs.Path

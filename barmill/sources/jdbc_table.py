@@ -1,8 +1,9 @@
 """A keyed table in a relational database."""
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,8 +11,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barmill.operators.filters import select_slice
 from barmill.schemas import TableSpec
 
+# The length of text columns that declare none. Longer text is refused, as some databases would cut it silently.
 _UNLIMITED_TEXT = 4000
 _SQL_TYPES = {T.DoubleType(): "DOUBLE PRECISION", T.TimestampNTZType(): "TIMESTAMP"}
 _DEFAULT_OPTIONS = {
@@ -46,38 +49,56 @@ class JdbcTable:
         self.spec = spec
         self._spark = spark
         self._name = name
+        self._created = False
         self._options = {**_DEFAULT_OPTIONS, **(options or {}), "url": url}
 
-    def read(self) -> DataFrame:
-        """All rows, fetched in parallel by ranges of ``date``."""
+    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """All rows, or those dated from ``start`` through ``end``, fetched in parallel by ranges of ``date``."""
         self._create_if_absent()
         day = _quoted("date")
         first, last = self._reader(f"(SELECT MIN({day}) AS lo, MAX({day}) AS hi FROM {self._name}) b").load().first()
         reader = self._reader(self._name)
         if first is not None:
+            first, last = sorted([start or first, end or last])
             reader = reader.options(partitionColumn="date", lowerBound=str(first), upperBound=str(last))
-        return reader.load().select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))
+        rows = select_slice(reader.load(), start=start, end=end)
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the span of the dates of ``rows``."""
+        first, last = rows.agg(F.min("date"), F.max("date")).first()
+        return self.read(first, last).where(F.lit(first is not None))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        with self._staged(rows) as staging:
+        with self._staged(rows, self.spec.columns) as staging:
             self._execute(f"DELETE FROM {self._name}", self._insert_from(staging))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, which are unique by key, in place of any stored rows with their keys."""
-        with self._staged(rows) as staging:
-            replaced = f"EXISTS (SELECT 1 FROM {staging} s WHERE {self._same_key()})"
-            self._execute(f"DELETE FROM {self._name} WHERE {replaced}", self._insert_from(staging))
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Insert ``rows``, unique by key, in place of stored rows with their keys, and drop the ``removed`` keys."""
+        with ExitStack() as stack:
+            staged = [stack.enter_context(self._staged(rows, self.spec.columns))]
+            if removed is not None:
+                staged.append(stack.enter_context(self._staged(removed, self.spec.keys)))
+            outdated = [f"EXISTS (SELECT 1 FROM {staging} s WHERE {self._same_key()})" for staging in staged]
+            deletions = [f"DELETE FROM {self._name} WHERE {condition}" for condition in outdated]
+            self._execute(*deletions, self._insert_from(staged[0]))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert those of ``rows``, which are unique by key, whose key is free."""
-        with self._staged(rows) as staging:
+        with self._staged(rows, self.spec.columns) as staging:
             taken = f"EXISTS (SELECT 1 FROM {self._name} WHERE {self._same_key()})"
             self._execute(f"{self._insert_from(staging)} WHERE NOT {taken}")
 
     def recover(self) -> None:
         """Nothing to finish: the database rolls back a load that stopped."""
 
+    def drop_if_created(self) -> None:
+        """Drop the table, but only if this very object created it."""
+        if self._created:
+            self._execute(f"DROP TABLE {self._name}")
+            self._created = False
+
     def create_statements(self) -> list[str]:
         """The SQL that declares the table, with an index on each key column that doesn't lead the key."""
         columns = [
@@ -114,24 +135,33 @@ class JdbcTable:
         return self._spark.read.format("jdbc").options(**self._options, dbtable=table)
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """The name of a new table that holds ``rows`` for the length of the block."""
+    def _staged(self, rows: DataFrame, columns: Sequence[str]) -> Iterator[str]:
+        """The name of a new table that holds the ``columns`` of ``rows`` for the length of the block."""
         self._create_if_absent()
         staging = f"{self._name}_{uuid.uuid4().hex[:12]}"
-        rows = rows.select(*self.spec.columns)
+        rows = rows.select(*columns)
         rows.limit(0).write.format("jdbc").options(**self._options, dbtable=staging).save()
         try:
             rows.write.format("jdbc").options(**self._options, dbtable=staging).save(mode="append")
+            self._refuse_long_text(staging, columns)
             yield staging
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _refuse_long_text(self, staging: str, columns: Sequence[str]) -> None:
+        texts = [name for name in columns if isinstance(self.spec.schema[name].dataType, T.StringType)]
+        too_long = [f"LENGTH({_quoted(name)}) > {self.spec.max_lengths.get(name, _UNLIMITED_TEXT)}" for name in texts]
+        count = f"(SELECT COUNT(*) AS n FROM {staging} WHERE {' OR '.join(too_long)}) c"
+        if texts and (refused := self._reader(count).load().first()[0]):
+            raise ValueError(f"Nothing was loaded: {refused} rows hold text that is too long for {self._name}.")
+
     def _create_if_absent(self) -> None:
         # Databases have no common error for a missing table. Any other cause fails the creation, too.
         try:
             self._reader(self._name).load()
         except (Py4JJavaError, PySparkException):
             self._execute(*self.create_statements())
+            self._created = True
 
     def _execute(self, *statements: str) -> None:
         """Run the statements as one transaction."""

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ JDBC_SETTINGS_PREFIX = "spark.barmill.jdbc."
 SERVING_NAME = "fund_kpis"
 
 # The subfolders of a lake, and its stores that can be read as tables.
-FOLDERS = ("bronze", "silver", "quarantine", "compacted", "gold", "serving", "charts", "live")
+FOLDERS = ("bronze", "silver", "quarantine", "compacted", "replaced", "gold", "serving", "charts", "live")
 TABLES = ("bronze", "silver", "quarantine", "compacted", "gold", "serving", "declared_serving")
 
 
@@ -26,21 +28,24 @@ class KeyedTable(Protocol):
 
     spec: TableSpec
 
-    def read(self) -> DataFrame: ...
+    def read(self, start: date | None = None, end: date | None = None) -> DataFrame: ...
+
+    def read_near(self, rows: DataFrame) -> DataFrame: ...
 
     def replace(self, rows: DataFrame) -> None: ...
 
-    def upsert(self, rows: DataFrame) -> None: ...
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None: ...
 
     def insert_missing(self, rows: DataFrame) -> None: ...
 
     def recover(self) -> None: ...
 
 
-def serving_table(spark: SparkSession, root: str, name: str, spec: TableSpec) -> KeyedTable:
+def serving_table(spark: SparkSession, root: str, name: str, spec: TableSpec, **parquet) -> KeyedTable:
     """The table ``name`` in the database at ``spark.barmill.jdbc.url``; without one, Parquet under ``root``.
 
     Every other setting with that prefix, such as ``user`` and ``password``, is passed on as a JDBC option.
+    ``parquet`` holds the further arguments of ``ParquetTable``.
     """
     options = {
         key.removeprefix(JDBC_SETTINGS_PREFIX): value
@@ -49,7 +54,7 @@ def serving_table(spark: SparkSession, root: str, name: str, spec: TableSpec) ->
     }
     if "url" in options:
         return JdbcTable(spark, options["url"], name, spec, options)
-    return ParquetTable(spark, f"{root}/{name}", spec, by_month())
+    return ParquetTable(spark, f"{root}/{name}", spec, **parquet)
 
 
 @dataclass(frozen=True)
@@ -58,12 +63,14 @@ class Lake:
 
     ``serving`` mirrors Gold column for column and feeds the dashboard. ``declared_serving`` is the
     narrower table with decimal types and text limits, which refuses rows that don't fit.
+    ``replaced_bars`` remembers the keys that reruns took out of Silver.
     """
 
     bronze: BronzeStore
     silver: RunStore
     quarantine: RunStore
     compacted: ParquetTable
+    replaced_bars: ParquetTable
     gold: ParquetTable
     serving: KeyedTable
     declared_serving: KeyedTable
@@ -80,19 +87,22 @@ class Lake:
         serving_name: str = SERVING_NAME,
         bronze_by_ticker: bool = True,
         gold_layout: Layout = BY_TICKER,
+        serving_layout: Layout = by_month(),
     ) -> "Lake":
         """The lake whose layers are the subfolders of ``root``, but for those that ``elsewhere`` gives a path."""
         paths = {name: f"{root}/{name}" for name in FOLDERS} | dict(elsewhere or {})
         if unknown := sorted(paths.keys() - FOLDERS):
             raise ValueError(f"A lake has no folder {unknown[0]!r}, only {', '.join(FOLDERS)}.")
+        served = partial(serving_table, spark, paths["serving"], layout=serving_layout)
         return cls(
             bronze=BronzeStore(spark, paths["bronze"], bronze_by_ticker),
             silver=RunStore(spark, paths["silver"]),
             quarantine=RunStore(spark, paths["quarantine"], schemas.QUARANTINE),
             compacted=ParquetTable(spark, paths["compacted"], schemas.COMPACTED_SILVER, by_month()),
+            replaced_bars=ParquetTable(spark, paths["replaced"], schemas.REPLACED_BARS, by_month("run_date")),
             gold=ParquetTable(spark, paths["gold"], schemas.GOLD, gold_layout),
-            serving=serving_table(spark, paths["serving"], serving_name, schemas.GOLD),
-            declared_serving=serving_table(spark, paths["serving"], f"{serving_name}_declared", schemas.SERVING),
+            serving=served(serving_name, schemas.GOLD),
+            declared_serving=served(f"{serving_name}_declared", schemas.SERVING, check_key=True),
             charts_folder=paths["charts"],
             live_folder=paths["live"],
         )

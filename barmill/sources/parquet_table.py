@@ -1,72 +1,113 @@
 """A keyed Parquet table that is updated by rewriting only the folders that a change touches."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import UTC, date, datetime
 from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from barmill.operators import keyed
+from barmill.operators.filters import select_slice
 from barmill.schemas import TableSpec
-from barmill.session import materialize
-from barmill.sources.folders import Folder, with_empty_names
+from barmill.sources.folders import Folder, side_by_side, with_empty_names
 
 _READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
+_EMPTIED = "_emptied"
 _MAX_NAMED_FOLDERS = 2_000
 
+# What Spark writes in a folder's name for an empty value.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class Batch(NamedTuple):
+    """A batch of a stream. Every new checkpoint counts from 0 again, but has a new ``stream`` id."""
+
+    stream: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Layout:
     """How rows are filed: the name of the folder column, and the SQL that gives a row's folder as text.
 
     ``bounded`` says that a folder's rows always fit one task. Other folders are split when they are large.
+    ``dated`` says that a folder's name begins with the year and month of its rows' ``date``.
     """
 
     column: str
     expression: str
     bounded: bool = False
+    dated: bool = False
 
 
 BY_TICKER = Layout("ticker", "ticker", bounded=True)
 
 
-def by_month(column: str = "date") -> Layout:
-    """A folder per calendar month, so that a change to recent days leaves old months alone."""
-    return Layout("month", f"substr(CAST(CAST({column} AS DATE) AS STRING), 1, 7)")
+def by_month(column: str = "date", ticker_buckets: int = 1) -> Layout:
+    """A folder per calendar month, so that a change to recent days leaves old months alone.
+
+    With several ``ticker_buckets`` there is one per month and bucket, so that a late bar leaves most funds alone.
+    """
+    month = f"substr(CAST(CAST({column} AS DATE) AS STRING), 1, 7)"
+    if ticker_buckets == 1:
+        return Layout("month", month, dated=column == "date")
+    bucket = by_ticker_hash(ticker_buckets)
+    return Layout(f"month_{bucket.column}", f"{month} || '.' || {bucket.expression}", dated=column == "date")
 
 
 def by_ticker_hash(buckets: int) -> Layout:
     """A fixed number of folders, each holding all rows of its tickers."""
-    return Layout("bucket", f"CAST(pmod(xxhash64(ticker), {buckets}) AS STRING)")
+    return Layout(f"bucket_of_{buckets}", f"CAST(pmod(xxhash64(ticker), {buckets}) AS STRING)")
+
+
+def _value_of(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2]).replace(_EMPTY_NAME, "")
 
 
 class ParquetTable:
     """Snappy Parquet with one row per key, for one writer at a time.
 
-    An update can't write straight over the folders that it reads: a stop in the middle would lose rows
-    that exist nowhere else. So the new folders are staged in full and then published, and an update
-    that stopped while publishing is finished from the staged copy before the next one starts.
+    A change is written once, to ``_staged``, and then published by moving its folders into place. So a write that
+    fails leaves the table as it was, and one that stops while publishing is finished by the next writer. Replaced
+    folders aren't deleted but kept under ``_superseded``, by the time of the change.
+
+    With ``check_key``, a change that would store a key twice is refused.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, layout: Layout):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, layout: Layout, check_key: bool = False):
         self.spec = spec
         self._published = Folder(spark, root)
-        self._staged = Folder(spark, self._published.path("_staged/rows"))
+        self._staged = self._published.inside("_staged")
         self._layout = layout
+        self._check_key = check_key
+
+    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """All rows, or those dated from ``start`` through ``end``; none if the table was never written."""
+        return self.snapshot()(start, end)
+
+    def snapshot(self) -> Callable[..., DataFrame]:
+        """Like ``read``, but every call sees the files that the table has now."""
+        stored, month = self._load(self._published), F.substring(self._layout.column, 1, 7)
+
+        def read(start: date | None = None, end: date | None = None) -> DataFrame:
+            rows = select_slice(stored, start=start, end=end)
+            if self._layout.dated and (start or end):
+                rows = rows.where(month.between(str(start or date.min)[:7], str(end or date.max)[:7]))
+            return rows.select(*self.spec.columns)
 
-    def read(self) -> DataFrame:
-        """All rows, in the declared columns; none if the table was never written."""
-        return self._load(self._published).select(*self.spec.columns)
+        return read
 
-    def read_folders_of(self, rows: DataFrame) -> DataFrame:
+    def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the folders that ``rows`` belong in."""
-        name, stored = self._layout.column, self._load(self._published)
-        touched = rows.select(F.expr(self._layout.expression).alias(name)).distinct()
+        name, stored, touched = self._layout.column, self._load(self._published), self._folders_of(rows)
         named = [row[name] for row in touched.take(_MAX_NAMED_FOLDERS + 1)]
         if len(named) <= _MAX_NAMED_FOLDERS:
             return stored.where(F.col(name).isin(named)).select(*self.spec.columns)
@@ -74,62 +115,98 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(self._filed(rows), self._published, keep_others=False)
+        self.recover()
+        self._commit(rows, emptied=self._published.names("*=*"))
 
     def replace_folders(self, rows: DataFrame) -> None:
-        """Make ``rows``, which aren't read from this table, the whole content of the folders that they belong in."""
-        self._write(self._filed(rows), self._published, keep_others=True)
+        """Make ``rows`` the whole content of the folders that they belong in."""
+        self.recover()
+        self._commit(rows)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, which are unique by key, in place of any stored rows with their keys."""
-        self.merge(rows, partial(keyed.upsert, keys=self.spec.keys))
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Insert ``rows``, unique by key, in place of stored rows with their keys, and drop the ``removed`` keys."""
+        keys = list(self.spec.keys)
+        if removed is None:
+            self.merge(rows, partial(keyed.upsert, keys=keys))
+            return
+        self.recover()
+        outdated = rows.select(*keys).union(removed.select(*keys))
+        remaining = self.read_near(outdated).join(outdated, keys, "left_anti")
+        shrinking = {value for (value,) in self._folders_of(removed).collect()}
+        emptied = [name for name in self._published.names("*=*") if _value_of(name) in shrinking] if shrinking else []
+        self._commit(remaining.unionByName(rows.select(*self.spec.columns)), emptied)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert those of ``rows``, which are unique by key, whose key is free."""
         self.merge(rows, partial(keyed.insert_missing, keys=self.spec.keys))
 
-    def merge(self, rows: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
+    def merge(self, rows: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
         """Rewrite the folders that ``rows`` belong in as ``combine(stored rows, rows)``.
 
-        With a ``batch_id``, a repeat of the last merge is recognised and not applied again. That is
-        what a stream needs when ``combine`` adds up counts; without one, it must be safe to repeat.
+        ``rows`` are read more than once, so costly ones should be materialized. If they are a stream's ``batch``, a
+        repeat of its last one is recognised and not applied again; otherwise ``combine`` must be safe to repeat.
         """
-        if batch_id is None and not self._published.exists():
-            # A first load has no stored rows to lose.
-            self.replace_folders(combine(self.read(), rows.select(*self.spec.columns)))
-            return
         self.recover()
-        batch_marker = f"_BATCH_{batch_id}"
-        if batch_id is not None and self._staged.exists(batch_marker) and self._staged.exists(_READY):
-            return
-        rows = materialize(rows.select(*self.spec.columns))
-        self._write(self._filed(combine(self.read_folders_of(rows), rows)), self._staged, keep_others=False)
-        if batch_id is not None:
-            self._staged.mark(batch_marker)
-        self._staged.mark(_READY)
-        self._publish()
+        if batch is None or not self._published.exists(self._receipt(batch)):
+            rows = rows.select(*self.spec.columns)
+            stored = self.read_near(rows) if self._published.exists() else self.read()
+            self._commit(combine(stored, rows), batch=batch)
 
     def recover(self) -> None:
-        """Finish a merge that stopped after staging. A writer calls it before it builds on ``read``."""
-        if self._staged.exists(_READY) and not self._staged.exists(_PUBLISHED):
-            self._publish()
+        """Finish a change that stopped after staging. A writer calls it before it builds on ``read``."""
+        for change in self._staged.names():
+            if self._staged.exists(f"{change}/{_READY}"):
+                self._publish(change)
+
+    @staticmethod
+    def _receipt(batch: Batch) -> str:
+        return f"_stream-{batch.stream}/{batch.number}"
+
+    def _folders_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.expr(self._layout.expression).alias(self._layout.column)).distinct()
 
-    def _publish(self) -> None:
-        self._write(self._load(self._staged), self._published, keep_others=True)
-        self._staged.mark(_PUBLISHED)
+    def _commit(self, rows: DataFrame, emptied: Collection[str] = (), batch: Batch | None = None) -> None:
+        """Replace the folders that ``rows`` belong in, and drop those of ``emptied`` that get no rows."""
+        if not (self._published.exists() or self._check_key or batch):
+            # A first load has no stored rows to lose.
+            self._write(rows, self._published)
+            return
+        change = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        staged = self._staged.inside(change)
+        self._write(rows, staged)
+        if self._check_key and (repeated := keyed.repeated_keys(self._load(staged), self.spec.keys).first()):
+            raise keyed.DuplicateKeyError(f"{self._published.root} would hold a key more than once: {repeated}")
+        staged.mark_all(f"{_EMPTIED}/{name}" for name in set(emptied).difference(staged.names()))
+        if batch:
+            staged.mark(self._receipt(batch))
+        staged.mark(_READY)
+        self._publish(change)
+
+    def _publish(self, change: str) -> None:
+        staged, superseded = self._staged.inside(change), self._published.inside(f"_superseded/{change}")
+        new = {*staged.names("*=*"), *staged.names("_stream-*")}
+
+        def swap(name: str) -> None:
+            if self._published.exists(name):
+                self._published.hand_over(name, superseded)
+            if name in new:
+                staged.hand_over(name, self._published)
+
+        side_by_side(swap, new.union(staged.inside(_EMPTIED).names()))
+        self._staged.hand_over(change, superseded.inside("_markers"))
 
     def _load(self, folder: Folder) -> DataFrame:
         name = self._layout.column
+        if folder.count("*=*") != folder.count(f"{name}=*"):
+            raise ValueError(f"{folder.root} isn't filed by {name}. Open it with its own layout, or rebuild it.")
         fields = [field for field in self.spec.schema if field.name != name]
         return with_empty_names(folder.read("parquet", StructType([*fields, StructField(name, StringType())])), name)
 
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their folder column, gathered by folder and sorted by key."""
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        """Write ``rows`` to a new folder, gathered by subfolder and sorted by key."""
         name = self._layout.column
         filed = rows.select(*self.spec.columns).withColumn(name, F.expr(self._layout.expression))
         # Unlike rebalancing, repartitioning costs nothing where the rows already lie that way.
         gathered = filed.repartition(name) if self._layout.bounded else filed.hint("rebalance", name)
-        return gathered.sortWithinPartitions(name, *(key for key in self.spec.keys if key != name))
-
-    def _write(self, filed: DataFrame, folder: Folder, *, keep_others: bool) -> None:
-        folder.write(filed, "parquet", [self._layout.column], keep_others=keep_others, compression="snappy")
+        ordered = gathered.sortWithinPartitions(name, *(key for key in self.spec.keys if key != name))
+        folder.write(ordered, "parquet", [name], keep_others=True, compression="snappy")

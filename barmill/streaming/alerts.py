@@ -1,89 +1,110 @@
 """Volume alerts, raised as runs arrive and judged by what each run knew.
 
-Spark's state store keeps each ticker's known volumes and the days already alerted, which is one entry
-per calendar day. With the file sink's log that makes every alert appear exactly once, across restarts.
+Every version of a bar has to be judged, so a ticker's rows can't be reduced first. Instead they are cut into spans of
+whole runs. A span needs only the bars that were known at its start, one per day, so all spans are judged side by side.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barmill import schemas
 from barmill.functions.indicators import volume_ratio
+from barmill.operators.bars import latest_versions
+from barmill.operators.keyed import insert_missing
 from barmill.operators.kpis import VOLUME_BARS
-from barmill.streaming.batches import stream_writer
+from barmill.operators.skew import HARMLESS_ROWS, spread
+from barmill.schemas import BAR_KEY
+from barmill.session import materialize
+from barmill.sources.parquet_table import Batch, ParquetTable
+from barmill.streaming.batches import start_merging
 
-# One version of a bar. Days and runs count from 1970.
-_VERSION = np.dtype([("day", "<i4"), ("run", "<i4"), ("volume", "<i8")])
-_STATE = "known binary, alerted binary"
-_ALERT = "ticker string, day int, run int, volume bigint, avg_volume_30d bigint"
+_SPIKES = "ticker string, date date, run_date date, volume bigint, avg_volume_30d bigint"
 _HALF = 2**32
+_SPANS_PER_CALL = 256
 
 
-def _averages_as_known(versions: np.ndarray, judged: np.ndarray) -> np.ndarray:
+def _averages_as_known(
+    days: np.ndarray, first_days: np.ndarray, runs: np.ndarray, volumes: np.ndarray, judged: np.ndarray
+) -> np.ndarray:
     """For the ``judged`` places in the sorted versions, the rounded mean volume of the last 30 bars of their run.
 
-    All of them walk back together, a day at a time, and look up the day's latest version that isn't
-    newer than themselves. Volumes are summed in two halves that can't overflow.
+    Days are numbered through all spans, and ``first_days`` has the first of each version's span. All versions walk
+    back together, a day at a time, and look up the day's latest version that isn't newer than themselves. Volumes are
+    summed in two halves that can't overflow.
     """
-    day_number = np.unique(versions["day"], return_inverse=True)[1]
-    keys = day_number * _HALF + versions["run"]
-    halves = np.stack(np.divmod(versions["volume"], _HALF))
+    keys = days * _HALF + runs
+    halves = np.stack(np.divmod(volumes, _HALF))
     sums, counts = halves[:, judged], np.ones(len(judged), np.int64)
-    walking, back = np.flatnonzero(day_number[judged] > 0), 1
+    reach = days - first_days
+    walking, back = np.flatnonzero(reach[judged] > 0), 1
     while len(walking):
         own = judged[walking]
         found = np.searchsorted(keys, keys[own] - back * _HALF, side="right") - 1
-        was_known = day_number[found] == day_number[own] - back
+        was_known = days[found] == days[own] - back
         sums[:, walking] += halves[:, found] * was_known
         counts[walking] += was_known
-        walking, back = walking[(counts[walking] < VOLUME_BARS) & (day_number[own] > back)], back + 1
+        walking, back = walking[(counts[walking] < VOLUME_BARS) & (reach[own] > back)], back + 1
     leading, remainder = np.divmod(sums[0], counts)
     return leading * _HALF + (2 * (remainder * _HALF + sums[1]) + counts) // (2 * counts)
 
 
-def _judge_ticker(key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Judge a ticker's arrived versions, remember the latest of each day, and give out the new alerts."""
-    known_bytes, alerted_bytes = state.get if state.exists else (b"", b"")
-    known, alerted = np.frombuffer(known_bytes, _VERSION), np.frombuffer(alerted_bytes, "<i4")
-    arrived = [np.rec.fromarrays([batch[name] for name in _VERSION.names], dtype=_VERSION) for batch in batches]
-    unsorted = np.concatenate([known, *arrived])
-    order = np.lexsort((unsorted["run"], unsorted["day"]))
-    versions, judged = unsorted[order], np.flatnonzero(order >= len(known))
-    is_latest = np.append(np.diff(versions["day"]) != 0, True)
+def _judge_spans(rows: pa.Table) -> pa.Table:
+    """The new versions in whole spans that were spikes."""
+    rows = rows.sort_by([(name, "ascending") for name in ("ticker", "span", "date", "run_date")])
+    tickers = rows["ticker"].combine_chunks().dictionary_encode().indices
+    dates, runs = (rows[name].cast(pa.int32()).to_numpy() for name in ("date", "run_date"))
+    opens_span = np.append(True, (np.diff(tickers) != 0) | (np.diff(rows["span"]) != 0))
+    days = np.cumsum(opens_span | np.append(True, np.diff(dates) != 0))
+    volumes, judged = rows["volume"].to_numpy(), np.flatnonzero(rows["is_new"])
+    averages = _averages_as_known(days, np.maximum.accumulate(days * opens_span), runs, volumes, judged)
+    versions = rows.select([*BAR_KEY, "run_date", "volume"]).take(judged)
+    return versions.append_column("avg_volume_30d", pa.array(averages)).filter(volumes[judged] - averages > averages)
 
-    rows, averages = versions[judged], _averages_as_known(versions, judged)
-    spikes = np.flatnonzero((rows["volume"] - averages > averages) & ~np.isin(rows["day"], alerted))
-    days, earliest = np.unique(rows["day"][spikes], return_index=True)
-    state.update((versions[is_latest].tobytes(), np.concatenate([alerted, days]).tobytes()))
-    if len(days):
-        raised = spikes[earliest]
-        columns = {name: rows[name][raised] for name in _VERSION.names}
-        yield pd.DataFrame({"ticker": key[0], **columns, "avg_volume_30d": averages[raised]})
+
+def in_spans(arrived: DataFrame, known: DataFrame, span_rows: int = HARMLESS_ROWS) -> DataFrame:
+    """The ``arrived`` versions with their ``span`` and ``is_new``, and for each span those known before it."""
+    so_far = F.sum("count").over(Window.partitionBy("ticker").orderBy("run_date"))
+    span = F.floor((so_far - F.col("count")) / span_rows)
+    runs = arrived.groupBy("ticker", "run_date").count().withColumn("span", span)
+    new = materialize(arrived.join(runs.drop("count").hint("merge"), ["ticker", "run_date"]))
+    spans = new.groupBy("ticker").agg(F.max("span").alias("last_span"))
+    # A day's version is known from the span after its own through the span that brings the next.
+    closing = latest_versions(new.unionByName(known.withColumn("span", F.lit(-1))), ["date", "span"])
+    following = F.lead("span").over(Window.partitionBy(*BAR_KEY).orderBy("span"))
+    lasting = closing.join(spans, "ticker").withColumn("until", F.coalesce(following, "last_span"))
+    carried = lasting.where("span < until").withColumn("span", F.explode(F.expr("sequence(span + 1, until)")))
+    return new.withColumn("is_new", F.lit(True)).union(carried.select(*new.columns, F.lit(False)))
+
+
+def first_spikes(arrived: DataFrame, known: DataFrame, span_rows: int = HARMLESS_ROWS) -> DataFrame:
+    """Per bar, the earliest ``arrived`` version that was a spike. ``known`` has the current bars of earlier runs."""
+    rows, tickers = arrived.agg(F.count("*"), F.approx_count_distinct("ticker")).first()
+    calls = math.ceil(rows / span_rows + tickers / _SPANS_PER_CALL) or 1
+    dealt = in_spans(arrived, known, span_rows).withColumn("call", F.pmod(F.xxhash64("ticker", "span"), F.lit(calls)))
+    spikes = spread(dealt, "call").groupBy("call").applyInArrow(_judge_spans, _SPIKES)
+    earliest = (F.min_by(name, "run_date").alias(name) for name in ("run_date", "volume", "avg_volume_30d"))
+    alerts = spikes.groupBy(*BAR_KEY).agg(*earliest)
+    return alerts.withColumn("volume_ratio", volume_ratio(F.col("volume"), F.col("avg_volume_30d")))
 
 
 def raise_spike_alerts(
-    cleaned: DataFrame, log_folder: str, checkpoint: str, every: str | None = None
+    cleaned: DataFrame, alerts: ParquetTable, volumes: ParquetTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append to a Parquet log the first version of each bar that was a volume spike when its run stored it.
+    """Add to ``alerts`` the first version of each bar that was a volume spike when its run stored it.
 
-    ``cleaned`` is a stream of Silver rows that delivers whole runs in the order of their dates. A ticker's
-    rows of one batch, at most one per day and run, are judged in one task.
+    ``cleaned`` is a stream of Silver rows that delivers whole runs in the order of their dates. ``volumes`` keeps what
+    is known so far. It is written last, so a batch that comes again is either passed over or judged as before.
     """
-    numbered = cleaned.selectExpr("ticker", "unix_date(date) AS day", "unix_date(run_date) AS run", "volume")
-    alerts = numbered.groupBy("ticker").applyInPandasWithState(
-        _judge_ticker, _ALERT, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    dated = alerts.withColumns(
-        {
-            "date": F.date_from_unix_date("day"),
-            "run_date": F.date_from_unix_date("run"),
-            "volume_ratio": volume_ratio(F.col("volume"), F.col("avg_volume_30d")),
-        }
-    )
-    return stream_writer(dated.select(*schemas.SPIKE_ALERTS.names), checkpoint, every).start(log_folder, "parquet")
+
+    def merge_batch(rows: DataFrame, batch: Batch) -> None:
+        volumes.recover()
+        alerts.merge(materialize(first_spikes(rows, volumes.read())), partial(insert_missing, keys=BAR_KEY), batch)
+        volumes.merge(rows, lambda stored, new: latest_versions(stored.unionByName(new)))
+
+    return start_merging(cleaned.select(*schemas.KNOWN_VOLUMES.columns), merge_batch, checkpoint, every)

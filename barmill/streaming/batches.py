@@ -3,20 +3,27 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from barmill.sources.parquet_table import Batch
 
-def stream_writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that resumes from ``checkpoint``.
-
-    It handles what has arrived and stops; with an interval such as ``every="1 minute"`` it keeps running.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+# Spark sets this property, to the id that a checkpoint keeps for life, in the thread that handles a batch.
+_STREAM_ID = "sql.streaming.queryId"
 
 
 def start_merging(
-    stream: DataFrame, merge_batch: Callable[[DataFrame, int], None], checkpoint: str, every: str | None
+    stream: DataFrame, merge_batch: Callable[[DataFrame, Batch], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Call ``merge_batch`` with each batch and its number. After a stop the last batch may come again."""
-    return stream_writer(stream, checkpoint, every).foreachBatch(merge_batch).start()
+    """Call ``merge_batch`` with each batch, resuming from ``checkpoint``. After a stop the last batch may come again.
+
+    The stream handles what has arrived and stops; with an interval such as ``every="1 minute"`` it keeps running.
+    """
+
+    def merge(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty(_STREAM_ID)
+        if not stream_id:
+            raise RuntimeError("Spark didn't name the stream, so a repeated batch couldn't be told from a new one.")
+        merge_batch(rows, Batch(stream_id, number))
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(merge).start()

@@ -5,6 +5,8 @@ state instead. Every merge keeps the greatest row of a key under a fixed order,
 arrival nor a repeated batch changes the result.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,8 @@ from barmill.operators.incremental import recompute_after
 from barmill.operators.keyed import greatest_per_key
 from barmill.operators.kpis import rounded_change_pct
 from barmill.schemas import BAR_KEY, BAR_VALUES
-from barmill.sources.parquet_table import ParquetTable
+from barmill.session import materialize
+from barmill.sources.parquet_table import Batch, ParquetTable
 from barmill.streaming.batches import start_merging
 
 _QUOTE_ORDER = ("run_date", "ingest_ts", "close", "volume")
@@ -29,8 +32,8 @@ def keep_silver_current(
 ) -> StreamingQuery:
     """Clean a stream of raw rows into a table that holds the newest valid row of every bar."""
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
-        silver.merge(_newest_rows(batch), lambda stored, new: _newest_rows(stored.unionByName(new)))
+    def merge_batch(batch: DataFrame, _: Batch) -> None:
+        silver.merge(materialize(_newest_rows(batch)), lambda stored, new: _newest_rows(stored.unionByName(new)))
 
     return start_merging(valid_rows(raw), merge_batch, checkpoint, every)
 
@@ -44,10 +47,14 @@ def keep_gold_current(
     """
     columns = (*BAR_KEY, *BAR_VALUES, "run_date")
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
+    def merge_batch(batch: DataFrame, _: Batch) -> None:
         gold.recover()
-        history = gold.read().select(*columns).unionByName(batch.select(*columns))
-        gold.upsert(recompute_after(history, batch))
+        stored = gold.snapshot()
+
+        def history(start: date | None = None) -> DataFrame:
+            return stored(start).select(*columns).unionByName(batch.select(*columns))
+
+        gold.upsert(materialize(recompute_after(history(), batch, read_from=history)))
 
     return start_merging(cleaned, merge_batch, checkpoint, every)
 
@@ -81,7 +88,7 @@ def keep_board_current(
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         return _board_rows(stored.unionByName(new).select("ticker", F.inline("quotes")))
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
-        board.merge(_board_rows(batch), combine)
+    def merge_batch(batch: DataFrame, _: Batch) -> None:
+        board.merge(materialize(_board_rows(batch)), combine)
 
     return start_merging(valid_rows(raw).where("date <= run_date"), merge_batch, checkpoint, every)

@@ -4,31 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barmill import schemas
-from barmill.sources.folders import Folder
 from barmill.sources.parquet_table import ParquetTable, by_month, by_ticker_hash
 from barmill.streaming import alerts, layers, monitors
 
-_TICKER_BUCKETS = 8
-
 
 class LiveTables:
     """Each ``feed_`` method starts the job that keeps one table current from the given stream.
 
     A job stops once it has handled all that has arrived, unless ``every`` gives it an interval to run at.
+    A batch rewrites only the folders that it touches. More ``ticker_buckets`` make these smaller; their number is fixed
+    once a table is written.
     """
 
-    def __init__(self, spark: SparkSession, root: str, every: str | None = None):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, root: str, every: str | None = None, ticker_buckets: int = 1):
         self._root = root
         self._every = every
-        by_ticker, by_hour_month = by_ticker_hash(_TICKER_BUCKETS), by_month("window_start")
-        self.silver = ParquetTable(spark, f"{root}/silver", schemas.CURRENT_SILVER, by_month())
-        self.gold = ParquetTable(spark, f"{root}/gold", schemas.LIVE_GOLD, by_month())
+        by_ticker, by_hour_month = by_ticker_hash(ticker_buckets), by_month("window_start")
+        by_date = by_month(ticker_buckets=ticker_buckets)
+        self.silver = ParquetTable(spark, f"{root}/silver", schemas.CURRENT_SILVER, by_date)
+        self.gold = ParquetTable(spark, f"{root}/gold", schemas.LIVE_GOLD, by_date)
         self.board = ParquetTable(spark, f"{root}/board", schemas.PRICE_BOARD, by_ticker)
         self.incidents = ParquetTable(spark, f"{root}/incidents", schemas.INCIDENTS, by_ticker)
         self.hours = ParquetTable(spark, f"{root}/hours", schemas.FEED_HOURS, by_hour_month)
         self._tallies = ParquetTable(spark, f"{root}/tallies", schemas.FEED_TALLIES, by_hour_month)
-        self._alerts = Folder(spark, f"{root}/alerts")
+        self._alerts = ParquetTable(spark, f"{root}/alerts", schemas.SPIKE_ALERTS, by_date)
+        self._volumes = ParquetTable(spark, f"{root}/volumes", schemas.KNOWN_VOLUMES, by_date)
 
     def feed_silver(self, raw: DataFrame) -> StreamingQuery:
         """Upsert cleaned raw rows into ``silver``."""
@@ -52,11 +52,11 @@ class LiveTables:
 
     def feed_alerts(self, cleaned: DataFrame) -> StreamingQuery:
         """Append the volume spikes among Silver rows to the log of alerts."""
-        return alerts.raise_spike_alerts(cleaned, self._alerts.root, self._checkpoint("alerts"), self._every)
+        return alerts.raise_spike_alerts(cleaned, self._alerts, self._volumes, self._checkpoint("alerts"), self._every)
 
     def read_alerts(self) -> DataFrame:
         """The log of volume alerts."""
-        return self._alerts.read("parquet", schemas.SPIKE_ALERTS)
+        return self._alerts.read()
 
     def _checkpoint(self, table: str) -> str:
         return f"{self._root}/checkpoints/{table}"

@@ -1,6 +1,6 @@
 """Streams that watch the feed: hourly counts of raw rows, and incidents of failed provider calls.
 
-Both add to stored counts, so their merges carry the batch number and a repeated batch is passed over.
+Both add to stored counts, so their merges name the stream and its batch, and a repeated batch is passed over.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +11,7 @@ from barmill.functions.clock import HOUR, MINUTE, from_micros, slot_start, to_mi
 from barmill.functions.parsing import to_fetch_time
 from barmill.operators.cleaning import is_valid, typed
 from barmill.session import materialize
-from barmill.sources.parquet_table import ParquetTable
+from barmill.sources.parquet_table import Batch, ParquetTable
 from barmill.streaming.batches import start_merging
 
 INCIDENT_GAP = 10 * MINUTE
@@ -49,11 +49,11 @@ def watch_feed_hours(
     """
     keys = tallies.spec.keys
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def merge_batch(batch: DataFrame, batch_id: Batch) -> None:
         counted = materialize(_added_up(batch, *keys)).where(F.isnotnull("window_start"))
         tallies.merge(counted, lambda stored, new: _added_up(stored.unionByName(new), *keys), batch_id)
         tickers = F.count_if(F.col("ticker") != _NO_TICKER)
-        hours.replace_folders(_added_up(tallies.read_folders_of(counted), "window_start", tickers=tickers))
+        hours.replace_folders(_added_up(tallies.read_near(counted), "window_start", tickers=tickers))
 
     return start_merging(_tally_marks(raw), merge_batch, checkpoint, every)
 
@@ -91,7 +91,7 @@ def watch_incidents(
         (F.col("attempt") >= LAST_ATTEMPT).alias("retries_exhausted"),
     )
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def merge_batch(batch: DataFrame, batch_id: Batch) -> None:
         # Failures within one ten-minute slot always belong together, so a ticker that fails without
         # pause still brings only six rows an hour to its window.
         slots = _fused(batch, slot_start(to_micros(F.col("first_failure")), INCIDENT_GAP))

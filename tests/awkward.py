@@ -4,6 +4,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
+from barmill import schemas
 from barmill.analytics.queries import DEFAULT_BENCHMARK
 from tests.building import START, bar, day, raw, response
 
@@ -127,6 +128,26 @@ def _drawn(rng: random.Random, count: int, id_column: str, **choices: list) -> l
     return [{id_column: key, **{name: rng.choice(values) for name, values in choices.items()}} for key in ids]
 
 
+def _stored_tables(rng: random.Random) -> dict[str, list[dict]]:
+    """Gold with values at the limits of the serving table, and that table with lost, added and edited rows."""
+    numbers = [2.5, -0.0, 0.0, 1.23455, 1.2346, None, math.nan, 9999.99994] * 5 + [-9999.99995, math.inf]
+    choices = {name: numbers for name in schemas.GOLD.columns if name.endswith(("_pct", "_50", "_200"))} | {
+        "close": [7.00005, 7.0001, 7.0, 999_999.99994] * 3 + [999_999.99995],
+        "volume": [0, 5, 2**40],
+        "avg_volume_30d": [None, 0, 8, 8],
+        "ma_signal": [None, "bullish", "BULLISH", "bullish "],
+        "volume_spike": [None, False, True, True],
+    }
+    gold, serving = [], []
+    for ticker in [*ODD_TICKERS, "HALT", "ONE"]:
+        for age in (0, 1, 30, 31, 90, 91, 223, 366, 367):
+            row = {"ticker": ticker, "date": day(LAST - age), **{name: rng.choice(choices[name]) for name in choices}}
+            edits = {name: rng.choice(choices[name]) for name in rng.sample(list(choices), 2)}
+            gold += [row] * (rng.random() < 0.9)
+            serving += [row | edits] * (rng.random() < 0.75)
+    return {"stored_gold": gold, "stored_serving": serving}
+
+
 def tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     some_days = [None, day(-9), day(100), day(200), day(201), day(LAST), day(LAST + 1)]
@@ -164,4 +185,5 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             start_date=some_days,
             end_date=some_days,
         ),
+        **_stored_tables(rng),
     }

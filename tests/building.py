@@ -23,6 +23,8 @@ _TABLES = {
     "fund_actions": schemas.FUND_ACTIONS,
     "manual_entries": schemas.MANUAL_ENTRIES,
     "chart_requests": schemas.CHART_REQUESTS,
+    "stored_gold": schemas.GOLD.schema,
+    "stored_serving": schemas.DUMPED_SERVING,
 }
 
 

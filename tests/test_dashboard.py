@@ -7,8 +7,9 @@ import pytest
 from barmill import schemas
 from barmill.dashboard import charts, queries
 from barmill.dashboard.refresh import refresh_dashboard
+from barmill.dashboard.served import read_chart
 from barmill.sources.parquet_table import BY_TICKER, ParquetTable
-from tests.building import column, day, frame
+from tests.building import bar, column, day, frame
 
 
 @pytest.mark.parametrize(
@@ -52,3 +53,14 @@ def test_refresh_replaces_charts_and_reports_empty_ones(spark, tmp_path):
     assert summary["return_heatmap"] == (0, 0, None, None)
     assert summary["price_history"] == (2, 1, day(0), day(5))
     assert summary["latest_prices"] == (1, 1, day(5), day(5))
+
+
+def test_one_chart_under_a_filter_has_its_own_columns_and_order(spark, tmp_path):
+    stored = [("A", 3, 1.0), ("A", 4, 2.0), ("A", 5, 3.0), ("B", 5, 4.0), ("C", 5, 5.0), ("IDLE", 4, 6.0)]
+    rows = [bar(name, at, value, monthly_return_pct=value) for name, at, value in stored]
+    table = ParquetTable(spark, tmp_path / "serving", schemas.GOLD, BY_TICKER)
+    table.replace(frame(spark, schemas.GOLD.schema, rows))
+    ranking = read_chart(table.read, "monthly_return_ranking", day(6), ["A", "B", "IDLE"])
+    assert ranking.collect() == [("B", 4.0, 1), ("A", 3.0, 2)]
+    history = read_chart(table.read, "price_history", day(6), ["IDLE", "A"], day(4), day(4))
+    assert history.collect() == [(day(4), "A", 2.0, None, None), (day(4), "IDLE", 6.0, None, None)]

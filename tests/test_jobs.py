@@ -8,7 +8,7 @@ from barmill import cli, schemas
 from barmill.catalog import QUERIES
 from barmill.operators.bars import current_bars
 from barmill.operators.kpis import gold_rows
-from barmill.plans import gold, runs, serving, silver
+from barmill.plans import gold, runs, serving, silver, upserts
 from barmill.plans.ingest import IngestReport, ingest
 from barmill.sources.jdbc_table import JdbcTable
 from barmill.sources.lake import Lake
@@ -106,6 +106,25 @@ def test_updates_keep_gold_equal_to_a_rebuild(spark, lake):
     assert_same_rows(lake.serving.read(), lake.gold.read())
 
 
+def test_an_upserting_rerun_that_stops_half_way_still_equals_the_daily_run(spark, lake, feed, monkeypatch):
+    # An earlier attempt stored two bars that the rerun lacks, and the rerun's bar of A overflows a percentage.
+    stored = [bar("A", 2, 0.01), bar("A", 3, 0.02), bar("B", 0, 5), bar("B", 0, 6, run=3), bar("GONE", 3)]
+    lake.silver.replace_runs(frame(spark, schemas.SILVER, stored))
+    gold.rebuild_gold(lake.silver.read(), day(3), lake.gold, lake.serving)
+    serving.refresh_serving(lake.silver.read(), day(3), lake.declared_serving)
+    calls = feed[0].union(frame(spark, schemas.RESPONSES, [response(8, "B", 3, quote_body(3, 7))])), feed[1]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(lake.serving, "upsert", lambda *_, **__: fail())
+        upserts.run_upserting(lake, *calls, day(3), day(3))
+    report = upserts.run_upserting(lake, *calls, day(3), day(3))
+    assert report == upserts.UpsertReport(inserted=1, updated=1, removed=2, refused=1)
+    assert list(map(float, column(lake.declared_serving.read(), "close", "ticker", "date"))) == [0.01, 5, 7]
+    assert_same_rows(lake.gold.read(), gold_rows(current_bars(lake.silver.read())))
+    assert_same_rows(lake.serving.read(), lake.gold.read())
+    with pytest.raises(ValueError, match="bars after"):
+        upserts.run_upserting(lake, *calls, day(1), day(1))
+
+
 def test_compaction_checks_what_it_stored(spark, lake, monkeypatch):
     read = lake.compacted.read
     monkeypatch.setattr(lake.compacted, "read", lambda: read().union(read()))
@@ -131,6 +150,8 @@ def test_a_query_leaves_the_serving_table_in_use_alone(spark, tmp_path, database
     serving.refresh_serving(frame(spark, schemas.SILVER, [bar("LIVE", 0)]), day(0), database_lake.declared_serving)
     trial = QUERIES["serving_table_refresh"](spark, write_dataset(tmp_path, silver_bars=[bar("TRIAL", 0)]))
     assert (column(trial, "ticker"), column(database_lake.declared_serving.read(), "ticker")) == (["TRIAL"], ["LIVE"])
+    catalog = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"
+    assert spark.read.jdbc(spark.conf.get("spark.barmill.jdbc.url"), catalog).collect() == [("FUND_KPIS_DECLARED",)]
 
 
 def test_serving_jobs_on_a_database(spark, database_lake):
@@ -162,6 +183,9 @@ def test_command_line_runs_the_stages_one_by_one(spark, tmp_path, capsys):
         f"serve --date {day(0)}",
         f"serve --upsert --date {day(1)} --entries {data}/manual_entries.parquet",
         f"serve --since {day(2)} --date {day(3)}",
+        f"run {feed} --upsert --date {day(4)}",
+        f"chart latest_prices --tickers A B --date {day(4)} --output {tmp_path}/chart",
+        "reconcile",
         "compact",
         "stream board",
         f"dashboard --date {day(3)}",
@@ -173,6 +197,8 @@ def test_command_line_runs_the_stages_one_by_one(spark, tmp_path, capsys):
         assert column(table.read(), "close", "ticker", "date") == [20, 11, 12, 5]
     assert column(spark.read.parquet(f"{tmp_path}/lake/live/board"), "latest_close", "ticker") == [12.0, 5.0]
     assert column(spark.read.parquet(f"{lake.charts_folder}/latest_prices"), "latest_close") == [12.0]
+    assert column(spark.read.parquet(f"{tmp_path}/chart"), "latest_close") == [12.0]
+    assert "agrees: 4, different: 0, missing: 0, refused: 0, extra: 0" in capsys.readouterr().out
     cli.main(["query", "ingest_run_summary", "--data", data], spark)
     assert "not_asked" in capsys.readouterr().out
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from barmill import schemas
 from barmill.operators.bars import current_bars
-from barmill.operators.incremental import recompute_after, recompute_for_run
+from barmill.operators.incremental import bars_since, recompute_after, recompute_for_run
 from barmill.operators.kpis import gold_rows
 from tests.building import bar, column, day, frame, series
 from tests.comparing import assert_same_rows
@@ -87,7 +87,7 @@ def test_recomputing_from_a_date_equals_the_full_computation(spark):
 
 @pytest.mark.parametrize("few_tickers", [True, False])
 def test_recomputing_reaches_as_far_back_as_each_ticker_needs(spark, monkeypatch, few_tickers):
-    monkeypatch.setattr("barmill.operators.incremental.fits_broadcast", lambda _: few_tickers)
+    monkeypatch.setattr("barmill.operators.incremental.BROADCAST_ROWS", 100 if few_tickers else 0)
     rng = random.Random(2)
     days = {
         "DAILY": range(700),
@@ -100,3 +100,19 @@ def test_recomputing_reaches_as_far_back_as_each_ticker_needs(spark, monkeypatch
     history = frame(spark, schemas.SILVER, [*stored, *restated, bar("DAILY", 701, run=700), bar("IDLE", 699)])
     recomputed = recompute_for_run(history, day(700)).select(*schemas.GOLD.columns)
     assert_same_rows(recomputed, gold_rows(current_bars(history)).where(f"date = '{day(700)}'"))
+
+
+@pytest.mark.parametrize("named_tickers", [0, 10])
+def test_recent_bars_drop_old_rows_only_of_tickers_that_can_spare_them(spark, monkeypatch, named_tickers):
+    monkeypatch.setattr("barmill.operators.incremental._MAX_NAMED_TICKERS", named_tickers)
+    days = {"DAILY": range(701), "SPARSE": range(0, 701, 10), "RETURNED": [1, 2, 700], "CLOSED": range(100)}
+    history = frame(spark, schemas.SILVER, [bar(ticker, at, 1 + at) for ticker in days for at in days[ticker]])
+    recent = bars_since(history, day(700), look_back_bars=30)
+    assert dict(recent.groupBy("ticker").count().collect()) == {"DAILY": 61, "SPARSE": 71, "RETURNED": 3}
+    today = gold_rows(recent).where(f"date = '{day(700)}'").select("ticker", "daily_return_pct", "monthly_return_pct")
+    expected = [("DAILY", 0.1429, 4.4709), ("RETURNED", 23266.6667, None), ("SPARSE", 1.4472, 74.813)]
+    assert sorted(today.collect()) == expected
+
+
+def test_a_mean_with_an_absurd_close_is_still_rounded_to_the_cent(spark):
+    assert gold(spark, series("A", [1e13, 1, 1]))[-1].ma_50 == 3333333333334.0

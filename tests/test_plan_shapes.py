@@ -7,11 +7,13 @@ import pytest
 from barmill import schemas
 from barmill.analytics.market import top_movers
 from barmill.dashboard import queries as dashboard
+from barmill.dashboard.served import read_chart
 from barmill.dataset import Dataset
 from barmill.operators.bars import current_bars
 from barmill.operators.cleaning import clean
 from barmill.operators.filters import through
 from barmill.operators.kpis import gold_rows
+from barmill.sources.parquet_table import ParquetTable, by_month
 from barmill.sources.run_store import RunStore
 from tests.building import bar, day, frame
 
@@ -64,3 +66,16 @@ def test_a_filter_on_the_run_date_prunes_folders(spark, tmp_path, plan_of):
     silver = RunStore(spark, tmp_path)
     silver.replace_runs(frame(spark, schemas.SILVER, [bar("A", 0), bar("A", 1)]))
     assert re.search(r"PartitionFilters: .*make_date", plan_of(silver.read().where(f"run_date = '{day(1)}'")))
+
+
+def test_a_short_chart_scans_only_recent_dates_or_named_tickers(spark, sample_dir, plan_of):
+    pushed = re.findall(r"PushedFilters: .*", plan_of(dashboard.signal_summary(spark, sample_dir)))
+    narrowing = r"GreaterThanOrEqual\(date,|(?<!Not\()(In|EqualTo)\(ticker"
+    assert pushed and all(re.search(narrowing, filters) for filters in pushed)
+
+
+def test_a_stored_chart_opens_only_its_own_months(spark, tmp_path, plan_of):
+    gold = ParquetTable(spark, tmp_path / "gold", schemas.GOLD, by_month())
+    gold.replace(frame(spark, schemas.GOLD.schema, [bar("A", 0), bar("A", 100)]))
+    plan = plan_of(read_chart(gold.read, "return_heatmap", day(100)))
+    assert re.search(r"PartitionFilters: .*month#.* >= 2023-03.* <= 2023-04", plan)

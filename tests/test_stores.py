@@ -13,18 +13,21 @@ from barmill import schemas
 from barmill.operators.answers import answer_rows, settle_calls
 from barmill.operators.cleaning import clean
 from barmill.operators.foreign_bars import as_raw_rows
+from barmill.operators.keyed import DuplicateKeyError
 from barmill.sources import parquet_table
 from barmill.sources.bronze import BronzeStore
 from barmill.sources.dropped_files import read_dropped_files
+from barmill.sources.folders import Folder
 from barmill.sources.jdbc_table import JdbcTable
-from barmill.sources.parquet_table import BY_TICKER, ParquetTable, by_month, by_ticker_hash
+from barmill.sources.parquet_table import BY_TICKER, Batch, ParquetTable, by_month, by_ticker_hash
 from barmill.sources.run_store import RunStore
 from tests.building import bar, column, day, frame, raw
 from tests.comparing import assert_same_rows
 
 
 def files(folder, pattern="*.parquet") -> set[str]:
-    return {str(path.relative_to(folder)) for path in folder.rglob(pattern) if "_staged" not in path.parts}
+    """The files that a reader sees."""
+    return {name for path in folder.rglob(pattern) if not (name := str(path.relative_to(folder))).startswith("_")}
 
 
 @pytest.mark.parametrize("by_ticker", [True, False])
@@ -141,6 +144,46 @@ def test_keyed_tables_replace_upsert_and_insert(spark, table):
     assert_same_rows(table.read(), rows(full, served("B", 40, "3"), served("B", 41, "4"), served("C", 0, "6")))
 
 
+def test_an_upsert_removes_keys_even_the_last_of_a_folder(spark, table):
+    def rows(*values):
+        return frame(spark, schemas.SERVING.schema, values)
+
+    gone = [served("A/B=%41", 0, "1"), served("", 40, "2"), served("C", 80, "3")]
+    table.replace(rows(*gone, served("C", 81, "4")))
+    table.upsert(rows(served("C", 120, "5")), removed=rows(*gone, served("NEVER", 0, "6")))
+    assert column(table.read(), "close", "date") == [4, 5]
+    assert column(table.read(day(82), day(120)), "close") == [5]
+
+
+def test_database_refuses_and_counts_text_that_it_would_have_to_cut(spark, tmp_path):
+    table = JdbcTable(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", "kpis", schemas.GOLD)
+    with pytest.raises(ValueError, match="2 rows"):
+        table.replace(frame(spark, schemas.GOLD.schema, [bar("x" * length, 0) for length in (4000, 4001, 9000)]))
+    assert table.read().count() == 0
+
+
+def test_a_failed_or_refused_load_leaves_the_old_rows(spark, tmp_path):
+    table = ParquetTable(spark, tmp_path / "table", schemas.SERVING, by_month(), check_key=True)
+    table.replace(frame(spark, schemas.SERVING.schema, [served("A", 0, "1")]))
+    twice = frame(spark, schemas.SERVING.schema, [served("B", 0, "1"), served("B", 0, "2")])
+    with pytest.raises(DuplicateKeyError):
+        table.replace(twice)
+    with pytest.raises(Exception, match="broken load"):
+        table.replace(twice.repartition(2).withColumn("ma_signal", F.raise_error(F.lit("broken load")).cast("string")))
+    table.recover()
+    assert column(table.read(), "ticker") == ["A"]
+
+
+def test_a_late_bar_rewrites_only_its_tickers_bucket(spark, tmp_path):
+    table = ParquetTable(spark, tmp_path, schemas.SERVING, by_month(ticker_buckets=4))
+    table.replace(frame(spark, schemas.SERVING.schema, [served(f"T{number}", 0, "1") for number in range(40)]))
+    before = files(tmp_path)
+    table.upsert(frame(spark, schemas.SERVING.schema, [served("T0", 1, "2")]))
+    assert (len(before), len(files(tmp_path) & before), table.read(day(0), day(1)).count()) == (4, 3, 41)
+    with pytest.raises(ValueError, match="own layout"):
+        ParquetTable(spark, tmp_path, schemas.SERVING, by_month(ticker_buckets=8)).read()
+
+
 def test_database_keeps_its_key_and_rolls_back_a_bad_load(spark, tmp_path):
     table = embedded_table(spark, tmp_path.name)
     table.replace(frame(spark, schemas.SERVING.schema, [served("A", 0, "1")] * 2))
@@ -168,14 +211,14 @@ def test_a_merge_that_stops_while_publishing_loses_and_repeats_nothing(spark, tm
     def add_one(stored, _):
         return stored.withColumn("close", (F.col("close") + 1).cast("decimal(10,4)"))
 
-    def stop_with_the_old_files_gone():
-        for name in files(tmp_path):
-            (tmp_path / name).unlink()
-        raise InterruptedError
+    def stop_with_the_old_files_gone(folder, name, target, move=Folder.hand_over):
+        move(folder, name, target)
+        if not files(tmp_path):
+            raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(table, "_publish", stop_with_the_old_files_gone)
-        table.merge(one, add_one, batch_id=1)
-    for batch_id in (1, 1, 2):
-        table.merge(one, add_one, batch_id)
+        patch.setattr(Folder, "hand_over", stop_with_the_old_files_gone)
+        table.merge(one, add_one, Batch("stream", 1))
+    for number in (1, 1, 2):
+        table.merge(one, add_one, Batch("stream", number))
     assert column(table.read(), "close") == [3]

@@ -1,14 +1,18 @@
 """The streams give the same tables whatever the order of arrival, and when a batch comes twice."""
 
+import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from barmill import schemas
 from barmill.dataset import Dataset
+from barmill.streaming.alerts import first_spikes, in_spans
 from barmill.streaming.batches import start_merging
 from barmill.streaming.live import LiveTables
+from barmill.streaming.monitors import watch_incidents
 from barmill.streaming.replay import replay
 from tests.building import bar, column, day, frame, response
 from tests.comparing import assert_same_rows, defined
@@ -66,6 +70,37 @@ def test_an_alert_is_neither_withdrawn_nor_repeated(spark, tmp_path):
     assert live.read_alerts().collect() == [("A", day(4), day(5), 60, 20, 3.0)]
 
 
+def test_a_much_restated_ticker_is_judged_in_many_spans_as_by_a_plain_loop(spark):
+    rng = random.Random(6)
+    keys = [("HOT", number, run) for run in range(60) for number in range(run + 1) if rng.random() < 0.5]
+    keys += [(f"T{fund}", number, number) for fund in range(30) for number in range(60)]
+    volumes = {key: rng.choice([10, 10, 11, 90]) for key in sorted(keys, key=lambda key: (key[2], key[1]))}
+    current, earlier, expected = {}, {}, {}
+    for (ticker, number, run), volume in volumes.items():
+        current.setdefault(ticker, {})[number] = volume
+        last = [value for at, value in sorted(current[ticker].items()) if at <= number][-30:]
+        average = (2 * sum(last) + len(last)) // (2 * len(last))
+        if run < 10:
+            earlier[ticker, number] = bar(ticker, number, volume=volume, run=run)
+        elif volume > 2 * average:
+            expected.setdefault((ticker, day(number)), (day(run), volume, average))
+
+    arrived = [bar(*key[:2], volume=volume, run=key[2]) for key, volume in volumes.items() if key[2] >= 10]
+    tables = [frame(spark, schemas.KNOWN_VOLUMES.schema, rows) for rows in (arrived, earlier.values())]
+    assert {row[:2]: row[2:5] for row in first_spikes(*tables, span_rows=100).collect()} == expected
+    sizes = column(in_spans(*tables, span_rows=100).where("ticker = 'HOT'").groupBy("span").count(), "count")
+    assert len(sizes) >= 8 and max(sizes) <= 100 + 2 * 60
+
+
+def test_the_first_batch_of_another_checkpoint_is_no_repeat(spark, tmp_path):
+    incidents = LiveTables(spark, str(tmp_path)).incidents
+    for ticker in "AB":
+        start = partial(watch_incidents, incidents=incidents, checkpoint=f"{tmp_path}/checkpoint-{ticker}")
+        failure = frame(spark, schemas.RESPONSES, [response(1, ticker, 0, None, error="")])
+        deliver([failure], f"{tmp_path}/inbox-{ticker}", start)
+    assert column(incidents.read(), "ticker", "ticker") == ["A", "B"]
+
+
 def test_a_late_failure_joins_two_incidents(spark, tmp_path):
     noon = datetime(2023, 1, 2, 12)
     live = LiveTables(spark, str(tmp_path))
