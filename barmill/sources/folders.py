@@ -4,6 +4,7 @@ Tables here can have very many small subfolders, which cost by their number and
 Spark's defaults assume the opposite, so a few of them are changed while a folder is read or written.
 """
 
+import copy
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
@@ -44,8 +45,10 @@ class Folder:
         return f"{self.root}/{name}"
 
     def inside(self, name: str) -> "Folder":
-        """The subfolder ``name``."""
-        return Folder(self._spark, self.path(name))
+        """The subfolder ``name``. It shares this folder's connection to the file system, if one is open."""
+        inner = copy.copy(self)
+        inner.root = self.path(name)
+        return inner
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or ``name`` inside it, exists."""
