@@ -85,8 +85,8 @@ def pack_documents(
     about ``shard_bytes`` of text. ``steps_per_piece`` limits the search for a better packing, never what is packed.
 
     A null or empty text is the end id alone, and the pieces of a very long one spread over all shards. Each row is
-    packed, whether its id is null or repeated. Ties in length go by id, so the result doesn't depend on partitioning.
-    No rows give no rows. Other columns are ignored.
+    packed, whether its id is null or repeated; rows equal in id and text share a shard. Ties in length go by id, so the
+    result doesn't depend on partitioning. No rows give no rows. Other columns are ignored.
     """
     row_bytes = 64
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + row_bytes)).first()[0]
