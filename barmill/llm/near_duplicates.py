@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.arrays import binary_column, in_slices, list_column
@@ -50,8 +50,8 @@ def _table_keys(signatures: DataFrame, banding: Banding) -> DataFrame:
     repeated = halves.groupBy("half").agg(F.count("*").alias("uses")).where("uses > 1")
     shared = look_up(halves, repeated, "half", "uses").where("uses IS NOT NULL")
     collections = shared.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("is_left"), F.col("half"))).alias("lefts"),
-        F.collect_list(F.when(~F.col("is_left"), F.col("half"))).alias("rights"),
+        F.collect_set(F.when(F.col("is_left"), F.col("half"))).alias("lefts"),
+        F.collect_set(F.when(~F.col("is_left"), F.col("half"))).alias("rights"),
     )
     paired = settle(collections.where("size(lefts) * size(rights) > 0"), _DOCUMENTS_PER_TASK)
     lefts = paired.withColumn("left", F.explode("lefts"))
@@ -65,9 +65,14 @@ def _bucket_members(keys: DataFrame) -> DataFrame:
     return members.groupBy("pivot", "doc_id").agg(F.count("*").alias("buckets"))
 
 
+def _most_frequent(value: str, count: str) -> Column:
+    """Aggregate: the ``value`` with the greatest ``count``. A hash breaks ties, since a pair would need a sort."""
+    return F.max_by(value, F.col(count) + F.hash(value) / 2**32)
+
+
 def _likeliest_pairs(members: DataFrame) -> DataFrame:
     """Groups that compare each document with the pivot that it meets most often."""
-    likeliest = F.max_by("pivot", F.struct("buckets", F.bitwise_not("pivot")))
+    likeliest = _most_frequent("pivot", "buckets")
     followers = members.where("doc_id != pivot").groupBy("doc_id").agg(likeliest.alias("group"))
     both = followers.select("group", F.explode(F.array("group", "doc_id")).alias("doc_id")).distinct()
     return both.selectExpr("group", "doc_id", "doc_id AS label", "doc_id != group AS core")
@@ -78,7 +83,7 @@ def _open_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = members.join(roots, "doc_id", "left").selectExpr("pivot", "doc_id", "coalesce(root, doc_id) AS label")
     classes = labelled.groupBy("pivot", "label").agg(F.count("*").alias("size"))
     mixed = classes.groupBy("pivot").agg(
-        F.max_by("label", F.struct("size", "label")).alias("group"),
+        _most_frequent("label", "size").alias("group"),
         F.count("*").alias("classes"),
         F.sum("size").alias("members"),
     )
@@ -108,14 +113,9 @@ def near_duplicate_classes(
     signatures = _signed(texts, shingle_words, banding).withColumn("digest", digest).drop("shingles")
     signatures = settle(signatures, _DOCUMENTS_PER_TASK)
     linkable = signatures.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    distinct = settle(
-        linkable.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("half_keys").alias("half_keys")
-        ),
-        _DOCUMENTS_PER_TASK,
-    )
-    copied = distinct.where("copies > 1").selectExpr("digest", "doc_id AS joins", "copies")
-    copies = look_up(linkable.select("doc_id", "digest"), copied, "digest", "copies").select("doc_id", "joins")
+    copied = linkable.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+    marked = settle(look_up(linkable, copied.where("copies > 1"), "digest", "copies"), _DOCUMENTS_PER_TASK)
+    copies, distinct = marked.select("doc_id", "original"), marked.where("original IS NULL OR original = doc_id")
 
     members = settle(_bucket_members(_table_keys(distinct, banding)))
     sets = settle(_signed(pick(texts, members, "doc_id"), shingle_words, banding), _DOCUMENTS_PER_TASK)

@@ -14,7 +14,10 @@ HARMLESS_USES = 100
 FILTER_WORDS = 1 << 20
 
 
-def _settled_with_counts(rows: DataFrame, rows_per_task: int, **counts: Column) -> tuple[DataFrame, dict[str, int]]:
+def settle_and_count(
+    rows: DataFrame, rows_per_task: int = _NARROW_ROWS_PER_TASK, **counts: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """``settle``, together with the number of ``rows`` and any other ``counts``, which are taken on the way."""
     spark, measured = rows.sparkSession, Measured(rows, rows=F.count("*"), **counts)
     with preferring(spark, _DROP_SHUFFLE_FILES, "true"):
         rows = measured.rows.select("*")
@@ -27,12 +30,12 @@ def settle(rows: DataFrame, rows_per_task: int = _NARROW_ROWS_PER_TASK) -> DataF
 
     Many steps leave a sliver of their input, so the result is read by no more tasks than its rows are worth.
     """
-    return _settled_with_counts(rows, rows_per_task)[0]
+    return settle_and_count(rows, rows_per_task)[0]
 
 
 def join_side(rows: DataFrame) -> DataFrame:
     """Settle narrow ``rows``, and mark them for a broadcast if they turn out few, else for a shuffled join."""
-    stored, counted = _settled_with_counts(rows, _NARROW_ROWS_PER_TASK)
+    stored, counted = settle_and_count(rows)
     return stored.hint("broadcast" if counted["rows"] <= BROADCAST_ROWS else "merge")
 
 
@@ -43,7 +46,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame
     scattered over all tasks. So no key brings more than ``1 / BROADCAST_ROWS`` of the rows to one task.
     """
     is_hot = F.col(uses) > HARMLESS_USES
-    table, counted = _settled_with_counts(table, _NARROW_ROWS_PER_TASK, hot=F.count_if(is_hot))
+    table, counted = settle_and_count(table, hot=F.count_if(is_hot))
     values = [name for name in table.columns if name != key]
     if counted["rows"] <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, "left").select(*rows.columns, *values)

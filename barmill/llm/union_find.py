@@ -1,7 +1,7 @@
 """Connected components of a graph of document ids.
 
-Each task first replaces its links by stars that connect the same nodes. Links between duplicates are nearly stars
-already, so this leaves few passes, or none, to the distributed algorithm that joins the stars of different tasks.
+Each task first replaces a bounded number of links by stars that connect the same nodes. Links between duplicates are
+nearly stars already, so this leaves few passes to the distributed algorithm that joins the stars of different tasks.
 """
 
 from collections.abc import Iterator
@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from barmill.llm.tables import settle_and_count
 from barmill.operators.components import component_roots
 
 LINKS_AT_ONCE = 500_000
@@ -42,5 +43,6 @@ def least_reachable(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> Dat
         if held:
             yield _stars(held)
 
-    known = links.toDF("node", "root").where("node != root").hint("rebalance", "root")
-    return component_roots(known.mapInArrow(contract, "node long, root long"), "node", "root")
+    known, counted = settle_and_count(links.toDF("node", "root").where("node != root"))
+    stars = known.coalesce(counted["rows"] // links_at_once + 1).mapInArrow(contract, "node long, root long")
+    return component_roots(stars, "node", "root")
