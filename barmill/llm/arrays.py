@@ -75,3 +75,5 @@ def in_slices(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa
         marks = np.linspace(0, borders[-1], borders[-1] // text_bytes + 1, endpoint=False)
         for start, end in pairwise(np.unique([*np.searchsorted(borders, marks), len(batch)])):
             yield batch.slice(start, end - start)
+    # A worker outlives its task, and would sit on this memory through stages that need no Python.
+    pa.default_memory_pool().release_unused()
