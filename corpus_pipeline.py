@@ -16,12 +16,25 @@ from barmill.session import scratch_folder
 # All stages but the last return these columns and no others. Odd rows fare as each operator's docstring says.
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 6 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches from now on, unless the session has a size of its own.
+
+    An executor holds several copies of a batch outside its heap, and keeps that memory from one stage to the next.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters or without one clear language, and give the predicted one to those without a label.
 
     The languages are learned from the labelled documents, so a corpus without any label is rejected whole.
     """
+    _use_small_batches(spark)
     identified = identify_languages(docs, fit_languages(docs)).where("NOT ambiguous")
     return identified.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
@@ -36,6 +49,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, directly or in a chain, keep the first by id."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -46,6 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack into sequences of 2,048 tokens: one row per piece, with its token ids and its place."""
+    _use_small_batches(spark)
     return pack_documents(docs, default_vocabulary())
 
 
