@@ -17,13 +17,33 @@ from barmill.llm.arrays import binary_column, borders_of, in_slices, owners, ran
 from barmill.llm.bin_completion import pack_lengths
 from barmill.llm.byte_bpe import document_encoder, read_vocabulary
 from barmill.llm.columns import document_id, whole_text
+from barmill.llm.tables import HARMLESS_USES, settle, sift
+from barmill.operators.skew import spread
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLICE_BYTES = 8 << 20
+_ROW_BYTES = 64
+_COPIES_AT_ONCE = 10_000
 
 
-def cut_pieces(documents: DataFrame, vocabulary_path: str, max_tokens: int, end_id: int) -> DataFrame:
-    """Tokenize, end each document with ``end_id``, and cut it into pieces of which only the first may be short."""
+def _number_copies(texts: DataFrame, crowded_ids: DataFrame) -> DataFrame:
+    """Add ``copy``, which tells apart equal rows under one of the ``crowded_ids``, where no hash of a row could.
+
+    Equal rows are counted and written out again, so the numbers don't depend on the order in which a task read them.
+    """
+    crowded, others = sift(texts, crowded_ids, "doc_id")
+    groups = crowded.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    runs = groups.selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_AT_ONCE})) AS first")
+    copy = f"explode(sequence(first, least(first + {_COPIES_AT_ONCE}, copies) - 1)) AS copy"
+    numbered = spread(runs, "doc_id", "text", "first").selectExpr("doc_id", "text", copy)
+    return numbered.unionByName(others.selectExpr("*", "0L AS copy"))
+
+
+def cut_pieces(texts: DataFrame, vocabulary_path: str, max_tokens: int, end_id: int) -> DataFrame:
+    """Tokenize, end each text with ``end_id``, and cut it into pieces of which only the first may be short.
+
+    A piece keeps the ``doc_id`` and ``copy`` of its text.
+    """
     vocabulary = read_vocabulary(vocabulary_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,10 +62,11 @@ def cut_pieces(documents: DataFrame, vocabulary_path: str, max_tokens: int, end_
                     "start": piece_borders[:-1] - borders[document],
                     "length": lengths,
                     "ids": binary_column(ids.astype("<u4", copy=False), piece_borders),
+                    "copy": batch["copy"].take(document),
                 }
             )
 
-    return documents.select(document_id(), whole_text()).mapInArrow(cut, _PIECES)
+    return texts.mapInArrow(cut, f"{_PIECES}, copy long")
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int, shards: int, steps_per_piece: int) -> DataFrame:
@@ -66,7 +87,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, shards: int, steps_per_piece
             .append_column("offset", pa.array(filled[:-1] - filled[bin_borders[sequence]]))
         )
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards)))
+    first_shard = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards))
+    dealt = pieces.withColumn("shard", (first_shard + F.col("copy")) % shards).drop("copy")
     return dealt.groupBy("shard").applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
 
 
@@ -85,10 +107,15 @@ def pack_documents(
     about ``shard_bytes`` of text. ``steps_per_piece`` limits the search for a better packing, never what is packed.
 
     A null or empty text is the end id alone, and the pieces of a very long one spread over all shards. Each row is
-    packed, whether its id is null or repeated; rows equal in id and text share a shard. Ties in length go by id, so the
-    result doesn't depend on partitioning. No rows give no rows. Other columns are ignored.
+    packed, whether its id is null or repeated, and the copies of a much repeated row are dealt over all shards. Ties in
+    length go by id, so the result doesn't depend on partitioning. No rows give no rows. Other columns are ignored.
     """
-    row_bytes = 64
-    size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + row_bytes)).first()[0]
-    pieces = cut_pieces(documents, vocabulary_path, max_tokens, end_id)
+    texts = documents.select(document_id(), whole_text())
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    ids = documents.groupBy(document_id()).agg(
+        F.sum(row_bytes).alias("bytes"), (F.count("*") > HARMLESS_USES).alias("crowded")
+    )
+    size, any_crowded = ids.agg(F.sum("bytes"), F.bool_or("crowded")).first()
+    texts = _number_copies(texts, settle(ids.where("crowded"))) if any_crowded else texts.selectExpr("*", "0L AS copy")
+    pieces = cut_pieces(texts, vocabulary_path, max_tokens, end_id)
     return pack_pieces(pieces, max_tokens, (size or 0) // shard_bytes + 1, steps_per_piece)

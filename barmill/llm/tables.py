@@ -59,7 +59,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame
     return joined.select(*rows.columns, *(F.coalesce("_hot", "_cold")[name].alias(name) for name in values))
 
 
-def _sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows that may have a match in ``table`` and those that surely have none, by a Bloom filter of its keys."""
     word = F.xxhash64(key).bitwiseAND(FILTER_WORDS - 1).alias("_word")
     bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), 58)))")
@@ -71,10 +71,10 @@ def _sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataF
 
 def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left join of wide ``rows`` with a settled ``table`` that few of them match. The others skip the shuffle."""
-    possible, others = _sift(rows, table, key)
+    possible, others = sift(rows, table, key)
     return possible.join(table.hint("merge"), key, "left").unionByName(others, allowMissingColumns=True)
 
 
 def pick(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Semi join of wide ``rows`` with a settled ``table`` that few of them match. The others skip the shuffle."""
-    return _sift(rows, table, key)[0].join(table.select(key).distinct().hint("merge"), key, "semi")
+    return sift(rows, table, key)[0].join(table.select(key).distinct().hint("merge"), key, "semi")

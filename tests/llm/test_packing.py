@@ -100,5 +100,17 @@ def test_packed_pieces_give_back_every_document(spark, plain_ids):
     assert Counter(again.collect()) == Counter(packed)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_much_repeated_row_is_dealt_over_all_shards(spark, monkeypatch, plain_ids, doc_id):
+    monkeypatch.setattr("barmill.llm.packing._COPIES_AT_ONCE", 70)
+    rows, shards = [(n, "a") for n in range(600)] + [(doc_id, "b")] * 300, 6
+    corpus = documents(spark, rows, (*CLASHING, "copy", "copies"))
+    packed = pack_documents(corpus, default_vocabulary(), shard_bytes=10_000).collect()
+    found = [(row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in packed]
+    assert Counter(found) == Counter((own_id, *plain_ids(text)) for own_id, text in rows)
+    copies = [row for row, piece in zip(packed, found) if piece == (doc_id, *plain_ids("b"))]
+    assert Counter(row.sequence_id % shards for row in copies) == dict.fromkeys(range(shards), 50)
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_documents(documents(spark, []), default_vocabulary()).collect() == []
