@@ -75,7 +75,8 @@ class BronzeStore:
     def run_dates(self) -> list[date]:
         """The run dates for which anything has landed, oldest first."""
         if self._by_ticker:
-            return _run_dates_in(self.read())
+            files = self._folder.list_files([_FILED_SCHEMA[name] for name in ("ticker", *RUN_PARTS)])
+            return _run_dates_in(run_folders.with_run_date(files))
         return sorted(map(run_folders.run_date_of, self._folder.glob(ANY_RUN)))
 
     def _with_other_tickers(self, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from barmill.session import preferring
 
@@ -23,6 +23,9 @@ _IGNORE_SINK_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
 # On a mounted file system Hadoop puts a checksum file beside every file, which doubles their number.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# The fixed schema of Spark's source for binary files.
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 _LEAST_LISTING_TASKS = 32
 _FILE_THREADS = 8
 
@@ -100,6 +103,11 @@ class Folder:
                 raise
             return no_rows(self._spark, schema)
 
+    def list_files(self, folder_columns: Sequence[StructField]) -> DataFrame:
+        """One row per file, with the values that its subfolders name. Executors list the files, and none is opened."""
+        listed = self.read("binaryFile", StructType([*StructType.fromDDL(_FILE_COLUMNS), *folder_columns]))
+        return listed.select(*(field.name for field in folder_columns))
+
     def write(
         self, rows: DataFrame, file_format: str, folder_columns: Sequence[str], *, keep_others: bool, **options
     ) -> None:
