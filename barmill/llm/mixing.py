@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.llm.columns import restore, set_aside
-from barmill.llm.tables import join_side, look_up, settle
+from barmill.llm.tables import join_side, look_up, settle, settle_and_count
 
-# A leaf's order is cut into 4,096 buckets by this many hex digits, so that only one bucket has to be sorted.
-_BUCKET_DIGITS = 3
+# Each pass narrows the end of a leaf's budget to one of 256 buckets, until that has few enough rows to be sorted.
+_DIGITS_PER_PASS = 2
+_PLACE_DIGITS = 32
+SORTED_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -103,26 +105,33 @@ def _place(seed: int) -> Column:
     return F.md5(F.concat_ws(":", F.lit(seed), "whole_epochs", "identity"))
 
 
+def _narrowed(candidates: DataFrame, digits: int) -> DataFrame:
+    """The ``candidates`` in the ``bucket``, the first ``digits`` of their place, where their leaf's ``room`` runs out.
+
+    ``room`` becomes what the earlier buckets leave of it. ``crowded`` says that the bucket is worth splitting again.
+    """
+    leaf, place_hash = Window.partitionBy("path"), F.xxhash64("place")
+    buckets = candidates.groupBy("path", "room", F.substring("place", 1, digits).alias("bucket")).agg(
+        F.sum("n_tokens").alias("tokens"),
+        F.count("*").alias("rows"),
+        ((F.count("*") > SORTED_ROWS) & (F.min(place_hash) != F.max(place_hash))).alias("crowded"),
+    )
+    room = F.col("room") - _before("tokens", leaf.orderBy("bucket"))
+    last = buckets.withColumns({"room": room, "uses": F.sum("rows").over(leaf)}).where("0 <= room AND room < tokens")
+    placed = candidates.select("path", "documents", "whole_epochs", "place", "n_tokens")
+    return look_up(placed, last.drop("tokens", "rows"), "path", "uses").where("startswith(place, bucket)")
+
+
 def _with_cuts(sizes: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
     """Add to each leaf's plan ``cut``: its last epoch takes the documents whose place is less."""
-    planned = look_up(sizes, plans, "path", "documents").where("rest IS NOT NULL")
-    placed = planned.select("path", "n_tokens", "whole_epochs", "rest", _place(seed).alias("place"))
-    placed = placed.withColumn("bucket", F.substring("place", 1, _BUCKET_DIGITS))
-    leaf = Window.partitionBy("path")
-    buckets = placed.groupBy("path", "rest", F.col("bucket").alias("last_bucket")).agg(
-        F.sum("n_tokens").alias("tokens"), F.count("*").alias("rows")
-    )
-    last_buckets = buckets.select(
-        "path",
-        "last_bucket",
-        "tokens",
-        (F.col("rest") - _before("tokens", leaf.orderBy("last_bucket"))).alias("room"),
-        F.sum("rows").over(leaf).alias("documents"),
-    ).where("0 <= room AND room < tokens")
-    inside = look_up(placed, last_buckets, "path", "documents").where("bucket = last_bucket")
+    candidates = look_up(sizes, plans, "path", "documents").where("room IS NOT NULL").withColumn("place", _place(seed))
+    for digits in range(_DIGITS_PER_PASS, _PLACE_DIGITS + 1, _DIGITS_PER_PASS):
+        candidates, counted = settle_and_count(_narrowed(candidates, digits), crowded=F.count_if("crowded"))
+        if not counted["crowded"]:
+            break
     plan = ("path", "documents", "whole_epochs")
-    places = inside.groupBy(*plan, "bucket", "room", "place").agg(F.sum("n_tokens").alias("tokens"))
-    middle = _before("tokens", leaf.orderBy("place")) + F.col("tokens") / 2
+    places = candidates.groupBy(*plan, "bucket", "room", "place").agg(F.sum("n_tokens").alias("tokens"))
+    middle = _before("tokens", Window.partitionBy("path").orderBy("place")) + F.col("tokens") / 2
     after_bucket = F.concat("bucket", F.lit("g"))
     cut = F.when(middle >= F.col("room"), F.col("place")).otherwise(after_bucket)
     return places.withColumn("cut", cut).groupBy(*plan).agg(F.min("cut").alias("cut"))
@@ -148,7 +157,7 @@ def mix(documents: DataFrame, recipe: Recipe, n_tokens: Column | None = None) ->
     sizes = settle(rows.select("path", "identity", "n_tokens"))
     leaves = settle(sizes.groupBy("path").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("documents")))
     plans = leaf_budgets(leaves, recipe).selectExpr(
-        "path", "documents", "budget DIV tokens AS whole_epochs", "budget % tokens AS rest"
+        "path", "documents", "budget DIV tokens AS whole_epochs", "budget % tokens AS room"
     )
     planned = look_up(rows, _with_cuts(sizes, plans, recipe.seed), "path", "documents")
     reads = F.col("whole_epochs") + (_place(recipe.seed) < F.col("cut")).cast("long")

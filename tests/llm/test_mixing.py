@@ -63,10 +63,11 @@ def prefix_of_epochs(rows: list[tuple], budget: int, seed: int):
             yield from reads
 
 
-@pytest.mark.parametrize(("broadcast_leaves", "bucket_digits"), [(100, 3), (2, 1)])
-def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark, monkeypatch, broadcast_leaves, bucket_digits):
+@pytest.mark.parametrize(("broadcast_leaves", "digits", "sorted_rows"), [(100, 2, 1000), (2, 1, 1000), (100, 1, 1)])
+def test_each_leaf_reads_a_prefix_of_its_seeded_epochs(spark, monkeypatch, broadcast_leaves, digits, sorted_rows):
     monkeypatch.setattr("barmill.llm.tables.BROADCAST_ROWS", broadcast_leaves)
-    monkeypatch.setattr(mixing, "_BUCKET_DIGITS", bucket_digits)
+    monkeypatch.setattr(mixing, "_DIGITS_PER_PASS", digits)
+    monkeypatch.setattr(mixing, "SORTED_ROWS", sorted_rows)
     rows = [(n, prose(n, 20 + n % 90), "en", "hot" if n % 5 else "small") for n in range(600)]
     rows += [(*row, None, None) for row in odd_rows()]
     by_source = defaultdict(list)
