@@ -5,21 +5,22 @@ stays, and the others are cut out at their original offsets.
 
 A passage that was pasted into the middle of a line changes that line's digest, so whole lines alone would miss it. Some
 stretches of words are therefore units too. They are chosen by their content alone (winnowing, Schleimer et al. 2003),
-so all copies of a passage have the same ones, wherever they stand.
+so all copies of a passage have the same ones, wherever they stand. Those cover all but a few words at a passage's ends,
+so a second round hashes every stretch near an end, in all the texts that share it, and the cut falls on the exact word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.llm.arrays import flat_bytes, in_slices, owners, ranges, run_borders, sums
+from barmill.llm.arrays import flat_bytes, in_slices, owners, ranges, sums
 from barmill.llm.columns import document_key, restore, set_aside, whole_text
-from barmill.llm.tables import attach, look_up, settle
+from barmill.llm.tables import attach, look_up, settle, sift
 from barmill.llm.words import hash_each, hash_pairs, hash_runs, split_words
 
 Unit = Literal["line", "paragraph"]
@@ -28,6 +29,8 @@ Unit = Literal["line", "paragraph"]
 _BREAKS = {"line": 1, "paragraph": 2}
 _SLICE_BYTES = 4 << 20
 _SPANS = "array<struct<start: int, end: int>>"
+# A unit comes ``again`` if its own text has had it before. ``start`` and ``end`` count code points up to the next word.
+_UNIT_COLUMNS = "digest long, again boolean, ends_text boolean, first_word int, end_word int, start int, end int"
 
 
 def normalise(words: pa.Array) -> pa.Array:
@@ -45,69 +48,132 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
-def _stretches(hashes: np.ndarray, texts: np.ndarray, min_words: int, sure_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and digests of the runs of ``min_words`` that have the least digest within some ``sure_words``."""
-    digests, choices = hash_runs(hashes, min_words), sure_words - min_words + 1
-    least = _sliding(np.minimum, digests, choices)
-    least = np.where(texts[: len(least)] == texts[sure_words - 1 :], least, 0)
-    # No window's least digest exceeds one that it holds, so a digest is the least of one if it equals their greatest.
-    greatest = _sliding(np.maximum, np.pad(least, choices - 1), choices)
-    chosen = np.flatnonzero(greatest[: len(digests)] == digests)
-    return chosen, digests[chosen]
-
-
-def find_units(texts: pa.Array, unit: Unit, min_words: int, sure_words: int | None) -> dict[str, np.ndarray]:
-    """Per unit: its text's ``row``, its ``digest``, whether that text has had it before (``again``), its ``first_word``
-    and number of ``words``, and its ``start`` and ``end`` in code points, up to the next word or the text's end."""
-    data, byte_borders = flat_bytes(texts)
-    words = split_words(texts)
-    hashes, rows = hash_each(normalise(words.vocabulary))[words.ids], owners(words.borders)
-    line_feeds = np.bincount(np.searchsorted(words.starts, np.flatnonzero(data == 0x0A)), minlength=len(hashes) + 1)
-    borders = np.union1d(np.flatnonzero(line_feeds >= _BREAKS[unit]), words.borders)
-    first, lengths = borders[:-1], np.diff(borders)
-    digests = sums(hash_pairs(hashes, ranges(0, lengths).view(np.uint64)).view(np.int64), borders)
-    if sure_words is not None:
-        more, more_digests = _stretches(hashes, rows, min_words, sure_words)
-        first, lengths = np.append(first, more), np.append(lengths, np.full(len(more), min_words))
-        digests = np.append(digests, more_digests.view(np.int64))
-
-    row = rows[first]
-    again = np.ones(len(first), bool)
-    again[np.unique(hash_pairs(digests.view(np.uint64), row.astype(np.uint64)), return_index=True)[1]] = False
-    continuations = np.flatnonzero(data >> 6 == 2)
-    ends = np.minimum(np.append(words.starts, len(data))[first + lengths], byte_borders[row + 1])
-    in_bytes = (byte_borders[row], words.starts[first], ends)
-    origin, start, end = (at - np.searchsorted(continuations, at) for at in in_bytes)
-    place = {"first_word": first - words.borders[row], "words": lengths, "start": start - origin, "end": end - origin}
-    return {"row": row, "digest": digests, "again": again} | {name: at.astype(np.int32) for name, at in place.items()}
-
-
-def _cut_out(text: str, units: np.ndarray, min_words: int) -> dict:
-    """Merge the units, rows of first word, words, start and end, that overlap or touch, and cut out the long runs."""
-    first, words, start, end = units[:, np.argsort(units[0])]
-    reach, end = np.maximum.accumulate(first + words), np.maximum.accumulate(end)
-    runs = run_borders(np.cumsum(np.append(True, first[1:] > reach[:-1])))
-    opening, closing = runs[:-1], runs[1:] - 1
-    spans = np.column_stack([start[opening], end[closing]])[reach[closing] - first[opening] >= min_words]
-    kept = np.concatenate([[0], spans.ravel(), [len(text)]]).reshape(-1, 2)
-    return {"text": "".join(text[a:b] for a, b in kept), "spans": [tuple(span) for span in spans.tolist()]}
-
-
-def _later_units(documents: DataFrame, rank: Column, unit: Unit, min_words: int, sure_words: int | None) -> DataFrame:
-    texts = documents.select(document_key(), rank.alias("rank"), whole_text())
+class _Texts:
+    """The normalised words of a column of texts, numbered throughout, and the way back to their original offsets.
+
+    Units are the columns of an array with three rows: the first word, the word after the last, and the digest.
+    """
+
+    def __init__(self, texts: pa.Array):
+        self._data, self._byte_borders = flat_bytes(texts)
+        words = split_words(texts)
+        self._borders, self._starts, self._rows = words.borders, words.starts, owners(words.borders)
+        self._hashes = hash_each(normalise(words.vocabulary))[words.ids]
+
+    def whole(self, unit: Unit) -> np.ndarray:
+        """All lines or paragraphs that have a word."""
+        followers = np.searchsorted(self._starts, np.flatnonzero(self._data == 0x0A))
+        borders = np.union1d(np.flatnonzero(np.bincount(followers) >= _BREAKS[unit]), self._borders)
+        numbered = hash_pairs(self._hashes, ranges(0, np.diff(borders)).view(np.uint64))
+        return np.stack([borders[:-1], borders[1:], sums(numbered.view(np.int64), borders)])
+
+    def winnowed(self, length: int, within: int) -> np.ndarray:
+        """The stretches of ``length`` words that have the least digest ``within`` some longer one."""
+        digests, choices = hash_runs(self._hashes, length), within - length + 1
+        least = _sliding(np.minimum, digests, choices)
+        least = np.where(self._rows[: len(least)] == self._rows[within - 1 :], least, 0)
+        # No window's least digest exceeds one that it holds, so a digest is the least of one if it is their greatest.
+        greatest = _sliding(np.maximum, np.pad(least, choices - 1), choices)
+        first = np.flatnonzero(greatest[: len(digests)] == digests)
+        return np.stack([first, first + length, digests[first].view(np.int64)])
+
+    def around(self, anchors: pa.ListArray, length: int, slack: int) -> np.ndarray:
+        """All stretches of ``length`` words that start within ``slack`` words of one of their text's ``anchors``."""
+        row = owners(anchors.offsets.to_numpy())
+        anchor = self._borders[row] + anchors.flatten().to_numpy()
+        lowest = np.maximum(anchor - slack, self._borders[row])
+        highest = np.minimum(anchor + slack, self._borders[row + 1] - length)
+        first = np.unique(ranges(lowest, np.maximum(highest - lowest + 1, 0)))
+        return np.stack([first, first + length, hash_runs(self._hashes, length)[first].view(np.int64)])
+
+    def describe(self, units: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The row of each unit's text, and its ``_UNIT_COLUMNS``."""
+        first, after, digests = units
+        row = self._rows[first]
+        again = np.ones(len(first), bool)
+        again[np.unique(hash_pairs(digests.view(np.uint64), row.astype(np.uint64)), return_index=True)[1]] = False
+        continuations = np.flatnonzero(self._data >> 6 == 2)
+        ends = np.minimum(np.append(self._starts, len(self._data))[after], self._byte_borders[row + 1])
+        in_bytes = (self._byte_borders[row], self._starts[first], ends)
+        origin, start, end = (at - np.searchsorted(continuations, at) for at in in_bytes)
+        return row, {
+            "digest": digests,
+            "again": again,
+            "ends_text": after == self._borders[row + 1],
+            "first_word": (first - self._borders[row]).astype(np.int32),
+            "end_word": (after - self._borders[row]).astype(np.int32),
+            "start": (start - origin).astype(np.int32),
+            "end": (end - origin).astype(np.int32),
+        }
+
+
+def _units(texts: DataFrame, choose: Callable[[_Texts, pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """``document``, ``rank`` and the ``_UNIT_COLUMNS`` of the units that ``choose`` takes from each batch."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, _SLICE_BYTES):
-            found = find_units(batch["text"], unit, min_words, sure_words)
-            row = found.pop("row")
+            words = _Texts(batch["text"])
+            row, found = words.describe(choose(words, batch))
             yield pa.record_batch({"document": batch["document"].take(row), "rank": batch["rank"].take(row), **found})
 
-    found_columns = "digest long, again boolean, first_word int, words int, start int, end int"
-    units = texts.mapInArrow(find, f"{texts.drop('text').schema.toNullable().toDDL()}, {found_columns}")
-    repeated = units.groupBy("digest").agg(F.min("rank").alias("earliest"), F.count("*").alias("uses"))
-    return look_up(units, repeated.where("uses > 1"), "digest", "uses").where(
-        "again OR (earliest IS NOT NULL AND NOT rank <=> earliest)"
-    )
+    return texts.mapInArrow(find, f"{texts.select('document', 'rank').schema.toNullable().toDDL()}, {_UNIT_COLUMNS}")
+
+
+def _repeated(units: DataFrame) -> DataFrame:
+    """The units whose digest has several ``uses``, and whether they come ``later`` than another."""
+    digests = units.groupBy("digest").agg(F.min("rank").alias("earliest"), F.count("*").alias("uses"))
+    repeated = settle(digests.where("uses > 1"))
+    found = look_up(sift(units, repeated, "digest")[0], repeated, "digest", "uses").where("uses IS NOT NULL")
+    later = F.expr("again OR (earliest IS NOT NULL AND NOT rank <=> earliest)")
+    return found.withColumn("later", later).drop("rank", "earliest", "again")
+
+
+def _later_in_runs(repeated: DataFrame) -> DataFrame:
+    """The later units with ``opening``, the first word of their run of units that overlap or touch."""
+    in_order = Window.partitionBy("document").orderBy("first_word")
+    covered = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("first_word") > F.coalesce(covered, F.lit(-1)), F.col("first_word"))
+    later = repeated.where("later").distinct()
+    return later.withColumn("opening", opens).withColumn("opening", F.max("opening").over(in_order))
+
+
+def _units_near_ends(texts: DataFrame, repeated: DataFrame, length: int, slack: int) -> DataFrame:
+    """The stretches around every occurrence of those that lie near an end of a run, unless the text ends there too."""
+    run = Window.partitionBy("document", "opening")
+    near_start = (F.col("opening") > 0) & (F.col("first_word") - F.col("opening") < slack)
+    near_end = ~F.max("ends_text").over(run) & (F.max("end_word").over(run) - F.col("end_word") < slack)
+    outer = _later_in_runs(repeated).withColumn("is_outer", near_start | near_end)
+    digests = outer.where(f"is_outer AND end_word - first_word = {length:d}").select("digest", "uses").distinct()
+    occurrences = look_up(repeated.select("document", "digest", "first_word"), digests, "digest", "uses")
+    anchors = occurrences.where("uses IS NOT NULL").groupBy("document")
+    anchors = settle(anchors.agg(F.collect_set("first_word").alias("anchors")))
+    anchored = sift(texts, anchors, "document")[0].join(anchors.hint("merge"), "document")
+    return settle(_units(anchored, lambda words, batch: words.around(batch["anchors"], length, slack)))
+
+
+def _spans(texts: DataFrame, unit: Unit, min_words: int, sure_words: int | None) -> DataFrame:
+    """``document`` and its sorted ``spans``, for the documents that lose any."""
+    if sure_words is None:
+        repeated = _repeated(_units(texts, lambda words, _: words.whole(unit)))
+    else:
+        units = _units(texts, lambda words, _: np.hstack([words.whole(unit), words.winnowed(min_words, sure_words)]))
+        repeated = settle(_repeated(units))
+        repeated = repeated.union(_repeated(_units_near_ends(texts, repeated, min_words, sure_words - min_words)))
+    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
+    runs = _later_in_runs(repeated).groupBy("document", "opening").agg(span, F.max("end_word").alias("closing"))
+    long_runs = runs.where(F.col("closing") - F.col("opening") >= min_words)
+    return long_runs.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+
+
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text without its spans, or null where it has none."""
+
+    def remainder(text: str, cuts: list[dict]) -> str:
+        starts, ends = [0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), len(text)]
+        return "".join(text[start:end] for start, end in zip(starts, ends))
+
+    pairs = zip(texts.to_pylist(), spans.to_pylist())
+    return pa.array([remainder(text, cuts) if cuts else None for text, cuts in pairs], pa.string())
 
 
 def remove_repeated_passages(
@@ -120,8 +186,8 @@ def remove_repeated_passages(
     """Cut out the units that a document of lower ``rank``, by default ``doc_id``, or the same one has had before.
 
     Only runs of repeated units with at least ``min_words`` words go, which spares headings and stock phrases. A repeat
-    of ``sure_words`` words or more is always found, wherever it starts, and at most ``sure_words - min_words`` words of
-    it remain at either end. With ``sure_words=None``, only whole lines or paragraphs are units.
+    of ``sure_words`` words or more always goes, from its first word to its last, wherever it starts. With
+    ``sure_words=None``, only whole lines or paragraphs are units.
 
     Every input row comes back with the remaining ``text``, with ``removed_spans`` in code points of the original text
     (from 0, ``end`` exclusive), and with ``n_chars_removed``. Input columns of these names are replaced.
@@ -132,27 +198,15 @@ def remove_repeated_passages(
     if unit not in _BREAKS or not 1 <= min_words <= (sure_words or min_words):
         raise ValueError("The unit must be 'line' or 'paragraph', and min_words from 1 to sure_words.")
 
-    @F.arrow_udf(f"text string, spans {_SPANS}")
-    def cut(texts: pa.Array, later: pa.Array) -> pa.Array:
-        results = [
-            _cut_out(text.as_py(), np.stack(units.values.flatten()), min_words) if units.is_valid else None
-            for text, units in zip(texts, later)
-        ]
-        span = pa.struct({"start": pa.int32(), "end": pa.int32()})
-        return pa.array(results, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
-
-    later = _later_units(documents, F.col("doc_id") if rank is None else rank, unit, min_words, sure_words)
-    place = F.struct("first_word", "words", "start", "end")
-    removals = later.groupBy("document").agg(F.collect_set(place).alias("later"))
-    rows = set_aside(documents, document=document_key(), text=F.col("text"))
-    rows = attach(rows, settle(removals), "document")
-    touched = F.isnotnull("later")
-    rows = rows.withColumn("cut", cut(F.when(touched, whole_text()), "later"))
-    spans = F.when(touched, F.col("cut.spans")).otherwise(F.array().cast(_SPANS))
+    ranks = F.col("doc_id") if rank is None else rank
+    removals = _spans(documents.select(document_key(), ranks.alias("rank"), whole_text()), unit, min_words, sure_words)
+    rows = attach(set_aside(documents, document=document_key(), text=F.col("text")), settle(removals), "document")
+    shortened = F.arrow_udf(_cut_out, "string")(F.when(F.isnotnull("spans"), whole_text()), "spans")
+    spans = F.coalesce("spans", F.array().cast(_SPANS))
     return restore(
         rows,
         documents,
-        text=F.when(touched, F.col("cut.text")).otherwise(F.col("text")),
+        text=F.coalesce(shortened, "text"),
         removed_spans=spans,
         n_chars_removed=F.aggregate(spans, F.lit(0), lambda total, span: total + span.end - span.start),
     )

@@ -1,7 +1,6 @@
 """Passage deduplication by hand, against a plain loop, and on planted passages."""
 
 import random
-import re
 from collections import Counter
 
 import pytest
@@ -54,8 +53,35 @@ def test_passages_inside_lines_go_and_all_else_stays(spark):
     assert changed.pop(900).text == "" and sorted(changed) == list(range(20, 60))
     for doc_id, text in planted[20:]:
         ((start, end),) = changed[doc_id].removed_spans
-        assert changed[doc_id].text == text[:start] + text[end:] and text[start:end].strip() in passages[doc_id % 20]
-        assert len(re.findall("wörd", changed[doc_id].text)) <= 20
+        assert changed[doc_id].text == text[:start] + text[end:] and text[start:end].strip() == passages[doc_id % 20]
+
+
+def repeated_words(rows, length):
+    """The id and word number of every word in ``length`` consecutive words that came before."""
+    seen, covered = set(), set()
+    for doc_id, text in rows:
+        words = text.split()
+        for first in range(len(words) - length + 1):
+            stretch = tuple(words[first : first + length])
+            covered |= {(doc_id, first + step) for step in range(length) if stretch in seen}
+            seen.add(stretch)
+    return covered
+
+
+def test_overlapping_excerpts_lose_every_word_of_a_long_repeat_and_no_word_outside_a_short_one(spark):
+    rng = random.Random(2)
+    book = [f"{n:05}" for n in range(3000)]
+
+    def excerpt():
+        first = rng.randrange(len(book))
+        return book[first : first + rng.randrange(1, 40)] + [str(rng.randrange(10_000, 100_000))] * rng.randrange(2)
+
+    rows = [(n, " ".join(word for _ in range(rng.randrange(1, 6)) for word in excerpt())) for n in range(150)]
+    rows.append((150, " ".join([f"x{n:04}" for n in range(25)] * 2 + ["other"])))
+    found = remove_repeated_passages(documents(spark, rows), min_words=10, sure_words=18).collect()
+    spans = [(row.doc_id, *span) for row in found for span in row.removed_spans]
+    removed = {(doc_id, at // 6) for doc_id, start, end in spans for at in range(start, end, 6)}
+    assert repeated_words(rows, 18) <= removed <= repeated_words(rows, 10)
 
 
 def test_no_rows_give_no_rows(spark):
