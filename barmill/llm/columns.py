@@ -16,7 +16,7 @@ def document_id() -> Column:
 
 def document_key() -> Column:
     """A join key that tells rows apart even if their ids repeat or are null, unless their texts are equal too."""
-    return F.struct(document_id(), F.hash("text").alias("text_hash")).alias("document")
+    return F.struct(document_id(), F.xxhash64("text").alias("text_hash")).alias("document")
 
 
 def set_aside(documents: DataFrame, **working: Column) -> DataFrame:

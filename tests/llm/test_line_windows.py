@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from barmill.llm.line_windows import remove_repeated_windows
 from tests.llm.corpus import CLASHING, assert_own_columns_kept, documents, odd_rows
 
@@ -46,5 +48,12 @@ def test_random_and_odd_documents_match_a_plain_loop(spark):
     assert_own_columns_kept(found)
 
 
+def test_texts_without_ids_are_told_apart_where_a_short_hash_would_not(spark):
+    texts = spark.range(400_000).select(F.format_string("a\nb\nc\n%s", F.md5(F.hex("id"))).alias("text"))
+    alike = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts")).where("size(texts) = 2")
+    found = remove_repeated_windows(documents(spark, [(None, text) for text in alike.first().texts]))
+    assert sorted(row.n_lines_removed for row in found.collect()) == [0, 3]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_windows(documents(spark, [])).collect() == []
