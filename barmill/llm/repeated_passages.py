@@ -6,7 +6,7 @@ stays, and the others are cut out at their original offsets.
 A passage that was pasted into the middle of a line changes that line's digest, so whole lines alone would miss it. Some
 stretches of words are therefore units too. They are chosen by their content alone (winnowing, Schleimer et al. 2003),
 so all copies of a passage have the same ones, wherever they stand. Those cover all but a few words at a passage's ends,
-so a second round hashes every stretch near an end, in all the texts that share it, and the cut falls on the exact word.
+so a second round hashes every stretch near an end, in the copy and in its original, to find the exact word.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,6 +31,8 @@ _SLICE_BYTES = 4 << 20
 _SPANS = "array<struct<start: int, end: int>>"
 # A unit comes ``again`` if its own text has had it before. ``start`` and ``end`` count code points up to the next word.
 _UNIT_COLUMNS = "digest long, again boolean, ends_text boolean, first_word int, end_word int, start int, end int"
+# Where a unit stands in its text, and how the places of several units merge.
+_PLACE = {"first_word": F.min, "end_word": F.max, "start": F.min, "end": F.max, "ends_text": F.max}
 
 
 def normalise(words: pa.Array) -> pa.Array:
@@ -77,12 +79,11 @@ class _Texts:
         first = np.flatnonzero(greatest[: len(digests)] == digests)
         return np.stack([first, first + length, digests[first].view(np.int64)])
 
-    def around(self, anchors: pa.ListArray, length: int, slack: int) -> np.ndarray:
-        """All stretches of ``length`` words that start within ``slack`` words of one of their text's ``anchors``."""
-        row = owners(anchors.offsets.to_numpy())
-        anchor = self._borders[row] + anchors.flatten().to_numpy()
-        lowest = np.maximum(anchor - slack, self._borders[row])
-        highest = np.minimum(anchor + slack, self._borders[row + 1] - length)
+    def probed(self, probes: pa.ListArray, length: int) -> np.ndarray:
+        """All stretches of ``length`` words that start from the ``lowest`` to the ``highest`` word of a probe."""
+        row = owners(probes.offsets.to_numpy())
+        lowest, highest = (self._borders[row] + bound.to_numpy() for bound in probes.flatten().flatten())
+        lowest, highest = np.maximum(lowest, self._borders[row]), np.minimum(highest, self._borders[row + 1] - length)
         first = np.unique(ranges(lowest, np.maximum(highest - lowest + 1, 0)))
         return np.stack([first, first + length, hash_runs(self._hashes, length)[first].view(np.int64)])
 
@@ -120,49 +121,66 @@ def _units(texts: DataFrame, choose: Callable[[_Texts, pa.RecordBatch], np.ndarr
 
 
 def _repeated(units: DataFrame) -> DataFrame:
-    """The units whose digest has several ``uses``, and whether they come ``later`` than another."""
+    """The units whose digest has several ``uses``, its ``earliest`` rank, and whether they come ``later``."""
     digests = units.groupBy("digest").agg(F.min("rank").alias("earliest"), F.count("*").alias("uses"))
     repeated = settle(digests.where("uses > 1"))
     found = look_up(sift(units, repeated, "digest")[0], repeated, "digest", "uses").where("uses IS NOT NULL")
     later = F.expr("again OR (earliest IS NOT NULL AND NOT rank <=> earliest)")
-    return found.withColumn("later", later).drop("rank", "earliest", "again")
+    return found.withColumn("later", later).drop("rank", "again")
 
 
-def _later_in_runs(repeated: DataFrame) -> DataFrame:
-    """The later units with ``opening``, the first word of their run of units that overlap or touch."""
-    in_order = Window.partitionBy("document").orderBy("first_word")
+def _with_runs(units: DataFrame, *alike_in: str, overlap: int = 0) -> DataFrame:
+    """Add the ``run`` of each distinct unit: the ``_PLACE`` of its chain of units that share ``overlap`` words."""
+    # Sets drop the units of repeated rows before the shuffle, and the windows need no shuffle of their own.
+    gathered = units.groupBy("document").agg(F.collect_set(F.struct(*units.drop("document").columns)).alias("units"))
+    in_order = Window.partitionBy("document", *alike_in).orderBy("first_word", "end_word")
     covered = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("first_word") > F.coalesce(covered, F.lit(-1)), F.col("first_word"))
-    later = repeated.where("later").distinct()
-    return later.withColumn("opening", opens).withColumn("opening", F.max("opening").over(in_order))
-
-
-def _units_near_ends(texts: DataFrame, repeated: DataFrame, length: int, slack: int) -> DataFrame:
-    """The stretches around every occurrence of those that lie near an end of a run, unless the text ends there too."""
-    run = Window.partitionBy("document", "opening")
-    near_start = (F.col("opening") > 0) & (F.col("first_word") - F.col("opening") < slack)
-    near_end = ~F.max("ends_text").over(run) & (F.max("end_word").over(run) - F.col("end_word") < slack)
-    outer = _later_in_runs(repeated).withColumn("is_outer", near_start | near_end)
-    digests = outer.where(f"is_outer AND end_word - first_word = {length:d}").select("digest", "uses").distinct()
-    occurrences = look_up(repeated.select("document", "digest", "first_word"), digests, "digest", "uses")
-    anchors = occurrences.where("uses IS NOT NULL").groupBy("document")
-    anchors = settle(anchors.agg(F.collect_set("first_word").alias("anchors")))
-    anchored = sift(texts, anchors, "document")[0].join(anchors.hint("merge"), "document")
-    return settle(_units(anchored, lambda words, batch: words.around(batch["anchors"], length, slack)))
-
-
-def _spans(texts: DataFrame, unit: Unit, min_words: int, sure_words: int | None) -> DataFrame:
-    """``document`` and its sorted ``spans``, for the documents that lose any."""
+    opens = F.when(F.col("first_word") > F.coalesce(covered - overlap, F.lit(-1)), F.col("first_word"))
+    opened = gathered.select("document", F.inline("units")).withColumn("opening", opens)
+    chain = Window.partitionBy("document", *alike_in, "opening")
+    run = F.struct(*(outermost(name).over(chain).alias(name) for name, outermost in _PLACE.items()))
+    return opened.withColumn("opening", F.max("opening").over(in_order)).withColumn("run", run).drop("opening")
+
+
+def _probes(outline: DataFrame, length: int, slack: int) -> DataFrame:
+    """Per ``document``, the ``probes``: where stretches start that stick out of a run, or may do so in a copy."""
+
+    def probe(lowest: Column, highest: Column) -> Column:
+        return F.struct(lowest.alias("lowest"), highest.alias("highest"))
+
+    first, opening, closing = F.col("first_word"), F.col("run.first_word"), F.col("run.end_word") - length
+    before = F.when((first - opening < slack) & (opening > 0), probe(first - slack, opening - 1))
+    after = F.when((closing - first < slack) & ~F.col("run.ends_text"), probe(closing + 1, first + slack))
+    stretches = outline.where(F.col("end_word") - first == length)
+    outer = stretches.where("later").withColumn("probe", F.explode(F.array_compact(F.array(before, after))))
+    originals = stretches.where("NOT later").select("document", "digest", "first_word")
+    asked = look_up(originals, outer.select("digest", "uses").distinct(), "digest", "uses").where("uses IS NOT NULL")
+    probes = outer.select("document", "probe").union(asked.select("document", probe(first - slack, first + slack)))
+    return probes.groupBy("document").agg(F.collect_set("probe").alias("probes"))
+
+
+def _later_places(texts: DataFrame, unit: Unit, length: int, sure_words: int | None) -> DataFrame:
+    """``document`` and the ``_PLACE`` of what came before. Places may overlap."""
     if sure_words is None:
-        repeated = _repeated(_units(texts, lambda words, _: words.whole(unit)))
-    else:
-        units = _units(texts, lambda words, _: np.hstack([words.whole(unit), words.winnowed(min_words, sure_words)]))
-        repeated = settle(_repeated(units))
-        repeated = repeated.union(_repeated(_units_near_ends(texts, repeated, min_words, sure_words - min_words)))
-    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
-    runs = _later_in_runs(repeated).groupBy("document", "opening").agg(span, F.max("end_word").alias("closing"))
-    long_runs = runs.where(F.col("closing") - F.col("opening") >= min_words)
-    return long_runs.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+        return _repeated(_units(texts, lambda words, _: words.whole(unit))).where("later").select("document", *_PLACE)
+    slack = sure_words - length
+    units = _units(texts, lambda words, _: np.hstack([words.whole(unit), words.winnowed(length, sure_words)]))
+    # Runs are kept apart by their original, since the words across a seam between two originals are new.
+    chained = _with_runs(_repeated(units), "later", "earliest", overlap=max(length - slack - 1, 0))
+    from_end = F.least(F.col("first_word") - F.col("run.first_word"), F.col("run.end_word") - F.col("end_word"))
+    outline = settle(chained.where(~F.col("later") | (from_end <= slack)).drop("earliest", "start", "end", "ends_text"))
+    probes = settle(_probes(outline, length, slack))
+    probed = sift(texts, probes, "document")[0].join(probes.hint("merge"), "document")
+    ends = _repeated(settle(_units(probed, lambda words, batch: words.probed(batch["probes"], length))))
+    runs = outline.where("later").select("document", "run.*")
+    return runs.union(ends.where("later").select(*runs.columns))
+
+
+def _spans(places: DataFrame, min_words: int) -> DataFrame:
+    """``document`` and its sorted ``spans``: the runs of at least ``min_words`` of places that overlap or touch."""
+    long_runs = _with_runs(places).where(F.col("run.end_word") - F.col("run.first_word") >= min_words)
+    spans = F.sort_array(F.collect_set(F.struct("run.start", "run.end")))
+    return long_runs.groupBy("document").agg(spans.alias("spans"))
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -198,8 +216,8 @@ def remove_repeated_passages(
     if unit not in _BREAKS or not 1 <= min_words <= (sure_words or min_words):
         raise ValueError("The unit must be 'line' or 'paragraph', and min_words from 1 to sure_words.")
 
-    ranks = F.col("doc_id") if rank is None else rank
-    removals = _spans(documents.select(document_key(), ranks.alias("rank"), whole_text()), unit, min_words, sure_words)
+    texts = documents.select(document_key(), (F.col("doc_id") if rank is None else rank).alias("rank"), whole_text())
+    removals = _spans(_later_places(texts, unit, min_words, sure_words), min_words)
     rows = attach(set_aside(documents, document=document_key(), text=F.col("text")), settle(removals), "document")
     shortened = F.arrow_udf(_cut_out, "string")(F.when(F.isnotnull("spans"), whole_text()), "spans")
     spans = F.coalesce("spans", F.array().cast(_SPANS))
