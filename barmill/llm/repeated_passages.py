@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barmill.llm.arrays import flat_bytes, in_slices, owners, ranges, sums
 from barmill.llm.columns import document_key, restore, set_aside, whole_text
-from barmill.llm.tables import attach, look_up, settle, sift
+from barmill.llm.tables import attach, matches, settle, sift
 from barmill.llm.words import hash_each, hash_pairs, hash_runs, split_words
 
 Unit = Literal["line", "paragraph"]
@@ -123,8 +123,7 @@ def _units(texts: DataFrame, choose: Callable[[_Texts, pa.RecordBatch], np.ndarr
 def _repeated(units: DataFrame) -> DataFrame:
     """The units whose digest has several ``uses``, its ``earliest`` rank, and whether they come ``later``."""
     digests = units.groupBy("digest").agg(F.min("rank").alias("earliest"), F.count("*").alias("uses"))
-    repeated = settle(digests.where("uses > 1"))
-    found = look_up(sift(units, repeated, "digest")[0], repeated, "digest", "uses").where("uses IS NOT NULL")
+    found = matches(units, digests.where("uses > 1"), "digest", "uses")
     later = F.expr("again OR (earliest IS NOT NULL AND NOT rank <=> earliest)")
     return found.withColumn("later", later).drop("rank", "again")
 
@@ -154,7 +153,7 @@ def _probes(outline: DataFrame, length: int, slack: int) -> DataFrame:
     stretches = outline.where(F.col("end_word") - first == length)
     outer = stretches.where("later").withColumn("probe", F.explode(F.array_compact(F.array(before, after))))
     originals = stretches.where("NOT later").select("document", "digest", "first_word")
-    asked = look_up(originals, outer.select("digest", "uses").distinct(), "digest", "uses").where("uses IS NOT NULL")
+    asked = matches(originals, outer.select("digest", "uses").distinct(), "digest", "uses")
     probes = outer.select("document", "probe").union(asked.select("document", probe(first - slack, first + slack)))
     return probes.groupBy("document").agg(F.collect_set("probe").alias("probes"))
 

@@ -39,18 +39,17 @@ def join_side(rows: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if counted["rows"] <= BROADCAST_ROWS else "merge")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
-    """Left join with a ``table`` that has one row per non-null ``key``, and in ``uses`` how many ``rows`` ask for it.
-
-    A small table is broadcast. Of a larger one the most used entries are, and the rows that find theirs that way are
-    scattered over all tasks. So no key brings more than ``1 / BROADCAST_ROWS`` of the rows to one task.
-    """
+def _settle_and_find_hot(table: DataFrame, uses: str) -> tuple[DataFrame, int, DataFrame]:
+    """The settled ``table``, its number of rows, and its most used entries, ``BROADCAST_ROWS`` at most."""
     is_hot = F.col(uses) > HARMLESS_USES
     table, counted = settle_and_count(table, hot=F.count_if(is_hot))
-    values = [name for name in table.columns if name != key]
-    if counted["rows"] <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key, "left").select(*rows.columns, *values)
     hot = table.where(is_hot) if counted["hot"] <= BROADCAST_ROWS else table.orderBy(F.desc(uses)).limit(BROADCAST_ROWS)
+    return table, counted["rows"], hot
+
+
+def _scattered_join(rows: DataFrame, table: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    """Left join in which the ``hot`` entries of ``table`` are broadcast, and their rows scattered over all tasks."""
+    values = table.drop(key).columns
     hot = hot.select(key, F.struct(*values).alias("_hot"))
     cold = table.select(F.col(key).alias("_key"), F.struct(*values).alias("_cold"))
     route = F.when(F.isnull("_hot"), F.hash(key)).otherwise(F.hash(*rows.columns))
@@ -59,6 +58,24 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame
     return joined.select(*rows.columns, *(F.coalesce("_hot", "_cold")[name].alias(name) for name in values))
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+    """Left join with a ``table`` that has one row per non-null ``key``, and in ``uses`` how many ``rows`` ask for it.
+
+    A small table is broadcast. Of a larger one the most used entries are, and the rows that find theirs that way are
+    scattered over all tasks. So no key brings more than ``1 / BROADCAST_ROWS`` of the rows to one task.
+    """
+    table, size, hot = _settle_and_find_hot(table, uses)
+    if size <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left").select(*rows.columns, *table.drop(key).columns)
+    return _scattered_join(rows, table, hot, key)
+
+
+def matches(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+    """Inner join with a ``table`` as in ``look_up`` that most ``rows`` miss. Those skip the shuffle."""
+    table, _, hot = _settle_and_find_hot(table, uses)
+    return _scattered_join(sift(rows, table, key)[0], table, hot, key).where(F.isnotnull(uses))
+
+
 def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows that may have a match in ``table`` and those that surely have none, by a Bloom filter of its keys."""
     word = F.xxhash64(key).bitwiseAND(FILTER_WORDS - 1).alias("_word")
