@@ -1,7 +1,7 @@
-"""Each ticker's closest substitutes in the whole market, by approximate search in an inverted file.
+"""Each ticker's closest substitutes in the whole market, by exact search in an inverted file.
 
-At every size, n profiles are filed in about sqrt(n) k-means cells, and a ticker is compared only with the members
-of a fixed number of its most promising cells.
+At every size, n profiles are filed in about sqrt(n) k-means cells. A ticker is compared with the members of its most
+promising cells first, and then with those of every other cell whose centre and radius leave room for a better peer.
 """
 
 import math
@@ -23,6 +23,10 @@ from barmill.similarity.sector_peers import PEERS, rank_peers
 SEARCHED_CELLS = 12
 BLOCK_SIZE = 2048
 
+# Added to every radius, in radians. It is far more than rounding can take from an angle.
+_ROUNDING = 1e-5
+
+_FILED = "ticker string, profile array<double>, cells array<int>, own_cell int"
 _CANDIDATES = "ticker string, peer string, correlation double"
 
 
@@ -52,44 +56,81 @@ def _cell_order(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argsort(-promise, axis=1, kind="stable").astype(np.int32)
 
 
+def _angles(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The angle between each profile and each centre. A centre at the origin is at a right angle to all."""
+    lengths = np.linalg.norm(centres, axis=1)
+    return np.arccos(np.clip(matrix @ centres.T / np.where(lengths > 0, lengths, 1), -1, 1))
+
+
 def _with_cells(profiles: Profiles, centres: np.ndarray, depth: int) -> DataFrame:
-    """Add ``cells``, the first ``depth`` cells to search, starting with the profile's own."""
+    """Add the first ``depth`` ``cells`` to search, the profile's ``own_cell``, and its ``angle`` with that centre."""
 
     def add_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_small_batches(batches):
-            yield batch.append_column("cells", to_lists(_cell_order(to_matrix(batch["profile"]), centres)[:, :depth]))
+            matrix = to_matrix(batch["profile"])
+            cells = _cell_order(matrix, centres)[:, :depth]
+            angle = _angles(matrix, centres)[np.arange(len(batch)), cells[:, 0]]
+            columns = [*batch.columns, to_lists(cells), pa.array(cells[:, 0]), pa.array(angle)]
+            yield pa.record_batch(columns, [*batch.schema.names, "cells", "own_cell", "angle"])
+
+    return profiles.rows.mapInArrow(add_cells, f"{_FILED}, angle double")
+
+
+def _with_remaining_cells(filed: DataFrame, floors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Replace ``cells`` by all others in which a member may reach the ticker's ``floor`` of correlation.
+
+    A cell's radius is the widest angle between its centre and a member. By the triangle inequality, no member is at a
+    smaller angle with a profile than the centre's angle less that radius.
+    """
+    radii = np.full(len(centres), -np.inf)
+    for cell, radius in filed.groupBy("own_cell").max("angle").collect():
+        radii[cell] = radius + _ROUNDING
+
+    def replace_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_small_batches(batches):
+            closest = _angles(to_matrix(batch["profile"]), centres) - radii
+            possible = closest <= np.arccos(batch["floor"].to_numpy())[:, None]
+            np.put_along_axis(possible, to_matrix(batch["cells"]), False, axis=1)
+            offsets = np.append(0, possible.sum(axis=1).cumsum()).astype(np.int32)
+            cells = pa.ListArray.from_arrays(offsets, np.nonzero(possible)[1].astype(np.int32))
+            yield pa.record_batch(
+                {"ticker": batch["ticker"], "profile": batch["profile"], "cells": cells, "own_cell": batch["own_cell"]}
+            )
 
-    return profiles.rows.mapInArrow(add_cells, "ticker string, profile array<double>, cells array<int>")
+    return filed.join(floors, "ticker", "left").fillna({"floor": -1.0}).mapInArrow(replace_cells, _FILED)
 
 
 def _search_cells(filed: DataFrame, count: int, block_size: int) -> DataFrame:
     """Match seekers and members cell by cell. Both are split into blocks, so a crowded cell is many tasks."""
-    visits = filed.select("ticker", "profile", F.posexplode("cells").alias("depth", "cell"))
+    seekers = filed.select("ticker", "profile", F.explode("cells").alias("cell"), F.lit(False).alias("is_member"))
+    visits = seekers.union(filed.select("ticker", "profile", "own_cell", F.lit(True)))
     blocks = visits.groupBy("cell").agg(
-        F.ceil(F.count("*") / block_size).alias("seeker_blocks"),
-        F.greatest(F.ceil(F.count_if(F.col("depth") == 0) / block_size), F.lit(1)).alias("member_blocks"),
+        F.ceil(F.count_if(~F.col("is_member")) / block_size).alias("seeker_blocks"),
+        F.ceil(F.count_if("is_member") / block_size).alias("member_blocks"),
     )
-    sized = visits.join(broadcast_if_small(blocks), "cell")
+    sized = visits.join(broadcast_if_small(blocks.where("seeker_blocks > 0 AND member_blocks > 0")), "cell")
     tile = ("cell", "seeker_block", "member_block")
 
     def tiled(rows: DataFrame, role: str, other: str) -> DataFrame:
         placed = rows.withColumn(f"{role}_block", F.pmod(F.xxhash64("ticker"), f"{role}_blocks"))
         copies = placed.withColumn(f"{other}_block", F.explode(F.expr(f"sequence(0, {other}_blocks - 1)")))
-        return copies.select("ticker", "profile", *tile, F.lit(role == "member").alias("is_member"))
+        return copies.select("ticker", "profile", *tile, "is_member")
 
     def search(rows: pa.Table) -> pa.Table:
         return _best_matches(rows.filter(pc.invert(rows["is_member"])), rows.filter(rows["is_member"]), count)
 
-    tiles = tiled(sized, "seeker", "member").unionByName(tiled(sized.where("depth = 0"), "member", "seeker"))
+    seeking = tiled(sized.where("NOT is_member"), "seeker", "member")
+    tiles = seeking.unionByName(tiled(sized.where("is_member"), "member", "seeker"))
     return spread(tiles, *tile).groupBy(*tile).applyInArrow(search, _CANDIDATES)
 
 
 def similar_funds(
     profiles: Profiles, count: int = PEERS, searched_cells: int = SEARCHED_CELLS, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """For every ticker, the ``count`` best others in its ``searched_cells`` best cells, with their true correlation.
+    """For every ticker, the ``count`` others in the whole market that correlate most with it.
 
-    More cells find more of the truly best peers, and each sends one more copy of every profile through the shuffle.
+    ``searched_cells`` is the number of cells in the first pass. It changes the work, never the correlations found.
+    Each cell that a ticker searches, in either pass, sends one more copy of its profile through the shuffle.
     """
     centres, sizes = np.zeros((1, profiles.width)), []
     if profiles.count:
@@ -97,5 +138,9 @@ def similar_funds(
         centres, _, sizes = clusters_around(profiles.rows, fit_centres(profiles.rows, cells, profiles.width))
     # Even the smallest cells must together offer a full list.
     depth = max(searched_cells, int(np.searchsorted(np.cumsum(np.sort(sizes)), count + 1)) + 1)
-    candidates = _search_cells(materialize(_with_cells(profiles, centres, depth)), count, block_size)
+    filed = materialize(_with_cells(profiles, centres, depth))
+    first = materialize(rank_peers(_search_cells(filed, count, block_size), count))
+    floors = first.where(F.col("position") == count).select("ticker", F.col("correlation").alias("floor"))
+    further = _search_cells(materialize(_with_remaining_cells(filed, floors, centres)), count, block_size)
+    candidates = first.drop("position").unionByName(further)
     return rank_peers(candidates, count).select("ticker", "position", "peer", "correlation")

@@ -44,8 +44,8 @@ def market_factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's five closest substitutes by the last year's returns.
 
-    The search covers the whole market. Every correlation is exact, but a ticker is compared only with the
-    funds in its twelve most promising clusters, so now and then one of the true five best is missed.
+    The search covers the whole market and misses no peer. A ticker is compared with the funds in its twelve
+    most promising clusters, and then with those of every other cluster that could still hold a better one.
     """
     return neighbours.similar_funds(_last_year(spark, data_dir))
 

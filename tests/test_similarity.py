@@ -99,6 +99,18 @@ def test_search_among_thousands_of_funds(spark):
     assert recall_of(similar_funds(as_profiles(spark, profiles)).toPandas(), profiles) >= 0.9
 
 
+@pytest.mark.parametrize(("days", "searched_cells"), [(250, 12), (5, 1)])
+def test_no_peer_is_lost_in_a_sector_that_spans_most_cells(spark, days, searched_cells):
+    rng = np.random.default_rng(10)
+    sectors = rng.choice(3, 3000, p=[0.9, 0.05, 0.05])
+    # Over many days the cells overlap. Over few they are narrow, and their bounds rule out most of them.
+    matrix = rng.normal(size=(3, days))[sectors] + 1.4 * rng.normal(size=(3000, days))
+    matrix -= matrix.mean(axis=1, keepdims=True)
+    profiles = pd.DataFrame(matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).rename(index="T{}".format)
+    found = similar_funds(as_profiles(spark, profiles), searched_cells=searched_cells).toPandas()
+    assert recall_of(found, profiles) == 1
+
+
 @pytest.mark.parametrize("copies", [[1, 1, 1], [150] + [1] * 30])
 def test_search_with_few_tickers_and_with_a_crowd_of_copies(spark, copies):
     profiles = random_profiles(copies)
