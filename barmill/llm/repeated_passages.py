@@ -4,9 +4,10 @@ Units of text are normalised and hashed, the digests are grouped over the whole
 stays, and the others are cut out at their original offsets.
 
 A passage that was pasted into the middle of a line changes that line's digest, so whole lines alone would miss it. Some
-stretches of words are therefore units too. They are chosen by their content alone (winnowing, Schleimer et al. 2003),
-so all copies of a passage have the same ones, wherever they stand. Those cover all but a few words at a passage's ends,
-so a second round hashes every stretch near an end, in the copy and in its original, to find the exact word.
+stretches of words are therefore units too. They start at anchors, shorter stretches that are chosen by their content
+alone (winnowing, Schleimer et al. 2003), so all copies of even the shortest passage share one, wherever they stand.
+Where a repeated anchor's surroundings aren't yet known to repeat, a second pass hashes every stretch around it, in all
+texts that have the anchor, to find the exact words.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,8 +30,11 @@ Unit = Literal["line", "paragraph"]
 _BREAKS = {"line": 1, "paragraph": 2}
 _SLICE_BYTES = 4 << 20
 _SPANS = "array<struct<start: int, end: int>>"
-# A unit comes ``again`` if its own text has had it before. ``start`` and ``end`` count code points up to the next word.
-_UNIT_COLUMNS = "digest long, again boolean, ends_text boolean, first_word int, end_word int, start int, end int"
+# A digest comes again if its own text has had it before. ``start`` and ``end`` count code points up to the next word.
+_UNIT_COLUMNS = (
+    "digest long, digest_again boolean, anchor long, anchor_again boolean, "
+    "ends_text boolean, first_word int, end_word int, start int, end int"
+)
 # Where a unit stands in its text, and how the places of several units merge.
 _PLACE = {"first_word": F.min, "end_word": F.max, "start": F.min, "end": F.max, "ends_text": F.max}
 
@@ -50,10 +54,18 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
+def _again(digests: np.ndarray, row: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Whether each digest has come before at another ``place`` of the same row."""
+    keys = hash_pairs(digests.view(np.uint64), row.astype(np.uint64))
+    _, earliest, kind = np.unique(keys, return_index=True, return_inverse=True)
+    return place != place[earliest[kind]]
+
+
 class _Texts:
     """The normalised words of a column of texts, numbered throughout, and the way back to their original offsets.
 
-    Units are the columns of an array with three rows: the first word, the word after the last, and the digest.
+    Units are the columns of an array with four rows: the first word, the word after the last, the digest, and the
+    digest of the anchor. A unit that wasn't chosen by winnowing is its own anchor.
     """
 
     def __init__(self, texts: pa.Array):
@@ -67,17 +79,23 @@ class _Texts:
         followers = np.searchsorted(self._starts, np.flatnonzero(self._data == 0x0A))
         borders = np.union1d(np.flatnonzero(np.bincount(followers) >= _BREAKS[unit]), self._borders)
         numbered = hash_pairs(self._hashes, ranges(0, np.diff(borders)).view(np.uint64))
-        return np.stack([borders[:-1], borders[1:], sums(numbered.view(np.int64), borders)])
+        digests = sums(numbered.view(np.int64), borders)
+        return np.stack([borders[:-1], borders[1:], digests, digests])
+
+    def winnowed(self, length: int, anchor_words: int, within: int) -> np.ndarray:
+        """A stretch of ``length`` words at each anchor: the ``anchor_words`` of least digest ``within`` some more.
 
-    def winnowed(self, length: int, within: int) -> np.ndarray:
-        """The stretches of ``length`` words that have the least digest ``within`` some longer one."""
-        digests, choices = hash_runs(self._hashes, length), within - length + 1
+        It starts with its anchor, or as much earlier as the end of the text demands.
+        """
+        digests, choices = hash_runs(self._hashes, anchor_words), within - anchor_words + 1
         least = _sliding(np.minimum, digests, choices)
         least = np.where(self._rows[: len(least)] == self._rows[within - 1 :], least, 0)
         # No window's least digest exceeds one that it holds, so a digest is the least of one if it is their greatest.
         greatest = _sliding(np.maximum, np.pad(least, choices - 1), choices)
-        first = np.flatnonzero(greatest[: len(digests)] == digests)
-        return np.stack([first, first + length, digests[first].view(np.int64)])
+        anchors = np.flatnonzero(greatest[: len(digests)] == digests)
+        first = np.minimum(anchors, self._borders[self._rows[anchors] + 1] - length)
+        stretches = hash_runs(self._hashes, length)[first]
+        return np.stack([first, first + length, stretches.view(np.int64), digests[anchors].view(np.int64)])
 
     def probed(self, probes: pa.ListArray, length: int) -> np.ndarray:
         """All stretches of ``length`` words that start from the ``lowest`` to the ``highest`` word of a probe."""
@@ -85,21 +103,23 @@ class _Texts:
         lowest, highest = (self._borders[row] + bound.to_numpy() for bound in probes.flatten().flatten())
         lowest, highest = np.maximum(lowest, self._borders[row]), np.minimum(highest, self._borders[row + 1] - length)
         first = np.unique(ranges(lowest, np.maximum(highest - lowest + 1, 0)))
-        return np.stack([first, first + length, hash_runs(self._hashes, length)[first].view(np.int64)])
+        digests = hash_runs(self._hashes, length)[first].view(np.int64)
+        return np.stack([first, first + length, digests, digests])
 
     def describe(self, units: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """The row of each unit's text, and its ``_UNIT_COLUMNS``."""
-        first, after, digests = units
+        first, after, digests, anchors = units
         row = self._rows[first]
-        again = np.ones(len(first), bool)
-        again[np.unique(hash_pairs(digests.view(np.uint64), row.astype(np.uint64)), return_index=True)[1]] = False
         continuations = np.flatnonzero(self._data >> 6 == 2)
         ends = np.minimum(np.append(self._starts, len(self._data))[after], self._byte_borders[row + 1])
         in_bytes = (self._byte_borders[row], self._starts[first], ends)
         origin, start, end = (at - np.searchsorted(continuations, at) for at in in_bytes)
         return row, {
             "digest": digests,
-            "again": again,
+            # The last anchors of a text can share one stretch, which is no repeat of itself.
+            "digest_again": _again(digests, row, first),
+            "anchor": anchors,
+            "anchor_again": _again(anchors, row, np.arange(len(row))),
             "ends_text": after == self._borders[row + 1],
             "first_word": (first - self._borders[row]).astype(np.int32),
             "end_word": (after - self._borders[row]).astype(np.int32),
@@ -120,58 +140,61 @@ def _units(texts: DataFrame, choose: Callable[[_Texts, pa.RecordBatch], np.ndarr
     return texts.mapInArrow(find, f"{texts.select('document', 'rank').schema.toNullable().toDDL()}, {_UNIT_COLUMNS}")
 
 
-def _repeated(units: DataFrame) -> DataFrame:
-    """The units whose digest has several ``uses``, its ``earliest`` rank, and whether they come ``later``."""
-    digests = units.groupBy("digest").agg(F.min("rank").alias("earliest"), F.count("*").alias("uses"))
-    found = matches(units, digests.where("uses > 1"), "digest", "uses")
-    later = F.expr("again OR (earliest IS NOT NULL AND NOT rank <=> earliest)")
-    return found.withColumn("later", later).drop("rank", "again")
+def _repeated(units: DataFrame, key: str = "digest", least_uses: int = 2) -> DataFrame:
+    """The units whose ``key`` has ``least_uses`` or more, its ``uses``, and whether they come ``later``."""
+    digests = units.groupBy(key).agg(F.min("rank").alias("earliest"), F.count("*").alias("uses"))
+    found = matches(units, digests.where(F.col("uses") >= least_uses), key, "uses")
+    later = F.expr(f"{key}_again OR (earliest IS NOT NULL AND NOT rank <=> earliest)")
+    return found.withColumn("later", later).drop("earliest", f"{key}_again")
 
 
-def _with_runs(units: DataFrame, *alike_in: str, overlap: int = 0) -> DataFrame:
-    """Add the ``run`` of each distinct unit: the ``_PLACE`` of its chain of units that share ``overlap`` words."""
+def _with_runs(units: DataFrame) -> DataFrame:
+    """Add the ``run`` of each distinct unit: the ``_PLACE`` of its chain of units that overlap or touch."""
     # Sets drop the units of repeated rows before the shuffle, and the windows need no shuffle of their own.
     gathered = units.groupBy("document").agg(F.collect_set(F.struct(*units.drop("document").columns)).alias("units"))
-    in_order = Window.partitionBy("document", *alike_in).orderBy("first_word", "end_word")
+    in_order = Window.partitionBy("document").orderBy("first_word", "end_word")
     covered = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("first_word") > F.coalesce(covered - overlap, F.lit(-1)), F.col("first_word"))
+    opens = F.when(F.col("first_word") > F.coalesce(covered, F.lit(-1)), F.col("first_word"))
     opened = gathered.select("document", F.inline("units")).withColumn("opening", opens)
-    chain = Window.partitionBy("document", *alike_in, "opening")
+    chain = Window.partitionBy("document", "opening")
     run = F.struct(*(outermost(name).over(chain).alias(name) for name, outermost in _PLACE.items()))
     return opened.withColumn("opening", F.max("opening").over(in_order)).withColumn("run", run).drop("opening")
 
 
-def _probes(outline: DataFrame, length: int, slack: int) -> DataFrame:
-    """Per ``document``, the ``probes``: where stretches start that stick out of a run, or may do so in a copy."""
+def _probes(shared: DataFrame, doubtful: DataFrame, before: int, after: int) -> DataFrame:
+    """Per ``document``, the ``probes``: where stretches start around any use of a ``doubtful`` unit's anchor.
 
-    def probe(lowest: Column, highest: Column) -> Column:
-        return F.struct(lowest.alias("lowest"), highest.alias("highest"))
-
-    first, opening, closing = F.col("first_word"), F.col("run.first_word"), F.col("run.end_word") - length
-    before = F.when((first - opening < slack) & (opening > 0), probe(first - slack, opening - 1))
-    after = F.when((closing - first < slack) & ~F.col("run.ends_text"), probe(closing + 1, first + slack))
-    stretches = outline.where(F.col("end_word") - first == length)
-    outer = stretches.where("later").withColumn("probe", F.explode(F.array_compact(F.array(before, after))))
-    originals = stretches.where("NOT later").select("document", "digest", "first_word")
-    asked = matches(originals, outer.select("digest", "uses").distinct(), "digest", "uses")
-    probes = outer.select("document", "probe").union(asked.select("document", probe(first - slack, first + slack)))
-    return probes.groupBy("document").agg(F.collect_set("probe").alias("probes"))
+    The first text to have a stretch needn't be the first to have its anchor, so no use can be left out.
+    """
+    anchors = doubtful.select("anchor", "anchor_uses").distinct()
+    asked = matches(shared.select("document", "anchor", "first_word"), anchors, "anchor", "anchor_uses")
+    probe = F.struct((F.col("first_word") - before).alias("lowest"), (F.col("first_word") + after).alias("highest"))
+    return asked.groupBy("document").agg(F.collect_set(probe).alias("probes"))
 
 
 def _later_places(texts: DataFrame, unit: Unit, length: int, sure_words: int | None) -> DataFrame:
     """``document`` and the ``_PLACE`` of what came before. Places may overlap."""
     if sure_words is None:
-        return _repeated(_units(texts, lambda words, _: words.whole(unit))).where("later").select("document", *_PLACE)
-    slack = sure_words - length
-    units = _units(texts, lambda words, _: np.hstack([words.whole(unit), words.winnowed(length, sure_words)]))
-    # Runs are kept apart by their original, since the words across a seam between two originals are new.
-    chained = _with_runs(_repeated(units), "later", "earliest", overlap=max(length - slack - 1, 0))
-    from_end = F.least(F.col("first_word") - F.col("run.first_word"), F.col("run.end_word") - F.col("end_word"))
-    outline = settle(chained.where(~F.col("later") | (from_end <= slack)).drop("earliest", "start", "end", "ends_text"))
-    probes = settle(_probes(outline, length, slack))
+        lines = _units(texts, lambda words, _: words.whole(unit)).drop("anchor", "anchor_again")
+        return _repeated(lines).where("later").select("document", *_PLACE)
+    # Shorter anchors are fewer, but more of them repeat outside a passage. The result is the same.
+    anchor_words = min(length, sure_words - sure_words // 4)
+    before, after = sure_words - anchor_words, sure_words - length
+    units = _units(
+        texts, lambda words, _: np.hstack([words.whole(unit), words.winnowed(length, anchor_words, sure_words)])
+    )
+    shared = settle(_repeated(units, "anchor").withColumnsRenamed({"uses": "anchor_uses", "later": "anchor_later"}))
+    judged = _repeated(shared, least_uses=1).where("anchor_later")
+    judged = settle(judged.select("document", "anchor", "anchor_uses", "later", *_PLACE))
+    from_start, from_end = F.col("first_word") - F.col("run.first_word"), F.col("run.end_word") - F.col("end_word")
+    outline = settle(_with_runs(judged.where("later")).where((from_start <= before) | (from_end < after)))
+    may_grow = ((from_start < before) & (F.col("run.first_word") > 0)) | ((from_end < after) & ~F.col("run.ends_text"))
+    doubtful = judged.where("NOT later").unionByName(outline.where(may_grow).drop("run"))
+    probes = settle(_probes(shared, doubtful.where(F.col("end_word") - F.col("first_word") == length), before, after))
     probed = sift(texts, probes, "document")[0].join(probes.hint("merge"), "document")
-    ends = _repeated(settle(_units(probed, lambda words, batch: words.probed(batch["probes"], length))))
-    runs = outline.where("later").select("document", "run.*")
+    stretches = _units(probed, lambda words, batch: words.probed(batch["probes"], length))
+    ends = _repeated(settle(stretches.drop("anchor", "anchor_again")))
+    runs = outline.select("document", "run.*")
     return runs.union(ends.where("later").select(*runs.columns))
 
 
@@ -198,12 +221,13 @@ def remove_repeated_passages(
     rank: Column | None = None,
     unit: Unit = "line",
     min_words: int = 40,
-    sure_words: int | None = 50,
+    sure_words: int | None = 40,
 ) -> DataFrame:
     """Cut out the units that a document of lower ``rank``, by default ``doc_id``, or the same one has had before.
 
     Only runs of repeated units with at least ``min_words`` words go, which spares headings and stock phrases. A repeat
-    of ``sure_words`` words or more always goes, from its first word to its last, wherever it starts. With
+    of ``sure_words`` words or more always goes, from its first word to its last, wherever it starts. Setting that
+    above ``min_words`` saves work, but finds only some of the shorter repeats inside lines. With
     ``sure_words=None``, only whole lines or paragraphs are units.
 
     Every input row comes back with the remaining ``text``, with ``removed_spans`` in code points of the original text

@@ -84,6 +84,31 @@ def test_overlapping_excerpts_lose_every_word_of_a_long_repeat_and_no_word_outsi
     assert repeated_words(rows, 18) <= removed <= repeated_words(rows, 10)
 
 
+def test_every_repeat_of_forty_to_forty_nine_words_goes_and_shorter_ones_stay(spark):
+    passages = [" ".join(f"p{n}w{at}" for at in range(30 + n % 20)) for n in range(200)]
+    rows = [(n, f"{prose(n, n % 23)} a{n} {passages[n % 200]} z{n} {prose(500 + n, n % 17)}") for n in range(400)]
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    cut = {row.doc_id: rows[row.doc_id][1][start:end].strip() for row in found for start, end in row.removed_spans}
+    assert len(cut) == 100
+    assert cut == {200 + n: passage for n, passage in enumerate(passages) if len(passage.split()) >= 40}
+
+
+def test_overlapping_excerpts_lose_exactly_the_words_that_a_plain_loop_finds(spark):
+    rng = random.Random(3)
+    book = [f"{n:05}" for n in range(4000)] + ["aaaaa", "bbbbb"] * 60
+
+    def excerpt():
+        first = rng.randrange(len(book))
+        return book[first : first + rng.randrange(25, 70)] + [str(rng.randrange(10_000, 100_000))] * rng.randrange(2)
+
+    texts = [[word for _ in range(rng.randrange(1, 5)) for word in excerpt()] for _ in range(200)]
+    rows = [(n, " ".join(words * rng.choice([1, 1, 1, 2]))) for n, words in enumerate(texts)]
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    spans = [(row.doc_id, *span) for row in found for span in row.removed_spans]
+    removed = {(doc_id, at // 6) for doc_id, start, end in spans for at in range(start, end, 6)}
+    assert len(removed ^ repeated_words(rows, 40)) == 0
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
