@@ -1,8 +1,9 @@
 """Best-fit packing of documents into training sequences (Ding et al. 2024), improved by bin completion.
 
 Only documents longer than a sequence are cut. The pieces are dealt by a hash into shards of a fixed expected size, so
-every shard sees the corpus's mix of lengths, and each shard is packed on its own. Token ids are shuffled once, and a
-sequence's pieces come out together and in order.
+every shard sees the corpus's mix of lengths, and each shard is packed on its own. A second pass then repacks the
+underfull sequences of all shards together. It plans on their lengths alone, and only their token ids are shuffled
+again. A sequence's pieces come out together and in order.
 """
 
 from collections.abc import Iterator
@@ -14,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.arrays import binary_column, borders_of, in_slices, owners, ranges
-from barmill.llm.bin_completion import pack_lengths
+from barmill.llm.bin_completion import Bin, pack_lengths
 from barmill.llm.byte_bpe import document_encoder, read_vocabulary
 from barmill.llm.columns import document_id, whole_text
 from barmill.llm.tables import HARMLESS_USES, settle, sift
 from barmill.operators.skew import spread
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_MOVES = "sequence_id long, offset long, new_id long, new_offset long"
 _SLICE_BYTES = 8 << 20
 _ROW_BYTES = 64
 _COPIES_AT_ONCE = 10_000
@@ -69,27 +71,57 @@ def cut_pieces(texts: DataFrame, vocabulary_path: str, max_tokens: int, end_id:
     return texts.mapInArrow(cut, f"{_PIECES}, copy long")
 
 
+def _lay_out(bins: list[Bin], by_length: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each slot of the ``bins``, the row that goes there, its bin and its offset. ``by_length`` orders the rows."""
+    slots, bin_borders = np.concatenate(bins), borders_of([len(items) for items in bins])
+    sequence, filled = owners(bin_borders).astype(np.int64), borders_of(slots)
+    placed = np.empty(len(slots), np.int64)
+    placed[np.argsort(slots, kind="stable")] = by_length
+    return placed, sequence, filled[:-1] - filled[bin_borders[sequence]]
+
+
 def pack_pieces(pieces: DataFrame, max_tokens: int, shards: int, steps_per_piece: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to the result of ``cut_pieces``."""
+    """Add ``sequence_id``, ``offset``, and whether the sequence is ``underfull`` to the result of ``cut_pieces``."""
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         bins = pack_lengths(shard["length"].to_pylist(), max_tokens, steps_per_piece * len(shard))
-        slots, bin_borders = np.concatenate(bins), borders_of([len(items) for items in bins])
-        sequence, filled = owners(bin_borders).astype(np.int64), borders_of(slots)
         # Pieces of one length go to the slots of that length in a fixed order, however they arrived.
         by_length = pc.sort_indices(shard, [(name, "ascending") for name in ("length", "doc_id", "start", "ids")])
-        placed = np.empty(len(slots), np.int64)
-        placed[np.argsort(slots, kind="stable")] = by_length
+        placed, sequence, offset = _lay_out(bins, by_length)
         return (
             shard.drop_columns("shard")
             .take(placed)
             .append_column("sequence_id", pa.array(sequence * shards + key[0].as_py()))
-            .append_column("offset", pa.array(filled[:-1] - filled[bin_borders[sequence]]))
+            .append_column("offset", pa.array(offset))
+            .append_column("underfull", pa.array([sum(items) < max_tokens for items in bins]).take(sequence))
         )
 
     first_shard = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards))
     dealt = pieces.withColumn("shard", (first_shard + F.col("copy")) % shards).drop("copy")
-    return dealt.groupBy("shard").applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
+    return dealt.groupBy("shard").applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long, underfull boolean")
+
+
+def repack_underfull(packed: DataFrame, max_tokens: int, steps_per_piece: int) -> DataFrame:
+    """Pack the ``underfull`` sequences of all shards anew, under their own ids, if that takes fewer of them."""
+
+    def plan(pieces: pa.Table) -> pa.Table:
+        bins = pack_lengths(pieces["length"].to_pylist(), max_tokens, steps_per_piece * len(pieces))
+        free_ids, new_id, new_offset = np.unique(pieces["sequence_id"]), pieces["sequence_id"], pieces["offset"]
+        if len(bins) < len(free_ids):
+            by_length = pc.sort_indices(pieces, [(name, "ascending") for name in ("length", *place)])
+            placed, sequence, offset = _lay_out(bins, by_length)
+            pieces, new_id, new_offset = pieces.take(placed), pa.array(free_ids[sequence]), pa.array(offset)
+        return pieces.select(place).append_column("new_id", new_id).append_column("new_offset", new_offset)
+
+    place, loose = ["sequence_id", "offset"], packed.where("underfull")
+    moves = loose.select(*place, "length").groupBy().applyInArrow(plan, _MOVES)
+    moved = loose.join(moves.hint("merge"), place).select(
+        *packed.drop(*place, "underfull").columns,
+        F.col("new_id").alias("sequence_id"),
+        F.col("new_offset").alias("offset"),
+    )
+    in_order = moved.repartition("sequence_id").sortWithinPartitions(*place)
+    return packed.where("NOT underfull").drop("underfull").unionByName(in_order)
 
 
 def pack_documents(
@@ -118,4 +150,5 @@ def pack_documents(
     size, any_crowded = ids.agg(F.sum("bytes"), F.bool_or("crowded")).first()
     texts = _number_copies(texts, settle(ids.where("crowded"))) if any_crowded else texts.selectExpr("*", "0L AS copy")
     pieces = cut_pieces(texts, vocabulary_path, max_tokens, end_id)
-    return pack_pieces(pieces, max_tokens, (size or 0) // shard_bytes + 1, steps_per_piece)
+    packed = pack_pieces(pieces, max_tokens, (size or 0) // shard_bytes + 1, steps_per_piece)
+    return repack_underfull(packed, max_tokens, steps_per_piece)

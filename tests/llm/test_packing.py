@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -108,9 +109,25 @@ def test_a_much_repeated_row_is_dealt_over_all_shards(spark, monkeypatch, plain_
     packed = pack_documents(corpus, default_vocabulary(), shard_bytes=10_000).collect()
     found = [(row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in packed]
     assert Counter(found) == Counter((own_id, *plain_ids(text)) for own_id, text in rows)
+    assert len({row.sequence_id for row in packed}) == 1
+
+    # A sequence's id tells a piece's shard only until the underfull sequences are merged.
+    monkeypatch.setattr("barmill.llm.packing.repack_underfull", lambda by_shard, *_: by_shard)
+    packed = pack_documents(corpus, default_vocabulary(), shard_bytes=10_000).collect()
+    found = [(row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in packed]
     copies = [row for row, piece in zip(packed, found) if piece == (doc_id, *plain_ids("b"))]
     assert Counter(row.sequence_id % shards for row in copies) == dict.fromkeys(range(shards), 50)
 
 
+def test_the_underfull_sequences_of_many_shards_are_merged(spark):
+    corpus = documents(spark, [(n, " a" * (n % 50)) for n in range(600)])
+    packed = pack_documents(corpus, default_vocabulary(), max_tokens=128, shard_bytes=2000).collect()
+    assert len({row.sequence_id for row in packed}) == fewest_possible([row.length for row in packed], 128)
+    assert sorted(row.doc_id for row in packed) == list(range(600))
+    for before, row in pairwise(packed):
+        assert row.offset == (before.offset + before.length if row.sequence_id == before.sequence_id else 0)
+        assert row.offset + row.length <= 128
+
+
 def test_no_rows_give_no_rows(spark):
     assert pack_documents(documents(spark, []), default_vocabulary()).collect() == []
