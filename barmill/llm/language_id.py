@@ -114,7 +114,8 @@ class LanguageModel:
 def _sample(labelled: DataFrame, rows_per_language: int) -> tuple[tuple[str, ...], DataFrame]:
     """The languages, and distinct rows of ``language``, by number, and ``text``, chosen by a hash of the text."""
     usable = labelled.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL")
-    sizes = sorted(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    # Copies of a text are drawn together and kept once, so they must count once in the rate too.
+    sizes = sorted(usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
     languages = tuple(name for name, _ in sizes)

@@ -41,6 +41,13 @@ def test_held_out_accuracy_on_twelve_languages_survives_broken_classifiers(spark
     assert sum(row["lang"] == f"l{language}" for row, language in zip(found.to_pylist(), truth)) >= 0.98 * len(truth)
 
 
+def test_copies_of_one_text_do_not_shrink_the_sample_of_its_language(spark):
+    rows = [(n, speech(language, n, 20), f"l{language}") for language in range(2) for n in range(80)]
+    plain = fit_languages(documents(spark, rows), rows_per_language=50)
+    crowded = fit_languages(documents(spark, rows + rows[:1] * 5000), rows_per_language=50)
+    assert (crowded.weights == plain.weights).all() and (crowded.trust == plain.trust).all()
+
+
 def test_clear_mixed_and_odd_texts(spark):
     clear = {speech(2, 500, 8).upper(): "l2", speech(0, 500, 300) + " " + speech(3, 500, 20_000): "l3"}
     no_letters, unknown_script = [None, "", " \n", "12 + 34 = ?"], "語語語 " * 50
