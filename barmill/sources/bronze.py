@@ -1,14 +1,19 @@
 """Bronze: the provider's values as text, in headed CSV files filed by run date."""
 
-from collections.abc import Collection
+import csv
+import io
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from barmill import schemas
 from barmill.session import materialize
-from barmill.sources import run_folders
+from barmill.sources import run_folders, small_files
 from barmill.sources.folders import Folder, no_rows, with_empty_names
 from barmill.sources.run_folders import ANY_RUN, RUN_PARTS
 
@@ -30,7 +35,36 @@ CSV_OPTIONS = {
 # A CSV file that may hold line breaks is read by a single task, so a large run is written as many files.
 _ROWS_PER_FILE = 1_000_000
 
+_ROWS_PER_BATCH = 10_000
+_LONGEST_FIELD = 2**31 - 1
+
 _FILED_SCHEMA = run_folders.filed_schema(schemas.BRONZE)
+_TICKER_DAY = ("ticker", *RUN_PARTS)
+_HEADER = [name for name in _FILED_SCHEMA.names if name not in _TICKER_DAY]
+
+
+def _write_lines(path: str, batches: Iterable[pa.RecordBatch]) -> None:
+    with open(path, "wb") as file:
+        file.write(",".join(_HEADER).encode() + b"\n")
+        for batch in batches:
+            file.writelines(line + b"\n" for line in batch["line"].to_pylist())
+
+
+def _rows_of_file(ticker: str, path: str) -> Iterator[dict]:
+    """The raw rows of a file in a ticker's run folder. Empty and absent fields are null."""
+    filed = {"ticker": ticker, "run_date": run_folders.run_date_of(path)}
+    with io.TextIOWrapper(pa.input_stream(path), "utf-8-sig", "replace", newline="") as file:
+        records = filter(None, csv.reader(file))
+        if [name.lower() for name in next(records, _HEADER)] != _HEADER:
+            raise ValueError(f"CSV header does not conform to {','.join(_HEADER)}: {path}")
+        yield from ({name: field or None for name, field in zip(_HEADER, record)} | filed for record in records)
+
+
+def _read_files(files: Iterable[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(_LONGEST_FIELD)
+    rows = (row for ticker, path in files for row in _rows_of_file(ticker, path))
+    while batch := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(batch, to_arrow_schema(schemas.BRONZE))
 
 
 def _run_dates_in(rows: DataFrame) -> list[date]:
@@ -53,8 +87,13 @@ class BronzeStore:
     def land(self, raw: DataFrame) -> None:
         """Write raw rows in place of what their tickers had landed for their run dates."""
         rows = raw.select(*schemas.BRONZE.names)
-        if self._by_ticker:
-            self._write(rows.hint("rebalance", "ticker"), ("ticker", *RUN_PARTS))
+        if self._by_ticker and self._folder.mounted_path():
+            lines = rows.select("ticker", "run_date", F.to_csv(F.struct(*_HEADER), CSV_OPTIONS).alias("line"))
+            gathered = lines.repartition("ticker", "run_date").sortWithinPartitions("ticker", "run_date")
+            filed = run_folders.with_run_parts(gathered.withColumn("line", F.col("line").cast("binary")))
+            self._folder.write_small_files(filed, _TICKER_DAY, ".csv", _write_lines)
+        elif self._by_ticker:
+            self._write(rows.hint("rebalance", "ticker"), _TICKER_DAY)
         else:
             self._write(self._with_other_tickers(rows).hint("rebalance", "run_date"), RUN_PARTS)
 
@@ -64,6 +103,9 @@ class BronzeStore:
             return self._raw_rows(self._folder.read("csv", _FILED_SCHEMA, **CSV_OPTIONS))
         if not run_dates:
             return no_rows(self._spark, schemas.BRONZE)
+        if self._by_ticker and self._folder.exists() and (root := self._folder.mounted_path()):
+            wanted = set(map(run_folders.run_folder, run_dates))
+            return small_files.read(self._spark, root, "ticker", schemas.BRONZE, _read_files, wanted)
         pattern = self._pattern(run_folders.any_of_runs(run_dates))
         return self._raw_rows(self._folder.read_matching("csv", _FILED_SCHEMA, pattern, **CSV_OPTIONS))
 
@@ -75,7 +117,7 @@ class BronzeStore:
     def run_dates(self) -> list[date]:
         """The run dates for which anything has landed, oldest first."""
         if self._by_ticker:
-            files = self._folder.list_files([_FILED_SCHEMA[name] for name in ("ticker", *RUN_PARTS)])
+            files = self._folder.list_files([_FILED_SCHEMA[name] for name in _TICKER_DAY])
             return _run_dates_in(run_folders.with_run_date(files))
         return sorted(map(run_folders.run_date_of, self._folder.glob(ANY_RUN)))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from barmill.session import preferring
+from barmill.sources import small_files
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -57,6 +58,12 @@ class Folder:
         """Whether the folder, or ``name`` inside it, exists."""
         return self._files.exists(self._path_class(self.path(name)))
 
+    def mounted_path(self) -> str | None:
+        """The path by which any program can open the folder; none if only Hadoop reaches it."""
+        if not self._file_options or self._files.getUri().getScheme() != "file":
+            return None
+        return self._files.makeQualified(self._path_class(self.root)).toUri().getPath()
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths of everything that matches ``pattern``."""
         return [match.getPath().toString() for match in self._matches(pattern)]
@@ -119,6 +126,13 @@ class Folder:
         with preferring(rows.sparkSession, _LEAST_TASK_SIZE, "1k"):
             writer.save(self.root, file_format, mode, list(folder_columns))
 
+    def write_small_files(
+        self, rows: DataFrame, folder_columns: Sequence[str], suffix: str, write_file: small_files.FileWriter
+    ) -> None:
+        """In a mounted folder, replace each subfolder for which there are rows by one file. Its rows lie together."""
+        with preferring(rows.sparkSession, _LEAST_TASK_SIZE, "1k"):
+            small_files.write(rows, self.mounted_path(), list(folder_columns), suffix, write_file)
+
     def _matches(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._path_class(self.path(pattern))) or ()
 
