@@ -99,13 +99,13 @@ class BronzeStore:
 
     def read(self, run_dates: Collection[date] | None = None) -> DataFrame:
         """The raw rows of the given runs, or of all. Only their folders are listed; absent runs are empty."""
-        if run_dates is None:
-            return self._raw_rows(self._folder.read("csv", _FILED_SCHEMA, **CSV_OPTIONS))
-        if not run_dates:
+        if run_dates is not None and not run_dates:
             return no_rows(self._spark, schemas.BRONZE)
         if self._by_ticker and self._folder.exists() and (root := self._folder.mounted_path()):
-            wanted = set(map(run_folders.run_folder, run_dates))
+            wanted = None if run_dates is None else set(map(run_folders.run_folder, run_dates))
             return small_files.read(self._spark, root, "ticker", schemas.BRONZE, _read_files, wanted)
+        if run_dates is None:
+            return self._raw_rows(self._folder.read("csv", _FILED_SCHEMA, **CSV_OPTIONS))
         pattern = self._pattern(run_folders.any_of_runs(run_dates))
         return self._raw_rows(self._folder.read_matching("csv", _FILED_SCHEMA, pattern, **CSV_OPTIONS))
 

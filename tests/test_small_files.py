@@ -50,3 +50,11 @@ def test_a_day_that_spans_batches_is_one_file_and_outlasts_a_failed_landing(spar
         bronze.land(rows.repartition(2).withColumn("low", F.raise_error(F.lit("broken landing")).cast("string")))
     assert column(bronze.read([day(0)]).groupBy("ticker").count(), "count", "ticker") == [25_000, 1]
     assert len(list(tmp_path.rglob("*.csv"))) == 2
+
+
+def test_all_of_bronze_is_read_by_few_tasks(spark, tmp_path):
+    rows = frame(spark, schemas.BRONZE, [raw(f"T{ticker}", number) for ticker in range(50) for number in range(10)])
+    bronze = BronzeStore(spark, tmp_path)
+    bronze.land(rows)
+    assert bronze.read().rdd.getNumPartitions() == 1
+    assert_same_rows(bronze.read(), rows)
