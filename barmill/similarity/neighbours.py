@@ -2,10 +2,12 @@
 
 At every size, n profiles are filed in about sqrt(n) k-means cells. A ticker is compared with the members of its most
 promising cells first, and then with those of every other cell whose centre and radius leave room for a better peer.
+Profiles meet in blocks of a fixed size, so tasks stay small however many cells a ticker has to search.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.operators.skew import broadcast_if_small, spread
-from barmill.session import materialize
+from barmill.session import materialize, preferring
 from barmill.similarity.k_means import clusters_around, fit_centres, nearest_centre
 from barmill.similarity.matrices import best_columns, in_small_batches, to_lists, to_matrix
 from barmill.similarity.profiles import Profiles
@@ -23,18 +24,28 @@ from barmill.similarity.sector_peers import PEERS, rank_peers
 SEARCHED_CELLS = 12
 BLOCK_SIZE = 2048
 
+_MEMBER_BLOCKS_PER_TASK = 16
+_ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 # Added to every radius, in radians. It is far more than rounding can take from an angle.
 _ROUNDING = 1e-5
 
 _FILED = "ticker string, profile array<double>, cells array<int>, own_cell int"
 _CANDIDATES = "ticker string, peer string, correlation double"
 
+# Gives for each of some seekers and each of some cells whether that seeker searches that cell.
+_Wanted = Callable[[pa.Table, np.ndarray], np.ndarray]
+
 
-def _best_matches(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    """For each seeker, the ``count`` other members whose profiles correlate most with its own."""
+def _best_matches(seekers: pa.Table, members: pa.Table, wanted: _Wanted, count: int) -> pa.Table:
+    """For each seeker, the ``count`` other members of its ``wanted`` cells that correlate most with it."""
     members = members.sort_by("ticker")
-    if len(seekers) and len(members):
+    cells, cell_of_member = np.unique(members["own_cell"], return_inverse=True)
+    searched = wanted(seekers, cells)
+    seekers, searched = seekers.filter(searched.any(axis=1)), searched[searched.any(axis=1)]
+    if len(seekers):
         correlation = np.clip(to_matrix(seekers["profile"]) @ to_matrix(members["profile"]).T, -1, 1)
+        np.putmask(correlation, (~searched).take(cell_of_member, axis=1), np.nan)
         itself = pc.index_in(seekers["ticker"], members["ticker"]).fill_null(-1).to_numpy()
         correlation[itself >= 0, itself[itself >= 0]] = np.nan
     else:
@@ -76,8 +87,13 @@ def _with_cells(profiles: Profiles, centres: np.ndarray, depth: int) -> DataFram
     return profiles.rows.mapInArrow(add_cells, f"{_FILED}, angle double")
 
 
-def _with_remaining_cells(filed: DataFrame, floors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Replace ``cells`` by all others in which a member may reach the ticker's ``floor`` of correlation.
+def _first_cells(seekers: pa.Table, cells: np.ndarray) -> np.ndarray:
+    """For each seeker and each of ``cells``, whether that cell is among its most promising."""
+    return (to_matrix(seekers["cells"])[:, :, None] == cells).any(axis=1)
+
+
+def _remaining_cells(filed: DataFrame, centres: np.ndarray) -> _Wanted:
+    """Picks the cells beyond its first in which a member may reach the seeker's ``floor`` of correlation.
 
     A cell's radius is the widest angle between its centre and a member. By the triangle inequality, no member is at a
     smaller angle with a profile than the centre's angle less that radius.
@@ -86,42 +102,45 @@ def _with_remaining_cells(filed: DataFrame, floors: DataFrame, centres: np.ndarr
     for cell, radius in filed.groupBy("own_cell").max("angle").collect():
         radii[cell] = radius + _ROUNDING
 
-    def replace_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_small_batches(batches):
-            closest = _angles(to_matrix(batch["profile"]), centres) - radii
-            possible = closest <= np.arccos(batch["floor"].to_numpy())[:, None]
-            np.put_along_axis(possible, to_matrix(batch["cells"]), False, axis=1)
-            offsets = np.append(0, possible.sum(axis=1).cumsum()).astype(np.int32)
-            cells = pa.ListArray.from_arrays(offsets, np.nonzero(possible)[1].astype(np.int32))
-            yield pa.record_batch(
-                {"ticker": batch["ticker"], "profile": batch["profile"], "cells": cells, "own_cell": batch["own_cell"]}
-            )
-
-    return filed.join(floors, "ticker", "left").fillna({"floor": -1.0}).mapInArrow(replace_cells, _FILED)
-
-
-def _search_cells(filed: DataFrame, count: int, block_size: int) -> DataFrame:
-    """Match seekers and members cell by cell. Both are split into blocks, so a crowded cell is many tasks."""
-    seekers = filed.select("ticker", "profile", F.explode("cells").alias("cell"), F.lit(False).alias("is_member"))
-    visits = seekers.union(filed.select("ticker", "profile", "own_cell", F.lit(True)))
-    blocks = visits.groupBy("cell").agg(
-        F.ceil(F.count_if(~F.col("is_member")) / block_size).alias("seeker_blocks"),
-        F.ceil(F.count_if("is_member") / block_size).alias("member_blocks"),
-    )
-    sized = visits.join(broadcast_if_small(blocks.where("seeker_blocks > 0 AND member_blocks > 0")), "cell")
-    tile = ("cell", "seeker_block", "member_block")
+    def wanted(seekers: pa.Table, cells: np.ndarray) -> np.ndarray:
+        closest = _angles(to_matrix(seekers["profile"]), centres[cells]) - radii[cells]
+        return (closest <= np.arccos(seekers["floor"].to_numpy())[:, None]) & ~_first_cells(seekers, cells)
+
+    return wanted
+
+
+def _blocks(filed: DataFrame, cells_of: Callable[[pa.Table], np.ndarray], block_size: int, tasks: int) -> DataFrame:
+    """One row per ``block`` of profiles from successive cells, with the ``cells`` that ``cells_of`` gives for it."""
 
-    def tiled(rows: DataFrame, role: str, other: str) -> DataFrame:
-        placed = rows.withColumn(f"{role}_block", F.pmod(F.xxhash64("ticker"), f"{role}_blocks"))
-        copies = placed.withColumn(f"{other}_block", F.explode(F.expr(f"sequence(0, {other}_blocks - 1)")))
-        return copies.select("ticker", "profile", *tile, "is_member")
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            for rows in np.array_split(np.arange(len(batch)), math.ceil(len(batch) / block_size)):
+                block, packed = pa.table(batch.take(rows)), pa.BufferOutputStream()
+                with pa.ipc.new_stream(packed, block.schema) as stream:
+                    stream.write_table(block)
+                cells = to_lists(cells_of(block).astype(np.int32)[None])
+                yield pa.record_batch({"cells": cells, "block": [packed.getvalue().to_pybytes()]})
 
-    def search(rows: pa.Table) -> pa.Table:
-        return _best_matches(rows.filter(pc.invert(rows["is_member"])), rows.filter(rows["is_member"]), count)
+    ordered = filed.repartitionByRange(tasks, "own_cell", "ticker").sortWithinPartitions("own_cell", "ticker")
+    return materialize(ordered.mapInArrow(pack, "cells array<int>, block binary"))
 
-    seeking = tiled(sized.where("NOT is_member"), "seeker", "member")
-    tiles = seeking.unionByName(tiled(sized.where("is_member"), "member", "seeker"))
-    return spread(tiles, *tile).groupBy(*tile).applyInArrow(search, _CANDIDATES)
+
+def _search_blocks(seekers: DataFrame, members: DataFrame, wanted: _Wanted, count: int) -> DataFrame:
+    """Each seeker's ``count`` best members of its ``wanted`` cells, ranked and materialized.
+
+    Tasks read both sides' blocks where they are stored, so no profile is shuffled for the cells that it searches.
+    """
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in zip(*batch.columns):
+                seeking, offered = (pa.ipc.open_stream(block.as_py()).read_all() for block in pair)
+                yield from _best_matches(seeking, offered, wanted, count).to_batches()
+
+    pairs = seekers.toDF("wanted", "seekers").crossJoin(members.hint("shuffle_replicate_nl"))
+    meetings = pairs.where(F.arrays_overlap("wanted", "cells")).select("seekers", "block")
+    with preferring(seekers.sparkSession, _ROWS_PER_BATCH, 1):
+        return materialize(rank_peers(meetings.mapInArrow(search, _CANDIDATES), count))
 
 
 def similar_funds(
@@ -130,8 +149,11 @@ def similar_funds(
     """For every ticker, the ``count`` others in the whole market that correlate most with it.
 
     ``searched_cells`` is the number of cells in the first pass. It changes the work, never the correlations found.
-    Each cell that a ticker searches, in either pass, sends one more copy of its profile through the shuffle.
     """
+    # Every task of a k-means pass sends sums for all cells, so a task should hold far more profiles than that.
+    tasks = profiles.count // (block_size * _MEMBER_BLOCKS_PER_TASK) + 1
+    cores = profiles.rows.sparkSession.sparkContext.defaultParallelism
+    profiles = replace(profiles, rows=profiles.rows.coalesce(max(tasks, cores)))
     centres, sizes = np.zeros((1, profiles.width)), []
     if profiles.count:
         cells = math.ceil(math.sqrt(profiles.count))
@@ -139,8 +161,17 @@ def similar_funds(
     # Even the smallest cells must together offer a full list.
     depth = max(searched_cells, int(np.searchsorted(np.cumsum(np.sort(sizes)), count + 1)) + 1)
     filed = materialize(_with_cells(profiles, centres, depth))
-    first = materialize(rank_peers(_search_cells(filed, count, block_size), count))
+    members = _blocks(filed, lambda block: np.unique(block["own_cell"]), block_size, tasks)
+
+    def search(rows: DataFrame, wanted: _Wanted) -> DataFrame:
+        def cells_of(block: pa.Table) -> np.ndarray:
+            return np.flatnonzero(wanted(block, np.arange(len(centres))).any(axis=0))
+
+        seekers = _blocks(rows, cells_of, block_size, profiles.count // block_size + 1)
+        return _search_blocks(seekers, members, wanted, count)
+
+    first = search(filed, _first_cells)
     floors = first.where(F.col("position") == count).select("ticker", F.col("correlation").alias("floor"))
-    further = _search_cells(materialize(_with_remaining_cells(filed, floors, centres)), count, block_size)
-    candidates = first.drop("position").unionByName(further)
+    further = search(filed.join(floors, "ticker", "left").fillna({"floor": -1.0}), _remaining_cells(filed, centres))
+    candidates = first.unionByName(further).drop("position")
     return rank_peers(candidates, count).select("ticker", "position", "peer", "correlation")

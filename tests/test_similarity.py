@@ -15,6 +15,7 @@ from barmill.similarity.profiles import Profiles
 from tests import by_hand
 from tests.building import column, frame, series
 from tests.comparing import assert_same_rows, defined
+from tests.measuring import shuffled_bytes
 
 
 def as_profiles(spark, matrix: pd.DataFrame) -> Profiles:
@@ -117,6 +118,19 @@ def test_search_with_few_tickers_and_with_a_crowd_of_copies(spark, copies):
     assert recall_of(similar_funds(as_profiles(spark, profiles), block_size=32).toPandas(), profiles) >= 0.95
 
 
+def test_profiles_arent_shuffled_for_every_cell_that_they_search(spark):
+    # Among pure noise no cell can be ruled out.
+    profiles = random_profiles([1] * 2500)
+    shuffled = shuffled_bytes(spark, lambda: similar_funds(as_profiles(spark, profiles)).collect())
+    assert shuffled < 25 * profiles.to_numpy().nbytes
+
+
+def test_no_peer_is_lost_between_blocks(spark):
+    profiles = random_profiles([1] * 600)
+    found = similar_funds(as_profiles(spark, profiles), searched_cells=2, block_size=32).toPandas()
+    assert recall_of(found, profiles) == 1
+
+
 def assert_clusters_at_rest(found: pd.DataFrame, profiles: pd.DataFrame, clusters: int) -> None:
     found = found.set_index("ticker").loc[profiles.index]
     means = profiles.groupby(found["cluster"]).mean()
