@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barmill.functions.indicators import change
-from barmill.operators.skew import hot_keys
+from barmill.operators.skew import hot_keys, in_bounded_tasks
 from barmill.schemas import BAR_KEY
 
 
@@ -41,14 +41,14 @@ def later(column: str | Column, bars: int = 1) -> Column:
     return F.lead(column, bars).over(history())
 
 
-def _gathered_by_ticker(rows: DataFrame) -> DataFrame:
-    """Partition by ticker, with each ticker's rows side by side in date order.
+def _gathered_by_ticker(rows: DataFrame, count: int) -> DataFrame:
+    """Partition about ``count`` rows by ticker, with each ticker's rows side by side in date order.
 
     A single bigint key gets Spark's radix sort. A window's own sort then finds long ordered stretches,
     and both together take less time than that sort alone.
     """
     place = F.shiftleft(F.hash("ticker").cast("bigint"), 16) + F.unix_date("date")
-    return rows.repartition("ticker").sortWithinPartitions(place)
+    return in_bounded_tasks(rows, "ticker", count).sortWithinPartitions(place)
 
 
 def latest_versions(silver: DataFrame, version: Sequence[str] = ("date",)) -> DataFrame:
@@ -69,12 +69,14 @@ def current_bars(silver: DataFrame, per: str | None = None, hot: Sequence[str] |
     """Per ticker and date, the Silver row of the latest run; partitioned by ticker and sorted by date.
 
     Superseded rows are usually few, and are dropped after the one shuffle by ticker. The ``hot`` tickers, which have
-    piled up many copies, are reduced before that shuffle. Unless they are given, a job counts rows to find them.
+    piled up many copies, are reduced before that shuffle. Unless they are given, rows are counted to find them and to
+    size the tasks.
 
     ``per`` names a column that grows with the run date, such as its month, to keep a row for each value.
     """
     version = ["date", *([per] if per else [])]
-    candidates = _gathered_by_ticker(_thinned(silver, version, hot_keys(silver, "ticker") if hot is None else hot))
+    hot, count = (hot_keys(silver, "ticker"), silver.count()) if hot is None else (hot, 0)
+    candidates = _gathered_by_ticker(_thinned(silver, version, hot), count)
     by_run = Window.partitionBy("ticker").orderBy("date", "run_date")
     superseded = reduce(operator.and_, (F.lead(name).over(by_run).eqNullSafe(F.col(name)) for name in version))
     return candidates.withColumn("_superseded", superseded).where("NOT _superseded").select(*silver.columns)

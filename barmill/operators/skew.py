@@ -1,5 +1,6 @@
 """Finding the keys that hold much of the data, and joins that stay balanced on them."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,9 @@ BROADCAST_ROWS = 1_000_000
 # One task handles this many rows of a key in a moment, whatever their share of the table.
 HARMLESS_ROWS = 5_000
 
+# A task can sort this many rows several times over without spilling.
+ROWS_PER_TASK = 400_000
+
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -38,6 +42,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Partition about ``count`` rows by ``key``, so that more rows make more tasks and not larger ones.
+
+    Adaptive execution sizes tasks by compressed bytes, which take many times that memory in a chain of sorts.
+    """
+    if count <= ROWS_PER_TASK:
+        return rows.repartition(key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(count / ROWS_PER_TASK / cores), key)
+
+
 def fits_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     """Whether narrow, materialized ``rows`` are few enough to be sent to every executor."""
     return rows.count() <= max_rows
