@@ -25,3 +25,7 @@ def assert_bounded_tasks(spark, sample_dir, monkeypatch):
 
 def test_rolling_volatility_runs_in_bounded_tasks(assert_bounded_tasks):
     assert_bounded_tasks("rolling_volatility")
+
+
+def test_month_end_snapshots_run_in_bounded_tasks(assert_bounded_tasks):
+    assert_bounded_tasks("month_end_snapshots")
