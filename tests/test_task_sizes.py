@@ -29,3 +29,7 @@ def test_rolling_volatility_runs_in_bounded_tasks(assert_bounded_tasks):
 
 def test_month_end_snapshots_run_in_bounded_tasks(assert_bounded_tasks):
     assert_bounded_tasks("month_end_snapshots")
+
+
+def test_benchmark_beta_runs_in_bounded_tasks(assert_bounded_tasks):
+    assert_bounded_tasks("rolling_benchmark_beta")
