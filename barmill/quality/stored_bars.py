@@ -7,7 +7,7 @@ from barmill.functions.indicators import known
 from barmill.operators.bars import spells_of
 from barmill.operators.cleaning import RUN_KEY, clean, valid_rows
 from barmill.operators.kpis import with_kpis
-from barmill.operators.skew import hot_keys
+from barmill.operators.skew import hot_keys, in_bounded_tasks
 from barmill.operators.trading_calendar import TradingCalendar
 from barmill.schemas import BAR_KEY, BAR_VALUES
 from barmill.session import materialize
@@ -141,12 +141,15 @@ def reconcile(raw: DataFrame, silver: DataFrame) -> DataFrame:
 def restatement_impact(silver: DataFrame) -> DataFrame:
     """Per ticker with a corrected close or volume, on how many dates that changed each kind of KPI."""
     # Unless a ticker is hot, one shuffle serves both this aggregation and the windows after it.
-    gathered = silver if hot_keys(silver, "ticker") else silver.repartition("ticker")
+    hot, rows = hot_keys(silver, "ticker"), silver.count()
+    gathered = silver if hot else in_bounded_tasks(silver, "ticker", rows)
     versions = gathered.groupBy(*BAR_KEY).agg(
         *(F.min_by(name, "run_date").alias(name) for name in BAR_VALUES),
         F.max_by("close", "run_date").alias("new_close"),
         F.max_by("volume", "run_date").alias("new_volume"),
     )
+    if hot:
+        versions = in_bounded_tasks(versions, "ticker", rows)
     affected = (
         versions.withColumn("restated", F.expr("close != new_close OR volume != new_volume"))
         .withColumn("affected", F.bool_or("restated").over(Window.partitionBy("ticker")))

@@ -33,3 +33,7 @@ def test_month_end_snapshots_run_in_bounded_tasks(assert_bounded_tasks):
 
 def test_benchmark_beta_runs_in_bounded_tasks(assert_bounded_tasks):
     assert_bounded_tasks("rolling_benchmark_beta")
+
+
+def test_restatement_impact_runs_in_bounded_tasks(assert_bounded_tasks):
+    assert_bounded_tasks("restatement_impact")
