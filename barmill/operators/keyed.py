@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barmill.operators.skew import broadcast_if_small
+
 
 class DuplicateKeyError(ValueError):
     """A table that must be unique by key isn't."""
@@ -36,6 +38,16 @@ def insert_missing(stored: DataFrame, incoming: DataFrame, keys: Sequence[str])
     return upsert(incoming, stored, keys)
 
 
+def split_at_first_change(stored: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored bars before their ticker's earliest ``changed`` date, if it has one, and those from that date on.
+
+    Only the second part can share a key with ``changed``, so the first need not be shuffled for a join with it.
+    """
+    firsts = broadcast_if_small(changed.groupBy("ticker").agg(F.min("date").alias("_first")))
+    marked, reached = stored.join(firsts, "ticker", "left"), F.expr("(date >= _first) <=> true")
+    return marked.where(~reached).select(*stored.columns), marked.where(reached).select(*stored.columns)
+
+
 def changed_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows that an upsert has to write, with ``action`` 'inserted' or 'updated'."""
     values = F.struct(*(name for name in incoming.columns if name not in keys))

@@ -53,6 +53,19 @@ def in_bounded_tasks(rows: DataFrame, key: str, count: int) -> DataFrame:
     return rows.repartition(cores * math.ceil(count / ROWS_PER_TASK / cores), key)
 
 
+def together_by(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with each value of ``key`` in one partition, shuffled only if they don't lie that way yet.
+
+    A window accepts any number of partitions by its key, where repartitioning would insist on its own number.
+    """
+    return rows.withColumn("_rows", F.count("*").over(Window.partitionBy(key))).where("_rows > 0").drop("_rows")
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether ``rows``, which are cheap to count, are so few that shuffling them costs next to nothing."""
+    return rows.count() <= ROWS_PER_TASK
+
+
 def fits_broadcast(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
     """Whether narrow, materialized ``rows`` are few enough to be sent to every executor."""
     return rows.count() <= max_rows

@@ -9,6 +9,7 @@ from barmill.operators.bars import current_bars
 from barmill.operators.filters import through
 from barmill.operators.incremental import recompute_for_run
 from barmill.operators.kpis import gold_rows
+from barmill.operators.skew import fits_one_task
 from barmill.session import materialize
 from barmill.sources.lake import KeyedTable
 
@@ -18,11 +19,13 @@ log = logging.getLogger(__name__)
 def rebuild_gold(history: DataFrame, run_date: date, gold: KeyedTable, serving: KeyedTable | None = None) -> None:
     """Replace Gold by the KPIs of all Silver bars dated through ``run_date``.
 
-    The serving table is loaded from the written Gold, so the KPIs are computed once and both agree.
+    The serving table is loaded from the written Gold, so the KPIs are computed once and both agree. A large
+    history is shuffled only by ticker, and not again for a table that is filed by month.
     """
-    gold.replace(gold_rows(current_bars(through(history, run_date))))
+    gather = fits_one_task(history)
+    gold.replace(gold_rows(current_bars(through(history, run_date))), gather)
     if serving is not None:
-        serving.replace(gold.read())
+        serving.replace(gold.read(), gather)
     log.info("Rebuilt Gold through %s", run_date)
 
 

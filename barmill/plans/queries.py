@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.dataset import Dataset, run_span
-from barmill.operators.keyed import changed_rows
+from barmill.operators.keyed import changed_rows, split_at_first_change
 from barmill.plans import gold, ingest, runs, serving, silver, upserts
 from barmill.session import materialize, scratch_folder
 from barmill.sources.jdbc_table import JdbcTable
@@ -139,9 +139,12 @@ def daily_run_upsert(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
         gold.rebuild_gold(data.silver, run_date, lake.gold, lake.serving)
         serving.refresh_serving(data.silver, run_date, table)
         before = materialize(table.read())
-        upserts.run_upserting(lake, data.responses, data.funds, run_date, run_date)
+        report = upserts.run_upserting(lake, data.responses, data.funds, run_date, run_date)
         after = _read_back(table)
-    return _with_actions(after, changed_rows(before, after, table.spec.keys))
+    _, replaced = split_at_first_change(before, report.changes)
+    settled, reached = split_at_first_change(after, report.changes)
+    compared = _with_actions(reached, changed_rows(replaced, reached, table.spec.keys))
+    return compared.unionByName(settled.withColumn("action", F.lit("unchanged")))
 
 
 def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from barmill.operators.incremental import recompute_for_run
 from barmill.operators.keyed import changed_rows
 from barmill.operators.kpis import with_kpis
 from barmill.operators.metrics import Measured
+from barmill.operators.skew import fits_one_task
 from barmill.session import materialize
 from barmill.sources.lake import KeyedTable
 
@@ -43,7 +44,7 @@ def refresh_serving(history: DataFrame, run_date: date, table: KeyedTable) -> Lo
     """Replace the table's rows by those KPI rows of the Silver history through ``run_date`` that fit it."""
     judged = with_verdict(_candidates(history, run_date), table.spec)
     offered = Measured(judged, loaded=F.count_if(~F.col("refused")), refused=F.count_if("refused"))
-    table.replace(accepted_rows(offered.rows, table.spec))
+    table.replace(accepted_rows(offered.rows, table.spec), gather=fits_one_task(history))
     report = LoadReport(**offered.values())
     log.info("Refreshed the serving table: %s", report)
     return report

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barmill.operators.conform import accepted_rows, with_verdict
 from barmill.operators.incremental import recompute_for_run
-from barmill.operators.keyed import changed_rows
+from barmill.operators.keyed import changed_rows, split_at_first_change
 from barmill.plans.ingest import ingest
 from barmill.plans.runs import date_range
 from barmill.plans.serving import with_fetch_times
@@ -24,12 +24,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class UpsertReport:
-    """What a run did to the declared serving table, and how many recomputed rows don't fit it."""
+    """What a run did to the declared serving table, and how many recomputed rows don't fit it.
+
+    ``changes`` holds the rows that were written or removed, with their ``action``.
+    """
 
     inserted: int = 0
     updated: int = 0
     removed: int = 0
     refused: int = 0
+    changes: DataFrame | None = field(default=None, compare=False, repr=False)
 
 
 def note_replaced_bars(lake: Lake, run_dates: Collection[date]) -> None:
@@ -46,13 +50,14 @@ def _serve(recomputed: DataFrame, gone: DataFrame, table: KeyedTable) -> UpsertR
     judged = with_verdict(recomputed, spec)
     refused = judged.where("refused").select(*keys)
     table.recover()
-    stored = table.read_near(recomputed.select(*keys).unionByName(gone))
+    touched = recomputed.select(*keys).unionByName(gone)
+    _, stored = split_at_first_change(table.read_near(touched), touched)
     written = changed_rows(stored, accepted_rows(judged, spec).select(*spec.columns), keys)
     dropped = stored.join(refused.unionByName(gone), keys, "left_semi").withColumn("action", F.lit("removed"))
     changes = materialize(written.unionByName(dropped))
     table.upsert(changes.where("action != 'removed'"), removed=changes.where("action = 'removed'"))
     actions = changes.select("action").union(refused.select(F.lit("refused")))
-    return UpsertReport(**dict(actions.groupBy("action").count().collect()))
+    return UpsertReport(**dict(actions.groupBy("action").count().collect()), changes=changes)
 
 
 def merge_runs(lake: Lake, first: date, last: date) -> UpsertReport:

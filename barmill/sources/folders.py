@@ -19,6 +19,7 @@ from barmill.sources import small_files
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_BYTES_PER_READING_TASK = "spark.sql.files.maxPartitionBytes"
 _IGNORE_SINK_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
 
 # On a mounted file system Hadoop puts a checksum file beside every file, which doubles their number.
@@ -123,7 +124,9 @@ class Folder:
         mode = "append" if keep_others and not self.exists() else "overwrite"
         scope = "dynamic" if keep_others else "static"
         writer = rows.write.options(partitionOverwriteMode=scope, **self._file_options, **options)
-        with preferring(rows.sparkSession, _LEAST_TASK_SIZE, "1k"):
+        spark = rows.sparkSession
+        # A task that files what it reads sorts it first, which takes several times the stored bytes.
+        with preferring(spark, _LEAST_TASK_SIZE, "1k"), preferring(spark, _BYTES_PER_READING_TASK, "64m"):
             writer.save(self.root, file_format, mode, list(folder_columns))
 
     def write_small_files(

@@ -69,7 +69,7 @@ class JdbcTable:
         first, last = rows.agg(F.min("date"), F.max("date")).first()
         return self.read(first, last).where(F.lit(first is not None))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, gather: bool = True) -> None:
         """Make ``rows`` the table's whole content."""
         with self._staged(rows, self.spec.columns) as staging:
             self._execute(f"DELETE FROM {self._name}", self._insert_from(staging))

@@ -32,7 +32,7 @@ class KeyedTable(Protocol):
 
     def read_near(self, rows: DataFrame) -> DataFrame: ...
 
-    def replace(self, rows: DataFrame) -> None: ...
+    def replace(self, rows: DataFrame, gather: bool = True) -> None: ...
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None: ...
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from barmill.operators import keyed
 from barmill.operators.filters import select_slice
+from barmill.operators.skew import fits_one_task, together_by
 from barmill.schemas import TableSpec
 from barmill.sources.folders import Folder, side_by_side, with_empty_names
 
@@ -113,10 +114,13 @@ class ParquetTable:
             return stored.where(F.col(name).isin(named)).select(*self.spec.columns)
         return stored.join(touched, name, "left_semi").select(*self.spec.columns)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+    def replace(self, rows: DataFrame, gather: bool = True) -> None:
+        """Make ``rows`` the table's whole content.
+
+        Without ``gather`` they aren't shuffled into large folders, which then get a file from each task.
+        """
         self.recover()
-        self._commit(rows, emptied=self._published.names("*=*"))
+        self._commit(rows, emptied=self._published.names("*=*"), gather=gather)
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the folders that they belong in."""
@@ -124,17 +128,24 @@ class ParquetTable:
         self._commit(rows)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert ``rows``, unique by key, in place of stored rows with their keys, and drop the ``removed`` keys."""
+        """Insert ``rows``, unique by key, in place of stored rows with their keys, and drop the ``removed`` bars."""
         keys = list(self.spec.keys)
         if removed is None:
             self.merge(rows, partial(keyed.upsert, keys=keys))
             return
         self.recover()
         outdated = rows.select(*keys).union(removed.select(*keys))
-        remaining = self.read_near(outdated).join(outdated, keys, "left_anti")
+        stored = self.read_near(outdated)
+        settled, reached = keyed.split_at_first_change(stored, outdated)
+        merged = reached.join(outdated, keys, "left_anti").unionByName(rows.select(*self.spec.columns))
         shrinking = {value for (value,) in self._folders_of(removed).collect()}
         emptied = [name for name in self._published.names("*=*") if _value_of(name) in shrinking] if shrinking else []
-        self._commit(remaining.unionByName(rows.select(*self.spec.columns)), emptied)
+        if fits_one_task(stored):
+            self._commit(settled.unionByName(merged), emptied)
+        else:
+            # The settled rows are read folder by folder, so only the others have to be gathered.
+            gathered = self._filed(merged).hint("rebalance", self._layout.column).select(*self.spec.columns)
+            self._commit(settled.unionByName(gathered), emptied, gather=False)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Insert those of ``rows``, which are unique by key, whose key is free."""
@@ -165,15 +176,20 @@ class ParquetTable:
     def _folders_of(self, rows: DataFrame) -> DataFrame:
         return rows.select(F.expr(self._layout.expression).alias(self._layout.column)).distinct()
 
-    def _commit(self, rows: DataFrame, emptied: Collection[str] = (), batch: Batch | None = None) -> None:
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.spec.columns).withColumn(self._layout.column, F.expr(self._layout.expression))
+
+    def _commit(
+        self, rows: DataFrame, emptied: Collection[str] = (), batch: Batch | None = None, gather: bool = True
+    ) -> None:
         """Replace the folders that ``rows`` belong in, and drop those of ``emptied`` that get no rows."""
         if not (self._published.exists() or self._check_key or batch):
             # A first load has no stored rows to lose.
-            self._write(rows, self._published)
+            self._write(rows, self._published, gather)
             return
         change = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         staged = self._staged.inside(change)
-        self._write(rows, staged)
+        self._write(rows, staged, gather)
         if self._check_key and (repeated := keyed.repeated_keys(self._load(staged), self.spec.keys).first()):
             raise keyed.DuplicateKeyError(f"{self._published.root} would hold a key more than once: {repeated}")
         staged.mark_all(f"{_EMPTIED}/{name}" for name in set(emptied).difference(staged.names()))
@@ -202,11 +218,12 @@ class ParquetTable:
         fields = [field for field in self.spec.schema if field.name != name]
         return with_empty_names(folder.read("parquet", StructType([*fields, StructField(name, StringType())])), name)
 
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
-        """Write ``rows`` to a new folder, gathered by subfolder and sorted by key."""
-        name = self._layout.column
-        filed = rows.select(*self.spec.columns).withColumn(name, F.expr(self._layout.expression))
-        # Unlike rebalancing, repartitioning costs nothing where the rows already lie that way.
-        gathered = filed.repartition(name) if self._layout.bounded else filed.hint("rebalance", name)
-        ordered = gathered.sortWithinPartitions(name, *(key for key in self.spec.keys if key != name))
+    def _write(self, rows: DataFrame, folder: Folder, gather: bool) -> None:
+        """Write ``rows`` to the subfolders of a new folder, each file sorted by key."""
+        name, filed = self._layout.column, self._filed(rows)
+        if self._layout.bounded:
+            filed = together_by(filed, name)
+        elif gather:
+            filed = filed.hint("rebalance", name)
+        ordered = filed.sortWithinPartitions(name, *(key for key in self.spec.keys if key != name))
         folder.write(ordered, "parquet", [name], keep_others=True, compression="snappy")
