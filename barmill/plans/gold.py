@@ -12,11 +12,12 @@ from barmill.operators.kpis import gold_rows
 from barmill.operators.skew import fits_one_task
 from barmill.session import materialize
 from barmill.sources.lake import KeyedTable
+from barmill.sources.parquet_table import ParquetTable
 
 log = logging.getLogger(__name__)
 
 
-def rebuild_gold(history: DataFrame, run_date: date, gold: KeyedTable, serving: KeyedTable | None = None) -> None:
+def rebuild_gold(history: DataFrame, run_date: date, gold: ParquetTable, serving: KeyedTable | None = None) -> None:
     """Replace Gold by the KPIs of all Silver bars dated through ``run_date``.
 
     The serving table is loaded from the written Gold, so the KPIs are computed once and both agree. A large
@@ -25,7 +26,7 @@ def rebuild_gold(history: DataFrame, run_date: date, gold: KeyedTable, serving:
     gather = fits_one_task(history)
     gold.replace(gold_rows(current_bars(through(history, run_date))), gather)
     if serving is not None:
-        serving.replace(gold.read(), gather)
+        serving.replace(gold.read_all(), gather)
     log.info("Rebuilt Gold through %s", run_date)
 
 

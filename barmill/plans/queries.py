@@ -88,7 +88,7 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     with _serving_lake(spark) as lake:
         gold.rebuild_gold(data.silver, data.latest_run, lake.gold, lake.serving)
-    return lake.gold.read()
+    return lake.gold.read_all()
 
 
 def gold_as_of(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_PAST_RUN_DATE) -> DataFrame:
@@ -99,7 +99,7 @@ def gold_as_of(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_PAST
     """
     lake = _new_lake(spark)
     gold.rebuild_gold(Dataset(spark, data_dir).silver, run_date, lake.gold)
-    return lake.gold.read()
+    return lake.gold.read_all()
 
 
 def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_D
     with _serving_lake(spark) as lake:
         lake.silver.replace_runs(data.silver)
         runs.run_day(lake, data.responses, data.funds, run_date)
-    return lake.gold.read()
+    return lake.gold.read_all()
 
 
 def daily_run_upsert(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -157,7 +157,7 @@ def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
     with _serving_lake(spark) as lake:
         lake.silver.replace_runs(data.silver)
         runs.backfill(lake, data.responses, data.funds, *run_span(data.responses))
-    return lake.gold.read()
+    return lake.gold.read_all()
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
         lake.silver.replace_runs(data.silver)
         runs.catch_up(lake, stop_after=len(runs.pending_runs(lake)) // 2)
         runs.catch_up(lake)
-    return lake.gold.read()
+    return lake.gold.read_all()
 
 
 def silver_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

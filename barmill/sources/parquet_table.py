@@ -1,30 +1,29 @@
 """A keyed Parquet table that is updated by rewriting only the folders that a change touches."""
 
-import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import partial
 from typing import NamedTuple
-from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from barmill.operators import keyed
 from barmill.operators.filters import select_slice
 from barmill.operators.skew import fits_one_task, together_by
 from barmill.schemas import TableSpec
+from barmill.sources import small_files
 from barmill.sources.folders import Folder, side_by_side, with_empty_names
 
 _READY = "_READY"
 _EMPTIED = "_emptied"
 _MAX_NAMED_FOLDERS = 2_000
 
-# What Spark writes in a folder's name for an empty value.
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
-
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -69,8 +68,21 @@ def by_ticker_hash(buckets: int) -> Layout:
     return Layout(f"bucket_of_{buckets}", f"CAST(pmod(xxhash64(ticker), {buckets}) AS STRING)")
 
 
-def _value_of(folder_name: str) -> str:
-    return unquote(folder_name.partition("=")[2]).replace(_EMPTY_NAME, "")
+def _write_small_file(path: str, batches: Iterable[pa.RecordBatch]) -> None:
+    """In a file this short, dictionaries pay only for text, and statistics only for dates."""
+    rows = pa.Table.from_batches(batches)
+    kinds = (pa.types.is_string, pa.types.is_date, pa.types.is_integer)
+    texts, dates, counts = ([field.name for field in rows.schema if is_kind(field.type)] for is_kind in kinds)
+    encodings = {"use_dictionary": texts, "column_encoding": dict.fromkeys(dates + counts, "DELTA_BINARY_PACKED")}
+    pq.write_table(rows, path, compression="snappy", write_statistics=dates, store_schema=False, **encodings)
+
+
+def _read_small_files(schema: pa.Schema, column: str, files: Iterable[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+    for value, path in files:
+        with pq.ParquetFile(path) as file:
+            rows = file.read(use_threads=False)
+        named = rows.append_column(column, pa.repeat(value, len(rows))).select(schema.names)
+        yield from (named if named.schema == schema else named.cast(schema)).to_batches()
 
 
 class ParquetTable:
@@ -85,6 +97,7 @@ class ParquetTable:
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, layout: Layout, check_key: bool = False):
         self.spec = spec
+        self._spark = spark
         self._published = Folder(spark, root)
         self._staged = self._published.inside("_staged")
         self._layout = layout
@@ -94,6 +107,15 @@ class ParquetTable:
         """All rows, or those dated from ``start`` through ``end``; none if the table was never written."""
         return self.snapshot()(start, end)
 
+    def read_all(self) -> DataFrame:
+        """All rows, for a job that uses every one. Small folders are read faster, but no filter prunes them."""
+        name, folder = self._layout.column, self._published
+        if not (self._layout.bounded and folder.exists() and (root := folder.mounted_path())):
+            return self.read()
+        self._check_layout(folder)
+        read_files = partial(_read_small_files, to_arrow_schema(self.spec.schema), name)
+        return small_files.read(self._spark, root, name, self.spec.schema, read_files)
+
     def snapshot(self) -> Callable[..., DataFrame]:
         """Like ``read``, but every call sees the files that the table has now."""
         stored, month = self._load(self._published), F.substring(self._layout.column, 1, 7)
@@ -139,7 +161,8 @@ class ParquetTable:
         settled, reached = keyed.split_at_first_change(stored, outdated)
         merged = reached.join(outdated, keys, "left_anti").unionByName(rows.select(*self.spec.columns))
         shrinking = {value for (value,) in self._folders_of(removed).collect()}
-        emptied = [name for name in self._published.names("*=*") if _value_of(name) in shrinking] if shrinking else []
+        folders = self._published.names("*=*") if shrinking else []
+        emptied = [name for name in folders if small_files.value_of(name) in shrinking]
         if fits_one_task(stored):
             self._commit(settled.unionByName(merged), emptied)
         else:
@@ -187,7 +210,7 @@ class ParquetTable:
             # A first load has no stored rows to lose.
             self._write(rows, self._published, gather)
             return
-        change = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        change = small_files.change_name()
         staged = self._staged.inside(change)
         self._write(rows, staged, gather)
         if self._check_key and (repeated := keyed.repeated_keys(self._load(staged), self.spec.keys).first()):
@@ -211,10 +234,14 @@ class ParquetTable:
         side_by_side(swap, new.union(staged.inside(_EMPTIED).names()))
         self._staged.hand_over(change, superseded.inside("_markers"))
 
-    def _load(self, folder: Folder) -> DataFrame:
+    def _check_layout(self, folder: Folder) -> None:
         name = self._layout.column
         if folder.count("*=*") != folder.count(f"{name}=*"):
             raise ValueError(f"{folder.root} isn't filed by {name}. Open it with its own layout, or rebuild it.")
+
+    def _load(self, folder: Folder) -> DataFrame:
+        self._check_layout(folder)
+        name = self._layout.column
         fields = [field for field in self.spec.schema if field.name != name]
         return with_empty_names(folder.read("parquet", StructType([*fields, StructField(name, StringType())])), name)
 
@@ -226,4 +253,7 @@ class ParquetTable:
         elif gather:
             filed = filed.hint("rebalance", name)
         ordered = filed.sortWithinPartitions(name, *(key for key in self.spec.keys if key != name))
-        folder.write(ordered, "parquet", [name], keep_others=True, compression="snappy")
+        if self._layout.bounded and folder.mounted_path():
+            folder.write_small_files(ordered, [name], ".snappy.parquet", _write_small_file)
+        else:
+            folder.write(ordered, "parquet", [name], keep_others=True, compression="snappy")

@@ -1,12 +1,14 @@
 """Folders by ticker on a mounted file system, whose files the tasks write, list and read themselves."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from barmill import schemas
 from barmill.sources.bronze import BronzeStore
 from barmill.sources.folders import Folder
-from tests.building import column, day, frame, raw
+from barmill.sources.parquet_table import BY_TICKER, ParquetTable
+from tests.building import bar, column, day, frame, raw
 from tests.comparing import assert_same_rows
 
 # Deliberately garbled tickers and values, made up for the tests.
@@ -58,3 +60,18 @@ def test_all_of_bronze_is_read_by_few_tasks(spark, tmp_path):
     bronze.land(rows)
     assert bronze.read().rdd.getNumPartitions() == 1
     assert_same_rows(bronze.read(), rows)
+
+
+@pytest.mark.parametrize("by_hadoop", [False, True])
+def test_gold_is_one_snappy_file_per_ticker_that_tasks_read(spark, tmp_path, monkeypatch, by_hadoop):
+    bars = [bar(ticker, number, volume=2 ** (20 * number)) for number in range(4) for ticker in TICKERS]
+    rows, gold = frame(spark, schemas.GOLD.schema, bars), ParquetTable(spark, tmp_path, schemas.GOLD, BY_TICKER)
+    with monkeypatch.context() as patch:
+        if by_hadoop:
+            patch.setattr(Folder, "mounted_path", lambda _: None)
+        gold.replace(rows)
+    assert gold.read_all().inputFiles() == []
+    assert_same_rows(gold.read_all(), rows)
+    assert_same_rows(gold.read(), rows)
+    codecs = [pq.read_metadata(path).row_group(0).column(0).compression for path in tmp_path.glob("ticker=*/*")]
+    assert codecs == ["SNAPPY"] * len(TICKERS)
