@@ -19,6 +19,7 @@ from barmill.session import materialize, scratch_folder
 from barmill.sources.jdbc_table import JdbcTable
 from barmill.sources.lake import KeyedTable, Lake
 from barmill.sources.parquet_table import by_month
+from barmill.sources.run_folders import needs_gathering
 
 DEFAULT_RUN_DATE = date(2024, 3, 1)
 DEFAULT_PAST_RUN_DATE = date(2023, 6, 30)
@@ -121,7 +122,7 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_D
     """
     data = Dataset(spark, data_dir)
     with _serving_lake(spark) as lake:
-        lake.silver.replace_runs(data.silver)
+        lake.silver.replace_runs(data.silver, needs_gathering(data.silver))
         runs.run_day(lake, data.responses, data.funds, run_date)
     return lake.gold.read_all()
 
@@ -135,7 +136,7 @@ def daily_run_upsert(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
     data = Dataset(spark, data_dir)
     with _serving_lake(spark, gold_layout=by_month()) as lake:
         table = lake.declared_serving
-        lake.silver.replace_runs(data.silver)
+        lake.silver.replace_runs(data.silver, needs_gathering(data.silver))
         gold.rebuild_gold(data.silver, run_date, lake.gold, lake.serving)
         serving.refresh_serving(data.silver, run_date, table)
         before = materialize(table.read())
@@ -155,7 +156,7 @@ def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     with _serving_lake(spark) as lake:
-        lake.silver.replace_runs(data.silver)
+        lake.silver.replace_runs(data.silver, needs_gathering(data.silver))
         runs.backfill(lake, data.responses, data.funds, *run_span(data.responses))
     return lake.gold.read_all()
 
@@ -168,8 +169,8 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     with _serving_lake(spark, bronze_by_ticker=False) as lake:
-        lake.bronze.land(data.bronze)
-        lake.silver.replace_runs(data.silver)
+        lake.bronze.land(data.bronze, needs_gathering(data.bronze))
+        lake.silver.replace_runs(data.silver, needs_gathering(data.silver))
         runs.catch_up(lake, stop_after=len(runs.pending_runs(lake)) // 2)
         runs.catch_up(lake)
     return lake.gold.read_all()
@@ -182,7 +183,7 @@ def silver_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     rerun. The folders of all other runs stay as they are.
     """
     data, lake = Dataset(spark, data_dir), _new_lake(spark)
-    lake.silver.replace_runs(data.silver)
+    lake.silver.replace_runs(data.silver, needs_gathering(data.silver))
     silver.store_cleaned(data.bronze, lake.silver)
     return lake.silver.read()
 

@@ -35,6 +35,8 @@ CSV_OPTIONS = {
 # A CSV file that may hold line breaks is read by a single task, so a large run is written as many files.
 _ROWS_PER_FILE = 1_000_000
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 _ROWS_PER_BATCH = 10_000
 _LONGEST_FIELD = 2**31 - 1
 
@@ -75,7 +77,7 @@ def _run_dates_in(rows: DataFrame) -> list[date]:
 class BronzeStore:
     """Raw rows that are replaced by ticker and run date, under ``ticker=T/year=YYYY/month=MM/day=DD``.
 
-    That is one small file per ticker and day. With ``by_ticker=False`` a run is one folder of large
+    That is one small file per ticker and day. With ``by_ticker=False`` a run is one folder of large gzipped
     files, which is the layout to choose for a large universe. Landing a ticker again then rewrites its run.
     """
 
@@ -84,8 +86,11 @@ class BronzeStore:
         self._folder = Folder(spark, root)
         self._by_ticker = by_ticker
 
-    def land(self, raw: DataFrame) -> None:
-        """Write raw rows in place of what their tickers had landed for their run dates."""
+    def land(self, raw: DataFrame, gather: bool = True) -> None:
+        """Write raw rows in place of what their tickers had landed for their run dates.
+
+        Without ``gather``, a run that is one folder isn't shuffled and gets a file from each task.
+        """
         rows = raw.select(*schemas.BRONZE.names)
         if self._by_ticker and self._folder.mounted_path():
             lines = rows.select("ticker", "run_date", F.to_csv(F.struct(*_HEADER), CSV_OPTIONS).alias("line"))
@@ -95,7 +100,8 @@ class BronzeStore:
         elif self._by_ticker:
             self._write(rows.hint("rebalance", "ticker"), _TICKER_DAY)
         else:
-            self._write(self._with_other_tickers(rows).hint("rebalance", "run_date"), RUN_PARTS)
+            rows = self._with_other_tickers(rows)
+            self._write(rows.hint("rebalance", "run_date") if gather else rows, RUN_PARTS, **_GZIP)
 
     def read(self, run_dates: Collection[date] | None = None) -> DataFrame:
         """The raw rows of the given runs, or of all. Only their folders are listed; absent runs are empty."""
@@ -131,8 +137,8 @@ class BronzeStore:
         kept = landed.select("*", ticker_day).join(rows.select(ticker_day).distinct(), "ticker_day", "left_anti")
         return rows.unionByName(kept.drop("ticker_day"))
 
-    def _write(self, rows: DataFrame, folder_columns: tuple[str, ...]) -> None:
-        options = {**CSV_OPTIONS, "maxRecordsPerFile": _ROWS_PER_FILE}
+    def _write(self, rows: DataFrame, folder_columns: tuple[str, ...], **compression: str) -> None:
+        options = {**CSV_OPTIONS, **compression, "maxRecordsPerFile": _ROWS_PER_FILE}
         self._folder.write(run_folders.with_run_parts(rows), "csv", folder_columns, keep_others=True, **options)
 
     def _pattern(self, runs: str) -> str:

@@ -93,7 +93,7 @@ class Lake:
         paths = {name: f"{root}/{name}" for name in FOLDERS} | dict(elsewhere or {})
         if unknown := sorted(paths.keys() - FOLDERS):
             raise ValueError(f"A lake has no folder {unknown[0]!r}, only {', '.join(FOLDERS)}.")
-        served = partial(serving_table, spark, paths["serving"], layout=serving_layout)
+        served = partial(serving_table, spark, paths["serving"], layout=serving_layout, codec="zstd")
         return cls(
             bronze=BronzeStore(spark, paths["bronze"], bronze_by_ticker),
             silver=RunStore(spark, paths["silver"]),

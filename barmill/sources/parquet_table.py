@@ -68,13 +68,13 @@ def by_ticker_hash(buckets: int) -> Layout:
     return Layout(f"bucket_of_{buckets}", f"CAST(pmod(xxhash64(ticker), {buckets}) AS STRING)")
 
 
-def _write_small_file(path: str, batches: Iterable[pa.RecordBatch]) -> None:
+def _write_small_file(codec: str, path: str, batches: Iterable[pa.RecordBatch]) -> None:
     """In a file this short, dictionaries pay only for text, and statistics only for dates."""
     rows = pa.Table.from_batches(batches)
     kinds = (pa.types.is_string, pa.types.is_date, pa.types.is_integer)
     texts, dates, counts = ([field.name for field in rows.schema if is_kind(field.type)] for is_kind in kinds)
     encodings = {"use_dictionary": texts, "column_encoding": dict.fromkeys(dates + counts, "DELTA_BINARY_PACKED")}
-    pq.write_table(rows, path, compression="snappy", write_statistics=dates, store_schema=False, **encodings)
+    pq.write_table(rows, path, compression=codec, write_statistics=dates, store_schema=False, **encodings)
 
 
 def _read_small_files(schema: pa.Schema, column: str, files: Iterable[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +86,7 @@ def _read_small_files(schema: pa.Schema, column: str, files: Iterable[tuple[str,
 
 
 class ParquetTable:
-    """Snappy Parquet with one row per key, for one writer at a time.
+    """Parquet with one row per key, by default in Snappy, for one writer at a time.
 
     A change is written once, to ``_staged``, and then published by moving its folders into place. So a write that
     fails leaves the table as it was, and one that stops while publishing is finished by the next writer. Replaced
@@ -95,13 +95,22 @@ class ParquetTable:
     With ``check_key``, a change that would store a key twice is refused.
     """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, layout: Layout, check_key: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        spec: TableSpec,
+        layout: Layout,
+        check_key: bool = False,
+        codec: str = "snappy",
+    ):
         self.spec = spec
         self._spark = spark
         self._published = Folder(spark, root)
         self._staged = self._published.inside("_staged")
         self._layout = layout
         self._check_key = check_key
+        self._codec = codec
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """All rows, or those dated from ``start`` through ``end``; none if the table was never written."""
@@ -254,6 +263,6 @@ class ParquetTable:
             filed = filed.hint("rebalance", name)
         ordered = filed.sortWithinPartitions(name, *(key for key in self.spec.keys if key != name))
         if self._layout.bounded and folder.mounted_path():
-            folder.write_small_files(ordered, [name], ".snappy.parquet", _write_small_file)
+            folder.write_small_files(ordered, [name], f".{self._codec}.parquet", partial(_write_small_file, self._codec))
         else:
-            folder.write(ordered, "parquet", [name], keep_others=True, compression="snappy")
+            folder.write(ordered, "parquet", [name], keep_others=True, compression=self._codec)

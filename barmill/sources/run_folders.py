@@ -11,6 +11,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 RUN_PARTS = ("year", "month", "day")
 ANY_RUN = "year=*/month=*/day=*"
 
+LEAST_ROWS_PER_FILE = 1_000
+
 
 def run_folder(run_date: date) -> str:
     """A run's folder, relative to its layer."""
@@ -28,6 +30,12 @@ def run_date_of(path: str) -> date:
     return date(int(year), int(month), int(day))
 
 
+def needs_gathering(rows: DataFrame) -> bool:
+    """Whether runs would get tiny files if each task filed its own ``rows``. This reads their ``run_date``."""
+    files = rows.select(F.spark_partition_id().alias("task"), "run_date").groupBy("task", "run_date").count()
+    return (files.agg(F.avg("count")).first()[0] or 0) < LEAST_ROWS_PER_FILE
+
+
 def with_run_parts(rows: DataFrame) -> DataFrame:
     """Replace ``run_date`` by the zero-padded ``year``, ``month`` and ``day`` that name its folder."""
     text = F.col("run_date").cast("string")

@@ -38,10 +38,14 @@ class RunStore:
         filed = self._folder.read("parquet", run_folders.filed_schema(self._schema), wanted)
         return run_folders.with_run_date(filed).select(*self._schema.names)
 
-    def replace_runs(self, rows: DataFrame) -> set[date]:
-        """Replace the runs that occur in ``rows`` and return their dates. Other runs aren't touched."""
+    def replace_runs(self, rows: DataFrame, gather: bool = True) -> set[date]:
+        """Replace the runs that occur in ``rows`` and return their dates. Other runs aren't touched.
+
+        Without ``gather`` the rows aren't shuffled, and a run gets a file from each task.
+        """
+        rows = rows.select(*self._schema.names)
         # Rebalancing gives a small run one file and splits a large one over many tasks.
-        balanced = rows.select(*self._schema.names).hint("rebalance", "run_date")
+        balanced = rows.hint("rebalance", "run_date") if gather else rows
         written = Measured(balanced, runs=F.collect_set("run_date"))
         filed = run_folders.with_run_parts(written.rows)
         self._folder.write(filed, "parquet", RUN_PARTS, keep_others=True, compression="snappy")

@@ -6,9 +6,10 @@ from barmill import schemas
 from barmill.catalog import QUERIES
 from barmill.operators import skew
 from barmill.plans.gold import rebuild_gold
+from barmill.sources import run_folders
 from barmill.sources.lake import Lake
 from barmill.sources.parquet_table import BY_TICKER, ParquetTable, by_month
-from tests.building import bar, frame
+from tests.building import bar, frame, raw, write_dataset
 from tests.comparing import assert_same_rows, defined
 from tests.measuring import shuffled_rows
 
@@ -41,3 +42,11 @@ def test_an_upsert_doesnt_shuffle_the_bars_before_the_change(spark, tmp_path):
 def test_the_upserting_day_on_a_large_history(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2_000)
     assert_same_rows(QUERIES["daily_run_upsert"](spark, sample_dir), defined(sample_dir, "daily_run_upsert"))
+
+
+def test_a_resumed_run_doesnt_shuffle_what_it_only_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(run_folders, "LEAST_ROWS_PER_FILE", 10)
+    landed = [raw(f"T{ticker}", number) for number in range(20, 52) for ticker in range(40)]
+    data, results = write_dataset(tmp_path, silver_bars=BARS, bronze_bars=landed), []
+    assert shuffled_rows(spark, lambda: results.append(QUERIES["resume_stopped_run"](spark, data))) < 2 * len(BARS)
+    assert_same_rows(results[0], defined(data, "resume_stopped_run"))
