@@ -9,6 +9,9 @@ from barmill.operators.bars import current_bars, history_so_far, later, whole_hi
 from barmill.operators.kpis import FAST_BARS, MONTH_BARS, SLOW_BARS, rounded_change_pct
 from barmill.schemas import BAR_KEY
 
+# A bar is copied to each month whose look-back holds it, and a month has about 20 trading days.
+_MONTHS_PER_BAR = SLOW_BARS // 20
+
 
 def _month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
@@ -18,7 +21,7 @@ def _known_at_month_ends(silver: DataFrame) -> DataFrame:
     """Per month, ticker and date, the close known at the month's end, while it can be among the last 200."""
     known_from = silver.withColumn("month", _month_number(F.greatest("date", "run_date")))
     versions = (
-        current_bars(known_from, per="month")
+        current_bars(known_from, per="month", fan_out=_MONTHS_PER_BAR)
         .groupBy(*BAR_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("month", "close"))).alias("versions"))
     )

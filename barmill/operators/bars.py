@@ -65,7 +65,9 @@ def _thinned(silver: DataFrame, version: list[str], hot: Sequence[str]) -> DataF
     return silver.where(~is_hot).unionByName(latest_versions(silver.where(is_hot), version))
 
 
-def current_bars(silver: DataFrame, per: str | None = None, hot: Sequence[str] | None = None) -> DataFrame:
+def current_bars(
+    silver: DataFrame, per: str | None = None, hot: Sequence[str] | None = None, fan_out: int = 1
+) -> DataFrame:
     """Per ticker and date, the Silver row of the latest run; partitioned by ticker and sorted by date.
 
     Superseded rows are usually few, and are dropped after the one shuffle by ticker. The ``hot`` tickers, which have
@@ -73,10 +75,11 @@ def current_bars(silver: DataFrame, per: str | None = None, hot: Sequence[str] |
     size the tasks.
 
     ``per`` names a column that grows with the run date, such as its month, to keep a row for each value.
+    ``fan_out`` is about how many rows the caller will make of each bar and then sort; tasks are sized for those rows.
     """
     version = ["date", *([per] if per else [])]
     hot, count = (hot_keys(silver, "ticker"), silver.count()) if hot is None else (hot, 0)
-    candidates = _gathered_by_ticker(_thinned(silver, version, hot), count)
+    candidates = _gathered_by_ticker(_thinned(silver, version, hot), count * fan_out)
     by_run = Window.partitionBy("ticker").orderBy("date", "run_date")
     superseded = reduce(operator.and_, (F.lead(name).over(by_run).eqNullSafe(F.col(name)) for name in version))
     return candidates.withColumn("_superseded", superseded).where("NOT _superseded").select(*silver.columns)

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from barmill.analytics import snapshots
 from barmill.catalog import QUERIES
 from barmill.dataset import Dataset
 from barmill.operators import skew
+from tests.building import bar, column, write_dataset
 from tests.comparing import assert_same_rows, defined
 
 ROWS_PER_TASK = 1_000
@@ -37,3 +39,14 @@ def test_benchmark_beta_runs_in_bounded_tasks(assert_bounded_tasks):
 
 def test_restatement_impact_runs_in_bounded_tasks(assert_bounded_tasks):
     assert_bounded_tasks("restatement_impact")
+
+
+def most_rows_in_a_task(rows) -> int:
+    return max(column(rows.groupBy(F.spark_partition_id()).count(), "count"))
+
+
+def test_snapshot_tasks_have_room_for_the_monthly_copies_of_their_bars(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10_000)
+    bars = [bar(f"T{ticker}", number) for ticker in range(400) for number in range(0, 420, 7)]
+    silver = Dataset(spark, write_dataset(tmp_path, silver_bars=bars)).silver
+    assert most_rows_in_a_task(snapshots._known_at_month_ends(silver)) < 1.25 * skew.ROWS_PER_TASK
