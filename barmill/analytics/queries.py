@@ -80,7 +80,7 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     The volatility comes from the last 30 returns. The band lies two standard deviations around the mean of the
     last 50 closes, so a close outside it is unusual.
     """
-    return risk.rolling_volatility(Dataset(spark, data_dir).bars)
+    return risk.rolling_volatility(Dataset(spark, data_dir).sliding_bars)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def year_highs_lows(spark: SparkSession, data_dir: str) -> DataFrame:
     The span counts calendar days, so gaps don't stretch it. ``new_high`` and ``new_low`` mark the closes that
     break out of it.
     """
-    return risk.year_extremes(Dataset(spark, data_dir).bars)
+    return risk.year_extremes(Dataset(spark, data_dir).sliding_bars)
 
 
 def rolling_benchmark_beta(spark: SparkSession, data_dir: str, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
@@ -107,7 +107,7 @@ def rolling_benchmark_beta(spark: SparkSession, data_dir: str, benchmark: str =
     Beta and correlation cover the last 60 dates on which both have a return, and a ticker has rows from its
     60th such date on.
     """
-    return risk.benchmark_beta(Dataset(spark, data_dir).bars, benchmark)
+    return risk.benchmark_beta(Dataset(spark, data_dir).sliding_bars, benchmark)
 
 
 def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from barmill import schemas
 from barmill.operators.bars import current_bars
 from barmill.operators.filters import latest_date
 from barmill.operators.kpis import gold_rows
+from barmill.operators.sliding import SLIDING_FAN_OUT
 from barmill.operators.trading_calendar import TradingCalendar
 
 
@@ -85,6 +86,11 @@ class Dataset:
         """The current bar of every ticker and date."""
         return current_bars(self.silver)
 
+    @cached_property
+    def sliding_bars(self) -> DataFrame:
+        """The same bars, in tasks that leave room for the copies that sliding extremes and moments sort."""
+        return current_bars(self.silver, fan_out=SLIDING_FAN_OUT)
+
     @cached_property
     def gold(self) -> DataFrame:
         """All current bars with their KPIs, computed on the fly."""

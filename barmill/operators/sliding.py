@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 Aggregates = Callable[[Callable[[str], Column]], Mapping[str, Column]]
 
+# A row is sorted in its own block and in the next, so a task needs room for each of its rows twice.
+SLIDING_FAN_OUT = 2
+
 
 def _with_window_parts(
     rows: DataFrame, position: str, reach: int, aggregates: Aggregates, include_own: bool

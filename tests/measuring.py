@@ -2,7 +2,9 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -16,8 +18,15 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return [store.lastStageAttempt(stage) for stage in stages]
+    jobs = tracker.getJobIdsForGroup(group)
+    stages, recorded = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}, []
+    # A long session forgets its skipped stages first. They did nothing, but no stage that ran may be missing.
+    for stage in stages:
+        with suppress(Py4JJavaError):
+            recorded.append(store.lastStageAttempt(stage))
+    ran = [stage for stage in recorded if stage.status().name() != "SKIPPED"]
+    assert len(ran) + sum(store.job(job).numSkippedStages() for job in jobs) >= len(stages)
+    return ran
 
 
 def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barmill.analytics import snapshots
+from barmill.analytics.queries import DEFAULT_BENCHMARK
 from barmill.catalog import QUERIES
 from barmill.dataset import Dataset
 from barmill.operators import skew
@@ -50,3 +51,13 @@ def test_snapshot_tasks_have_room_for_the_monthly_copies_of_their_bars(spark, tm
     bars = [bar(f"T{ticker}", number) for ticker in range(400) for number in range(0, 420, 7)]
     silver = Dataset(spark, write_dataset(tmp_path, silver_bars=bars)).silver
     assert most_rows_in_a_task(snapshots._known_at_month_ends(silver)) < 1.25 * skew.ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("name", ["rolling_benchmark_beta", "rolling_volatility", "year_highs_lows"])
+def test_sliding_window_tasks_have_room_for_every_bar_twice(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 8_000)
+    tickers, days = [DEFAULT_BENCHMARK, *(f"T{ticker}" for ticker in range(999))], 64
+    bars = [bar(ticker, number, 10 + number % 7) for ticker in tickers for number in range(days)]
+    result = QUERIES[name](spark, write_dataset(tmp_path, silver_bars=bars))
+    tasks = result.withColumn("task", F.spark_partition_id()).toPandas().groupby("task")
+    assert 2 * days * tasks["ticker"].nunique().max() < 1.5 * skew.ROWS_PER_TASK
